@@ -1,0 +1,41 @@
+"""An append-only output for streams that holds every micro-batch exactly once."""
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from signalyard import storage
+from signalyard.sources.keyed_table import conform, no_rows
+
+_MARKER = "commits/batch-{}.done"
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """One Parquet folder per attempt at a batch, and one marker naming the attempt that finished.
+
+    A replayed batch finds its marker and is skipped. A failed attempt has none and is never read.
+    """
+
+    spark: SparkSession
+    path: str
+    columns: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch unless they are there already."""
+        marker = f"{self.path}/{_MARKER.format(batch_id)}"
+        if storage.exists(self.spark, marker):
+            return
+        attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
+        conform(rows, StructType.fromDDL(self.columns)).write.parquet(f"{self.path}/{attempt}")
+        storage.write_note(self.spark, marker, attempt)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        markers = storage.matching(self.spark, f"{self.path}/{_MARKER.format('*')}")
+        if not markers:
+            return no_rows(self.spark, StructType.fromDDL(self.columns))
+        folders = [f"{self.path}/{storage.read_note(self.spark, marker)}" for marker in markers]
+        return self.spark.read.schema(self.columns).parquet(*folders)

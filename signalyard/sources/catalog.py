@@ -1,0 +1,29 @@
+"""Catalog tables of keys and values, loaded from delimited files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from signalyard.reporting import report
+from signalyard.sources.text import read_lines
+
+FIELD_SEPARATOR = "\x01"
+KEY_VALUE_COLUMNS = "key bigint, value string"
+
+
+def load_key_values(
+    spark: SparkSession, table: str, source: str, location: str | None = None
+) -> DataFrame:
+    """Append a file of ``key<U+0001>value`` lines to a catalog table, creating it if need be.
+
+    A new table lies at ``location``, or in the warehouse. A key that is no number loads as null.
+    """
+    fields = F.split("raw_line", FIELD_SEPARATOR)
+    rows = read_lines(spark, source).select(F.get(fields, 0).try_cast("bigint"), F.get(fields, 1))
+    if not spark.catalog.tableExists(table):
+        schema = StructType.fromDDL(KEY_VALUE_COLUMNS)
+        spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+    rows.write.insertInto(table)
+    loaded = spark.table(table)
+    report("catalog table", table=table, rows=loaded.count())
+    return loaded

@@ -1,0 +1,82 @@
+"""Cell stores: tables of (row key, column family, qualifier) that hold one value each."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from signalyard.operators.projection import evaluate_once
+from signalyard.sources.keyed_table import KeyedTable
+
+CELL_KEY = ("row_key", "column_family", "qualifier")
+
+# The fields of one JSON cell in a scan record.
+SCAN_CELL = (
+    "row string, columnFamily string, qualifier string, timestamp string, type string, value string"
+)
+
+
+def cell_store(spark: SparkSession, path: str, value_type: str = "string") -> KeyedTable:
+    """A store in which the put with the latest time, then the greatest id, owns a cell."""
+    columns = (
+        "row_key string, column_family string, qualifier string, "
+        f"cell_value {value_type}, written_at timestamp, write_id bigint"
+    )
+    return KeyedTable(spark, path, columns, CELL_KEY, precedence=("written_at", "write_id"))
+
+
+def to_cells(writes: DataFrame, key: str, family: str, qualifiers: Sequence[str]) -> DataFrame:
+    """One put for each non-null value of wide records that have ``written_at`` and ``write_id``."""
+    puts = writes.unpivot([key, "written_at", "write_id"], qualifiers, "qualifier", "cell_value")
+    return puts.where(F.col("cell_value").isNotNull()).withColumns(
+        {"row_key": F.col(key).cast("string"), "column_family": F.lit(family)}
+    )
+
+
+def read_cells(store: KeyedTable) -> DataFrame:
+    """The stored cells with their time as ``cell_millis``."""
+    return store.read().select(
+        *CELL_KEY, "cell_value", F.unix_millis("written_at").alias("cell_millis")
+    )
+
+
+def read_text_column(store: KeyedTable, qualifier: str) -> DataFrame:
+    """``row_key`` and ``text`` of a column of UTF-8 bytes; bad bytes become U+FFFD."""
+    cells = store.read().where(F.col("qualifier") == qualifier)
+    text = F.make_valid_utf8(F.col("cell_value").cast("string"))
+    return cells.select("row_key", text.alias("text"))
+
+
+def encode_scan(cells: DataFrame) -> DataFrame:
+    """Export cells as scan records: per ``row_key``, its JSON ``cells`` joined by line feeds."""
+    cell = F.struct(
+        F.col("row_key").alias("row"),
+        F.col("column_family").alias("columnFamily"),
+        "qualifier",
+        F.col("cell_millis").cast("string").alias("timestamp"),
+        F.lit("Put").alias("type"),
+        F.col("cell_value").alias("value"),
+    )
+    return cells.groupBy("row_key").agg(F.listagg(F.to_json(cell), "\n").alias("cells"))
+
+
+def decode_scan(records: DataFrame, qualifiers: Sequence[str]) -> DataFrame:
+    """Turn scan records into one column per qualifier, without a shuffle.
+
+    Adds ``cell_count`` and ``last_millis``. Of several versions of a cell, the newest counts.
+    """
+
+    def dated(cell: Column) -> Column:
+        millis = cell["timestamp"].try_cast("bigint").alias("millis")
+        return F.struct(millis, cell["qualifier"].alias("qualifier"), cell["value"].alias("value"))
+
+    def newest(qualifier: str) -> Column:
+        return F.array_max(F.filter("parsed", lambda cell: cell["qualifier"] == qualifier))
+
+    cells = F.transform(F.split("cells", "\n"), lambda line: F.from_json(line, SCAN_CELL))
+    return evaluate_once(records, "row_key", parsed=F.transform(cells, dated)).select(
+        "row_key",
+        F.size("parsed").alias("cell_count"),
+        *(newest(qualifier)["value"].alias(qualifier) for qualifier in qualifiers),
+        F.array_max("parsed.millis").alias("last_millis"),
+    )

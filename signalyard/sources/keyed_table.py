@@ -1,0 +1,111 @@
+"""A Parquet table with upserts: a later write to a key replaces the earlier one."""
+
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from signalyard import storage
+from signalyard.functions.clock import HOUR, floor_epoch, within
+from signalyard.operators.keyed import latest_per_key
+from signalyard.workspace import measured
+
+_WRITTEN = "written_nanos"
+_HOUR = "epoch_hour"
+
+
+def column_definitions(rows: DataFrame) -> str:
+    """The names and types of the rows' columns, as SQL."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table of the schema."""
+    return conform(spark.range(0).select(), schema).where(F.lit(False))
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns in its order and types; those that the rows lack are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} "
+            f"AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in schema
+        )
+    )
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Rows identified by ``keys``.
+
+    An upsert only appends, so it costs the size of the change and never rewrites or removes a
+    file; reading keeps each key's winner. The winner is greatest in ``precedence`` and, among
+    equals, written last. Repeating an upsert, also after a failure halfway, changes nothing.
+
+    With ``time_key``, one of the keys, files are laid out by hour and a time range reads only its
+    own hours. A table takes one writer at a time and any number of readers.
+    """
+
+    spark: SparkSession
+    path: str
+    columns: str
+    keys: Sequence[str]
+    precedence: Sequence[str] = ()
+    time_key: str | None = None
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromDDL(self.columns)
+
+    def upsert(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
+        """Write rows and return metrics over them. Without ``precedence`` keys must not repeat."""
+        rows = conform(rows, self.schema)
+        if self.precedence:
+            rows = latest_per_key(rows, self.keys, self.precedence)
+        return measured(rows.withColumn(_WRITTEN, F.lit(time.time_ns())), self._append, **metrics)
+
+    def read(self, span: tuple[int, int] | None = None) -> DataFrame:
+        """The current rows, or those whose ``time_key`` lies in [start, end) epoch seconds."""
+        return self._winners(span).drop(_WRITTEN)
+
+    def compact_into(self, path: str) -> "KeyedTable":
+        """Copy the current rows, without the replaced ones, to a new table."""
+        if storage.exists(self.spark, path):
+            raise FileExistsError(path)
+        compacted = replace(self, path=path)
+        compacted._append(self._winners(None))
+        return compacted
+
+    def _append(self, rows: DataFrame) -> None:
+        if self.time_key:
+            writer = rows.withColumn(_HOUR, floor_epoch(self.time_key, HOUR)).write
+            writer.partitionBy(_HOUR).parquet(self.path, mode="append")
+        else:
+            rows.write.parquet(self.path, mode="append")
+
+    def _folders(self, span: tuple[int, int] | None) -> list[str]:
+        if span is None:
+            return [self.path] if storage.exists(self.spark, self.path) else []
+        hours = storage.matching(self.spark, f"{self.path}/{_HOUR}=*[0-9]")
+        return [path for path in hours if span[0] - HOUR < int(path.rsplit("=", 1)[1]) < span[1]]
+
+    def _winners(self, span: tuple[int, int] | None) -> DataFrame:
+        if span and not self.time_key:
+            raise ValueError("only a table with a time key can be read by time")
+        stored = StructType(list(self.schema)).add(_WRITTEN, "long")
+        folders = self._folders(span)
+        if not folders:
+            return no_rows(self.spark, stored)
+        reader = self.spark.read.schema(stored).option("recursiveFileLookup", True)
+        writes = reader.parquet(*folders)
+        if span:
+            writes = writes.where(within(self.time_key, *span))
+        return latest_per_key(writes, self.keys, [*self.precedence, _WRITTEN])
