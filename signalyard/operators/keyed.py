@@ -49,3 +49,10 @@ def count_elements(
     """How often each element of an array expression occurs, optionally within further groups."""
     occurrences = rows.select(*by, F.explode(elements).alias(name))
     return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias(count))
+
+
+def largest_shares(rows: DataFrame, key: str, weight: Column, limit: int = 100) -> dict:
+    """The share of the total weight that each of the ``limit`` heaviest keys has."""
+    totals = rows.rollup(key).agg(F.sum(weight).alias("weight"), F.grouping(key).alias("overall"))
+    heaviest = totals.orderBy(F.desc("overall"), F.desc("weight"), key).take(limit + 1)
+    return {row[key]: row["weight"] / heaviest[0]["weight"] for row in heaviest[1:]}

@@ -10,7 +10,7 @@ from signalyard.workspace import pin_and_measure
 
 Merge = Callable[[str], Column]
 
-COPIES_PER_CHUNK = 50_000
+NUMBERS_PER_CHUNK = 50_000
 
 
 def running_aggregates(
@@ -60,17 +60,24 @@ def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return counted.withColumn(name, F.col(name) - 1)
 
 
+def expand_spans(spans: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row once for every whole number from ``first`` to ``last``, given as ``name``.
+
+    Long spans are cut into chunks that are spread over all tasks before they are expanded.
+    """
+    step = F.lit(NUMBERS_PER_CHUNK).cast("bigint")
+    chunks = spans.withColumn(name, F.explode(F.sequence(first.cast("bigint"), last, step)))
+    numbers = F.sequence(name, F.least(F.col(name) + step - 1, last))
+    return chunks.repartition(task_count(spans.sparkSession)).withColumn(name, F.explode(numbers))
+
+
 def sorted_positions(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Each value with its place in ascending order, from 0; equal values take adjoining places.
 
-    Only distinct values are sorted. Their copies are restored afterwards in chunks that are
-    spread over all tasks, so a value that fills much of the input does not fill one task.
+    Only distinct values are sorted and their copies are restored afterwards, so a value that
+    fills much of the input does not fill one task.
     """
     counts = rows.groupBy(value).agg(F.count("*").alias("_copies"))
     spans = running_aggregates(counts, [value], _end=(F.sum, "_copies"))
-    last = F.col("_end") - 1
-    chunk_starts = F.sequence(F.col("_end") - F.col("_copies"), last, F.lit(COPIES_PER_CHUNK))
-    chunks = spans.withColumn("_first", F.explode(chunk_starts))
-    places = F.sequence("_first", F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), last))
-    spread = chunks.repartition(task_count(rows.sparkSession), "_first")
-    return spread.select(F.explode(places).alias(name), value)
+    end = F.col("_end")
+    return expand_spans(spans, end - F.col("_copies"), end - 1, name).select(name, value)

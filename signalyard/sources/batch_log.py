@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalyard import storage
-from signalyard.sources.keyed_table import conform, no_rows
-
-_MARKER = "commits/batch-{}.done"
+from signalyard.sources.keyed_table import conform
+from signalyard.sources.local import local_table
 
 
 @dataclass(frozen=True)
@@ -23,19 +22,25 @@ class BatchLog:
     path: str
     columns: str
 
+    def _marker(self, batch: int | str) -> str:
+        return f"{self.path}/commits/batch-{batch}.done"
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch has been appended."""
+        return storage.exists(self.spark, self._marker(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch unless they are there already."""
-        marker = f"{self.path}/{_MARKER.format(batch_id)}"
-        if storage.exists(self.spark, marker):
+        if self.holds(batch_id):
             return
         attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
         conform(rows, StructType.fromDDL(self.columns)).write.parquet(f"{self.path}/{attempt}")
-        storage.write_note(self.spark, marker, attempt)
+        storage.write_note(self.spark, self._marker(batch_id), attempt)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        markers = storage.matching(self.spark, f"{self.path}/{_MARKER.format('*')}")
+        markers = storage.matching(self.spark, self._marker("*"))
         if not markers:
-            return no_rows(self.spark, StructType.fromDDL(self.columns))
+            return local_table(self.spark, [], self.columns)
         folders = [f"{self.path}/{storage.read_note(self.spark, marker)}" for marker in markers]
         return self.spark.read.schema(self.columns).parquet(*folders)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from signalyard import storage
 from signalyard.functions.clock import HOUR, floor_epoch, within
 from signalyard.operators.keyed import latest_per_key
+from signalyard.sources.local import local_table
 from signalyard.workspace import measured
 
 _WRITTEN = "written_nanos"
@@ -24,11 +25,6 @@ def column_definitions(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table of the schema."""
-    return conform(spark.range(0).select(), schema).where(F.lit(False))
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types; those that the rows lack are null."""
     present = set(rows.columns)
@@ -103,7 +99,7 @@ class KeyedTable:
         stored = StructType(list(self.schema)).add(_WRITTEN, "long")
         folders = self._folders(span)
         if not folders:
-            return no_rows(self.spark, stored)
+            return local_table(self.spark, [], stored)
         reader = self.spark.read.schema(stored).option("recursiveFileLookup", True)
         writes = reader.parquet(*folders)
         if span:

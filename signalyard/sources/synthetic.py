@@ -1,0 +1,41 @@
+"""Random data for load tests and estimates, the same for a seed on any cluster."""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from signalyard.functions.numbers import stable_uniform
+from signalyard.operators.ordering import expand_spans
+
+
+def standard_normal(seed: int, *keys: Column | str) -> Column:
+    """A standard normal number that the seed and keys fix (Box and Muller, 1958)."""
+    radius = F.sqrt(-2 * F.log1p(-stable_uniform(seed, F.lit("radius"), *keys)))
+    return radius * F.cos(2 * math.pi * stable_uniform(seed, F.lit("angle"), *keys))
+
+
+def normal_points(spark: SparkSession, count: int, width: int, seed: int) -> DataFrame:
+    """``point_id`` and ``features`` of independent standard normal numbers."""
+    places = F.sequence(F.lit(1), F.lit(width))
+    features = F.transform(places, lambda place: standard_normal(seed, "id", place))
+    return spark.range(count).select(F.col("id").alias("point_id"), features.alias("features"))
+
+
+def log_normal_graph(
+    spark: SparkSession, vertices: int, seed: int, mu: float = 4.0, sigma: float = 1.3
+) -> DataFrame:
+    """Edges with log-normal numbers per source, fewer than ``vertices``, and uniform targets."""
+    degree = F.least(F.floor(F.exp(mu + sigma * standard_normal(seed, "src"))), F.lit(vertices - 1))
+    sources = spark.range(vertices).toDF("src").withColumn("degree", degree).where("degree > 0")
+    target = F.pmod(F.xxhash64(F.lit(seed), "src", "edge"), F.lit(vertices))
+    return expand_spans(sources, F.lit(1), F.col("degree"), "edge").select(
+        "src", target.alias("dst")
+    )
+
+
+def estimate_pi(spark: SparkSession, samples: int, seed: int) -> DataFrame:
+    """One row: four times the share of random points of the unit square within 1 of its corner."""
+    x, y = (stable_uniform(seed, F.lit(axis), "id") for axis in "xy")
+    inside = (F.hypot(x, y) < 1).cast("double")
+    return spark.range(samples).select((4 * F.avg(inside)).alias("pi"))

@@ -1,0 +1,46 @@
+"""The store of users and their JSON profiles."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from signalyard.functions import json_values as json
+from signalyard.operators.keyed import latest_per_key
+from signalyard.sources.keyed_table import KeyedTable
+
+WRITE_ORDER = ("written_at", "write_id")
+
+
+def user_store(spark: SparkSession, path: str) -> KeyedTable:
+    """Names by user. The write that was made last wins, whenever it arrives."""
+    columns = "user_id bigint, fname string, lname string, written_at timestamp, write_id bigint"
+    return KeyedTable(spark, path, columns, keys=["user_id"], precedence=WRITE_ORDER)
+
+
+def current_names(writes: DataFrame) -> DataFrame:
+    """Each user's ``fname`` and ``lname`` according to a log of writes."""
+    named = writes.select("user_id", "fname", "lname", *WRITE_ORDER)
+    return latest_per_key(named, ["user_id"], WRITE_ORDER).drop(*WRITE_ORDER)
+
+
+def favourites(records: DataFrame) -> DataFrame:
+    """Replace ``record`` by the typed name and favourites of every profile that has a name.
+
+    ``favorite_numbers`` is empty unless the profile lists nothing but 32-bit integers.
+    """
+    listed = F.try_variant_get("record", "$.favorite_numbers", "array<variant>")
+    numbers = F.transform(listed, lambda n: F.when(json.has_type(n, "BIGINT"), n.try_cast("int")))
+    all_whole = F.size(F.array_compact("favorite_numbers")) == F.size("favorite_numbers")
+    return (
+        records.withColumns(
+            {
+                "name": json.as_text(json.member("record", "$.name")),
+                "favorite_color": json.as_text(json.member("record", "$.favorite_color")),
+                "favorite_numbers": numbers,
+            }
+        )
+        .where(F.col("name").isNotNull())
+        .withColumn(
+            "favorite_numbers", F.coalesce(F.when(all_whole, F.col("favorite_numbers")), F.array())
+        )
+        .drop("record")
+    )

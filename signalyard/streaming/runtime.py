@@ -1,5 +1,6 @@
 """Starting, finishing and restarting streaming jobs."""
 
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -76,6 +77,28 @@ class StreamRun:
         with scoped_settings(spark, settings):
             return writer.start()
 
+    def start_until(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], bool]
+    ) -> StreamingQuery:
+        """Like ``start``, but stop once ``handle`` returns true; no later batch is consumed."""
+        enough = threading.Event()
+
+        def handle_or_hold(batch: DataFrame, batch_id: int) -> None:
+            if enough.is_set():
+                # Stopping the query interrupts this sleep, and the batch stays uncommitted.
+                batch.sparkSession._jvm.java.lang.Thread.sleep(2**62)
+            if handle(batch, batch_id):
+                enough.set()
+
+        def stop_when_told() -> None:
+            enough.wait()
+            query.stop()
+
+        # A query cannot be stopped from inside one of its own batches.
+        query = self.start(stream, handle_or_hold)
+        threading.Thread(target=stop_when_told, daemon=True).start()
+        return query
+
     def start_upserts(
         self, stream: DataFrame, table: KeyedTable, part: str = "main"
     ) -> StreamingQuery:
