@@ -1,0 +1,121 @@
+"""Topics and word vectors, learned from documents that are lists of ``words``."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import StopWordsRemover, Word2Vec, Word2VecModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from signalyard.features.text import fit_vocabulary, term_counts
+from signalyard.functions.vectors import sparse_vector
+from signalyard.operators.keyed import count_elements
+from signalyard.operators.sampling import SEED
+from signalyard.reporting import report
+from signalyard.session import tasks_for_rows
+from signalyard.workspace import enable_checkpoints, pin_and_measure
+
+# The online optimizer learns from this share of the documents per iteration, or this many.
+ONLINE_SHARE = 0.05
+ONLINE_MIN_DOCUMENTS = 2000
+
+# Every task holds all word vectors, so the rarest words beyond this number get none.
+MAX_VECTOR_WORDS = 1_000_000
+
+
+def find_topics(
+    documents: DataFrame,
+    key: str,
+    topics: int = 20,
+    vocabulary_size: int = 10_000,
+    terms_per_topic: int = 10,
+    iterations: int = 10,
+    optimizer: str = "online",
+    more_stop_words: Sequence[str] = (),
+    seed: int = SEED,
+) -> DataFrame:
+    """Each ``topic``'s leading terms by latent Dirichlet allocation, 'online' or by 'em'.
+
+    English stop words are removed first. Every row also carries the corpus's size and the
+    log-likelihood per document.
+    """
+    enable_checkpoints(documents.sparkSession)
+    remover = StopWordsRemover(inputCol="words", outputCol="kept", caseSensitive=True)
+    remover.setStopWords([*remover.getStopWords(), *more_stop_words])
+    content = remover.transform(documents).selectExpr(key, "kept AS words")
+    vocabulary, seen = pin_and_measure(fit_vocabulary(content, vocabulary_size), size=F.count("*"))
+    if not seen["size"]:
+        raise ValueError("the documents hold no words but stop words")
+    counts = F.col("term_counts")
+    vector = sparse_vector(F.lit(seen["size"]), F.col("term_indices"), counts)
+    corpus, sizes = pin_and_measure(
+        term_counts(content, key, vocabulary).select(
+            vector.alias("features"),
+            F.aggregate(counts, F.lit(0), lambda total, count: total + count).alias("tokens"),
+        ),
+        document_count=F.count("*"),
+        token_count=F.sum("tokens"),
+    )
+    share = min(1.0, max(ONLINE_SHARE, ONLINE_MIN_DOCUMENTS / sizes["document_count"]))
+    learner = LDA(k=topics, maxIter=iterations, optimizer=optimizer, subsamplingRate=share)
+    model = learner.setSeed(seed).fit(corpus)
+    total = model.trainingLogLikelihood() if model.isDistributed() else model.logLikelihood(corpus)
+    figures = {**sizes, "vocabulary_size": seen["size"]}
+    likelihood = total / sizes["document_count"]
+    report("topic model", **figures, log_likelihood_per_document=likelihood)
+
+    leading = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "entry")
+    return (
+        model.describeTopics(terms_per_topic)
+        .select("topic", leading)
+        .join(vocabulary, F.col("entry.termIndices") == F.col("term_index"))
+        .select(
+            "topic",
+            (F.col("place") + 1).alias("term_rank"),
+            F.col("word").alias("term"),
+            F.col("entry.termWeights").alias("weight"),
+            *(F.lit(value).cast("bigint").alias(name) for name, value in figures.items()),
+            F.lit(likelihood).alias("log_likelihood_per_document"),
+        )
+    )
+
+
+def fit_word_vectors(
+    documents: DataFrame, size: int = 32, min_count: int = 2, seed: int = SEED
+) -> Word2VecModel:
+    """Learn a vector for every word that occurs at least ``min_count`` times, by skip-grams."""
+    counts, seen = pin_and_measure(
+        count_elements(documents, F.col("words"), "word", "uses").where(F.col("uses") >= min_count),
+        words=F.count("*"),
+        tokens=F.sum("uses"),
+    )
+    if not seen["words"]:
+        raise ValueError(f"no word occurs {min_count} times")
+    if seen["words"] > MAX_VECTOR_WORDS:
+        min_count = counts.orderBy(F.desc("uses")).offset(MAX_VECTOR_WORDS).first()["uses"] + 1
+    report("word vectors", min_count=min_count, **seen)
+    return Word2Vec(
+        inputCol="words",
+        outputCol="vector",
+        vectorSize=size,
+        minCount=min_count,
+        numPartitions=tasks_for_rows(documents.sparkSession, seen["tokens"]),
+        seed=seed,
+    ).fit(documents)
+
+
+def word_vectors(model: Word2VecModel) -> DataFrame:
+    """Every ``word`` with its ``vector``."""
+    return model.getVectors().withColumn("vector", vector_to_array("vector"))
+
+
+def text_vectors(model: Word2VecModel, documents: DataFrame) -> DataFrame:
+    """Replace ``words`` by the mean of their vectors; an unknown word counts as zeros."""
+    return model.transform(documents).withColumn("vector", vector_to_array("vector")).drop("words")
+
+
+def nearest_words(model: Word2VecModel, word: str, count: int) -> list[tuple[int, str, float]]:
+    """The rank, word and cosine similarity of the words nearest to the given one."""
+    found = model.findSynonyms(word, count).collect()
+    return [(rank, *neighbour) for rank, neighbour in enumerate(found, start=1)]

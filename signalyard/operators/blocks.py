@@ -42,4 +42,6 @@ def sum_over_blocks(
 
     partials = rows.mapInArrow(sum_partition, "element bigint, partial double")
     sums = partials.groupBy("element").agg(F.sum("partial").alias("total")).toArrow()
-    return as_numpy(sums.sort_by("element")["total"]).reshape(shape)
+    result = np.zeros(shape)
+    result.flat[as_numpy(sums["element"])] = as_numpy(sums["total"])
+    return result

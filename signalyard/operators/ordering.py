@@ -1,6 +1,7 @@
 """Running aggregates and numbering over a whole table, without a single-task window."""
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,16 +21,36 @@ def running_aggregates(
 
     Each aggregate is a merge function and the column it reads, such as ``(F.sum, "n")``. The
     function must accept its own results, as sums, extremes and sketch unions do.
+    """
+    return _running(rows, order, aggregates, {})[0]
+
+
+def running_sums(
+    rows: DataFrame, order: Sequence[Column | str], /, **sources: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Add running sums of the source columns, and also return the totals that they end at."""
+    totals = {name: F.coalesce(F.sum(source), F.lit(0)) for name, source in sources.items()}
+    sums = {name: (F.sum, source) for name, source in sources.items()}
+    return _running(rows, order, sums, totals)
+
+
+def _running(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    aggregates: dict[str, tuple[Merge, str]],
+    metrics: dict[str, Column],
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Cut the rows into consecutive blocks and write them down, which fixes the sampled bounds.
 
-    Rows are cut into consecutive blocks and written down, which fixes the sampled block bounds.
     Every block then gets one extra leading row that sums up all earlier blocks, so that a window
     over the block alone gives the global result.
     """
     blocks, seen = pin_and_measure(
         rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()),
-        last=F.max("_block"),
+        _last=F.max("_block"),
+        **metrics,
     )
-    last_block = F.lit(seen["last"] or 0)
+    last_block = F.lit(seen.pop("_last") or 0)
     own = blocks.withColumns({name: F.col(source) for name, (_, source) in aggregates.items()})
     merged = [merge(name).alias(name) for name, (merge, _) in aggregates.items()]
     carried = (
@@ -45,13 +66,14 @@ def running_aggregates(
         .orderBy("_own", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
+    accumulated = (
         own.withColumn("_own", F.lit(True))
         .unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
         .withColumns({name: merge(name).over(so_far) for name, (merge, _) in aggregates.items()})
         .where("_own")
         .drop("_block", "_own")
     )
+    return accumulated, seen
 
 
 def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.numbers import stable_uniform
 from signalyard.operators.ordering import expand_spans, running_aggregates, with_row_index
 
+SEED = 42
 MAX_POISSON_MEAN = 20
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from signalyard.operators import sampling
 from signalyard.operators.keyed import key_statistics, largest_shares
 from signalyard.operators.lines import count_words, sort_integers
+from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
 from signalyard.session import concurrently
 from signalyard.sources.access_log import LOG_LINE, traffic_totals
 from signalyard.sources.tables import load, load_spread
 from signalyard.workspace import pin, pin_and_measure
 
-SEED = 42
-
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """How often every word occurs in the documents."""

@@ -27,3 +27,15 @@ def load_key_values(
     loaded = spark.table(table)
     report("catalog table", table=table, rows=loaded.count())
     return loaded
+
+
+def join_with_records(table: str, records: DataFrame) -> DataFrame:
+    """Match a loaded table with other ``key`` and ``value`` records, in SQL."""
+    spark = records.sparkSession
+    return spark.sql(
+        "SELECT loaded.value AS loaded_value, records.key AS record_key, "
+        "records.value AS record_value "
+        "FROM {loaded} AS loaded JOIN {records} AS records ON loaded.key = records.key",
+        loaded=spark.table(table),
+        records=records,
+    )

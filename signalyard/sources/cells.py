@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.operators.lines import count_paragraph_words
 from signalyard.operators.projection import evaluate_once
+from signalyard.reporting import report
 from signalyard.sources.keyed_table import KeyedTable
+from signalyard.workspace import pin_and_measure
 
 CELL_KEY = ("row_key", "column_family", "qualifier")
 
@@ -40,11 +43,16 @@ def read_cells(store: KeyedTable) -> DataFrame:
     )
 
 
-def read_text_column(store: KeyedTable, qualifier: str) -> DataFrame:
-    """``row_key`` and ``text`` of a column of UTF-8 bytes; bad bytes become U+FFFD."""
-    cells = store.read().where(F.col("qualifier") == qualifier)
-    text = F.make_valid_utf8(F.col("cell_value").cast("string"))
-    return cells.select("row_key", text.alias("text"))
+def count_stored_words(store: KeyedTable, qualifier: str, path: str) -> DataFrame:
+    """Count the words in a column of UTF-8 bytes and upsert the counts into the table at ``path``.
+
+    Bytes that are not valid UTF-8 read as the replacement character.
+    """
+    text = F.make_valid_utf8(F.col("cell_value").cast("string")).alias("text")
+    paragraphs = store.read().where(F.col("qualifier") == qualifier).select(text)
+    counts = KeyedTable(store.spark, path, "word string, wcount bigint", keys=["word"])
+    counts.upsert(count_paragraph_words(paragraphs, "text"))
+    return counts.read()
 
 
 def encode_scan(cells: DataFrame) -> DataFrame:
@@ -80,3 +88,10 @@ def decode_scan(records: DataFrame, qualifiers: Sequence[str]) -> DataFrame:
         *(newest(qualifier)["value"].alias(qualifier) for qualifier in qualifiers),
         F.array_max("parsed.millis").alias("last_millis"),
     )
+
+
+def scan_rows(records: DataFrame, qualifiers: Sequence[str]) -> DataFrame:
+    """Decode a whole scan and report how many rows it had."""
+    rows, seen = pin_and_measure(decode_scan(records, qualifiers), rows=F.count("*"))
+    report("cell scan", **seen)
+    return rows

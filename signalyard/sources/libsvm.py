@@ -28,9 +28,9 @@ class SparsePoints:
         cells = self.rows.select("label", F.inline(F.arrays_zip("indices", "entries")))
         return cells.toDF("label", "column_index", "entry").where("entry != 0")
 
-    def all_columns(self) -> DataFrame:
-        """Every ``column_index`` from 1 to the width, set or not."""
-        numbers = self.rows.sparkSession.range(1, self.width + 1, numPartitions=1)
+    def all_columns(self, first: int = 1) -> DataFrame:
+        """Every ``column_index`` up to the width, set or not."""
+        numbers = self.rows.sparkSession.range(first, self.width + 1, numPartitions=1)
         return numbers.select(F.col("id").cast("int").alias("column_index"))
 
     def vector(self) -> Column:

@@ -16,6 +16,7 @@ from signalyard.functions.vectors import dot, nearest_centre
 from signalyard.models.lloyd import cluster_sums
 from signalyard.operators.blocks import sum_over_blocks
 from signalyard.sources.batch_log import BatchLog
+from signalyard.sources.local import local_table
 from signalyard.sources.points import parse_points
 from signalyard.streaming.runtime import RunningJob, StreamRun
 from signalyard.workspace import cached
@@ -76,6 +77,16 @@ class OnlineKMeans:
     def prediction(self) -> Column:
         return nearest_centre("features", self.centres)["cluster"]
 
+    def describe(self, points: DataFrame) -> DataFrame:
+        """Each cluster's centre and weight, and how many of the given points are nearest to it."""
+        assigned, _ = cluster_sums(points, self.centres)
+        columns = (np.arange(len(assigned)), self.centres, self.weights, assigned)
+        return local_table(
+            points.sparkSession,
+            zip(*(column.tolist() for column in columns)),
+            "cluster int, centre array<double>, weight double, assigned_count bigint",
+        )
+
 
 @dataclass(frozen=True)
 class OnlineLinearRegression:

@@ -23,12 +23,18 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="signalyard-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="signalyard-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML's iterative learners cut their lineage, which they silently skip otherwise."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, inside this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
