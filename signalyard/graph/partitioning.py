@@ -2,14 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRATEGIES = ("random", "canonical", "source", "grid")
+Strategy = Literal["random", "canonical", "source", "grid"]
+STRATEGIES = get_args(Strategy)
 
 
-def edge_part(strategy: str, parts: int) -> Column:
+def edge_part(strategy: Strategy, parts: int) -> Column:
     """The part of an edge.
 
     'random' keeps parallel edges together and 'canonical' also those in opposite directions.
@@ -33,7 +35,7 @@ def edge_part(strategy: str, parts: int) -> Column:
     raise ValueError(f"unknown strategy {strategy!r}; choose one of {', '.join(STRATEGIES)}")
 
 
-def partition_edges(edges: DataFrame, strategy: str, parts: int) -> DataFrame:
+def partition_edges(edges: DataFrame, strategy: Strategy, parts: int) -> DataFrame:
     """The same edges, with each part as one Spark partition."""
     return edges.repartitionById(parts, edge_part(strategy, parts).cast("int"))
 

@@ -53,8 +53,29 @@ def principal_axes(covariances: np.ndarray) -> PrincipalAxes:
     return PrincipalAxes(np.maximum(variances[::-1], 0.0), directions * np.sign(largest))
 
 
-def singular_values(points: DataFrame, width: int) -> np.ndarray:
-    """The matrix's singular values in falling order; negligible ones are 0."""
+def principal_components(points: DataFrame, width: int) -> DataFrame:
+    """Every ``component``'s ``variance`` and ``direction``; none for fewer than two points."""
+    covariances, rows = covariance(points, width), []
+    if covariances is not None:
+        axes = principal_axes(covariances)
+        rows = zip(range(1, width + 1), axes.variances.tolist(), axes.directions.tolist())
+    columns = "component int, variance double, direction array<double>"
+    return local_table(points.sparkSession, rows, columns)
+
+
+def with_projection(points: DataFrame, width: int, count: int) -> DataFrame:
+    """Add the features ``projected`` on the leading directions, and that vector's length."""
+    covariances = covariance(points, width)
+    axes = principal_axes(np.eye(width) if covariances is None else covariances)
+    length = F.sqrt(squared_distance("projected", [0.0] * count))
+    projected = points.withColumn("projected", axes.project(count))
+    return projected.withColumn("projected_length", length)
+
+
+def singular_values(points: DataFrame, width: int) -> DataFrame:
+    """Every ``component``'s ``singular_value``, in falling order; negligible ones are 0."""
     gram = sum_over_blocks(points.select("features"), lambda block: block.T @ block, (width, width))
     values = np.sqrt(np.maximum(np.linalg.eigvalsh(gram)[::-1], 0.0))
-    return np.where(values < NEGLIGIBLE_SHARE * values[0], 0.0, values)
+    values[values < NEGLIGIBLE_SHARE * values[0]] = 0.0
+    rows = enumerate(values.tolist(), start=1)
+    return local_table(points.sparkSession, rows, "component int, singular_value double")

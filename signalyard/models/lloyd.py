@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.vectors import nearest_centre
 from signalyard.reporting import report
+from signalyard.sources.local import local_table
 from signalyard.workspace import cached
 
 
@@ -19,6 +20,15 @@ class SettledCentres:
     counts: np.ndarray
     iterations: int
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per cluster."""
+        clusters = enumerate(zip(self.centres.tolist(), self.counts.tolist()))
+        return local_table(
+            spark,
+            [(number, centre, count, self.iterations) for number, (centre, count) in clusters],
+            "cluster int, centre array<double>, point_count bigint, rounds int",
+        )
+
 
 def cluster_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number and the vector sum of the ``features`` nearest to each centre."""
@@ -39,6 +49,8 @@ def settle_centres(points: DataFrame, start: np.ndarray, tolerance: float) -> Se
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
     centres, shift, iterations = np.array(start, dtype=float), np.inf, 0
+    if not len(centres):
+        return SettledCentres(centres, np.zeros(0, dtype=np.int64), iterations)
     with cached(points.select("features")) as features:
         while shift > tolerance:
             counts, sums = cluster_sums(features, centres)

@@ -1,17 +1,14 @@
 """Pattern, column and matrix queries."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import MINUTE, floor_epoch
 from signalyard.functions.text import space_pieces
-from signalyard.functions.vectors import squared_distance
 from signalyard.mining import columns, matrices, patterns, similarity
 from signalyard.operators.sampling import SEED
 from signalyard.plans.inputs import SPARSE_POINTS_CTE, WIDTH, sparse_points, usable_points
 from signalyard.reporting import report
-from signalyard.sources.local import local_table
 from signalyard.sources.tables import load, load_spread
 from signalyard.streaming.clickstream import parse_views
 from signalyard.workspace import pin, pin_and_measure, work_folder
@@ -143,24 +140,14 @@ def column_similarities(spark: SparkSession, folder: str) -> DataFrame:
 
 def principal_components(spark: SparkSession, folder: str) -> DataFrame:
     """All principal directions of the features and the variance along each."""
-    covariances, rows = matrices.covariance(usable_points(spark, folder), WIDTH), []
-    if covariances is not None:
-        axes = matrices.principal_axes(covariances)
-        rows = zip(range(1, WIDTH + 1), axes.variances.tolist(), axes.directions.tolist())
-    return local_table(spark, rows, "component int, variance double, direction array<double>")
+    return matrices.principal_components(usable_points(spark, folder), WIDTH)
 
 
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Every point along the three leading principal directions."""
-    points = usable_points(spark, folder)
-    covariances = matrices.covariance(points, WIDTH)
-    axes = matrices.principal_axes(np.eye(WIDTH) if covariances is None else covariances)
-    length = F.sqrt(squared_distance("projected", [0.0] * 3))
-    projected = points.select("point_id", axes.project(3).alias("projected"))
-    return projected.withColumn("projected_length", length)
+    return matrices.with_projection(usable_points(spark, folder), WIDTH, 3).drop("features")
 
 
 def singular_values(spark: SparkSession, folder: str) -> DataFrame:
     """The singular values of the matrix of features."""
-    values = matrices.singular_values(usable_points(spark, folder), WIDTH).tolist()
-    return local_table(spark, enumerate(values, start=1), "component int, singular_value double")
+    return matrices.singular_values(usable_points(spark, folder), WIDTH)

@@ -191,12 +191,7 @@ def kmeans_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """The centres that k-means settles on when it starts from the first six points."""
     points = usable_points(spark, folder)
     start = np.array([row["features"] for row in points.orderBy("point_id").take(CLUSTERS)])
-    schema = "cluster int, centre array<double>, point_count bigint, rounds int"
-    if not len(start):
-        return local_table(spark, [], schema)
-    settled = lloyd.settle_centres(points, start, tolerance=0.001)
-    clusters = enumerate(zip(settled.centres.tolist(), settled.counts.tolist()))
-    return local_table(spark, [(n, *rest, settled.iterations) for n, rest in clusters], schema)
+    return lloyd.settle_centres(points, start, tolerance=0.001).as_table(spark)
 
 
 def gaussian_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,9 @@ from signalyard.sources.tables import load, table_path
 from signalyard.sources.users import current_names
 from signalyard.streaming import audience, clickstream, experiment, tags, words
 from signalyard.streaming.inputs import merge_streams
-from signalyard.streaming.log_source import read_segment_log
+from signalyard.streaming.log_source import count_logged_events
 from signalyard.streaming.replay import batch_bytes, replay
-from signalyard.streaming.runtime import StreamRun, with_restarts
-from signalyard.streaming.windows import start_event_counts
+from signalyard.streaming.runtime import StreamRun
 
 MAX_TOPIC_STREAMS = 8
 
@@ -31,7 +30,7 @@ def _window_ends_sql(time: str, length: int | str) -> str:
 
 _WORDS = "words AS (SELECT posted_at, unnest(string_split(body, ' ')) AS word FROM posts)"
 
-VIEWS_CTE = r"""views AS (
+_VIEWS = r"""views AS (
     SELECT view_id, viewed_at, field[1] AS url, field[2]::INT AS status, field[3]::INT AS zip_code,
         field[4]::BIGINT AS user_id
     FROM (SELECT *, string_split(raw_line, chr(9)) AS field FROM page_views
@@ -93,13 +92,7 @@ def stream_source_event_count(spark: SparkSession, folder: str) -> DataFrame:
     """Reports per two seconds, received through the segment log source in several batches."""
     path = table_path(folder, "conn_messages")
     per_batch = min(math.ceil(storage.extent(spark, path).size / 3), batch_bytes(spark))
-    run = StreamRun.scratch(spark, interval="0 seconds")
-
-    def attempt() -> DataFrame:
-        events = read_segment_log(spark, path, "logged_at timestamp", run, per_batch)
-        return start_event_counts(events, run, "logged_at").catch_up()
-
-    return with_restarts(attempt)
+    return count_logged_events(spark, path, "logged_at", StreamRun.scratch(spark), per_batch)
 
 
 STREAM_SOURCE_EVENT_COUNT_SQL = f"""
@@ -163,7 +156,7 @@ def stream_ab_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _click_metric(
-    spark: SparkSession, folder: str, metric: str, users: DataFrame | None = None
+    spark: SparkSession, folder: str, metric: clickstream.Metric, users: DataFrame | None = None
 ) -> DataFrame:
     lines = replay(spark, folder, "page_views")
     return clickstream.start_metric(metric, lines, StreamRun.scratch(spark), users).finish()
@@ -174,7 +167,7 @@ def stream_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _click_metric(spark, folder, "page-counts")
 
 
-STREAM_PAGE_COUNTS_SQL = f"""WITH {VIEWS_CTE}
+STREAM_PAGE_COUNTS_SQL = f"""WITH {_VIEWS}
 SELECT {_period_sql("viewed_at", 1)} AS batch_start, url, count(*) AS view_count
 FROM views GROUP BY ALL"""
 
@@ -184,7 +177,7 @@ def stream_sliding_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _click_metric(spark, folder, "sliding-page-counts")
 
 
-STREAM_SLIDING_PAGE_COUNTS_SQL = f"""WITH {VIEWS_CTE}
+STREAM_SLIDING_PAGE_COUNTS_SQL = f"""WITH {_VIEWS}
 SELECT window_end, url, count(*) AS view_count
 FROM (SELECT {_window_ends_sql("viewed_at", 10)} AS window_end, url FROM views) GROUP BY ALL"""
 
@@ -194,7 +187,7 @@ def stream_zip_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     return _click_metric(spark, folder, "zip-error-rate")
 
 
-STREAM_ZIP_ERROR_RATE_SQL = f"""WITH {VIEWS_CTE}
+STREAM_ZIP_ERROR_RATE_SQL = f"""WITH {_VIEWS}
 SELECT window_end, zip_code, count(*) AS view_count,
     count(*) FILTER (status != 200) AS error_count, error_count / view_count AS error_rate,
     20 * error_count > view_count AS flagged
@@ -207,7 +200,7 @@ def stream_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return _click_metric(spark, folder, "active-users")
 
 
-STREAM_ACTIVE_USERS_SQL = f"""WITH {VIEWS_CTE}
+STREAM_ACTIVE_USERS_SQL = f"""WITH {_VIEWS}
 SELECT window_end, count(DISTINCT user_id) AS active_users
 FROM (SELECT {_window_ends_sql("viewed_at", 15)} AS window_end, user_id FROM views) GROUP BY 1"""
 
@@ -218,7 +211,7 @@ def stream_known_users_seen(spark: SparkSession, folder: str) -> DataFrame:
     return _click_metric(spark, folder, "known-users", users)
 
 
-STREAM_KNOWN_USERS_SEEN_SQL = f"""WITH {VIEWS_CTE},
+STREAM_KNOWN_USERS_SEEN_SQL = f"""WITH {_VIEWS},
 users AS (
     SELECT user_id, fname, lname FROM user_writes
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY written_at DESC, write_id DESC) = 1)

@@ -1,5 +1,7 @@
 """Metrics over a stream of page views: tab-separated lines of url, status, zip code and user."""
 
+from typing import Literal, get_args
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from signalyard.streaming.windows import per_batch, per_window
 VIEW_LINE = r"\A[^\t]*+\t\d{1,9}\t\d{1,9}\t\d{1,9}(?:\t|\z)"
 STATUS_OK = 200
 
-METRICS = ("page-counts", "sliding-page-counts", "zip-error-rate", "active-users", "known-users")
+Metric = Literal[
+    "page-counts", "sliding-page-counts", "zip-error-rate", "active-users", "known-users"
+]
 
 
 def parse_views(lines: DataFrame) -> DataFrame:
@@ -96,14 +100,14 @@ def start_known_users(views: DataFrame, run: StreamRun, users: DataFrame) -> Run
     visits = views.select("view_id", floor_time("viewed_at", 1).alias("batch_start"), "user_id")
     details = [name for name in users.columns if name != "user_id"]
     sightings = visits.join(lookup_side(users), "user_id").select(*visits.columns, *details)
-    output = BatchLog(spark, f"{run.output}/{run.generation(spark)}", column_definitions(sightings))
+    output = BatchLog(spark, run.own_output(spark), column_definitions(sightings))
     return RunningJob([run.start(sightings, output.append)], output.read)
 
 
 def start_metric(
-    metric: str, lines: DataFrame, run: StreamRun, users: DataFrame | None = None
+    metric: Metric, lines: DataFrame, run: StreamRun, users: DataFrame | None = None
 ) -> RunningJob:
-    """Start one of ``METRICS`` by name, with its default windows."""
+    """Start a metric by name, with its default windows."""
     views = parse_views(lines)
     match metric:
         case "page-counts":
@@ -118,4 +122,4 @@ def start_metric(
             return start_known_users(views, run, users)
         case "known-users":
             raise ValueError("the metric known-users needs a list of users")
-    raise ValueError(f"unknown metric {metric!r}; choose one of {', '.join(METRICS)}")
+    raise ValueError(f"unknown metric {metric!r}; choose one of {', '.join(get_args(Metric))}")

@@ -18,6 +18,15 @@ SMALLEST_P_VALUE = 1e-9
 _ARMS = {"control": False, "treated": True}
 
 
+def parse_samples(lines: DataFrame) -> DataFrame:
+    """Lines such as 'true,3.5' as samples that were observed when their batch read them."""
+    return lines.selectExpr(
+        "current_timestamp() AS observed_at",
+        "try_cast(split_part(raw_line, ',', 1) AS boolean) AS treated",
+        "try_cast(split_part(raw_line, ',', 2) AS double) AS value",
+    )
+
+
 def arm_moments(samples: DataFrame, seconds: int) -> DataFrame:
     """Size, mean, variance and range of each arm's ``value`` in every period of ``observed_at``."""
     moments = {}

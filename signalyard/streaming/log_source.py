@@ -8,7 +8,7 @@ Only positions are planned centrally; the records are read by the tasks.
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import pyarrow as pa
@@ -20,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signalyard import storage
-from signalyard.streaming.runtime import StreamRun
+from signalyard.streaming.runtime import StreamRun, with_restarts
+from signalyard.streaming.windows import start_event_counts
 
 BYTES_PER_TASK = 32 * 2**20
 ROWS_PER_HANDOVER = 10_000
@@ -135,3 +136,23 @@ def read_segment_log(
     cursor = storage.qualified(spark, f"{run.checkpoint}/{run.generation(spark)}.cursor")
     reader = spark.readStream.format(source.name()).schema(columns)
     return reader.load(storage.qualified(spark, path), cursor=cursor, batchBytes=batch_bytes)
+
+
+def count_logged_events(
+    spark: SparkSession,
+    path: str,
+    time: str,
+    run: StreamRun,
+    batch_bytes: int,
+    source: type[SegmentLog] = SegmentLog,
+) -> DataFrame:
+    """Count a log's records per two seconds of ``time``, restarting the source when it fails."""
+
+    def attempt() -> DataFrame:
+        events = read_segment_log(spark, path, f"{time} timestamp", run, batch_bytes, source)
+        if run.interval:
+            return start_event_counts(events, run, time).finish()
+        # Spark would drain a Python source in a single batch, so it is paced until it runs dry.
+        return start_event_counts(events, replace(run, interval="0 seconds"), time).catch_up()
+
+    return with_restarts(attempt)

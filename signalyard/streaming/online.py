@@ -184,11 +184,7 @@ class Learner:
         A run that only drains its inputs finishes learning before it predicts.
         """
         width, run = self.model.width, self.run
-        output = BatchLog(
-            self.spark,
-            f"{run.output}/{run.generation(self.spark)}",
-            "label double, prediction double",
-        )
+        output = BatchLog(self.spark, run.own_output(self.spark), "label double, prediction double")
 
         def predict(points: DataFrame, batch_id: int) -> None:
             output.append(points.withColumn("prediction", self.model.prediction()), batch_id)

@@ -3,6 +3,7 @@
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -41,22 +42,25 @@ class StreamRun:
     late_by: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **pacing: str) -> "StreamRun":
+    def scratch(cls, spark: SparkSession) -> "StreamRun":
         """A run in a new work folder."""
         folder = work_folder(spark, "stream")
-        return cls(f"{folder}/checkpoint", f"{folder}/output", **pacing)
+        return cls(f"{folder}/checkpoint", f"{folder}/output")
 
     def generation(self, spark: SparkSession) -> str:
-        """A name that lasts as long as the checkpoint.
-
-        Appended output goes into a folder of this name, so a job without a checkpoint starts with
-        an empty output and leaves earlier ones alone.
-        """
+        """A name that lasts exactly as long as the checkpoint."""
         note = f"{self.checkpoint}/generation"
         if not storage.exists(spark, note):
             storage.write_note(spark, note, f"generation-{uuid.uuid4().hex}")
         return storage.read_note(spark, note)
 
+    def own_output(self, spark: SparkSession) -> str:
+        """This generation's folder in the output.
+
+        A job without a checkpoint thus starts with an empty output and leaves earlier ones alone.
+        """
+        return f"{self.output}/{self.generation(spark)}"
+
     def watermarked(self, stream: DataFrame, time: str) -> DataFrame:
         """The stream with this run's watermark, if it has one."""
         return stream.withWatermark(time, self.late_by) if self.late_by else stream
@@ -80,24 +84,16 @@ class StreamRun:
     def start_until(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], bool]
     ) -> StreamingQuery:
-        """Like ``start``, but stop once ``handle`` returns true; no later batch is consumed."""
-        enough = threading.Event()
+        """Like ``start``, but the query stops after the batch for which ``handle`` returns true."""
+        started: Future[StreamingQuery] = Future()
 
-        def handle_or_hold(batch: DataFrame, batch_id: int) -> None:
-            if enough.is_set():
-                # Stopping the query interrupts this sleep, and the batch stays uncommitted.
-                batch.sparkSession._jvm.java.lang.Thread.sleep(2**62)
+        def handle_or_stop(batch: DataFrame, batch_id: int) -> None:
             if handle(batch, batch_id):
-                enough.set()
-
-        def stop_when_told() -> None:
-            enough.wait()
-            query.stop()
+                # Stopping waits for the running batch, so it cannot be done from inside it.
+                threading.Thread(target=started.result().stop).start()
 
-        # A query cannot be stopped from inside one of its own batches.
-        query = self.start(stream, handle_or_hold)
-        threading.Thread(target=stop_when_told, daemon=True).start()
-        return query
+        started.set_result(self.start(stream, handle_or_stop))
+        return started.result()
 
     def start_upserts(
         self, stream: DataFrame, table: KeyedTable, part: str = "main"

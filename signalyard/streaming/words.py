@@ -13,6 +13,7 @@ from signalyard.streaming.runtime import RunningJob, StreamRun
 from signalyard.streaming.windows import per_batch
 
 WORD_TOTALS = "SELECT batch_start, word, count(*) AS total FROM words GROUP BY batch_start, word"
+RUNNING_TOTALS = "word string, running_count bigint"
 
 
 def _word_counts(posts: DataFrame, seconds: int) -> DataFrame:
@@ -27,7 +28,7 @@ def start_batch_word_counts(posts: DataFrame, run: StreamRun, seconds: int = 1)
     """
     spark = posts.sparkSession
     columns = "batch_start timestamp, word string, word_count bigint"
-    output = BatchLog(spark, f"{run.output}/{run.generation(spark)}", columns)
+    output = BatchLog(spark, run.own_output(spark), columns)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         output.append(_word_counts(batch, seconds), batch_id)
@@ -58,7 +59,7 @@ def start_word_sql(
         return rows.sparkSession.sql(statement)
 
     columns = column_definitions(answer(words))
-    output = BatchLog(spark, f"{run.output}/{run.generation(spark)}", columns)
+    output = BatchLog(spark, run.own_output(spark), columns)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         output.append(answer(batch), batch_id)
@@ -120,9 +121,8 @@ def start_running_word_counts(posts: DataFrame, run: StreamRun, initial: DataFra
     ignored. Each batch emits only the totals that it changed.
     """
     spark = posts.sparkSession
-    columns = "word string, running_count bigint"
-    totals = KeyedTable(spark, f"{run.output}/{run.generation(spark)}", columns, keys=["word"])
-    saved = BatchLog(spark, f"{run.checkpoint}/initial", columns)
+    totals = KeyedTable(spark, run.own_output(spark), RUNNING_TOTALS, keys=["word"])
+    saved = BatchLog(spark, f"{run.checkpoint}/initial", RUNNING_TOTALS)
     if not saved.holds(0):
         merged = initial.groupBy("word").agg(F.sum("running_count").alias("running_count"))
         totals.upsert(merged)

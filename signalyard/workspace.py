@@ -13,8 +13,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from signalyard import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER_NAME = f"signalyard-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; only a local session may fall back to its own."""
@@ -35,10 +39,19 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{_OWN_FOLDER_NAME}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, inside this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/signalyard-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, inside the folder that this process makes for itself."""
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_work(spark: SparkSession) -> None:
+    """Remove the work folders that this process made, once no result depends on them."""
+    file_system, location = storage.resolve(spark, _own_folder(spark))
+    file_system.delete(location, True)
 
 
 def measured(
