@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.vectors import dot
+from signalyard.functions.vectors import dot, squared_distance
 from signalyard.operators.blocks import sum_over_blocks
+from signalyard.sources.local import local_table
 
 # Squaring the matrix leaves singular values below this share of the greatest to rounding.
 NEGLIGIBLE_SHARE = 1e-6
