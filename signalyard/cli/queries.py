@@ -18,7 +18,7 @@ from signalyard.plans import (
     streaming,
 )
 
-_QUERIES = {
+QUERIES = {
     function.__name__: function
     for module in (
         connections,
@@ -36,6 +36,6 @@ _QUERIES = {
 }
 
 
-def query(spark: SparkSession, name: Literal[*_QUERIES], tables: str) -> DataFrame:
+def query(spark: SparkSession, name: Literal[*QUERIES], tables: str) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
-    return _QUERIES[name](spark, tables)
+    return QUERIES[name](spark, tables)
