@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from signalyard.operators import lines
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
-from signalyard.sources import access_log, catalog, csv_files, json_records, record_files, synthetic
+from signalyard.sources import access_log, csv_files, json_records, record_files, synthetic
 from signalyard.sources.text import check_round_trip, read_lines
+from signalyard.stores import catalog
 
 
 def word_count(spark: SparkSession, path: str) -> DataFrame:

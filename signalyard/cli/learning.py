@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from signalyard.features.numeric import VECTOR
 from signalyard.functions.text import lowercase_words, runs_between
 from signalyard.mining import columns, matrices, patterns, similarity
-from signalyard.models import classifiers, clustering, language, linear, lloyd, recommend, ridge
+from signalyard.models import classifiers, clustering, linear, lloyd, recommend, ridge, word_vectors
+from signalyard.models.factors import Factorisation
 from signalyard.models.formula import fit_formula
 from signalyard.models.gradient import descend
+from signalyard.models.topics import find_topics
 from signalyard.models.training import class_number, class_values, with_holdout
 from signalyard.models.trees import TreeSettings, train_trees
 from signalyard.operators.sampling import SEED
@@ -24,6 +26,7 @@ from signalyard.sources.local import local_table
 from signalyard.sources.points import parse_points
 from signalyard.sources.ratings import parse_ratings, report_rating_lines
 from signalyard.sources.text import read_lines, read_numbered_lines
+from signalyard.workspace import work_folder
 
 
 def _sparse(spark: SparkSession, path: str, width: int | None = None) -> SparsePoints:
@@ -175,31 +178,23 @@ def mine_baskets(
     return patterns.association_rules(itemsets, min_confidence)
 
 
-def find_topics(
+def model_topics(
     spark: SparkSession,
     texts: str,
     topics: int = 20,
     vocabulary_size: int = 10_000,
     iterations: int = 10,
-    optimizer: Literal["online", "em"] = "online",
     stop_words: list[str] = (),
 ) -> DataFrame:
     """Find topics in a file with one text per line."""
-    return language.find_topics(
-        _documents(spark, texts),
-        "line_no",
-        topics,
-        vocabulary_size,
-        iterations=iterations,
-        optimizer=optimizer,
-        more_stop_words=stop_words,
-    )
+    options = {"iterations": iterations, "more_stop_words": stop_words}
+    return find_topics(_documents(spark, texts), "line_no", topics, vocabulary_size, **options)
 
 
 def find_synonyms(spark: SparkSession, texts: str, word: str, count: int = 40) -> DataFrame:
     """Learn word vectors from a file with one text per line and list a word's neighbours."""
-    model = language.fit_word_vectors(_documents(spark, texts))
-    return language.nearest_words(model, word, count)
+    model = word_vectors.fit_word_vectors(_documents(spark, texts))
+    return word_vectors.nearest_words(model, word, count)
 
 
 def train_recommender(
@@ -208,7 +203,7 @@ def train_recommender(
     movies: str,
     model: str,
     test_share: float = 0.2,
-    settings: recommend.Factorisation = recommend.Factorisation(),
+    settings: Factorisation = Factorisation(),
 ) -> DataFrame:
     """Train and test a rating predictor on '::' files, and save it with its factors."""
     lines = read_numbered_lines(spark, ratings)
@@ -223,14 +218,12 @@ def factorise_ratings(
     spark: SparkSession,
     result: Literal["top-movies", "preferences", "factors"],
     ratings: str,
-    settings: recommend.Factorisation = recommend.Factorisation(),
+    settings: Factorisation = Factorisation(),
 ) -> DataFrame:
     """Get every user's top movies, implicit preferences or the plain factors from a rating file."""
-    rated = parse_ratings(read_numbered_lines(spark, ratings))
+    rated, model = parse_ratings(read_numbered_lines(spark, ratings)), work_folder(spark, "model")
     if result == "top-movies":
-        return recommend.recommend_movies(rated, settings=settings)
+        return recommend.recommend_movies(rated, model, settings)
     if result == "preferences":
-        return recommend.train_preference_predictor(rated, settings).scored
-    return ridge.alternating_ridge(
-        rated, settings.rank, settings.iterations, settings.penalty, settings.seed
-    )
+        return recommend.train_preference_predictor(rated, model, settings).scored
+    return ridge.factor_table(rated, settings)

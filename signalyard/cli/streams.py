@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalyard.cli.pacing import FileFormat, Pace
 from signalyard.operators.sampling import SEED
 from signalyard.sources.local import local_table
-from signalyard.sources.users import current_names
+from signalyard.stores.users import current_names
 from signalyard.streaming import audience, clickstream, experiment, online, tags, words
 from signalyard.streaming.inputs import open_stream, watch_lines
 from signalyard.streaming.log_source import count_logged_events

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.connections.messages import ADDRESS_INVALID, FAILED
-from signalyard.connections.point_store import PointStore, Span
-from signalyard.functions.clock import HOUR, floor_time
+from signalyard.connections.point_store import PointStore
+from signalyard.functions.clock import HOUR, Span, floor_time
 from signalyard.functions.numbers import round_to_hundredths
 from signalyard.operators.keyed import latest_per_key, top_per_group
 

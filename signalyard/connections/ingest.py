@@ -72,7 +72,7 @@ def set_quarantined_aside(graded: DataFrame, path: str) -> DataFrame:
 def load_stored_reports(records: DataFrame, directory: Directory, store: PointStore) -> None:
     """Write the minute measurements of stored reports, replacing the points of their minutes."""
     tallies = pin(_tallies(grade_messages(records), directory))
-    store.minutes.upsert(measurements.minute_points(tallies))
+    store.minutes.upsert(store.minutes.gathered(measurements.minute_points(tallies)))
 
 
 def start_point_import(writes: DataFrame, run: StreamRun) -> RunningJob:

@@ -4,6 +4,8 @@ A report is a JSON array whose first element describes one connection attempt. I
 arrives as an object or, from some clients, as a string that holds one.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,10 @@ ACCEPTED = "accepted"
 DROPPED = "dropped"
 QUARANTINED = "quarantined"
 
-_REPORT = f"{json.DOCUMENT}[0]"
 _CLIENT_FIELDS = ("ct_code", "app_version", "ip")
+_TEXT_FIELDS = (*_CLIENT_FIELDS, "action_code")
+_EXT_KEYS = ("is_appa", "svrip", "res_errorcode", "server_type")
+_EXT_FIELDS = tuple(f"ext_{key}" for key in _EXT_KEYS)
 
 
 def grade_messages(records: DataFrame) -> DataFrame:
@@ -38,76 +42,51 @@ def grade_messages(records: DataFrame) -> DataFrame:
     is complete but a value in ``ext`` cannot be read, and accepted otherwise. The typed fields
     mean something only for accepted reports. Each text is parsed once, inside the JVM.
     """
-    json.let_last_key_win(records.sparkSession)
-    kept = records.columns
-    reports = _open_ext(_open_report(records))
-    svrip = F.col("svrip")
-    typed = evaluate_once(
-        reports.withColumn("svrip", json.member("ext", "$.svrip")),
-        *kept,
-        *_CLIENT_FIELDS,
-        "action_code",
-        "intact",
-        ext_is_appa=json.as_whole_number("ext", "$.is_appa"),
-        ext_res_errorcode=_optional_number("$.res_errorcode"),
-        ext_server_type=_optional_number("$.server_type"),
-        address=F.when(svrip.isNull(), ADDRESS_MISSING).otherwise(json.as_text(svrip)),
-    )
-    readable = F.expr(
-        "ext_is_appa IS NOT NULL AND ext_res_errorcode IS NOT NULL "
-        "AND ext_server_type IS NOT NULL AND address IS NOT NULL"
-    )
-    verdict = F.when(F.col("intact"), F.when(readable, ACCEPTED).otherwise(QUARANTINED))
-    blank = F.col("address").rlike(r"\A\p{IsWhite_Space}*\z")
-    return typed.select(
-        *kept,
-        verdict.otherwise(DROPPED).alias("verdict"),
-        *(json.as_text(F.col(name)).alias(name) for name in _CLIENT_FIELDS),
-        "action_code",
-        "ext_is_appa",
-        F.when(blank, ADDRESS_BLANK).otherwise(F.col("address")).alias("ext_svrip"),
-        "ext_res_errorcode",
-        "ext_server_type",
+    typed = _with_typed_fields(_opened(records))
+    readable = _all_present(_EXT_FIELDS)
+    verdict = F.when(_is_intact(), F.when(readable, ACCEPTED).otherwise(QUARANTINED))
+    kept = (*records.columns, *_TEXT_FIELDS, *_EXT_FIELDS)
+    return evaluate_once(typed, *kept, verdict=verdict.otherwise(DROPPED))
+
+
+def _opened(records: DataFrame) -> DataFrame:
+    """Add the first ``_report`` and its ``_ext``, with ``_ext_text`` if that came as a string."""
+    report_type, ext_type = json.object_type((*_TEXT_FIELDS, "ext")), json.object_type(_EXT_KEYS)
+    ext = F.col("_report.ext")
+    reports = json.with_parsed(records, "_report", "msg_value", "[0]", report_type)
+    quoted = reports.withColumn("_ext_text", json.as_text(ext))
+    unquoted = json.with_parsed(quoted, "_ext", "_ext_text", kind=ext_type)
+    return unquoted.withColumn("_ext", F.coalesce("_ext", ext.try_cast(ext_type)))
+
+
+def _with_typed_fields(reports: DataFrame) -> DataFrame:
+    """Add the report's fields; those of ``ext`` are null if they cannot be read."""
+    ext, address = F.col("_ext"), F.col("ext_svrip")
+    typed = reports.withColumns(
+        {
+            **{name: json.as_text(F.col(f"_report.{name}")) for name in _TEXT_FIELDS},
+            "ext_is_appa": json.as_whole_number(ext["is_appa"]),
+            "ext_svrip": json.as_text(ext["svrip"]),
+            "ext_res_errorcode": json.as_whole_number(ext["res_errorcode"], ABSENT_NUMBER),
+            "ext_server_type": json.as_whole_number(ext["server_type"], ABSENT_NUMBER),
+        }
     )
+    blank = address.rlike(r"\A\p{IsWhite_Space}*\z")
+    marker = F.when(ext["svrip"].isNull(), ADDRESS_MISSING).when(blank, ADDRESS_BLANK)
+    return typed.withColumn("ext_svrip", marker.otherwise(address))
 
 
-def _open_report(records: DataFrame) -> DataFrame:
-    """Add the members of the first array element and whether all required ones are there."""
-    kept = records.columns
-    members = evaluate_once(
-        records.withColumn("frame", json.parse_framed("msg_value")),
-        *kept,
-        well_formed=json.is_one_document("frame"),
-        action_code=F.try_variant_get("frame", f"{_REPORT}.action_code", "string"),
-        **{name: json.member("frame", f"{_REPORT}.{name}") for name in (*_CLIENT_FIELDS, "ext")},
-    )
-    has_client = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _CLIENT_FIELDS))
-    about_connection = F.col("action_code").isin(FAILED, CONNECTED)
-    return members.withColumn("complete", F.col("well_formed") & has_client & about_connection)
-
-
-def _open_ext(reports: DataFrame) -> DataFrame:
-    """Add ``intact`` and unwrap an ``ext`` that was sent as a string."""
-    ext = F.col("ext")
-    keyed = reports.withColumn("has_key", json.member(ext, "$.is_appa").isNotNull())
-    quoted = keyed.withColumn("ext_text", F.when(~F.col("has_key"), json.as_text(ext)))
-    framed = quoted.withColumn("ext_frame", json.parse_framed("ext_text"))
-    names_route = F.col("has_key") | F.coalesce(
-        F.col("ext_text").contains("is_appa"),
-        F.array_contains(ext.try_cast("array<string>"), "is_appa"),
-    )
-    unwrapped = F.when(json.is_one_document("ext_frame"), json.member("ext_frame", json.DOCUMENT))
-    return evaluate_once(
-        framed,
-        *(name for name in reports.columns if name != "ext"),
-        intact=F.col("complete") & names_route,
-        ext=unwrapped.otherwise(ext),
-    )
+def _is_intact() -> Column:
+    """Whether the report is about a connection, names its client and mentions its route."""
+    has_key = F.col("_ext.is_appa").isNotNull()
+    has_element = F.array_contains(F.col("_report.ext").try_cast("array<string>"), "is_appa")
+    mentions_route = F.coalesce(F.col("_ext_text").contains("is_appa"), has_key | has_element)
+    names_client = _all_present(f"_report.{name}" for name in _CLIENT_FIELDS)
+    return F.col("action_code").isin(FAILED, CONNECTED) & names_client & mentions_route
 
 
-def _optional_number(path: str) -> Column:
-    absent = json.member("ext", path).isNull()
-    return F.coalesce(json.as_whole_number("ext", path), F.when(absent, ABSENT_NUMBER))
+def _all_present(columns: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def with_verdict(graded: DataFrame, verdict: str) -> DataFrame:

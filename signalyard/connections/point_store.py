@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.connections.measurements import LOCATION_MEASUREMENT, LOCATION_TAGS
-from signalyard.functions.clock import within
+from signalyard.functions.clock import Span, within
 from signalyard.operators.keyed import latest_per_key
-from signalyard.sources.batch_log import BatchLog
-from signalyard.sources.keyed_table import KeyedTable
 from signalyard.sources.tables import SCHEMAS
-
-Span = tuple[int, int]
+from signalyard.stores.batch_log import BatchLog
+from signalyard.stores.keyed_table import KeyedTable
 
 _SERIES = "point_time timestamp, measurement string"
 _PLACE = "ext_svrip_status string, country string, province string, city string, isp string"
@@ -72,6 +70,14 @@ class PointStore:
         """The current entries of the hourly top lists."""
         return self.hours.read(span).where(F.col("place_rank").isNotNull())
 
+    def compact_into(self, path: str) -> "PointStore":
+        """Copy the current points to a new store, leaving replaced ones and the quarantine out."""
+        compacted = PointStore(self.spark, path)
+        self.minutes.compact_into(compacted.minutes.path)
+        self.hours.compact_into(compacted.hours.path)
+        self.imported.compact_into(compacted.imported.path)
+        return compacted
+
 
 def current_locations(writes: DataFrame, span: Span | None = None) -> DataFrame:
     """Read a raw log of location writes as a store: the last write to a point counts."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from signalyard.operators.projection import evaluate_once
 # The commonest English function words.
 STOP_WORDS = tuple("a an and as at by for in is it of on that the to was with".split())
 
+# A vocabulary of up to this size is handed to every task; a larger one is joined.
+MAX_SHARED_VOCABULARY_BYTES = 2**20
+
 _NO_BUCKET = -1
 
 
@@ -73,8 +77,23 @@ def fit_vocabulary(documents: DataFrame, size: int, min_documents: int = 1) -> D
 def term_counts(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     """Each document's rising ``term_indices`` and their ``term_counts``.
 
-    The vocabulary, fitted or given, has ``word`` and ``term_index``.
+    The vocabulary, fitted or given, numbers each ``word`` from 0 by ``term_index``. Unless it is
+    very large, documents are counted where they lie, without a shuffle.
     """
+    size = vocabulary.select(F.sum(F.octet_length("word"))).first()[0]
+    if not size or size > MAX_SHARED_VOCABULARY_BYTES:
+        return _joined_term_counts(documents, key, vocabulary)
+    words = [word for _, word in sorted(vocabulary.select("term_index", "word").collect())]
+    counted = CountVectorizerModel.from_vocabulary(words, "words", "_counts").transform(documents)
+    sparse = F.unwrap_udt("_counts")
+    return counted.select(
+        key,
+        sparse["indices"].alias("term_indices"),
+        sparse["values"].cast("array<int>").alias("term_counts"),
+    )
+
+
+def _joined_term_counts(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     terms = lookup_side(vocabulary.select("word", "term_index"))
     counted = F.struct("term_index", F.col("count").cast("int").alias("count"))
     known = F.when(F.col("term_index").isNotNull(), counted)

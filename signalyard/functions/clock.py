@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 3600
 
+# A stretch of time, [start, end), in epoch seconds.
+Span = tuple[int, int]
+
 
 def floor_epoch(time: Column | str, seconds: int) -> Column:
     """The epoch second at which the enclosing period of the given length starts."""

@@ -1,4 +1,4 @@
-"""The tail of Student's t distribution, which Spark SQL lacks."""
+"""Special functions that neither Spark SQL nor NumPy has."""
 
 import numpy as np
 import pandas as pd
@@ -28,3 +28,11 @@ def two_sided_p_value(statistic: Column | str, freedom: Column | str) -> Column:
         return pd.Series(_mass_beyond(distance, degrees) / half)
 
     return tail_share(statistic, freedom)
+
+
+def digamma(values: np.ndarray) -> np.ndarray:
+    """The derivative of the log-gamma function at positive values, to six decimals."""
+    shifted = values + 4
+    small = 1 / shifted**2
+    series = np.log(shifted) - 0.5 / shifted - small * (1 / 12 - small / 120)
+    return series - sum(1 / (values + step) for step in range(4))

@@ -3,53 +3,52 @@
 A variant tells an absent key (SQL null) from a JSON null, and the number 7 from the text "7".
 """
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _END_MARK = "end of text"
 
-DOCUMENT = "$[0]"
-
-
-def let_last_key_win(spark: SparkSession) -> None:
-    """Have the session read an object with a repeated key, which Spark rejects by default."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+def with_parsed(
+    rows: DataFrame, name: str, text: str, path: str = "", kind: str = "variant"
+) -> DataFrame:
+    """Add the part of a JSON text at ``path`` as the type ``kind``.
 
-def parse_framed(text: Column | str) -> Column:
-    """Parse a text inside a frame; the document is then at the path ``DOCUMENT``.
-
-    Spark stops reading after the first JSON value and ignores what follows. Framing the text as
-    ``[text, mark]`` makes it read to the end, and ``is_one_document`` checks that it got there.
+    It is null if it has another type, or if the text is not exactly one JSON value. Of an object's
+    repeated keys the last counts; Spark offers that only as a setting of the whole session, which
+    therefore stays switched on.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-
-def is_one_document(frame: Column | str) -> Column:
-    """Whether the framed text was exactly one JSON value; null if it was broken."""
-    return F.try_variant_get(frame, "$[1]", "string") == _END_MARK
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark ignores whatever follows the first value; in a frame it has to read on to the mark.
+    frame = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    part = F.when(whole, F.try_variant_get(name, f"$[0]{path}", kind))
+    return rows.withColumn(name, frame).withColumn(name, part)
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The value at a path, still a variant; SQL null only if the path is absent."""
-    return F.try_variant_get(value, path, "variant")
+def object_type(keys: Iterable[str]) -> str:
+    """The type that takes the given members from an object in one step, each as a variant."""
+    return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
 
 
-def has_type(value: Column, type_name: str) -> Column:
-    """Whether a variant is of the type, such as 'STRING' or, for any JSON integer, 'BIGINT'."""
-    return F.schema_of_variant(value) == type_name
+def is_integer(value: Column) -> Column:
+    """Whether a variant is a JSON number without fraction or exponent."""
+    return F.schema_of_variant(value) == "BIGINT"
 
 
 def as_text(value: Column) -> Column:
     """The content of a JSON string; null for every other type."""
-    return F.when(has_type(value, "STRING"), value.cast("string"))
+    # Any value can be cast to a string, but only a string to bytes.
+    return value.try_cast("binary").cast("string")
 
 
-def as_whole_number(value: Column | str, path: str) -> Column:
-    """The 32-bit whole number at a path, or null.
+def as_whole_number(value: Column, absent: int | None = None) -> Column:
+    """A variant as a 32-bit whole number, ``absent`` if it is not there, or else null.
 
     Numbers are cut toward zero, true and false are 1 and 0, and a string may hold digits with a
     sign and outer spaces. Spark's cast would also trim control characters, so those are refused.
     """
-    printable = ~F.try_variant_get(value, path, "string").rlike("[^ -~]")
-    return F.when(printable, F.try_variant_get(value, path, "int"))
+    refused = as_text(value).rlike("[^ -~]")
+    return F.when(value.isNull(), absent).when(refused, None).otherwise(value.try_cast("int"))

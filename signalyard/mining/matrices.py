@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.vectors import dot, squared_distance
 from signalyard.operators.blocks import sum_over_blocks
+from signalyard.operators.moments import moments
 from signalyard.sources.local import local_table
 
 # Squaring the matrix leaves singular values below this share of the greatest to rounding.
@@ -29,23 +30,6 @@ class PrincipalAxes:
         return F.array(*(dot("features", direction) for direction in self.directions[:count]))
 
 
-def covariance(points: DataFrame, width: int) -> np.ndarray | None:
-    """The sample covariance matrix, or None for fewer than two points.
-
-    Sums are taken relative to one of the points, so a large common offset costs no precision.
-    """
-    first = points.select("features").first()
-    origin = np.array(first[0]) if first else np.zeros(width)
-
-    def products(block: np.ndarray) -> np.ndarray:
-        shifted = np.column_stack([np.ones(len(block)), block - origin])
-        return shifted.T @ shifted
-
-    sums = sum_over_blocks(points.select("features"), products, (width + 1, width + 1))
-    count, totals = sums[0, 0], sums[0, 1:]
-    return (sums[1:, 1:] - np.outer(totals, totals) / count) / (count - 1) if count > 1 else None
-
-
 def principal_axes(covariances: np.ndarray) -> PrincipalAxes:
     """All principal directions, each signed so that its largest element is positive."""
     variances, vectors = np.linalg.eigh(covariances)
@@ -56,9 +40,9 @@ def principal_axes(covariances: np.ndarray) -> PrincipalAxes:
 
 def principal_components(points: DataFrame, width: int) -> DataFrame:
     """Every ``component``'s ``variance`` and ``direction``; none for fewer than two points."""
-    covariances, rows = covariance(points, width), []
-    if covariances is not None:
-        axes = principal_axes(covariances)
+    spread, rows = moments(points, "features"), []
+    if spread.count > 1:
+        axes = principal_axes(spread.covariance(sample=True))
         rows = zip(range(1, width + 1), axes.variances.tolist(), axes.directions.tolist())
     columns = "component int, variance double, direction array<double>"
     return local_table(points.sparkSession, rows, columns)
@@ -66,8 +50,8 @@ def principal_components(points: DataFrame, width: int) -> DataFrame:
 
 def with_projection(points: DataFrame, width: int, count: int) -> DataFrame:
     """Add the features ``projected`` on the leading directions, and that vector's length."""
-    covariances = covariance(points, width)
-    axes = principal_axes(np.eye(width) if covariances is None else covariances)
+    spread = moments(points, "features")
+    axes = principal_axes(spread.covariance() if spread.count > 1 else np.eye(width))
     length = F.sqrt(squared_distance("projected", [0.0] * count))
     projected = points.withColumn("projected", axes.project(count))
     return projected.withColumn("projected_length", length)

@@ -1,4 +1,4 @@
-"""Logistic weights by plain gradient steps, as an estimator that fits into Spark ML pipelines."""
+"""Linear weights by plain gradient steps, one aggregation each, also as a Spark ML estimator."""
 
 from collections.abc import Sequence
 
@@ -13,28 +13,60 @@ from pyspark.ml.param.shared import (
     HasStepSize,
 )
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.vectors import dot
 from signalyard.workspace import cached
 
+# The hinge descent ends once a step moves the weights by less than this share of their length.
+HINGE_TOLERANCE = 1e-3
+
+
+def _signed(points: DataFrame) -> DataFrame:
+    return points.selectExpr("features", "if(label > 0, 1D, -1D) AS sign")
+
+
+def _weighted_sum(points: DataFrame, pull: Column, width: int) -> np.ndarray:
+    sums = [f"coalesce(sum(features[{i}] * pull), 0D)" for i in range(width)]
+    return np.array(points.withColumn("pull", pull).selectExpr(*sums).first())
+
 
 def descend(
     points: DataFrame, start: Sequence[float], iterations: int, step: float = 1.0
 ) -> np.ndarray:
     """Subtract the summed logistic gradient over all ``features`` the given number of times.
 
-    A positive ``label`` counts as +1 and any other as -1. Each iteration is one aggregation.
+    A positive ``label`` counts as +1 and any other as -1.
     """
-    weights = np.array(start, dtype=float)
-    sums = [f"coalesce(sum(features[{i}] * pull), 0D)" for i in range(len(weights))]
-    sign = F.col("sign")
-    with cached(points.selectExpr("features", "if(label > 0, 1D, -1D) AS sign")) as signed:
+    weights, sign = np.array(start, dtype=float), F.col("sign")
+    with cached(_signed(points)) as signed:
         for _ in range(iterations):
             pull = sign * (1 / (1 + F.exp(-sign * dot("features", weights))) - 1)
-            gradient = signed.withColumn("pull", pull).selectExpr(*sums).first()
-            weights = weights - step * np.array(gradient)
+            weights = weights - step * _weighted_sum(signed, pull, len(weights))
+    return weights
+
+
+def descend_hinge(
+    points: DataFrame, absolute: float, squared: float, max_iterations: int
+) -> np.ndarray:
+    """Lower the mean hinge loss plus an absolute and a squared penalty on the weights.
+
+    Steps shrink with the root of their number, and each is followed by a shrinkage that sets weak
+    weights to exactly 0 (Duchi and Singer, 2009).
+    """
+    sign = F.col("sign")
+    with cached(_signed(points)) as signed:
+        count, width = signed.selectExpr("count(*)", "max(size(features))").first()
+        if not count:
+            raise ValueError("there are no rows to learn from")
+        weights = np.zeros(width)
+        for step in np.arange(1, max_iterations + 1) ** -0.5:
+            pull = F.when(sign * dot("features", weights) < 1, sign / count)
+            moved = weights + step * (_weighted_sum(signed, pull, width) - squared * weights)
+            before, weights = weights, np.sign(moved) * (abs(moved) - step * absolute).clip(min=0)
+            if np.linalg.norm(weights - before) <= HINGE_TOLERANCE * np.linalg.norm(weights):
+                break
     return weights
 
 
@@ -46,7 +78,7 @@ class _GradientParams(
     )
 
 
-class GradientLogisticModel(Model, _GradientParams):
+class BoundaryModel(Model, _GradientParams):
     """Adds ``margin`` and predicts 1 where it is positive, from an array of features."""
 
     def __init__(self, **params):
@@ -68,10 +100,10 @@ class GradientLogistic(Estimator, _GradientParams, HasLabelCol, HasMaxIter, HasS
         self._setDefault(maxIter=5, stepSize=1.0)
         self._set(**params)
 
-    def _fit(self, dataset: DataFrame) -> GradientLogisticModel:
+    def _fit(self, dataset: DataFrame) -> BoundaryModel:
         points = dataset.select(self.getFeaturesCol(), self.getLabelCol()).toDF("features", "label")
         start = self.getOrDefault(self.weights)
-        return GradientLogisticModel(
+        return BoundaryModel(
             weights=descend(points, start, self.getMaxIter(), self.getStepSize()).tolist(),
             featuresCol=self.getFeaturesCol(),
             predictionCol=self.getPredictionCol(),

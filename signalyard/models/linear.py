@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel
@@ -16,6 +17,7 @@ from signalyard.evaluation.multiclass import class_metrics, confusion_matrix
 from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR
 from signalyard.functions.vectors import position_of_max
+from signalyard.models.gradient import BoundaryModel, descend_hinge
 from signalyard.models.training import Trained, is_test, split_sizes, training_rows
 from signalyard.reporting import report
 from signalyard.session import concurrently
@@ -26,6 +28,8 @@ from signalyard.workspace import pin, pin_and_measure
 # is a pass over all points.
 BOUNDARY_TOLERANCE = 1e-4
 
+Loss = Literal["logistic", "hinge"]
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -123,27 +127,39 @@ def _with_margin(points: DataFrame, model: Model, name: str) -> DataFrame:
     return scored.select(*points.columns, name)
 
 
-def train_boundary(points: DataFrame, label: str, loss: str, penalty: Penalty) -> Trained:
-    """Separate labels 0 and 1 by a plane through the origin, under 'logistic' or 'hinge' loss.
-
-    The penalty applies to the weights as they are. Adds ``margin`` and ``prediction`` and reports
-    the held-out areas under the ROC and precision-recall curves.
-    """
+def _fit_boundary(
+    training: DataFrame, label: str, loss: Loss, penalty: Penalty
+) -> tuple[list[float], list[float]]:
+    """The weights of a plane through the origin, and the objective after each iteration."""
     if loss == "logistic":
         learner = Logistic(family="binomial", **penalty.params())
-    elif loss == "hinge" and not penalty.mix:
+    elif loss != "hinge":
+        raise ValueError(f"unknown loss {loss!r}; choose 'logistic' or 'hinge'")
+    elif not penalty.mix:
         learner = SupportVectors(regParam=penalty.strength, maxIter=penalty.max_iterations)
     else:
-        raise ValueError("the loss must be 'logistic', or 'hinge' with a squared penalty")
+        # Spark's support vector classifier has no absolute penalty.
+        absolute, squared = penalty.strength * penalty.mix, penalty.strength * (1 - penalty.mix)
+        arrays = training.select(vector_to_array(VECTOR), label).toDF("features", "label")
+        return descend_hinge(arrays, absolute, squared, penalty.max_iterations).tolist(), []
     learner.setParams(featuresCol=VECTOR, labelCol=label, tol=BOUNDARY_TOLERANCE)
-    model = learner.setFitIntercept(False).setStandardization(False).fit(training_rows(points))
-    margins = _with_margin(points, model, "margin").drop(VECTOR)
-    scored, sizes = pin_and_measure(
-        margins.withColumn("prediction", (F.col("margin") > 0).cast("int")), **split_sizes()
-    )
+    model = learner.setFitIntercept(False).setStandardization(False).fit(training)
+    return model.coefficients.toArray().tolist(), model.objective_history
+
+
+def train_boundary(points: DataFrame, label: str, loss: Loss, penalty: Penalty) -> Trained:
+    """Separate labels 0 and 1 by a plane through the origin.
+
+    The penalty applies to the weights as they are. Adds ``margin`` and ``prediction`` and reports
+    the held-out areas under the ROC and precision-recall curves.
+    """
+    weights, history = _fit_boundary(training_rows(points), label, loss, penalty)
+    model = BoundaryModel(weights=weights, featuresCol=VECTOR)
+    margins = model.transform(points.withColumn(VECTOR, vector_to_array(VECTOR)))
+    scored, sizes = pin_and_measure(margins.drop(VECTOR), **split_sizes())
     curves = threshold_curves(scored.where(is_test()), "margin", label)
     areas = {"area_roc": curves.area_roc, "area_pr": curves.area_pr}
-    report("linear boundary", loss=model.objective_history, **sizes, **areas)
+    report("linear boundary", weights=weights, loss=history, **sizes, **areas)
     return Trained(model, scored)
 
 

@@ -1,27 +1,21 @@
 """Movie recommenders by matrix factorisation, over ``user_id``, ``movie_id`` and ``rating``."""
 
-from dataclasses import dataclass
+import math
 
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.evaluation.ranking import ranking_metrics
 from signalyard.evaluation.regression import regression_metrics, rmse
-from signalyard.models.top_scores import top_scores
-from signalyard.models.training import (
-    IS_TEST,
-    Trained,
-    is_test,
-    saved_and_reloaded,
-    split_sizes,
-    training_rows,
-)
-from signalyard.operators.sampling import SEED, held_out
+from signalyard.models.factors import Census, Factorisation, Factors
+from signalyard.models.ridge import alternating_ridge
+from signalyard.models.top_scores import top_movies
+from signalyard.models.training import IS_TEST, Trained, is_test, split_sizes, training_rows
+from signalyard.operators.sampling import held_out
 from signalyard.reporting import report
-from signalyard.session import concurrently, tasks_for_rows
+from signalyard.session import concurrently
 from signalyard.sources.ratings import with_titles
-from signalyard.sources.text import write_delimited
 from signalyard.workspace import enable_checkpoints, pin, pin_and_measure
 
 # Ratings above this mean that the user liked the movie.
@@ -31,51 +25,58 @@ NEUTRAL_RATING = 2.5
 DISLIKED, RECOMMENDED = 1.0, 4.0
 REPORTED_FALSE_POSITIVES = 100
 
+# Spark's solver holds all ratings of one user or movie in a single task, so it gets no more.
+MAX_RATINGS_OF_ONE = 2_000_000
+# It cuts the matrix into a square grid, whose cells should not be smaller than this.
+RATINGS_PER_CELL = 12_000
+
+
+def _block_least_squares(
+    ratings: DataFrame, census: Census, settings: Factorisation, implicit: bool
+) -> Factors:
+    enable_checkpoints(ratings.sparkSession)
+    learner = ALS(
+        userCol="user_id",
+        itemCol="movie_id",
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.penalty,
+        implicitPrefs=implicit,
+        seed=settings.seed,
+    )
+    blocks = math.ceil(math.sqrt(census.ratings / RATINGS_PER_CELL))
+    model = learner.setNumBlocks(blocks).fit(ratings)
+    factors = "CAST(features AS array<double>) AS factors"
+    return Factors(
+        model.userFactors.selectExpr("id AS user_id", factors),
+        model.itemFactors.selectExpr("id AS movie_id", factors),
+    )
 
-@dataclass(frozen=True)
-class Factorisation:
-    """The number of factors, of iterations, and the penalty per rating on squared lengths."""
-
-    rank: int = 10
-    iterations: int = 10
-    penalty: float = 0.1
-    seed: int = SEED
-
-    def fit(self, ratings: DataFrame, count: int, implicit: bool = False) -> ALSModel:
-        """Fit about ``count`` ratings, in as many blocks as that number calls for."""
-        enable_checkpoints(ratings.sparkSession)
-        learner = ALS(
-            userCol="user_id",
-            itemCol="movie_id",
-            rank=self.rank,
-            maxIter=self.iterations,
-            regParam=self.penalty,
-            implicitPrefs=implicit,
-            seed=self.seed,
-        )
-        return learner.setNumBlocks(tasks_for_rows(ratings.sparkSession, count)).fit(ratings)
 
+def fit_factors(
+    ratings: DataFrame, census: Census, settings: Factorisation, path: str, implicit: bool = False
+) -> Factors:
+    """Fit a model, save it at ``path`` and return it as read from there.
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    """Add ``prediction``; null where the user or the movie had no training rating."""
-    known = F.nanvl(F.col("prediction").cast("double"), F.lit(None))
-    return model.transform(pairs).withColumn("prediction", known)
+    Ratings that one user or movie dominates go to the slower solver that splits them up.
+    """
+    solver = alternating_ridge if census.heaviest > MAX_RATINGS_OF_ONE else _block_least_squares
+    solver(ratings, census, settings, implicit).save(path)
+    return Factors.load(ratings.sparkSession, path)
 
 
-def _split(ratings: DataFrame, test_share: float, seed: int) -> tuple[DataFrame, dict[str, int]]:
+def _split(ratings: DataFrame, test_share: float, seed: int) -> tuple[DataFrame, Census]:
     marked = ratings.withColumn(IS_TEST, held_out("line_no", test_share, seed))
-    return pin_and_measure(marked, **split_sizes())
+    marked, sizes = pin_and_measure(marked, **split_sizes())
+    census = Census.take(marked)
+    report("ratings", **census._asdict(), **sizes)
+    return marked, census
 
 
 def _centred(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("rating", F.col("rating") - NEUTRAL_RATING)
 
 
-def _write_factors(factors: DataFrame, path: str) -> None:
-    numbers = F.array_join(F.col("features").cast("array<string>"), ",").alias("factors")
-    write_delimited(factors.select("id", numbers), path)
-
-
 def train_rating_predictor(
     ratings: DataFrame,
     movie_lines: DataFrame,
@@ -85,46 +86,44 @@ def train_rating_predictor(
 ) -> Trained:
     """Predict ratings, test on held-out ones and mark each ``false_positive`` with a known title.
 
-    The model goes to ``path``/model and its factors, as text, to ``path``/users and /movies.
+    The model, which is the user and movie factors, is saved at ``path``.
     """
-    ratings, sizes = _split(ratings, test_share, settings.seed)
-    fitted = settings.fit(training_rows(ratings), sizes["training_rows"])
-    model, titled, *_ = concurrently(
+    ratings, census = _split(ratings, test_share, settings.seed)
+    model, titled = concurrently(
         ratings.sparkSession,
-        lambda: saved_and_reloaded(fitted, f"{path}/model"),
+        lambda: fit_factors(training_rows(ratings), census, settings, path),
         lambda: with_titles(ratings, movie_lines).drop("genres"),
-        lambda: _write_factors(fitted.userFactors, f"{path}/users"),
-        lambda: _write_factors(fitted.itemFactors, f"{path}/movies"),
     )
     misjudged = (F.col("rating") <= DISLIKED) & (F.col("prediction") >= RECOMMENDED)
     false_positive = F.coalesce(is_test() & F.col("title").isNotNull() & misjudged, F.lit(False))
     scored, quality = pin_and_measure(
-        predict(model, titled).withColumn("false_positive", false_positive),
+        model.predict(titled).withColumn("false_positive", false_positive),
         test_rmse=rmse("rating", "prediction", is_test()),
         false_positives=F.count_if("false_positive"),
     )
     wrong = scored.where("false_positive").select("user_id", "title", "rating", "prediction")
     examples = wrong.take(REPORTED_FALSE_POSITIVES) if quality["false_positives"] else []
-    report("rating predictor", **sizes, **quality, examples=[row.asDict() for row in examples])
+    report("rating predictor", **quality, examples=[row.asDict() for row in examples])
     return Trained(model, scored)
 
 
 def train_preference_predictor(
     ratings: DataFrame,
+    path: str,
     settings: Factorisation = Factorisation(iterations=20, penalty=1.0),
     test_share: float = 0.2,
 ) -> Trained:
     """Predict ``liked`` between 0 and 1; a rating's distance from neutral is the confidence."""
     liked = (F.col("rating") > NEUTRAL_RATING).cast("int")
-    ratings, sizes = _split(ratings.withColumn("liked", liked), test_share, settings.seed)
-    model = settings.fit(_centred(training_rows(ratings)), sizes["training_rows"], implicit=True)
+    ratings, census = _split(ratings.withColumn("liked", liked), test_share, settings.seed)
+    model = fit_factors(_centred(training_rows(ratings)), census, settings, path, implicit=True)
     raw = F.col("prediction")
     clipped = F.when(raw < 0, 0.0).when(raw > 1, 1.0).otherwise(raw)
     scored, quality = pin_and_measure(
-        predict(model, ratings).withColumn("prediction", clipped),
+        model.predict(ratings).withColumn("prediction", clipped),
         test_rmse=rmse("liked", "prediction", is_test()),
     )
-    report("preference predictor", **sizes, **quality)
+    report("preference predictor", **quality)
     return Trained(model, scored)
 
 
@@ -135,20 +134,22 @@ def liked_movies(ratings: DataFrame) -> DataFrame:
 
 
 def recommend_movies(
-    ratings: DataFrame, length: int = 10, settings: Factorisation = Factorisation(penalty=0.01)
+    ratings: DataFrame,
+    path: str,
+    settings: Factorisation = Factorisation(penalty=0.01),
+    length: int = 10,
 ) -> DataFrame:
     """Every user's highest-scoring movies, rated or not; reports how good the lists are."""
     spark = ratings.sparkSession
-    ratings, seen = pin_and_measure(ratings.select("user_id", "movie_id", "rating"), n=F.count("*"))
-    model = settings.fit(_centred(ratings), seen["n"])
-    best = top_scores(model.userFactors, model.itemFactors, length)
-    best = pin(best.toDF("user_id", "movie_rank", "movie_id", "score"))
+    ratings = pin(ratings.select("line_no", "user_id", "movie_id", "rating"))
+    model = fit_factors(_centred(ratings), Census.take(ratings), settings, path)
+    best = pin(top_movies(model, length))
     ranked = F.sort_array(F.collect_list(F.struct("movie_rank", "movie_id")))["movie_id"]
     lists = best.groupBy("user_id").agg(ranked.alias("items"))
     list_quality, fit = concurrently(
         spark,
         ranking_metrics(lists, liked_movies(ratings), length).collect,
-        regression_metrics(predict(model, _centred(ratings)), "rating", "prediction").first,
+        regression_metrics(model.predict(_centred(ratings)), "rating", "prediction").first,
     )
     scores = {f"{metric}_at_{cutoff}": score for metric, cutoff, score in list_quality}
     report("recommendations", **scores, rmse=fit["rmse"], r2=fit["r2"])

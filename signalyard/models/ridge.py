@@ -4,82 +4,112 @@ An entity's normal equations are sums over its ratings, so they are added up map
 holds a third of all ratings reaches its solver as a few short rows.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import stable_uniform
-from signalyard.operators.blocks import as_lists, as_numpy
-from signalyard.operators.joins import ResidentTable, resident
-from signalyard.operators.sampling import SEED
+from signalyard.models.factors import Census, Factorisation, Factors
+from signalyard.operators.blocks import as_lists, as_numpy, sum_over_blocks
+from signalyard.operators.joins import ResidentTable, fits_broadcast, resident
 from signalyard.reporting import report
 from signalyard.workspace import pin, pin_and_measure
 
 
+def _weighted(ratings: DataFrame, implicit: bool) -> DataFrame:
+    """Replace ``rating`` by a ``target`` and the ``weight`` of missing it.
+
+    An implicit rating r pulls toward 1 if positive, else toward 0, with weight 1 + |r|. Every pair,
+    rated or not, is already pulled toward 0 with weight 1 (Hu, Koren and Volinsky, 2008), so only
+    the difference from that is stated.
+    """
+    weight = "abs(rating)" if implicit else "1D"
+    target = "if(rating > 0, (1 + rating) / rating, 0)" if implicit else "rating"
+    keys = ("line_no", "user_id", "movie_id")
+    return ratings.selectExpr(*keys, f"{weight} AS weight", f"{target} AS target")
+
+
 def _products(rank: int) -> Column:
-    """The upper triangle of the summed outer products of (factors, rating)."""
-    terms = [*(f"factors[{i}]" for i in range(rank)), "rating"]
-    sums = (f"sum({terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(rank + 1)))
+    """The upper triangle of the weighted sum of the outer products of (factors, target)."""
+    terms = [*(f"factors[{i}]" for i in range(rank)), "target"]
+    sums = (f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(rank + 1)))
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _solver(rank: int, penalty: float):
+def _solve(rated: DataFrame, side: str, background: np.ndarray, penalty: float) -> DataFrame:
+    """The best ``factors`` of every id in ``side``, from ratings with the other side's factors."""
+    rank = len(background)
+
     @F.arrow_udf("factors array<double>, squared_error double")
     def solve(products: pa.Array, counts: pa.Array) -> pa.Array:
         upper, left = np.triu_indices(rank + 1)
         sums = np.empty((len(products), rank + 1, rank + 1))
         sums[:, upper, left] = sums[:, left, upper] = as_numpy(products)
-        ridge = penalty * as_numpy(counts)[:, None, None] * np.eye(rank)
+        ridge = background + penalty * as_numpy(counts)[:, None, None] * np.eye(rank)
         factors = np.linalg.solve(sums[:, :rank, :rank] + ridge, sums[:, :rank, rank:])[:, :, 0]
         residual = np.column_stack([factors, -np.ones(len(factors))])
         errors = np.einsum("ni,nij,nj->n", residual, sums, residual).clip(min=0)
         return pa.StructArray.from_arrays([as_lists(factors), errors], ["factors", "squared_error"])
 
-    return solve
-
-
-def _solve_side(
-    ratings: ResidentTable, fixed: DataFrame, side: str, rank: int, penalty: float
-) -> DataFrame:
-    """The best factors of every id in the column ``side``, given the other side's."""
     return (
-        ratings.join(fixed.select(ratings.key, "factors"))
-        .groupBy(side)
+        rated.groupBy(side)
         .agg(_products(rank).alias("products"), F.count("*").alias("rating_count"))
-        .withColumn("solved", _solver(rank, penalty)("products", "rating_count"))
+        .withColumn("solved", solve("products", "rating_count"))
         .select(side, "rating_count", "solved.*")
     )
 
 
-def alternating_ridge(
-    ratings: DataFrame, rank: int = 10, iterations: int = 5, penalty: float = 0.01, seed: int = SEED
-) -> DataFrame:
-    """``factors`` and ``rating_count`` per ``side`` ('user' or 'movie') and ``entity_id``.
+@contextmanager
+def _movie_join(
+    by_user: ResidentTable, ratings: DataFrame, census: Census, rank: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that brings movie factors to their ratings.
 
-    Each iteration solves all movies and then all users, and reports the error that is left.
+    A catalogue that fits is broadcast, which lets every user be solved where their ratings lie.
     """
-    if iterations < 1 or penalty <= 0:
-        raise ValueError("the number of iterations and the penalty must be positive")
-    ratings, seen = pin_and_measure(
-        ratings.select("line_no", "user_id", "movie_id", "rating"), count=F.count("*")
-    )
-    start = F.array(*(stable_uniform(seed + place, "user_id") for place in range(rank)))
+    if fits_broadcast(census.movies, numbers_per_row=rank + 1):
+        yield lambda movies: by_user.rows.join(F.broadcast(movies), "movie_id")
+    else:
+        with resident(ratings, "movie_id", census.ratings) as by_movie:
+            yield by_movie.join
+
+
+def alternating_ridge(
+    ratings: DataFrame, census: Census, settings: Factorisation, implicit: bool = False
+) -> Factors:
+    """Solve all movies and then all users, repeatedly; both tables also have ``rating_count``."""
+    rank, weighted = settings.rank, _weighted(ratings, implicit)
+
+    def solved(side: str, fixed: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        background = np.zeros((rank, rank))
+        if implicit:
+            background = sum_over_blocks(fixed.select("factors"), lambda f: f.T @ f, (rank, rank))
+        return _solve(join(fixed), side, background, settings.penalty)
+
+    start = F.array(*(stable_uniform(settings.seed + place, "user_id") for place in range(rank)))
     users = ratings.select("user_id").distinct().withColumn("factors", start)
     error = F.expr("sqrt(sum(squared_error) / sum(rating_count))")
     with (
-        resident(ratings, "user_id", seen["count"]) as by_user,
-        resident(ratings, "movie_id", seen["count"]) as by_movie,
+        resident(weighted, "user_id", census.ratings) as by_user,
+        _movie_join(by_user, weighted, census, rank) as with_movies,
     ):
-        for iteration in range(1, iterations + 1):
-            movies = _solve_side(by_user, users, "movie_id", rank, penalty)
-            if iteration == iterations:
-                movies = pin(movies)
-            users = _solve_side(by_movie, movies, "user_id", rank, penalty)
-            users, fit = pin_and_measure(users, rmse=error)
-            report("ridge iteration", iteration=iteration, **fit)
+        for iteration in range(1, settings.iterations + 1):
+            movies = pin(solved("movie_id", users, by_user.join))
+            users, fit = pin_and_measure(solved("user_id", movies, with_movies), rmse=error)
+            report("ridge iteration", iteration=iteration, **({} if implicit else fit))
+    return Factors(users.drop("squared_error"), movies.drop("squared_error"))
+
+
+def factor_table(ratings: DataFrame, settings: Factorisation) -> DataFrame:
+    """``rating_count`` and ``factors`` per ``side`` ('user' or 'movie') and ``entity_id``."""
+    ratings = pin(ratings.select("line_no", "user_id", "movie_id", "rating"))
+    model = alternating_ridge(ratings, Census.take(ratings), settings)
     user_rows, movie_rows = (
         rows.selectExpr(f"'{side}' AS side", f"{side}_id AS entity_id", "rating_count", "factors")
-        for side, rows in (("user", users), ("movie", movies))
+        for side, rows in (("user", model.users), ("movie", model.movies))
     )
     return user_rows.unionByName(movie_rows)

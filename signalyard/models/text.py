@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.models.linear import Logistic
+from signalyard.models.training import in_fewer_tasks
 from signalyard.operators.sampling import SEED, weighted_split
 from signalyard.session import MAX_CONCURRENT_ACTIONS
-from signalyard.workspace import cached, pin
+from signalyard.workspace import cached, pin_and_measure
 
 MAX_ITERATIONS = 10
 
@@ -47,7 +48,8 @@ def fit_text_classifier(
     """One model that takes raw ``text`` to a prediction of the 0/1 label."""
     stages, counts = _featurizers(buckets), _counts_column(buckets)
     with cached(PipelineModel(stages).transform(labelled).select(counts, label)) as features:
-        classifier = _learner(label, featuresCol=counts, regParam=penalty).fit(features)
+        learner = _learner(label, featuresCol=counts, regParam=penalty)
+        classifier = learner.fit(in_fewer_tasks(features, features.count()))
     return PipelineModel([*stages, classifier])
 
 
@@ -82,7 +84,10 @@ def cross_validate_text_classifier(
     """
     fold = weighted_split(key, dict.fromkeys(range(folds), 1), seed).alias("fold")
     hashed = PipelineModel(_featurizers(*bucket_counts)).transform(labelled)
-    features = pin(hashed.select(key, label, fold, *map(_counts_column, bucket_counts)))
+    features, seen = pin_and_measure(
+        hashed.select(key, label, fold, *map(_counts_column, bucket_counts)), rows=F.count("*")
+    )
+    features = in_fewer_tasks(features, seen["rows"])
 
     learner, settings = _learner(label), list(product(bucket_counts, penalties))
     validated = CrossValidator(

@@ -1,70 +1,98 @@
-"""Each user's best items by the dot product of their factors.
+"""Each user's best movies by the dot product of their factors, exactly, without scoring all pairs.
 
-Users and items are hashed into blocks of bounded size. Every pair of blocks is one matrix product
-in a task, which keeps only its best scores, so neither side is broadcast or gathered and the full
-table of scores never exists.
+A score is at most the product of the two vectors' lengths (Teflioudi, Gemulla and Mykytiuk, 2015).
+Users are first scored, where they lie, against a bounded number of the longest movie vectors. That
+settles any ordinary catalogue without a shuffle. In a larger one, a user then meets only those
+blocks of shorter vectors that could still beat the last entry of their list.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.models.factors import Factors
 from signalyard.operators.blocks import as_numpy
 from signalyard.operators.keyed import top_per_group
-from signalyard.session import task_count
+from signalyard.operators.ordering import with_row_index
+from signalyard.workspace import pin
 
-ROWS_PER_BLOCK = 100_000
-SCORES_AT_ONCE = 2**22
+ROWS_PER_BLOCK = 50_000
+SCORES_AT_ONCE = 2**20
 
-_TILE = ("user_block", "item_block")
-_SCORES = pa.schema({"user": pa.int32(), "item": pa.int32(), "score": pa.float64()})
+_TILE = ("user_block", "movie_block")
+_COLUMNS = "user_id int, movie_rank int, movie_id int, score double"
+_LISTS = pa.schema(
+    {"user_id": pa.int32(), "movie_rank": pa.int32(), "movie_id": pa.int32(), "score": pa.float64()}
+)
 
 
-def _in_tiles(factors: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
-    """Each row with its own block, once for every block of the other side."""
-    (other,) = set(blocks) - {own}
-    placed = factors.select(
-        F.pmod(F.hash("id"), F.lit(blocks[own])).alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other),
-        "id",
-        "features",
-    )
-    return placed.repartition(task_count(factors.sparkSession), *_TILE)
+def _length() -> Column:
+    return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + x * x))
+
+
+def _best_of(users: pa.Table, movies: pa.Table, limit: int) -> Iterator[pa.RecordBatch]:
+    """The users' lists among the given movies."""
+    movie_ids, movie_factors = as_numpy(movies["movie_id"]), as_numpy(movies["factors"])
+    keep = min(limit, len(movie_ids))
+    for some in users.to_batches(max(1, SCORES_AT_ONCE // len(movie_ids))):
+        scores = as_numpy(some["factors"]) @ movie_factors.T
+        rows, places = np.indices((len(scores), keep))
+        best = np.argpartition(scores, -keep, axis=1)[:, -keep:]
+        best = best[rows, np.argsort(-scores[rows, best], axis=1)]
+        columns = as_numpy(some["user_id"])[rows], places + 1, movie_ids[best], scores[rows, best]
+        yield pa.record_batch([column.ravel() for column in columns], schema=_LISTS)
 
 
-def top_scores(
-    users: DataFrame, items: DataFrame, limit: int, block_size: int = ROWS_PER_BLOCK
+def _later_blocks(
+    users: DataFrame, movies: DataFrame, lists: DataFrame, limit: int, block_size: int
 ) -> DataFrame:
-    """``user``, ``rank``, ``item`` and ``score``, from two tables of ``id`` and ``features``."""
-
-    def best_of_tile(user_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-        if not user_rows.num_rows or not item_rows.num_rows:
-            return _SCORES.empty_table()
-        item_ids, item_factors = as_numpy(item_rows["id"]), as_numpy(item_rows["features"])
-        keep, parts = min(limit, len(item_ids)), []
-        for some in user_rows.to_batches(max(1, SCORES_AT_ONCE // len(item_ids))):
-            scores = as_numpy(some["features"]) @ item_factors.T
-            best = np.argpartition(scores, -keep, axis=1)[:, -keep:]
-            columns = [
-                np.repeat(as_numpy(some["id"]), keep),
-                item_ids[best].ravel(),
-                np.take_along_axis(scores, best, axis=1).ravel(),
-            ]
-            parts.append(pa.table(columns, schema=_SCORES))
-        return pa.concat_tables(parts)
-
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    blocks = {
-        "user_block": max(cores, math.ceil(users.count() / block_size)),
-        "item_block": max(1, math.ceil(items.count() / block_size)),
-    }
-    user_tiles = _in_tiles(users, "user_block", blocks).groupBy(*_TILE)
-    item_tiles = _in_tiles(items, "item_block", blocks).groupBy(*_TILE)
-    candidates = user_tiles.cogroup(item_tiles).applyInArrow(
-        best_of_tile, "user int, item int, score double"
+    """The users' lists within every block after the first that could improve on ``lists``."""
+    numbered = with_row_index(movies, [F.desc("length"), "movie_id"], "place")
+    movies = pin(numbered.withColumn("movie_block", F.expr(f"int(place DIV {block_size})")))
+    longest = sorted(movies.groupBy("movie_block").max("length").collect())
+    bounds = F.lit([length * (1 + 1e-12) for _, length in longest])
+    user_blocks = math.ceil(users.count() / block_size)
+
+    to_beat = lists.where(F.col("movie_rank") == limit).select("user_id", "score")
+    promising = F.filter(bounds, lambda bound: bound * F.col("length") > F.col("score"))
+    visitors = (
+        users.join(to_beat, "user_id")
+        .withColumns({"length": _length(), "user_block": F.pmod(F.hash("user_id"), user_blocks)})
+        .select("*", F.posexplode(promising).alias("movie_block", "bound"))
+    )
+    hosts = movies.withColumn("user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
+    visitors, hosts = (
+        side.where("movie_block > 0").select(*_TILE, key, "factors").groupBy(*_TILE)
+        for side, key in ((visitors, "user_id"), (hosts, "movie_id"))
     )
-    ranked = top_per_group(candidates, ["user"], [F.desc("score"), "item"], limit, "rank")
-    return ranked.select("user", "rank", "item", "score")
+
+    def score_tile(some_users: pa.Table, some_movies: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_best_of(some_users, some_movies, limit), _LISTS)
+
+    return visitors.cogroup(hosts).applyInArrow(score_tile, _COLUMNS)
+
+
+def top_movies(model: Factors, limit: int, block_size: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Every ``user_id``'s ``limit`` best ``movie_id``s, with ``movie_rank`` and ``score``."""
+    if not 0 < limit <= block_size:
+        raise ValueError(f"a list must have between 1 and {block_size} entries")
+    users = model.users.select("user_id", "factors")
+    movies = model.movies.select("movie_id", "factors", _length().alias("length"))
+    longest = movies.orderBy(F.desc("length"), "movie_id").limit(block_size + 1).toArrow()
+    first_block = users.sparkSession.sparkContext.broadcast(longest[:block_size])
+
+    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_of(pa.table(batch), first_block.value, limit)
+
+    lists = users.mapInArrow(score_partition, _COLUMNS)
+    if longest.num_rows <= block_size:
+        return lists
+    lists = pin(lists)
+    candidates = lists.unionByName(_later_blocks(users, movies, lists, limit, block_size))
+    order = [F.desc("score"), "movie_id"]
+    return top_per_group(candidates, ["user_id"], order, limit, "movie_rank")

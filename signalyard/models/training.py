@@ -1,5 +1,6 @@
 """Steps that most training jobs share: holding rows out, numbering classes, saving models."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,7 +8,9 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.models.factors import Factors
 from signalyard.operators.sampling import SEED, held_out
+from signalyard.session import ROWS_PER_TASK
 
 MAX_CLASSES = 10_000
 
@@ -17,7 +20,7 @@ IS_TEST = "held_out"
 class Trained(NamedTuple):
     """A fitted model and the rows that it scored, training and held-out ones alike."""
 
-    model: Model | Sequence[Model]
+    model: Model | Sequence[Model] | Factors
     scored: DataFrame
 
 
@@ -44,6 +47,13 @@ def split_sizes() -> dict[str, Column]:
     return {"training_rows": F.count_if(~is_test()), "test_rows": F.count_if(is_test())}
 
 
+def in_fewer_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Merge the partitions of a small table; a learner pays for every task in every iteration."""
+    if not count:
+        raise ValueError("there are no rows to learn from")
+    return rows.coalesce(math.ceil(count / ROWS_PER_TASK))
+
+
 def class_values(points: DataFrame, label: str) -> list:
     """The different labels in ascending order; a class's number is its place in this list."""
     found = points.select(label).distinct().orderBy(label).take(MAX_CLASSES + 1)

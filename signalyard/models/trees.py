@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel, classification, regression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard import storage
 from signalyard.evaluation.multiclass import accuracy
 from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR, fit_category_detector
@@ -106,6 +108,13 @@ def train_trees(
     return Trained(model, scored)
 
 
+def load_trees(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that ``train_trees`` saved."""
+    parts = (f"{path}/{name}" for name in ("categories", "classifier", "regressor"))
+    saved = (part for part in parts if storage.exists(spark, part))
+    return PipelineModel([DefaultParamsReader.loadParamsInstance(part, spark) for part in saved])
+
+
 def _grow(learner: Estimator, training: DataFrame, path: str) -> Model:
     model = saved_and_reloaded(learner.fit(training), path)
     report("fitted trees", label=learner.getLabelCol(), text=model.toDebugString)

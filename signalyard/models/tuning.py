@@ -1,26 +1,73 @@
-"""Choosing among linear regression settings on a validation set."""
+"""Choosing among linear regression settings on a validation set.
+
+Squared error depends on the rows only through their sums of products. One pass gathers those for
+the training, validation and test rows; every fit and every error then follows from them, however
+many settings there are.
+"""
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.evaluation.regression import rmse
-from signalyard.features.numeric import VECTOR, with_vector
 from signalyard.functions.vectors import dot
-from signalyard.models.training import Trained
+from signalyard.operators.moments import Moments, moments_per_group
 from signalyard.operators.sampling import SEED, weighted_split
 from signalyard.reporting import report
-from signalyard.session import concurrently
-from signalyard.workspace import cached
+
+SPLITS = ["train", "validation", "test"]
+
+MAX_SWEEPS = 10_000
+SWEEP_TOLERANCE = 1e-10
+
+
+class Setting(NamedTuple):
+    """An elastic net on standardised weights: ``mix`` 0 is a squared penalty, 1 an absolute one."""
+
+    penalty: float
+    intercept: bool
+    mix: float
 
 
-def _prediction(model: LinearRegressionModel) -> Column:
-    return dot("features", model.coefficients.toArray()) + model.intercept
+@dataclass(frozen=True)
+class Plane:
+    """A fitted linear model."""
+
+    weights: np.ndarray
+    intercept: float
+
+    def prediction(self) -> Column:
+        """The model's value at ``features``."""
+        return dot("features", self.weights) + self.intercept
+
+    def rmse(self, rows: Moments) -> float:
+        """The root mean squared error on rows of features and label; NaN if there are none."""
+        residual = np.append(self.weights, -1)
+        bias = rows.mean @ residual + self.intercept
+        variance = max(residual @ rows.covariance() @ residual, 0)
+        return float(np.sqrt(variance + bias**2)) if rows.count else np.nan
+
+
+def fit_plane(rows: Moments, setting: Setting) -> Plane:
+    """Minimise the penalised squared error by coordinate descent (Friedman et al., 2010)."""
+    mean, spreads = rows.mean, np.sqrt(rows.covariance(sample=True).diagonal().clip(min=0))
+    products = rows.covariance() + (0 if setting.intercept else np.outer(mean, mean))
+    ridge = setting.penalty * (1 - setting.mix) / (spreads[-1] or 1.0)
+    dead_zones = setting.penalty * setting.mix * spreads
+    curvatures = products.diagonal() + ridge * spreads**2
+    weights = np.zeros(len(mean) - 1)
+    for _ in range(MAX_SWEEPS):
+        before = weights.copy()
+        for j in np.flatnonzero(curvatures[:-1] > 0):
+            pull = products[j, -1] - products[j, :-1] @ weights + products[j, j] * weights[j]
+            weights[j] = np.sign(pull) * max(abs(pull) - dead_zones[j], 0) / curvatures[j]
+        if np.allclose(weights, before, rtol=SWEEP_TOLERANCE, atol=0):
+            break
+    return Plane(weights, float(mean[-1] - mean[:-1] @ weights) if setting.intercept else 0.0)
 
 
 def validate_regression_grid(
@@ -31,36 +78,38 @@ def validate_regression_grid(
     test_share: float = 0.1,
     validation_share: float = 0.2,
     seed: int = SEED,
-) -> Trained:
+) -> DataFrame:
     """Try every penalty, with and without intercept, at every mix; then refit and test the best.
 
     Adds ``split_name``, every setting's prediction as ``candidates``, the ``chosen`` setting's
     number and the refitted model's ``prediction``. The validation share is of the non-test rows.
     """
     rest = 1 - test_share
-    shares = {"train": rest * (1 - validation_share), "validation": rest * validation_share}
-    split = F.col("split_name")
-    points = points.withColumn(
-        "split_name", weighted_split("point_id", {**shares, "test": test_share}, seed)
+    shares = rest * (1 - validation_share), rest * validation_share, test_share
+    split = weighted_split("point_id", dict(enumerate(shares)), seed)
+    rows = F.array_append("features", F.col(label))
+    training, validation, test = moments_per_group(points, rows, split, len(SPLITS))
+    if not training.count:
+        raise ValueError("there are no rows to learn from")
+
+    settings = [Setting(*choice) for choice in product(penalties, (True, False), mixes)]
+    candidates = [fit_plane(training, setting) for setting in settings]
+    errors = [plane.rmse(validation) for plane in candidates]
+    chosen = int(np.argmin(errors))
+    best = fit_plane(training + validation, settings[chosen])
+    report(
+        "regression grid",
+        validation_rmse=errors,
+        chosen=settings[chosen]._asdict(),
+        weights=best.weights.tolist(),
+        intercept=best.intercept,
+        test_rmse=best.rmse(test),
     )
-    learner = LinearRegression(featuresCol=VECTOR, labelCol=label)
-    grid = (
-        ParamGridBuilder()
-        .addGrid(learner.regParam, list(penalties))
-        .addGrid(learner.fitIntercept, [True, False])
-        .addGrid(learner.elasticNetParam, list(mixes))
-        .build()
+    return points.withColumns(
+        {
+            "split_name": F.lit(SPLITS)[split],
+            "candidates": F.array(*(plane.prediction() for plane in candidates)),
+            "chosen": F.lit(chosen),
+            "prediction": best.prediction(),
+        }
     )
-    with cached(with_vector(points).where(split == "train").select(VECTOR, label)) as training:
-        fits = (partial(learner.fit, training, setting) for setting in grid)
-        models = concurrently(points.sparkSession, *fits)
-    points = points.withColumn("candidates", F.array(*map(_prediction, models)))
-    errors = (f"sqrt(avg(power({label} - candidates[{n}], 2)))" for n in range(len(grid)))
-    validation = list(points.where(split == "validation").selectExpr(*errors).first())
-    chosen = int(np.argmin(np.array(validation, dtype=float)))
-
-    best = learner.fit(with_vector(points).where(split != "test"), grid[chosen])
-    scored = points.withColumns({"chosen": F.lit(chosen), "prediction": _prediction(best)})
-    test_rmse = scored.select(rmse(label, "prediction", split == "test")).first()[0]
-    report("regression grid", validation_rmse=validation, chosen=chosen, test_rmse=test_rmse)
-    return Trained(best, scored)

@@ -1,12 +1,24 @@
-"""Dense linear algebra on blocks of rows, with NumPy inside the tasks."""
+"""Linear algebra on blocks of rows, with NumPy inside the tasks."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ENTRIES_PER_BLOCK = 20_000
+
+
+class Entries(NamedTuple):
+    """The set entries of a block of sparse rows, in the order of their rows."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
 
 def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column as a vector or, if it holds lists of equal length, as a matrix of doubles."""
@@ -24,10 +36,19 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def sum_over_blocks(
+def sparse_blocks(indices: pa.ListArray, values: pa.ListArray) -> Iterator[Entries]:
+    """Sparse rows in blocks of whole rows, with a bounded number of entries beyond the first."""
+    offsets = as_numpy(indices.offsets)
+    starts = np.flatnonzero(np.diff(offsets[1:] // ENTRIES_PER_BLOCK, prepend=-1))
+    for start, stop in pairwise([*starts, len(indices)]):
+        rows = np.repeat(np.arange(stop - start), np.diff(offsets[start : stop + 1]))
+        yield Entries(rows, *(as_numpy(part[start:stop].flatten()) for part in (indices, values)))
+
+
+def sum_over_batches(
     rows: DataFrame, summarize: Callable[..., np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Sum ``summarize`` over all blocks of rows; it gets each column of a block as an array.
+    """Sum ``summarize`` over all batches of rows; it gets each column as an Arrow array.
 
     Every task sends one partial sum, and those are added element by element in a shuffle, so the
     caller receives a single array of ``shape`` however many tasks there are.
@@ -37,11 +58,19 @@ def sum_over_blocks(
         total = np.zeros(shape)
         for batch in batches:
             if batch.num_rows:
-                total += summarize(*map(as_numpy, batch.columns))
-        yield pa.record_batch({"element": np.arange(total.size), "partial": total.ravel()})
+                total += summarize(*batch.columns)
+        elements = np.flatnonzero(total)
+        yield pa.record_batch({"element": elements, "partial": total.flat[elements]})
 
     partials = rows.mapInArrow(sum_partition, "element bigint, partial double")
     sums = partials.groupBy("element").agg(F.sum("partial").alias("total")).toArrow()
     result = np.zeros(shape)
     result.flat[as_numpy(sums["element"])] = as_numpy(sums["total"])
     return result
+
+
+def sum_over_blocks(
+    rows: DataFrame, summarize: Callable[..., np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Like ``sum_over_batches``, for dense rows whose columns are wanted as NumPy arrays."""
+    return sum_over_batches(rows, lambda *columns: summarize(*map(as_numpy, columns)), shape)

@@ -27,6 +27,11 @@ def _row_bytes(rows: DataFrame) -> Column:
     return sum(variable, F.lit(_FIELD_BYTES * (len(rows.columns) + 1)).cast("bigint"))
 
 
+def fits_broadcast(row_count: int, numbers_per_row: int) -> bool:
+    """Whether a table of numbers is small enough to be sent to every executor."""
+    return row_count * (numbers_per_row + 1) * _FIELD_BYTES <= MAX_BROADCAST_BYTES
+
+
 def measured_lookup(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like ``lookup_side``, and also return metrics gathered in the same pass."""
     table, figures = pin_and_measure(rows, _bytes=F.sum(_row_bytes(rows)), **metrics)
@@ -111,7 +116,12 @@ def resident(rows: DataFrame, key: str, row_count: int) -> Iterator[ResidentTabl
     if slices:
         salt = F.pmod(F.xxhash64(*rows.columns), _slice_count(key, slices)).cast("int")
         rows, layout = rows.withColumn("_salt", salt), [key, "_salt"]
-    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": False}
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.enabled": False,
+        # Unnumbered, the generated code is the same in every iteration and is compiled once.
+        "spark.sql.codegen.useIdInClassName": False,
+    }
     with (
         scoped_settings(rows.sparkSession, settings),
         cached(rows.repartition(partitions, *layout).sortWithinPartitions(*layout)) as laid_out,

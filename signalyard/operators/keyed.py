@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``order``; null keys equal each other."""
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)
+    # Plain numbers, unlike structs, let Spark aggregate by hashing instead of sorting.
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    winners = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*winners).select(*rows.columns)
 
 
 def top_per_group(

@@ -9,15 +9,19 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import stable_uniform
-from signalyard.operators.ordering import expand_spans, running_aggregates, with_row_index
+from signalyard.operators.joins import lookup_side
+from signalyard.workspace import pin
 
 SEED = 42
 MAX_POISSON_MEAN = 20
 
+# A Poisson count strays further than this from its mean less than once in 10^15 tries.
+_POISSON_MARGIN = "(8 * sqrt(_size) + 40)"
+
 
 def weighted_split(key: str, weights: Mapping[Any, float], seed: int) -> Column:
     """The name of the set that a row falls in; the weights are scaled to sum to 1."""
@@ -42,6 +46,13 @@ def _poisson_edges(mean: float) -> list[float]:
     return list(accumulate(chances))
 
 
+def _with_draws(rows: DataFrame, uniform: Column, edges: list[float]) -> DataFrame:
+    """The rows whose uniform number passes the first edge, with the edges passed as ``draws``."""
+    passed = F.expr(" + ".join(f"int(draws >= {edge!r}D)" for edge in edges))
+    drawn = rows.withColumn("draws", uniform).where(F.col("draws") >= edges[0])
+    return drawn.withColumn("draws", passed)
+
+
 def sample_fraction(
     rows: DataFrame, key: str, fraction: float, seed: int, replacement: bool = True
 ) -> DataFrame:
@@ -49,40 +60,54 @@ def sample_fraction(
     if not 0 <= fraction <= (MAX_POISSON_MEAN if replacement else 1):
         raise ValueError(f"cannot sample a fraction of {fraction}")
     edges = _poisson_edges(fraction) if replacement else [1 - fraction]
-    draws = F.expr(" + ".join(f"int(draws >= {edge!r}D)" for edge in edges))
-    drawn = rows.withColumn("draws", stable_uniform(seed, key)).where(F.col("draws") >= edges[0])
-    return drawn.withColumn("draws", draws)
+    return _with_draws(rows, stable_uniform(seed, key), edges)
 
 
-def _draw_from_spans(numbered: DataFrame, spans: DataFrame, seed: int) -> DataFrame:
-    """From each span of ``rows`` row numbers that ends before ``end``, draw ``size`` at random."""
-    tickets = expand_spans(spans.where("size > 0"), F.lit(1), F.col("size"), "ticket")
-    offset = F.pmod(F.xxhash64(F.lit(seed), "end", "ticket"), F.col("rows"))
-    draws = tickets.groupBy((F.col("end") - 1 - offset).alias("_number")).agg(
-        F.count("*").cast("int").alias("draws")
-    )
-    return numbered.join(draws, "_number").drop("_number")
+def _hits(rows: DataFrame, key: str, until: Column, seed: int) -> DataFrame:
+    """Each row at every ``_time`` before ``until`` at which its own Poisson process fires."""
+    periods = rows.withColumn("_period", F.explode(F.sequence(F.lit(0), F.floor(until))))
+    fired = _with_draws(periods, stable_uniform(seed, key, "_period"), _poisson_edges(1.0))
+    numbered = fired.withColumn("draws", F.explode(F.sequence(F.lit(1), "draws")))
+    time = F.col("_period") + stable_uniform(seed, key, "_period", "draws")
+    return numbered.withColumn("_time", time).where(F.col("_time") < until)
+
+
+def _draw_exactly(rows: DataFrame, columns: list[str], key: str, seed: int) -> DataFrame:
+    """From every ``_stratum`` of ``_rows`` rows, draw ``_size`` with replacement.
+
+    If all rows fire at the same rate, a stratum's first hits are such a sample. Nearly all of them
+    are early enough to be among the first for sure, so the table is never shuffled and only about
+    16 * sqrt(size) doubtful hits are sorted (after Meng, 2013).
+    """
+    hits = pin(_hits(rows, key, F.expr(f"(_size + {_POISSON_MARGIN}) / _rows"), seed))
+    sure = F.expr(f"_time < (_size - {_POISSON_MARGIN}) / _rows")
+    taken = hits.groupBy("_stratum").agg(F.count_if(sure).alias("_taken"))
+    turn = F.row_number().over(Window.partitionBy("_stratum").orderBy("_time", key))
+    doubtful = hits.where(~sure).join(taken, "_stratum").withColumn("_turn", turn)
+    admitted = doubtful.where("_taken + _turn <= _size")
+    drawn = hits.where(sure).select(*columns).unionByName(admitted.select(*columns))
+    return drawn.groupBy(*columns).agg(F.count("*").cast("int").alias("draws"))
 
 
 def sample_exactly(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Exactly ``size`` draws with replacement; the sample may be as large as the table."""
-    count = F.count("*")
-    whole = rows.select(count.alias("rows"), count.alias("end"), F.lit(size).alias("size"))
-    return _draw_from_spans(with_row_index(rows, [key], "_number"), whole.where("rows > 0"), seed)
+    """Exactly ``size`` draws with replacement; the sample may be larger than the table."""
+    count = rows.count()
+    if not count:
+        raise ValueError("there are no rows to sample from")
+    whole = rows.withColumns({"_stratum": F.lit(0), "_rows": F.lit(count), "_size": F.lit(size)})
+    return _draw_exactly(whole, rows.columns, key, seed)
 
 
 def sample_strata_exactly(
     rows: DataFrame, key: str, stratum: str, fraction: float, seed: int
 ) -> DataFrame:
-    """Exactly ceil(fraction * size) draws with replacement from every stratum.
-
-    Rows are numbered by stratum and key across all tasks, so no stratum has to fit in one.
-    """
+    """Exactly ceil(fraction * size) draws with replacement from every stratum, null included."""
     share = Fraction(str(fraction))
     size = F.expr(
-        f"(CAST(rows AS decimal(20, 0)) * {share.numerator} + {share.denominator - 1}) "
+        f"(CAST(_rows AS decimal(20, 0)) * {share.numerator} + {share.denominator - 1}) "
         f"DIV {share.denominator}"
     )
-    sizes = rows.groupBy(stratum).agg(F.count("*").alias("rows"))
-    spans = running_aggregates(sizes, [stratum], end=(F.sum, "rows")).withColumn("size", size)
-    return _draw_from_spans(with_row_index(rows, [stratum, key], "_number"), spans, seed)
+    grouped = rows.withColumn("_stratum", F.struct(stratum))
+    sizes = lookup_side(grouped.groupBy("_stratum").agg(F.count("*").alias("_rows")))
+    sized = grouped.join(sizes.withColumn("_size", size), "_stratum")
+    return _draw_exactly(sized, rows.columns, key, seed)

@@ -11,7 +11,7 @@ from signalyard.connections.measurements import LOCATION_TAGS, SERVER_TAGS, Dire
 from signalyard.connections.point_store import PointStore, current_locations
 from signalyard.functions.clock import HOUR
 from signalyard.sources.tables import load, load_spread
-from signalyard.streaming.replay import replay, replay_in_batches
+from signalyard.streaming.replay import replay_in_batches, replay_spread
 from signalyard.streaming.runtime import StreamRun
 from signalyard.workspace import pin, work_folder
 
@@ -92,7 +92,7 @@ def minute_place_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def connection_quality_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The minute measurements in the store after the streaming job has read all reports."""
-    records = replay(spark, folder, "conn_messages", spread=True)
+    records = replay_spread(spark, folder, "conn_messages")
     run = StreamRun.scratch(spark)
     return ingest.start_quality_stream(records, _directory(spark, folder), run).finish()
 

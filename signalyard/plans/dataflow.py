@@ -84,8 +84,6 @@ def random_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the points with replacement, once by fraction and once with a fixed size."""
     points = load(spark, folder, "labeled_points").select("point_id")
     count = points.count()
-    if not count:
-        raise ValueError("there are no rows to sample from")
     samples, sizes = pin_and_measure(
         _by_method(
             fraction=sampling.sample_fraction(points, "point_id", 0.1, SEED),

@@ -7,7 +7,7 @@ from signalyard.functions.numbers import is_finite
 from signalyard.sources.libsvm import SparsePoints, load_sparse_points
 from signalyard.sources.points import complete_points, feature_names
 from signalyard.sources.ratings import RATING_LINE, parse_ratings
-from signalyard.sources.tables import load_spread
+from signalyard.sources.tables import load, load_spread
 
 WIDTH = 10
 FEATURE_NAMES = feature_names(WIDTH)
@@ -24,9 +24,15 @@ def _valid(column: str) -> Column:
     return F.col(column).isNotNull()
 
 
-def usable_points(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """``point_id``, ten finite ``features`` and the given columns, where those are valid too."""
-    points = complete_points(load_spread(spark, folder, "labeled_points"), WIDTH)
+def usable_points(
+    spark: SparkSession, folder: str, *columns: str, heavy: bool = False
+) -> DataFrame:
+    """``point_id``, ten finite ``features`` and the given columns, where those are valid too.
+
+    ``heavy`` says that the work per row is worth spreading a small table over the cores.
+    """
+    table = (load_spread if heavy else load)(spark, folder, "labeled_points")
+    points = complete_points(table, WIDTH)
     for column in columns:
         points = points.where(_valid(column))
     return points.select("point_id", *columns, "features")
@@ -76,8 +82,7 @@ RATINGS_CTE = f"""ratings AS (
 
 def distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
     """``post_id`` and ``body`` of every post, without redelivered copies."""
-    posts = load_spread(spark, folder, "posts").select("post_id", "body")
-    return posts.dropDuplicates(["post_id"])
+    return load(spark, folder, "posts").select("post_id", "body").dropDuplicates(["post_id"])
 
 
 def words_sql(text: str, separator: str = r"[\t-\r ]+") -> str:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from signalyard.features.text import STOP_WORDS
 from signalyard.functions.text import lowercase_words
-from signalyard.models import language, text
+from signalyard.models import text, topics, word_vectors
 from signalyard.operators.keyed import count_elements
 from signalyard.plans.inputs import distinct_posts
 from signalyard.reporting import report
-from signalyard.sources.local import local_table
 from signalyard.sources.tables import load, load_spread
 from signalyard.workspace import pin, work_folder
 
@@ -48,7 +47,7 @@ def text_classifier_cross_validation(spark: SparkSession, folder: str) -> DataFr
 
 def topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """The ten leading terms of twenty topics in the posts."""
-    return language.find_topics(_post_words(spark, folder), "post_id")
+    return topics.find_topics(_post_words(spark, folder), "post_id")
 
 
 def word_vectors_and_synonyms(
@@ -59,16 +58,12 @@ def word_vectors_and_synonyms(
     The synonyms are those of ``word``, by default the commonest word that is no stop word.
     """
     posts = _post_words(spark, folder)
-    model = language.fit_word_vectors(posts)
+    model = word_vectors.fit_word_vectors(posts)
     if word is None:
         counts = count_elements(posts, F.col("words"), "word", "uses")
         word = counts.orderBy(F.col("word").isin(*STOP_WORDS), F.desc("uses"), "word").first()[0]
-    synonyms = local_table(
-        spark,
-        [("synonym", word, *entry) for entry in language.nearest_words(model, word, 40)],
-        "kind string, synonym_of string, synonym_rank int, word string, similarity double",
-    )
-    texts = language.text_vectors(model, posts).select(F.lit("text").alias("kind"), "*")
-    words = language.word_vectors(model).withColumn("kind", F.lit("word"))
+    synonyms = word_vectors.nearest_words(model, word, 40).withColumn("kind", F.lit("synonym"))
+    texts = word_vectors.text_vectors(model, posts).select(F.lit("text").alias("kind"), "*")
+    words = word_vectors.word_vectors(model).withColumn("kind", F.lit("word"))
     vectors = texts.unionByName(words, allowMissingColumns=True)
     return vectors.unionByName(synonyms, allowMissingColumns=True)

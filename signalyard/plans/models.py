@@ -28,8 +28,8 @@ CLUSTERS = 6
 SPARSE_FIT = Penalty(strength=0.3, mix=0.8, max_iterations=10)
 
 
-def _vectors(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
-    return with_vector(usable_points(spark, folder, *labels)).drop("features")
+def _vectors(spark: SparkSession, folder: str, *labels: str, heavy: bool = False) -> DataFrame:
+    return with_vector(usable_points(spark, folder, *labels, heavy=heavy)).drop("features")
 
 
 def _split(spark: SparkSession, folder: str, test_share: float, *labels: str) -> DataFrame:
@@ -71,6 +71,12 @@ def linear_svm(spark: SparkSession, folder: str) -> DataFrame:
     return linear.train_boundary(points, "binary_label", "hinge", Penalty(0.01)).scored
 
 
+def sparse_linear_svm(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``linear_svm``, under an absolute penalty that leaves weak features out."""
+    points = _split(spark, folder, 0.2, "binary_label")
+    return linear.train_boundary(points, "binary_label", "hinge", Penalty(0.01, mix=1.0)).scored
+
+
 def one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
     """Every point's three log-odds and class, from one logistic model per class."""
     points = _split(spark, folder, 0.2, "class_label")
@@ -121,7 +127,7 @@ def formula_glm(spark: SparkSession, folder: str) -> DataFrame:
 def regression_grid_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every point's predictions under twelve regression settings and under the refitted best."""
     points = usable_points(spark, folder, "real_label")
-    return tuning.validate_regression_grid(points, "real_label").scored.drop("features")
+    return tuning.validate_regression_grid(points, "real_label").drop("features")
 
 
 def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +140,7 @@ def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
 
 def multilayer_perceptron(spark: SparkSession, folder: str) -> DataFrame:
     """Every point's class probabilities under a network with hidden layers of five and four."""
-    points = _split(spark, folder, 0.4, "class_label")
+    points = with_holdout(_vectors(spark, folder, "class_label", heavy=True), 0.4)
     return classifiers.train_perceptron(points, "class_label", layers=(WIDTH, 5, 4, 3)).scored
 
 
@@ -154,7 +160,7 @@ def isotonic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trees(spark: SparkSession, folder: str, kind: str, class_label: str) -> DataFrame:
-    points = _split(spark, folder, 0.2, class_label, "real_label")
+    points = with_holdout(_vectors(spark, folder, class_label, "real_label", heavy=True), 0.2)
     path = work_folder(spark, "model")
     return train_trees(points, TreeSettings(kind), path, class_label, "real_label").scored
 
@@ -178,25 +184,27 @@ def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with the nearest of six k-means centres."""
-    return clustering.kmeans(usable_points(spark, folder), CLUSTERS).scored.drop("features")
+    points = usable_points(spark, folder, heavy=True)
+    return clustering.kmeans(points, CLUSTERS).scored.drop("features")
 
 
 def bisecting_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with its cluster among six that were split from the top down."""
-    points = usable_points(spark, folder)
+    points = usable_points(spark, folder, heavy=True)
     return clustering.bisecting_kmeans(points, CLUSTERS).scored.drop("features")
 
 
 def kmeans_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """The centres that k-means settles on when it starts from the first six points."""
-    points = usable_points(spark, folder)
+    points = usable_points(spark, folder, heavy=True)
     start = np.array([row["features"] for row in points.orderBy("point_id").take(CLUSTERS)])
     return lloyd.settle_centres(points, start, tolerance=0.001).as_table(spark)
 
 
 def gaussian_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Six Gaussians over the eight continuous features; each point's component is saved."""
-    points = usable_points(spark, folder).withColumn("features", F.slice("features", 1, 8))
+    points = usable_points(spark, folder, heavy=True)
+    points = points.withColumn("features", F.slice("features", 1, 8))
     mixture, path = clustering.gaussian_mixture(points, CLUSTERS), work_folder(spark, "components")
     sizes = measured(
         points.select("point_id", mixture.likeliest_component().alias("component")),

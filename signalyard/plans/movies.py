@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.models import recommend, ridge
+from signalyard.models.factors import Factorisation
 from signalyard.plans.inputs import RATINGS_CTE, ratings
 from signalyard.sources.ratings import report_rating_lines, with_titles
 from signalyard.sources.tables import load, load_spread
@@ -26,7 +27,6 @@ SELECT ratings.*, title, genres FROM ratings LEFT JOIN movies USING (movie_id)""
 
 def movie_recommender(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating beside its prediction by a model trained on four fifths of them."""
-    report_rating_lines(load_spread(spark, folder, "rating_lines"))
     rated, movies = ratings(spark, folder).drop("rated_at"), load(spark, folder, "movie_lines")
     scored = recommend.train_rating_predictor(rated, movies, work_folder(spark, "model")).scored
     return scored.select(*rated.columns, "title", "held_out", "prediction", "false_positive")
@@ -34,15 +34,15 @@ def movie_recommender(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_recommender_implicit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every rating means liking, beside the predicted preference."""
-    scored = recommend.train_preference_predictor(ratings(spark, folder).drop("rated_at")).scored
-    return scored.drop("rating")
+    rated, path = ratings(spark, folder).drop("rated_at"), work_folder(spark, "model")
+    return recommend.train_preference_predictor(rated, path).scored.drop("rating")
 
 
 def top_movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten movies for every user."""
-    return recommend.recommend_movies(ratings(spark, folder))
+    return recommend.recommend_movies(ratings(spark, folder), work_folder(spark, "model"))
 
 
 def alternating_ridge_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Ten factors for every user and movie, after five alternations of ridge solves."""
-    return ridge.alternating_ridge(ratings(spark, folder))
+    return ridge.factor_table(ratings(spark, folder), Factorisation(iterations=5, penalty=0.01))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.reporting import report
-from signalyard.sources import cells, csv_files, json_records, record_files, users
-from signalyard.sources.keyed_table import KeyedTable
+from signalyard.sources import csv_files, json_records, record_files
 from signalyard.sources.tables import load, load_spread, table_path
 from signalyard.sources.text import check_round_trip, require_input
+from signalyard.stores import cells, sales, users
 from signalyard.streaming.replay import replay_in_batches
 from signalyard.streaming.runtime import RunningJob, StreamRun
 from signalyard.workspace import pin_and_measure, work_folder
@@ -105,18 +105,10 @@ SELECT l_shipdate::DATE AS ship_date, count(*) AS row_count,
 FROM lineitem GROUP BY 1"""
 
 
-def product_sales_upsert(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """The sales table, new unless ``store`` names one, after upserting each product's total."""
-    path = store or work_folder(spark, "sales")
-    table = KeyedTable(spark, path, "prod_id bigint, sale_count double", keys=["prod_id"])
-    orders = load(spark, folder, "lineitem")
-    report("product sales", order_rows=orders.count())
-    table.upsert(
-        orders.where("l_partkey IS NOT NULL AND l_quantity IS NOT NULL")
-        .groupBy(F.col("l_partkey").alias("prod_id"))
-        .agg(F.sum("l_quantity").alias("sale_count"))
-    )
-    return table.read()
+def product_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """A new sales table after upserting each product's total."""
+    table = sales.sales_table(spark, work_folder(spark, "sales"))
+    return sales.upsert_sales(table, load(spark, folder, "lineitem"), "l_partkey", "l_quantity")
 
 
 PRODUCT_SALES_UPSERT_SQL = """

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from signalyard import storage
 from signalyard.sources.local import local_table
 from signalyard.sources.tables import load, table_path
-from signalyard.sources.users import current_names
+from signalyard.stores.users import current_names
 from signalyard.streaming import audience, clickstream, experiment, tags, words
 from signalyard.streaming.inputs import merge_streams
 from signalyard.streaming.log_source import count_logged_events
-from signalyard.streaming.replay import batch_bytes, replay
+from signalyard.streaming.replay import batch_bytes, replay, replay_spread
 from signalyard.streaming.runtime import StreamRun
 
 MAX_TOPIC_STREAMS = 8
@@ -39,7 +39,7 @@ _VIEWS = r"""views AS (
 
 def stream_word_count_recoverable(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per second, as read back from the job's appended files."""
-    posts = replay(spark, folder, "posts", spread=True)
+    posts = replay_spread(spark, folder, "posts")
     return words.start_batch_word_counts(posts, StreamRun.scratch(spark)).finish()
 
 
@@ -50,7 +50,7 @@ FROM words GROUP BY ALL"""
 
 def stream_sql_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word totals per two seconds from a SQL statement run on each batch."""
-    posts = replay(spark, folder, "posts", spread=True)
+    posts = replay_spread(spark, folder, "posts")
     emitted = words.start_word_sql(posts, StreamRun.scratch(spark)).finish()
     return emitted.groupBy("batch_start", "word").agg(F.sum("total").alias("total"))
 
@@ -62,7 +62,7 @@ FROM words GROUP BY ALL"""
 
 def stream_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a word's count over the last ten minutes, in steps of two seconds."""
-    posts = replay(spark, folder, "posts", spread=True)
+    posts = replay_spread(spark, folder, "posts")
     return words.start_sliding_word_counts(posts, StreamRun.scratch(spark)).finish()
 
 
@@ -158,7 +158,7 @@ def stream_ab_test(spark: SparkSession, folder: str) -> DataFrame:
 def _click_metric(
     spark: SparkSession, folder: str, metric: clickstream.Metric, users: DataFrame | None = None
 ) -> DataFrame:
-    lines = replay(spark, folder, "page_views")
+    lines = replay_spread(spark, folder, "page_views")
     return clickstream.start_metric(metric, lines, StreamRun.scratch(spark), users).finish()
 
 

@@ -1 +1 @@
-"""Readers, writers and stored tables."""
+"""Reading and writing files, and parsing their lines into typed rows."""

@@ -1,10 +1,8 @@
 """Web server logs in the combined format."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.operators.projection import evaluate_once
-
 # The combined log format: address, identity, user, time, request, status, bytes, referer, agent.
 LOG_LINE = (
     r'(?s)^([\d.]+) (\S+) (\S+) \[([\w:/]+\s[+-]\d{4})\] "(.+?)" (\d{3}) ([\d-]+) '
@@ -12,19 +10,18 @@ LOG_LINE = (
 )
 ANONYMOUS_USER = '"-"'
 
-_GROUPS = {"ip": 1, "user_name": 3, "request": 5, "size": 7}
+_KEYS = ("ip", "user_name", "request")
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
     """One row per line: ``ip``, ``user_name``, ``request`` and ``size``, all null if unreadable."""
-
-    def group(number: int) -> Column:
-        return F.regexp_extract("raw_line", LOG_LINE, number)
-
-    fields = evaluate_once(lines, **{name: group(number) for name, number in _GROUPS.items()})
-    return fields.select(
-        *(F.nullif(F.col(name), F.lit("")).alias(name) for name in ("ip", "user_name", "request")),
-        F.when(F.col("size").rlike(r"\A\d{1,15}\z"), F.col("size").cast("bigint")).alias("size"),
+    # Rewriting a line takes one match where extracting its groups would take four. Only the
+    # request can hold spaces, so it goes last.
+    rewritten = F.regexp_replace("raw_line", f"{LOG_LINE}|^.*", "$7 $1 $3 $5")
+    size, *keys = (F.nullif(F.get("fields", place), F.lit("")) for place in range(4))
+    return lines.select(F.split(rewritten, " ", 4).alias("fields")).select(
+        *(value.alias(name) for name, value in zip(_KEYS, keys)),
+        F.when(size.rlike(r"\A\d{1,15}\z"), size.cast("bigint")).alias("size"),
     )
 
 
@@ -34,7 +31,7 @@ def traffic_totals(lines: DataFrame) -> DataFrame:
     Anonymous and unreadable lines share the one row whose three keys are null.
     """
     known = F.col("user_name") != ANONYMOUS_USER
-    keys = [F.when(known, F.col(name)).alias(name) for name in ("ip", "user_name", "request")]
+    keys = [F.when(known, F.col(name)).alias(name) for name in _KEYS]
     return (
         parse_requests(lines)
         .groupBy(*keys)

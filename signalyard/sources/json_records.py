@@ -7,20 +7,16 @@ fixed inferred schema would turn the whole column into text.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions import json_values
+from signalyard.functions.json_values import with_parsed
 from signalyard.operators.projection import evaluate_once
 from signalyard.session import scoped_settings
 
 
 def parse_records(rows: DataFrame, text: str) -> DataFrame:
     """Replace the text column by ``record``; rows that hold no JSON object are skipped."""
-    json_values.let_last_key_win(rows.sparkSession)
     kept = [name for name in rows.columns if name != text]
-    objects = rows.where(F.col(text).rlike(r"\A\s*\{"))
-    framed = evaluate_once(objects, *kept, frame=json_values.parse_framed(text))
-    return framed.where(json_values.is_one_document("frame")).select(
-        *kept, json_values.member("frame", json_values.DOCUMENT).alias("record")
-    )
+    parsed = with_parsed(rows.where(F.col(text).rlike(r"\A\s*\{")), "record", text)
+    return evaluate_once(parsed, *kept, record=F.col("record")).where("record IS NOT NULL")
 
 
 def infer_schema(records: DataFrame) -> str:

@@ -1,6 +1,7 @@
 """The Parquet tables that the ready-made queries read, one ``<name>.parquet`` each."""
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +34,9 @@ SCHEMAS = {
     ),
 }
 
+# Parsing this much compressed input is worth a task; Spark's own splits are never so small.
 MIN_BYTES_PER_TASK = 400 * 2**10
-ROW_GROUP_BYTES = 128 * 2**20
+MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,25 +44,28 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def extra_tasks(spark: SparkSession, extent: storage.Extent) -> int | None:
-    """How many tasks to spread an input over, or None if scanning it fills the cluster anyway."""
-    wanted = min(spark.sparkContext.defaultParallelism, math.ceil(extent.size / MIN_BYTES_PER_TASK))
-    scan_tasks = max(extent.files, extent.size // ROW_GROUP_BYTES)
-    return wanted if wanted > scan_tasks else None
-
-
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared schema where it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(folder, name))
 
 
-def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table for work that is heavy per row.
+def spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Prepare a scan or stream of a table for work that is heavy per row.
 
-    A table of a few row groups would leave most cores idle, so it is shuffled by its first
-    column, its id. Any table large enough to fill the cluster is read as it is.
+    A table with too few row groups to keep half of the cores busy is shuffled by row number. Any
+    larger table is left as it is.
     """
-    rows = load(spark, folder, name)
-    tasks = extra_tasks(spark, storage.extent(spark, table_path(folder, name)))
-    return rows.repartition(tasks, rows.columns[0]) if tasks else rows
+    spark = rows.sparkSession
+    files, size = storage.extent(spark, table_path(folder, name))
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BYTES_PER_TASK))
+    readers = max(files, 1)
+    if 2 * readers <= tasks and size > readers * MIN_SPLIT_BYTES:
+        groups = storage.row_groups(spark, unquote(load(spark, folder, name).inputFiles()[0]))
+        readers = min(readers * groups, math.ceil(size / MIN_SPLIT_BYTES))
+    return rows.repartition(tasks, "_metadata.row_index") if 2 * readers <= tasks else rows
+
+
+def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table for work that is heavy per row."""
+    return spread(load(spark, folder, name), folder, name)

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system the session can reach (HDFS, S3, local)."""
 
 import uuid
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,15 @@ def extent(spark: SparkSession, path: str) -> Extent:
     return Extent(summary.getFileCount(), summary.getLength())
 
 
+def row_groups(spark: SparkSession, file: str) -> int:
+    """The number of row groups in a Parquet file; each is read by a single task."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file_system, location = resolve(spark, file)
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted by name."""
     file_system, location = resolve(spark, pattern)
@@ -53,11 +63,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -66,10 +73,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     if file_system.exists(location):
         raise FileExistsError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")

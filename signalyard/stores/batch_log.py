@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalyard import storage
-from signalyard.sources.keyed_table import conform
 from signalyard.sources.local import local_table
+from signalyard.stores.schemas import conform
 
 
 @dataclass(frozen=True)

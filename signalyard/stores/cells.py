@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.operators.lines import count_paragraph_words
 from signalyard.operators.projection import evaluate_once
 from signalyard.reporting import report
-from signalyard.sources.keyed_table import KeyedTable
+from signalyard.stores.keyed_table import KeyedTable
 from signalyard.workspace import pin_and_measure
 
 CELL_KEY = ("row_key", "column_family", "qualifier")

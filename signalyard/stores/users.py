@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import json_values as json
 from signalyard.operators.keyed import latest_per_key
-from signalyard.sources.keyed_table import KeyedTable
+from signalyard.stores.keyed_table import KeyedTable
 
 WRITE_ORDER = ("written_at", "write_id")
 
@@ -28,13 +28,13 @@ def favourites(records: DataFrame) -> DataFrame:
     ``favorite_numbers`` is empty unless the profile lists nothing but 32-bit integers.
     """
     listed = F.try_variant_get("record", "$.favorite_numbers", "array<variant>")
-    numbers = F.transform(listed, lambda n: F.when(json.has_type(n, "BIGINT"), n.try_cast("int")))
+    numbers = F.transform(listed, lambda n: F.when(json.is_integer(n), n.try_cast("int")))
     all_whole = F.size(F.array_compact("favorite_numbers")) == F.size("favorite_numbers")
     return (
         records.withColumns(
             {
-                "name": json.as_text(json.member("record", "$.name")),
-                "favorite_color": json.as_text(json.member("record", "$.favorite_color")),
+                "name": json.as_text(F.expr("record:name")),
+                "favorite_color": json.as_text(F.expr("record:favorite_color")),
                 "favorite_numbers": numbers,
             }
         )

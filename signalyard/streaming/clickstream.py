@@ -1,14 +1,16 @@
 """Metrics over a stream of page views: tab-separated lines of url, status, zip code and user."""
 
+from functools import partial
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import floor_time, window_ends
 from signalyard.operators.joins import lookup_side
-from signalyard.sources.batch_log import BatchLog
-from signalyard.sources.keyed_table import KeyedTable, column_definitions
+from signalyard.stores.batch_log import BatchLog
+from signalyard.stores.keyed_table import KeyedTable
+from signalyard.stores.schemas import column_definitions
 from signalyard.streaming.rollup import Rollup
 from signalyard.streaming.runtime import RunningJob, StreamRun
 from signalyard.streaming.windows import per_batch, per_window
@@ -71,6 +73,22 @@ def start_zip_error_rate(
     return run.maintain(rates, ["window_end", "zip_code"])
 
 
+def active_users(sightings: DataFrame, length: int, slide: int) -> DataFrame:
+    """The different users per ``window_end``, from rows of ``second`` and ``user_id``.
+
+    A user's first sighting in a window stands for all of them, so the windows need no distinct
+    count. Even a crawler has few sightings: one per second and batch.
+    """
+    previous = F.lag(F.unix_seconds("second")).over(Window.partitionBy("user_id").orderBy("second"))
+    return (
+        sightings.withColumn("counted_until", previous + length)
+        .withColumn("end", F.explode(window_ends("second", length, slide)))
+        .where(F.col("counted_until").isNull() | (F.col("end") > F.col("counted_until")))
+        .groupBy(F.timestamp_seconds("end").alias("window_end"))
+        .agg(F.count("*").alias("active_users"))
+    )
+
+
 def start_active_users(
     views: DataFrame, run: StreamRun, length: int = 15, slide: int = 2
 ) -> RunningJob:
@@ -79,19 +97,12 @@ def start_active_users(
     def sightings(batch: DataFrame) -> DataFrame:
         return batch.select(floor_time("viewed_at", 1).alias("second"), "user_id").distinct()
 
-    def audience(seen: DataFrame) -> DataFrame:
-        ends = F.explode(window_ends("second", length, slide)).alias("end")
-        return (
-            seen.select(ends, "user_id")
-            .groupBy(F.timestamp_seconds("end").alias("window_end"))
-            .agg(F.count_distinct("user_id").alias("active_users"))
-        )
-
     columns = "window_end timestamp, active_users bigint"
     output = KeyedTable(
         views.sparkSession, run.output, columns, keys=["window_end"], time_key="window_end"
     )
-    return Rollup(run, "second", audience, output, reach=length).start(views, sightings)
+    finish = partial(active_users, length=length, slide=slide)
+    return Rollup(run, "second", finish, output, reach=length).start(views, sightings)
 
 
 def start_known_users(views: DataFrame, run: StreamRun, users: DataFrame) -> RunningJob:

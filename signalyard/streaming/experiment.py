@@ -7,7 +7,8 @@ from signalyard.functions.distributions import two_sided_p_value
 from signalyard.functions.numbers import is_finite
 from signalyard.operators.ordering import running_aggregates
 from signalyard.reporting import report
-from signalyard.sources.keyed_table import KeyedTable, column_definitions
+from signalyard.stores.keyed_table import KeyedTable
+from signalyard.stores.schemas import column_definitions
 from signalyard.streaming.runtime import RunningJob, StreamRun
 from signalyard.streaming.windows import per_batch
 from signalyard.workspace import pin_and_measure

@@ -15,9 +15,9 @@ from signalyard import storage
 from signalyard.functions.vectors import dot, nearest_centre
 from signalyard.models.lloyd import cluster_sums
 from signalyard.operators.blocks import sum_over_blocks
-from signalyard.sources.batch_log import BatchLog
 from signalyard.sources.local import local_table
 from signalyard.sources.points import parse_points
+from signalyard.stores.batch_log import BatchLog
 from signalyard.streaming.runtime import RunningJob, StreamRun
 from signalyard.workspace import cached
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard import storage
-from signalyard.sources.tables import SCHEMAS, extra_tasks, load, table_path
+from signalyard.sources.tables import SCHEMAS, load, spread, table_path
 from signalyard.workspace import work_folder
 
 BATCH_BYTES_PER_CORE = 2**30
@@ -17,18 +17,18 @@ def batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def replay(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Stream a table in place, in batches of a size that the cluster can hold.
-
-    ``spread`` is for work that is heavy per row, as in ``load_spread``.
-    """
+def replay(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream a table in place, in batches of a size that the cluster can hold."""
     path = table_path(folder, name)
-    tasks = extra_tasks(spark, storage.extent(spark, path)) if spread else None
     # The file source wants a folder or a pattern, so a single file is named by a pattern.
     source = f"{path[:-1]}[{path[-1]}]" if storage.is_file(spark, path) else path
     reader = spark.readStream.schema(SCHEMAS[name])
-    stream = reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(source)
-    return stream.repartition(tasks, stream.columns[0]) if tasks else stream
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(source)
+
+
+def replay_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream a table for work that is heavy per row."""
+    return spread(replay(spark, folder, name), folder, name)
 
 
 def replay_in_batches(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:

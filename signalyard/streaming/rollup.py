@@ -12,8 +12,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import within
-from signalyard.sources.keyed_table import KeyedTable, column_definitions
+from signalyard.functions.clock import HOUR, Span, floor_epoch, within
+from signalyard.stores.keyed_table import KeyedTable
+from signalyard.stores.schemas import column_definitions
 from signalyard.streaming.runtime import RunningJob, StreamRun
 
 
@@ -43,16 +44,29 @@ class Rollup:
             column_definitions(entries),
             keys=entries.columns,
             time_key=self.time,
+            partition_keys=["batch_id"],
         )
         epoch = F.unix_seconds(self.time)
-        seen = ledger.upsert(entries, _first=F.min(epoch), _last=F.max(epoch), **metrics)
-        first, last = seen.pop("_first"), seen.pop("_last")
-        if first is not None:
-            end = last + self.reach + 1
-            results = self.finish(ledger.read((first - self.reach, end)))
-            self.output.upsert(results.where(within(self.output.time_key, first, end)))
+        touched = F.struct(F.min(epoch), F.max(epoch), F.collect_set(floor_epoch(self.time, HOUR)))
+        seen = ledger.upsert(entries, _touched=touched, **metrics)
+        first, last, hours = seen.pop("_touched")
+        if hours:
+            self._refresh(ledger, (first, last + self.reach + 1), hours)
         return seen
 
+    def _refresh(self, ledger: KeyedTable, span: Span, hours: list[int]) -> None:
+        """Rewrite the results within a span that depend on partials of the given hours.
+
+        Going by hours keeps one very late row from rewriting all that lies after it.
+        """
+        offsets = range(0, self.reach + HOUR, HOUR)
+        changed = {hour + offset for hour in hours for offset in offsets}
+        needed = {hour - offset for hour in changed for offset in offsets}
+        partials = ledger.read_hours(needed).where(within(self.time, span[0] - self.reach, span[1]))
+        time = self.output.time_key
+        stale = within(time, *span) & floor_epoch(time, HOUR).isin(changed)
+        self.output.upsert(self.finish(partials).where(stale))
+
     def start(self, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> RunningJob:
         """Run the rollup over a stream, with ``summarize`` giving each batch's partials."""
 

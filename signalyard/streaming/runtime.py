@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalyard import storage
 from signalyard.reporting import report
-from signalyard.session import scoped_settings
-from signalyard.sources.keyed_table import KeyedTable, column_definitions
+from signalyard.session import scoped_settings, task_count
+from signalyard.stores.keyed_table import KeyedTable
+from signalyard.stores.schemas import column_definitions
 from signalyard.workspace import work_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -78,6 +79,8 @@ class StreamRun:
         settings = {
             name: spark.conf.get(name, default) for name, default in STATE_STORE_DEFAULTS.items()
         }
+        # Adaptive execution cannot merge the partitions of state, so their number is set here.
+        settings["spark.sql.shuffle.partitions"] = task_count(spark)
         with scoped_settings(spark, settings):
             return writer.start()
 

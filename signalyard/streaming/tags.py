@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import floor_time, window_ends
 from signalyard.functions.text import space_pieces
 from signalyard.operators.keyed import count_elements, top_per_group
-from signalyard.sources.keyed_table import KeyedTable
+from signalyard.stores.keyed_table import KeyedTable
 from signalyard.streaming.rollup import Rollup
 from signalyard.streaming.runtime import RunningJob, StreamRun
 

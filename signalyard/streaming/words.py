@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import floor_time
 from signalyard.functions.text import space_pieces
 from signalyard.operators.keyed import count_elements
-from signalyard.sources.batch_log import BatchLog
-from signalyard.sources.keyed_table import KeyedTable, column_definitions
+from signalyard.stores.batch_log import BatchLog
+from signalyard.stores.keyed_table import KeyedTable
+from signalyard.stores.schemas import column_definitions
 from signalyard.streaming.rollup import Rollup
 from signalyard.streaming.runtime import RunningJob, StreamRun
 from signalyard.streaming.windows import per_batch
@@ -74,7 +75,7 @@ def window_changes(counts: DataFrame, length: int, slide: int) -> DataFrame:
     two rows, not one per window. ``change`` is the difference from the window before. A word has
     at most one row per slide, however frequent it is.
     """
-    moves = counts.selectExpr(
+    moves = counts.repartition("word").selectExpr(
         "word",
         "unix_seconds(batch_start) AS second",
         f"stack(2, {slide}, word_count, {slide + length}, -word_count) AS (delay, change)",

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from signalyard.session import build_session
+from tests.points import write_odd_points
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,18 @@ def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_points(spark, tmp_path_factory) -> str:
+    """A folder with a small table of labelled points, odd ones among them."""
+    return write_odd_points(tmp_path_factory.mktemp("points"))
+
+
+@pytest.fixture(params=["tables", "odd_points"])
+def point_tables(request) -> str:
+    """In turn, the folders of the ordinary and of the odd points."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def reports(caplog):
     """A function that returns the figures of every report made so far on a subject."""

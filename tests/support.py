@@ -6,6 +6,7 @@ from pathlib import Path
 from types import ModuleType
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,9 @@ from signalyard.sources.tables import SCHEMAS
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# Keeps a small table in several partitions, as a large one would be.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def at(seconds: float) -> datetime:
     """A moment that many seconds after a fixed full hour."""
@@ -67,6 +71,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
+def arrays_of(table: pa.Table) -> dict[str, np.ndarray]:
+    """A table's columns as NumPy arrays; lists of equal length become the rows of a matrix."""
+    return {name: np.array(values) for name, values in table.to_pydict().items()}
+
+
 def _close(left, right) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
         return len(left) == len(right) and all(map(_close, left, right))

@@ -20,9 +20,7 @@ from signalyard.operators.ranges import RangeIndex
 from signalyard.session import scoped_settings
 from signalyard.sources.local import local_table
 from signalyard.workspace import pin, shared_folder
-from tests.support import assert_same_rows, at, executed_plan, rows_of
-
-MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+from tests.support import MANY_PARTITIONS, assert_same_rows, at, executed_plan, rows_of
 
 
 def values_of(spark, values, kind, expression):

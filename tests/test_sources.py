@@ -10,11 +10,12 @@ import pytest
 
 from signalyard.plans import sources as plans
 from signalyard.session import scoped_settings
-from signalyard.sources import catalog, cells, csv_files, record_files, synthetic, text
-from signalyard.sources.batch_log import BatchLog
-from signalyard.sources.keyed_table import KeyedTable
+from signalyard.sources import csv_files, record_files, synthetic, text
 from signalyard.sources.local import local_table
 from signalyard.sources.points import parse_points, point_text
+from signalyard.stores import catalog, cells
+from signalyard.stores.batch_log import BatchLog
+from signalyard.stores.keyed_table import KeyedTable
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
