@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.cli import connections, files, graph, learning, queries, streams
+from signalyard.cli import connections, files, graph, judging, learning, queries, stores, streams
 from signalyard.cli.parser import Invocation, build_parser
 from signalyard.reporting import show_reports
 from signalyard.session import build_session
 from signalyard.streaming.runtime import RunningJob
 from signalyard.workspace import discard_work
 
-COMMAND_MODULES = (connections, streams, files, graph, learning, queries)
+COMMAND_MODULES = (connections, streams, files, stores, graph, learning, judging, queries)
 
 
 def parse(arguments: Sequence[str] | None) -> Invocation:

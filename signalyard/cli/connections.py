@@ -13,6 +13,10 @@ from signalyard.streaming.inputs import open_stream
 from signalyard.streaming.runtime import RunningJob
 
 
+def _directory(spark: SparkSession, server_list: str, ip_ranges: str) -> Directory:
+    return Directory.load(read_lines(spark, server_list), spark.read.parquet(ip_ranges))
+
+
 def connection_quality(
     spark: SparkSession,
     source: str,
@@ -28,7 +32,7 @@ def connection_quality(
     The source is kafka://host:port/topic or a watched folder. The server list is a text file with
     one valid address per line, and the address ranges are a Parquet table.
     """
-    directory = Directory.load(read_lines(spark, server_list), spark.read.parquet(ip_ranges))
+    directory = _directory(spark, server_list, ip_ranges)
     records = open_stream(spark, [source], "conn_messages", file_format)
     return ingest.start_quality_stream(records, directory, pace.run(checkpoint, store))
 
@@ -61,3 +65,17 @@ def backfill_top(
     """Rebuild the worst places of every hour in [start, end), as 'YYYY-MM-DD HH:00:00' in UTC+8."""
     points = PointStore(spark, store)
     return hourly.run_backfill(points, start, end, points.imported.read if imported else None)
+
+
+def load_reports(
+    spark: SparkSession, reports: str, store: str, server_list: str, ip_ranges: str
+) -> DataFrame:
+    """Rebuild the measurements of whole minutes from a Parquet archive of their reports."""
+    points, directory = PointStore(spark, store), _directory(spark, server_list, ip_ranges)
+    ingest.load_stored_reports(spark.read.parquet(reports), directory, points)
+    return points.minutes.read()
+
+
+def compact_store(spark: SparkSession, store: str, target: str) -> DataFrame:
+    """Copy a store's current points, in few files, to a new folder; stop its writers first."""
+    return PointStore(spark, store).compact_into(target).minutes.read()

@@ -1,4 +1,4 @@
-"""Commands over text, record and table files."""
+"""Commands over text and record files."""
 
 from typing import Literal
 
@@ -9,7 +9,6 @@ from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
 from signalyard.sources import access_log, csv_files, json_records, record_files, synthetic
 from signalyard.sources.text import check_round_trip, read_lines
-from signalyard.stores import catalog
 
 
 def word_count(spark: SparkSession, path: str) -> DataFrame:
@@ -63,13 +62,6 @@ def csv_sql(
     return spark.sql(statement)
 
 
-def load_table(
-    spark: SparkSession, table: str, path: str, location: str | None = None
-) -> DataFrame:
-    """Load a file of keys and values, separated by U+0001, into a catalog table."""
-    return catalog.load_key_values(spark, table, path, location)
-
-
 def random_points(spark: SparkSession, count: int, width: int = 2, seed: int = SEED) -> DataFrame:
     """Make standard normal vectors."""
     return synthetic.normal_points(spark, count, width, seed)

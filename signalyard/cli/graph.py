@@ -3,7 +3,6 @@
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalyard.graph import (
     closure,
@@ -69,8 +68,7 @@ def cluster_graph(
     spark: SparkSession, edges: str, clusters: int = 3, iterations: int = 10
 ) -> DataFrame:
     """Cluster the vertices by power iteration."""
-    neighbours = structure.undirected(_edges(spark, edges).where("src != dst"))
-    affinities = neighbours.withColumn("weight", F.lit(1.0))
+    affinities = power_iteration.unit_affinities(_edges(spark, edges))
     return power_iteration.power_iteration_clusters(affinities, clusters, iterations)
 
 

@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 from signalyard.features.numeric import VECTOR
 from signalyard.functions.text import lowercase_words, runs_between
 from signalyard.mining import columns, matrices, patterns, similarity
-from signalyard.models import classifiers, clustering, linear, lloyd, recommend, ridge, word_vectors
+from signalyard.models import (
+    classifiers,
+    clustering,
+    linear,
+    lloyd,
+    recommend,
+    ridge,
+    text,
+    word_vectors,
+)
 from signalyard.models.factors import Factorisation
 from signalyard.models.formula import fit_formula
 from signalyard.models.gradient import descend
 from signalyard.models.topics import find_topics
-from signalyard.models.training import class_number, class_values, with_holdout
+from signalyard.models.training import class_number, class_values, saved_and_reloaded, with_holdout
 from signalyard.models.trees import TreeSettings, train_trees
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
@@ -178,6 +187,24 @@ def mine_baskets(
     return patterns.association_rules(itemsets, min_confidence)
 
 
+def classify_texts(
+    spark: SparkSession,
+    documents: str,
+    model: str,
+    key: str = "doc_id",
+    label: str = "label",
+    cross_validate: bool = False,
+) -> DataFrame:
+    """Learn a 0/1 label from the text column of a Parquet table, save the model, score all rows."""
+    rows = spark.read.parquet(documents)
+    labelled = rows.where(F.col(label).isin(0, 1))
+    if cross_validate:
+        fitted = text.cross_validate_text_classifier(labelled, key, label).best
+    else:
+        fitted = text.fit_text_classifier(labelled, label)
+    return text.score_texts(saved_and_reloaded(fitted, model), rows)
+
+
 def model_topics(
     spark: SparkSession,
     texts: str,

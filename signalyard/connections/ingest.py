@@ -79,4 +79,4 @@ def start_point_import(writes: DataFrame, run: StreamRun) -> RunningJob:
     """Apply a stream of ready-made location points to the store at ``run.output``."""
     table = PointStore(writes.sparkSession, run.output).imported
     points = writes.withColumn("measurement", F.lit(measurements.LOCATION_MEASUREMENT))
-    return RunningJob([run.start_upserts(points, table)], table.read)
+    return run.start_upserts(points, table)

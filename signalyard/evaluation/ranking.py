@@ -39,7 +39,7 @@ def ranking_metrics(
     user who liked nothing scores 0. What a user liked is only counted, never gathered: just the
     places that were hit, at most ``length``, form a list.
     """
-    place = F.array_position("items", F.col("item"))
+    lists, place = lists.select("user_id", "items"), F.array_position("items", F.col("item"))
     # An inner join lets Spark split a user who liked very much; the union restores the others.
     judged = liked.select("user_id", "item").distinct().join(reshuffled(lists), "user_id")
     users = (

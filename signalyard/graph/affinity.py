@@ -1,13 +1,14 @@
 """An exact affinity graph: all pairs of points whose Gaussian similarity reaches a floor.
 
 The floor is a largest distance. Points are sorted into strips of that width along their first
-coordinate, and only the same or the next strip can hold a partner. Strips are cut into blocks of
-bounded size and each pair of blocks is one matrix product, so no task grows with the data and
+coordinate, and only the same or a neighbouring strip can hold a partner. Strips are cut into cells
+of bounded size and two cells are compared by matrix products, so no task grows with the data and
 only the pairs that reach the floor ever become rows. Where all points fall into a few strips, as
 unit vectors under a low floor do, exactness still costs a quadratic number of multiplications.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,64 +20,59 @@ from signalyard.operators.blocks import as_numpy
 from signalyard.operators.joins import lookup_side
 from signalyard.session import task_count
 
-POINTS_PER_BLOCK = 1000
+MIN_POINTS_PER_CELL, MAX_POINTS_PER_CELL = 500, 20_000
+NUMBERS_AT_ONCE = 2**19
 
 _PEAK = 1 / math.sqrt(2 * math.pi)
-_TILE = ("length", "strip", "step", "left_block", "right_block")
-_PAIRS = pa.schema({"left_id": pa.int64(), "right_id": pa.int64(), "affinity": pa.float64()})
+_TILE = ("length", "left_cell", "right_cell")
 
 
-def _block_counts(points: DataFrame, block_size: int) -> DataFrame:
-    """For each strip, the number of blocks in it and in the strips on either side."""
-    sizes = points.groupBy("length", "strip").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    offsets = {"blocks_before": 1, "blocks": 0, "blocks_after": -1}
-    return (
-        sizes.withColumn("offset", F.explode(F.lit(list(offsets.values()))))
-        .groupBy("length", (F.col("strip") + F.col("offset")).alias("strip"))
-        .agg(*(F.expr(f"sum(if(offset = {o}, blocks, 0)) AS {n}") for n, o in offsets.items()))
-    )
-
-
-def _tile_sides(points: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each point once for every tile that has its block on the left, and likewise on the right."""
-    placed = (
-        points.join(lookup_side(_block_counts(points, block_size)), ["length", "strip"])
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .withColumn("step", F.explode(F.lit([0, 1])))
+def _tiles(points: DataFrame, max_points: int) -> DataFrame:
+    """Each point once for every cell that its own cell has to be compared with."""
+    tasks, size = task_count(points.sparkSession), F.count("*")
+    for_busy_cores = F.least(size / MIN_POINTS_PER_CELL, F.lit(2 * math.sqrt(tasks)))
+    cells = F.ceil(F.greatest(size / max_points, for_busy_cores)).alias("cells")
+    strips = lookup_side(points.groupBy("length", "strip").agg(cells))
+    partners = strips.selectExpr("*", "explode(sequence(0, cells - 1)) AS part").selectExpr(
+        "length", "array(strip, part) AS other", "explode(sequence(strip - 1, strip + 1)) AS strip"
     )
-    left = placed.where("step = 0 OR blocks_after > 0").selectExpr(
-        "*",
-        "block AS left_block",
-        "explode(if(step = 0, sequence(block, blocks - 1), sequence(0, blocks_after - 1))) "
-        "AS right_block",
-    )
-    right = placed.where("step = 0 OR blocks_before > 0").selectExpr(
-        "*",
-        "block AS right_block",
-        "explode(sequence(0, if(step = 0, block, blocks_before - 1))) AS left_block",
-    )
-    right = right.withColumn("strip", F.col("strip") - F.col("step"))
-    tasks = task_count(points.sparkSession)
-    return tuple(
-        side.select(*_TILE, "id", "vector").toDF(*_TILE, "id", "vector").repartition(tasks, *_TILE)
-        for side in (left, right)
+    return (
+        points.join(strips, ["length", "strip"])
+        .withColumn("own", F.array("strip", F.pmod(F.xxhash64("id"), F.col("cells"))))
+        .join(lookup_side(partners), ["length", "strip"])
+        .selectExpr(
+            "length",
+            "least(own, other) AS left_cell",
+            "greatest(own, other) AS right_cell",
+            "own <= other AS on_left",
+            "own >= other AS on_right",
+            "id",
+            "vector",
+        )
+        .repartition(tasks, *_TILE)
     )
 
 
-def _close_pairs(left: np.ndarray, right: np.ndarray, limit: float) -> tuple[np.ndarray, ...]:
+def _close_pairs(left: np.ndarray, right: np.ndarray, limit: float) -> Iterator[tuple]:
     """Row numbers and squared distances of the pairs that may lie within the squared limit.
 
     The matrix product only selects, with room for its rounding; distances are then taken from
     the differences themselves.
     """
-    lengths = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
-    i, j = np.nonzero(lengths * (1 - 1e-12) - 2 * left @ right.T <= limit + 1e-12)
-    pieces = np.array_split(np.arange(len(i)), 1 + len(i) * left.shape[1] // 2**22)
-    return i, j, np.concatenate([((left[i[p]] - right[j[p]]) ** 2).sum(axis=1) for p in pieces])
+    left_bars, right_bars = (
+        (side**2).sum(axis=1) * (0.5 - 1e-12) - (limit / 4 + 1e-12) for side in (left, right)
+    )
+    step = max(1, NUMBERS_AT_ONCE // len(right))
+    for start in range(0, len(left), step):
+        band = slice(start, start + step)
+        near = np.argwhere(left[band] @ right.T - right_bars >= left_bars[band, None]) + (start, 0)
+        for piece in np.array_split(near, 1 + len(near) * left.shape[1] // NUMBERS_AT_ONCE):
+            i, j = piece.T
+            yield i, j, ((left[i] - right[j]) ** 2).sum(axis=1)
 
 
 def gaussian_affinities(
-    rows: DataFrame, key: str, vector: str, floor: float, block_size: int = POINTS_PER_BLOCK
+    rows: DataFrame, key: str, vector: str, floor: float, cell_size: int = MAX_POINTS_PER_CELL
 ) -> DataFrame:
     """``left_id`` < ``right_id`` and their ``affinity``, exp(-d²/2)/sqrt(2π), from ``floor`` up.
 
@@ -86,17 +82,17 @@ def gaussian_affinities(
         raise ValueError(f"the floor must lie between 0 and {_PEAK:.4f}")
     limit = -2 * math.log(floor / _PEAK)
 
-    def compare(tile: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            return _PAIRS.empty_table()
-        i, j, distances = _close_pairs(as_numpy(left["vector"]), as_numpy(right["vector"]), limit)
-        first, second = as_numpy(left["id"])[i], as_numpy(right["id"])[j]
-        affinities = np.exp(-distances / 2) * _PEAK
-        *_, step, left_block, right_block = (part.as_py() for part in tile)
-        with_itself = step == 0 and left_block == right_block
-        keep = (affinities >= floor) & ((first < second) | (not with_itself))
-        columns = np.minimum(first, second), np.maximum(first, second), affinities
-        return pa.table([column[keep] for column in columns], schema=_PAIRS)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
+        left_ids, right_ids = as_numpy(left["id"]), as_numpy(right["id"])
+        two_cells = len(left) < len(tile)
+        vectors = as_numpy(left["vector"]), as_numpy(right["vector"])
+        for i, j, distances in _close_pairs(*vectors, limit):
+            first, second, affinities = left_ids[i], right_ids[j], np.exp(-distances / 2) * _PEAK
+            keep = (affinities >= floor) & ((first < second) | two_cells)
+            columns = np.minimum(first, second), np.maximum(first, second), affinities
+            yield pa.record_batch([c[keep] for c in columns], ["left_id", "right_id", "affinity"])
 
     position = F.get(vector, 0) / (math.sqrt(limit) * 1.001)
     points = rows.where(all_finite(vector)).select(
@@ -105,6 +101,5 @@ def gaussian_affinities(
         F.size(vector).alias("length"),
         F.floor(F.greatest(F.least(position, F.lit(1e12)), F.lit(-1e12))).alias("strip"),
     )
-    left, right = _tile_sides(points, block_size)
-    tiles = left.groupBy(*_TILE).cogroup(right.groupBy(*_TILE))
+    tiles = _tiles(points, cell_size).groupBy(*_TILE)
     return tiles.applyInArrow(compare, "left_id bigint, right_id bigint, affinity double")

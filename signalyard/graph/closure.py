@@ -8,24 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.reporting import report
-from signalyard.workspace import pin_and_measure
+from signalyard.workspace import pin_and_measure, release
+
+
+def _shortest(found: DataFrame) -> tuple[DataFrame, dict]:
+    paths = found.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
+    return pin_and_measure(paths, pairs=F.count("*"), longest=F.max("distance"))
+
+
+def _doubled(paths: DataFrame, reach: int) -> DataFrame:
+    frontier = paths.where(F.col("distance") == reach).selectExpr("src", "dst AS via")
+    extended = frontier.join(paths.toDF("via", "dst", "distance"), "via").drop("via")
+    return paths.unionByName(extended.withColumn("distance", F.col("distance") + reach))
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every ``src`` and ``dst`` that are joined by a directed path of one or more edges."""
-    found, reach = edges.withColumn("distance", F.lit(1).cast("bigint")), 1
-    while True:
-        paths, seen = pin_and_measure(
-            found.groupBy("src", "dst").agg(F.min("distance").alias("distance")),
-            pairs=F.count("*"),
-            longest=F.max("distance"),
-        )
-        if seen["longest"] != reach:
-            report("transitive closure", pairs=seen["pairs"])
-            return paths.select("src", "dst")
-        frontier = paths.where(F.col("distance") == reach).selectExpr("src", "dst AS via")
-        extended = frontier.join(paths.toDF("via", "dst", "distance"), "via")
-        found = paths.unionByName(
-            extended.select("src", "dst", (F.col("distance") + reach).alias("distance"))
-        )
+    reach = 1
+    paths, seen = _shortest(edges.withColumn("distance", F.lit(reach).cast("bigint")))
+    while seen["longest"] == reach:
+        shorter = paths
+        paths, seen = _shortest(_doubled(shorter, reach))
+        release(shorter)
         reach *= 2
+    report("transitive closure", pairs=seen["pairs"])
+    return paths.select("src", "dst")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signalyard.graph.structure import both_ways, undirected
 from signalyard.operators.joins import measured_lookup
 from signalyard.reporting import report
-from signalyard.workspace import pin, pin_and_measure
+from signalyard.workspace import pin, pin_and_measure, release
 
 # Keeping an order for a second level lets a hub's leaves follow the hub to its new name.
 _LEVELS_PER_ORDER = 2
@@ -51,10 +51,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, levels = pin(edges), []
     while True:
         levels.append(pin(_leaders(remaining, seed=len(levels) // _LEVELS_PER_ORDER)))
-        remaining, seen = pin_and_measure(_contract(remaining, levels[-1]), edges=F.count("*"))
+        smaller, seen = pin_and_measure(_contract(remaining, levels[-1]), edges=F.count("*"))
+        release(remaining)
+        remaining = smaller
         if not seen["edges"]:
             break
     groups = pin(_final_groups(levels))
+    release(*levels)
     names, seen = measured_lookup(
         groups.groupBy("leader").agg(F.min("vertex").alias("component")), components=F.count("*")
     )

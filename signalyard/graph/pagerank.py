@@ -1,7 +1,5 @@
 """PageRank: rank(v) = 0.15 + 0.85 * the rank that flows into v. Ranks are never rescaled."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +34,8 @@ def rank_linked_pages(edges: DataFrame, iterations: int) -> DataFrame:
         def step(ranks: DataFrame) -> DataFrame:
             return deliveries(matrix, ranks).groupBy("vertex").agg(_next_rank())
 
-        return iterate(start, step, iterations).withColumnRenamed("value", "page_rank")
+        ranks, _ = iterate(start, step, iterations)
+    return ranks.withColumnRenamed("value", "page_rank")
 
 
 def rank_vertices(
@@ -46,8 +45,8 @@ def rank_vertices(
 
     Runs until no rank changes by more than ``tolerance`` or, if given, for exactly ``iterations``.
     """
-    if tolerance <= 0 or (iterations is not None and iterations < 1):
-        raise ValueError("the tolerance and the number of iterations must be positive")
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     weighted, seen = pin_and_measure(
         edges.groupBy("src", "dst").agg(F.count("*").alias("weight")), edges=F.sum("weight")
     )
@@ -56,19 +55,20 @@ def rank_vertices(
     # old rank along, which saves an outer join per iteration.
     stay = everyone.selectExpr("vertex AS src", "vertex AS dst", "0D AS share")
     previous = F.expr("max(if(share = 0, value, NULL)) AS previous")
-    ranks = everyone.withColumn("value", F.lit(RESET))
+    metrics = {
+        "vertices": F.count("*"),
+        "total_rank": F.sum("value"),
+        "change": F.expr("coalesce(max(abs(value - previous)), 0D)"),
+    }
     with resident_edges(normalized(weighted, "src").unionByName(stay)) as matrix:
-        for done in count(1):
-            ranks = deliveries(matrix, ranks).groupBy("vertex").agg(_next_rank(), previous)
-            if done % ITERATIONS_PER_CUT and done != iterations:
-                continue
-            ranks, state = pin_and_measure(
-                ranks,
-                vertices=F.count("*"),
-                total_rank=F.sum("value"),
-                change=F.expr("coalesce(max(abs(value - previous)), 0D)"),
-            )
-            if done == iterations or (iterations is None and state["change"] <= tolerance):
-                break
+
+        def step(ranks: DataFrame) -> DataFrame:
+            return deliveries(matrix, ranks).groupBy("vertex").agg(_next_rank(), previous)
+
+        done = ITERATIONS_PER_CUT if iterations is None else iterations
+        ranks, state = iterate(everyone.withColumn("value", F.lit(RESET)), step, done, **metrics)
+        while iterations is None and state["change"] > tolerance:
+            ranks, state = iterate(ranks, step, ITERATIONS_PER_CUT, **metrics)
+            done += ITERATIONS_PER_CUT
     report("pagerank", edges=seen["edges"] or 0, iterations=done, **state)
     return ranks.select("vertex", F.col("value").alias("page_rank"))

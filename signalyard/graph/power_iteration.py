@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.graph.propagation import deliveries, iterate, normalized, resident_edges
-from signalyard.graph.structure import both_ways
+from signalyard.graph.structure import both_ways, undirected
 from signalyard.reporting import report
 from signalyard.workspace import pin
 
@@ -13,6 +13,11 @@ MAX_CUT_ITERATIONS = 100
 HISTOGRAM_BINS = 4096
 
 
+def unit_affinities(edges: DataFrame) -> DataFrame:
+    """Affinity 1 between any two different vertices that an edge joins in either direction."""
+    return undirected(edges.where("src != dst")).withColumn("weight", F.lit(1.0))
+
+
 def smoothed_values(affinities: DataFrame, iterations: int) -> DataFrame:
     """Start each ``vertex`` at its total affinity, then average over its neighbours repeatedly.
 
@@ -22,9 +27,10 @@ def smoothed_values(affinities: DataFrame, iterations: int) -> DataFrame:
     start = weighted.groupBy(F.col("src").alias("vertex")).agg(F.sum("weight").alias("value"))
     mean = F.expr("sum(value * share) AS value")
     with resident_edges(normalized(weighted, "dst")) as matrix:
-        return iterate(
+        values, _ = iterate(
             start, lambda old: deliveries(matrix, old).groupBy("vertex").agg(mean), iterations
         )
+    return values
 
 
 def _histogram(values: DataFrame, clusters: int) -> np.ndarray:

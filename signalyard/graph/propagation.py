@@ -3,15 +3,17 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.operators.joins import ResidentTable, reshuffled, resident
-from signalyard.workspace import pin, pin_and_measure
+from signalyard.workspace import pin_and_measure, release
 
 # A lost executor costs at most this many iterations, and plans stay short.
 ITERATIONS_PER_CUT = 10
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def normalized(weighted: DataFrame, end: str) -> DataFrame:
     """The edges with ``share``: their ``weight`` over the total weight at their ``end``."""
@@ -35,10 +37,23 @@ def deliveries(links: ResidentTable, values: DataFrame) -> DataFrame:
     return sent.select(F.col("dst").alias("vertex"), "value", "share")
 
 
-def iterate(values: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply a step a fixed number of times; the result is written down."""
-    for done in range(1, times + 1):
-        values = step(values)
-        if done % ITERATIONS_PER_CUT == 0 and done < times:
-            values = pin(values)
-    return pin(values)
+def _advance(values: DataFrame, step: Step, times: int, metrics: dict) -> tuple[DataFrame, dict]:
+    """Apply a step a few times in one job, write the result down and release the old values."""
+    moved = values
+    for _ in range(times):
+        moved = step(moved)
+    written = pin_and_measure(moved, **metrics)
+    release(values)
+    return written
+
+
+def iterate(values: DataFrame, step: Step, times: int, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Apply a step repeatedly; return the pinned result and metrics over it.
+
+    Starting values that were pinned are released on the way.
+    """
+    if times < 1:
+        raise ValueError("the number of iterations must be positive")
+    for done in range(0, times, ITERATIONS_PER_CUT):
+        values, figures = _advance(values, step, min(ITERATIONS_PER_CUT, times - done), metrics)
+    return values, figures

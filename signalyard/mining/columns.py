@@ -1,17 +1,33 @@
-"""Statistics of every column of sparse points.
+"""Statistics of columns.
 
-Only the entries that are set are ever read; the zeros enter through their number.
+Of sparse points only the entries that are set are read; the zeros enter through their number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.numbers import ratio
+from signalyard.functions.numbers import is_finite, ratio
 from signalyard.operators.joins import measured_lookup
 from signalyard.sources.libsvm import SparsePoints
 from signalyard.workspace import pin
 
 
+def describe_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation and range of the finite values in each named column."""
+    numbers = rows.select(*(F.col(name).cast("double") for name in names))
+    values = numbers.unpivot([], list(names), "column_name", "value")
+    value = F.when(is_finite("value"), F.col("value"))
+    return values.groupBy("column_name").agg(
+        F.count(value).alias("row_count"),
+        F.avg(value).alias("mean"),
+        F.stddev(value).alias("deviation"),
+        F.min(value).alias("minimum"),
+        F.max(value).alias("maximum"),
+    )
+
+
 def _moments(
     points: SparsePoints, entries: DataFrame, columns: DataFrame, *more: Column
 ) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import stable_uniform
-from signalyard.operators.blocks import as_numpy
+from signalyard.operators.blocks import Entries, as_numpy
+from signalyard.reporting import report
 from signalyard.sources.libsvm import SparsePoints
+from signalyard.workspace import pin_and_measure
 
-OVERSAMPLING = 20
+# A pair of columns at the threshold is expected in this many sampled rows, an error of about 7%.
+MEETINGS_AT_THRESHOLD = 200
 
 # A block of rows is multiplied as a dense matrix while it uses no more columns than this.
 DENSE_COLUMNS = 512
@@ -33,17 +36,16 @@ def _column_lengths(points: SparsePoints) -> np.ndarray:
     return lengths
 
 
-def _block_products(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Dot products of the columns that meet in a block of entries sorted by row."""
+def _block_products(entries: Entries) -> Iterator[pa.RecordBatch]:
+    """Dot products of the columns that meet in a block."""
+    rows, columns, values = entries
     used, places = np.unique(columns, return_inverse=True)
     if len(used) < 2:
         return
     if len(used) > DENSE_COLUMNS and rows[0] < rows[-1]:
-        half = np.searchsorted(rows, (rows[0] + rows[-1]) // 2, side="right")
-        yield from _block_products(rows[:half], columns[:half], values[:half])
-        yield from _block_products(rows[half:], columns[half:], values[half:])
+        early = rows <= (rows[0] + rows[-1]) // 2
+        yield from _block_products(entries.where(early))
+        yield from _block_products(entries.where(~early))
         return
     block = np.zeros((rows[-1] - rows[0] + 1, len(used)))
     block[rows - rows[0], places] = values
@@ -57,20 +59,21 @@ def _block_products(
         )
 
 
-def _cosines(rows: DataFrame, scales: np.ndarray, chances: np.ndarray | None = None) -> DataFrame:
-    """Sum the products of the scaled entries; with ``chances``, of those that win their draw."""
-    shared = rows.sparkSession.sparkContext.broadcast((scales, chances))
+def _cosines(rows: DataFrame, lengths: np.ndarray, floor: float = 0.0) -> DataFrame:
+    """Sum the products of the entries of unit columns.
+
+    An entry smaller than ``floor`` is raised to it or dropped, by its draw, so as to keep its mean.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(lengths)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scale, chance = shared.value
         for batch in batches:
+            columns, values = (as_numpy(batch[name].flatten()) for name in ("indices", "entries"))
+            sizes = abs(values) / shared.value[columns]
+            bars = floor * as_numpy(batch["draws"].flatten()) if floor else 0
             owners = as_numpy(batch["indices"].value_parent_indices())
-            columns, entries = (as_numpy(batch[name].flatten()) for name in ("indices", "entries"))
-            keep = entries != 0
-            if chance is not None:
-                keep &= as_numpy(batch["draws"].flatten()) < chance[columns]
-            scaled = entries * scale[columns]
-            yield from _block_products(owners[keep], columns[keep], scaled[keep])
+            raised = Entries(owners, columns, np.sign(values) * sizes.clip(min=floor))
+            yield from _block_products(raised.where(sizes > bars))
 
     partials = rows.mapInArrow(multiply, _PRODUCTS)
     return partials.groupBy("left_index", "right_index").agg(F.sum("product").alias("cosine"))
@@ -79,22 +82,23 @@ def _cosines(rows: DataFrame, scales: np.ndarray, chances: np.ndarray | None = N
 def exact_similarities(points: SparsePoints, lengths: np.ndarray | None = None) -> DataFrame:
     """The ``cosine`` of every two columns, ``left_index`` < ``right_index``, that share a point."""
     lengths = _column_lengths(points) if lengths is None else lengths
-    return _cosines(points.rows.select("indices", "entries"), 1 / lengths)
+    return _cosines(points.rows.select("indices", "entries"), lengths)
 
 
 def sampled_similarities(
     points: SparsePoints, threshold: float, seed: int, lengths: np.ndarray | None = None
 ) -> DataFrame:
-    """Unbiased estimates, good from ``threshold`` up, by DIMSUM (Zadeh and Goel, 2013).
+    """Unbiased estimates, good from ``threshold`` up (after Zadeh and Goel, 2013).
 
-    The longer a column, the fewer of its entries are used.
+    An entry's chance follows its share of its column's length, so the error depends neither on the
+    scale of the entries nor on the number of rows.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     lengths = _column_lengths(points) if lengths is None else lengths
-    budget = math.sqrt(OVERSAMPLING * math.log(max(points.width, 2)) / threshold)
-    chances = np.minimum(1.0, budget / lengths)
     draws = F.transform("indices", lambda index: stable_uniform(seed, "point_id", index))
     rows = points.rows.select("indices", "entries", draws.alias("draws"))
-    return _cosines(rows, 1 / (lengths * chances), chances)
+    return _cosines(rows, lengths, floor=math.sqrt(threshold / MEETINGS_AT_THRESHOLD))
 
 
 def compare_similarities(points: SparsePoints, threshold: float, seed: int) -> DataFrame:
@@ -103,4 +107,9 @@ def compare_similarities(points: SparsePoints, threshold: float, seed: int) -> D
     sampled = sampled_similarities(points, threshold, seed, lengths)
     estimates = sampled.withColumnRenamed("cosine", "estimate")
     exact = exact_similarities(points, lengths)
-    return exact.join(estimates, ["left_index", "right_index"], "left").fillna({"estimate": 0.0})
+    pairs, seen = pin_and_measure(
+        exact.join(estimates, ["left_index", "right_index"], "left").fillna({"estimate": 0.0}),
+        mean_absolute_error=F.expr("avg(abs(estimate - cosine))"),
+    )
+    report("column similarities", **seen)
+    return pairs

@@ -37,7 +37,8 @@ def train_naive_bayes(points: DataFrame, label: str, path: str, smoothing: float
 
     Labels may be any numbers; the saved model predicts them, not their places.
     """
-    classes = class_values(training_rows(points), label)
+    training = training_rows(points)
+    classes = class_values(training, label)
     learner = NaiveBayes(
         featuresCol=VECTOR, labelCol="_class", predictionCol="_place", smoothing=smoothing
     )
@@ -46,7 +47,7 @@ def train_naive_bayes(points: DataFrame, label: str, path: str, smoothing: float
         statement=f"SELECT *, array({values})[int(_place)] AS prediction FROM __THIS__"
     )
     with cached(points):
-        numbered = training_rows(points).withColumn("_class", class_number(label, classes))
+        numbered = training.withColumn("_class", class_number(label, classes))
         model = saved_and_reloaded(PipelineModel([learner.fit(numbered), to_label]), path)
         scored = model.transform(points).select(*points.columns, "prediction")
         return Trained(model, _tested("naive Bayes", scored, label))

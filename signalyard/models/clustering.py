@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalyard.features.numeric import VECTOR, with_vector
 from signalyard.functions.vectors import matrix_literal, nearest_centre, squared_distance
-from signalyard.models.training import Trained
+from signalyard.models.training import Trained, require_rows
 from signalyard.operators.blocks import as_numpy
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
@@ -42,14 +42,15 @@ def kmeans(
     ``start`` is 'k-means||', which spreads the first centres out, or 'random'.
     """
     learner = KMeans(featuresCol=VECTOR, k=clusters, maxIter=max_iterations, initMode=start)
-    model = learner.setSeed(seed).fit(with_vector(points))
+    # Spark's other solver fails if there are fewer different points than clusters.
+    model = learner.setSolver("row").setSeed(seed).fit(with_vector(require_rows(points)))
     nearest = nearest_centre("features", model.clusterCenters())["cluster"]
     return _with_centres("k-means", model, points.withColumn("cluster", nearest))
 
 
 def bisecting_kmeans(points: DataFrame, clusters: int, seed: int = SEED) -> Trained:
     """Like ``kmeans``, but found by splitting clusters in two from the top down."""
-    vectors = with_vector(points)
+    vectors = with_vector(require_rows(points))
     learner = BisectingKMeans(featuresCol=VECTOR, predictionCol="cluster", k=clusters, seed=seed)
     model = learner.fit(vectors)
     return _with_centres("bisecting k-means", model, model.transform(vectors).drop(VECTOR))
@@ -88,7 +89,7 @@ def gaussian_mixture(
     points: DataFrame, components: int, max_iterations: int = 100, seed: int = SEED
 ) -> Mixture:
     """Fit a mixture by expectation maximisation."""
-    with cached(with_vector(points).select(VECTOR)) as vectors:
+    with cached(with_vector(require_rows(points)).select(VECTOR)) as vectors:
         learner = GaussianMixture(featuresCol=VECTOR, k=components, maxIter=max_iterations)
         model = learner.setSeed(seed).setTol(LIKELIHOOD_TOLERANCE * vectors.count()).fit(vectors)
     gaussians = model.gaussiansDF.collect()

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR
-from signalyard.models.training import Trained, is_test, saved_and_reloaded, training_rows
+from signalyard.models.training import (
+    Trained,
+    is_test,
+    require_rows,
+    saved_and_reloaded,
+    training_rows,
+)
 from signalyard.reporting import report
 from signalyard.workspace import pin_and_measure
 
@@ -28,7 +34,7 @@ def train_survival(
         quantileProbabilities=list(quantiles.values()),
         quantilesCol="_quantiles",
         tol=1e-10,
-    ).fit(points)
+    ).fit(require_rows(points))
     weights = model.coefficients.toArray().tolist()
     report("survival model", weights=weights, intercept=model.intercept, sigma=model.scale)
     named = {name: vector_to_array("_quantiles")[place] for place, name in enumerate(quantiles)}

@@ -8,20 +8,32 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.models.training import require_rows
 from signalyard.workspace import cached
 
 _COLUMNS = {"featuresCol": "_terms", "labelCol": "_response"}
 _SPELLED = re.compile(r"<([0-9A-F]*)>")
 
 
+def _texts(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
 def _spelled_out(rows: DataFrame) -> DataFrame:
     """Replace texts by their bytes in hexadecimal.
 
     Spark refuses an empty text as a category and breaks frequency ties in UTF-16 order; spelled
     out, every text is allowed and ties go by code point.
     """
-    texts = (name for name, kind in rows.dtypes if kind == "string")
-    return rows.withColumns({name: F.concat(F.lit("<"), F.hex(name), F.lit(">")) for name in texts})
+    spelled = {name: F.concat(F.lit("<"), F.hex(name), F.lit(">")) for name in _texts(rows)}
+    return rows.withColumns(spelled)
+
+
+def _constant_texts(rows: DataFrame) -> list[str]:
+    """The text columns with a single value. They give no term, and Spark refuses them."""
+    constant = [(F.min(name) == F.max(name)).alias(name) for name in _texts(rows)]
+    found = rows.select(*constant).first().asDict() if constant else {}
+    return [name for name, is_constant in found.items() if is_constant]
 
 
 @dataclass(frozen=True)
@@ -40,8 +52,8 @@ class FormulaModel:
 
 def fit_formula(rows: DataFrame, formula: str, family: str) -> FormulaModel:
     """Fit by unpenalised maximum likelihood with the family's usual link; no value may be null."""
-    spelled = _spelled_out(rows)
-    design = RFormula(formula=formula, **_COLUMNS).fit(spelled)
+    spelled, varying = _spelled_out(rows), " - ".join([formula, *_constant_texts(rows)])
+    design = RFormula(formula=varying, **_COLUMNS).fit(require_rows(spelled))
     with cached(design.transform(spelled).select(*_COLUMNS.values())) as matrix:
         glm = GeneralizedLinearRegression(family=family, tol=1e-9, **_COLUMNS).fit(matrix)
         groups = matrix.schema["_terms"].metadata["ml_attr"]["attrs"].values()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -17,12 +18,13 @@ from signalyard.evaluation.multiclass import class_metrics, confusion_matrix
 from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR
 from signalyard.functions.vectors import position_of_max
-from signalyard.models.gradient import BoundaryModel, descend_hinge
-from signalyard.models.training import Trained, is_test, split_sizes, training_rows
+from signalyard.models import hinge
+from signalyard.models.gradient import BoundaryModel
+from signalyard.models.training import Trained, is_test, require_rows, split_sizes, training_rows
 from signalyard.reporting import report
 from signalyard.session import concurrently
 from signalyard.sources.local import local_table
-from signalyard.workspace import pin, pin_and_measure
+from signalyard.workspace import cached, pin, pin_and_measure
 
 # Classifiers stop once the objective improves by less than this share; each further iteration
 # is a pass over all points.
@@ -80,7 +82,7 @@ def coefficient_table(spark: SparkSession, model: Model, names: Sequence[str]) -
 def fit_sparse_logistic(points: DataFrame, label: str, penalty: Penalty) -> LogisticRegressionModel:
     """Fit a logistic model, report its training and set its threshold to that of the best F1."""
     learner = Logistic(featuresCol=VECTOR, labelCol=label, family="binomial")
-    model = learner.setParams(**penalty.params()).fit(points)
+    model = learner.setParams(**penalty.params()).fit(require_rows(points))
     scored = model.transform(points).select(label, vector_to_array("probability")[1].alias("score"))
     curves = threshold_curves(scored, "score", label)
     report(
@@ -96,7 +98,8 @@ def fit_sparse_logistic(points: DataFrame, label: str, penalty: Penalty) -> Logi
 
 def fit_sparse_linear(points: DataFrame, label: str, penalty: Penalty) -> LinearRegressionModel:
     """Fit a linear regression and report its training and its errors."""
-    model = LinearRegression(featuresCol=VECTOR, labelCol=label, **penalty.params()).fit(points)
+    learner = LinearRegression(featuresCol=VECTOR, labelCol=label, **penalty.params())
+    model = learner.fit(require_rows(points))
     summary = model.summary
     quartiles = summary.residuals.approxQuantile("residuals", [0.0, 0.25, 0.5, 0.75, 1.0], 0.001)
     report(
@@ -129,22 +132,22 @@ def _with_margin(points: DataFrame, model: Model, name: str) -> DataFrame:
 
 def _fit_boundary(
     training: DataFrame, label: str, loss: Loss, penalty: Penalty
-) -> tuple[list[float], list[float]]:
-    """The weights of a plane through the origin, and the objective after each iteration."""
+) -> tuple[np.ndarray, list[float]]:
+    """The weights of a plane through the origin, and the objective at each iteration."""
+    width = len(training.first()[VECTOR])
+    if loss == "hinge" and width <= hinge.MAX_WIDTH:
+        absolute, squared = penalty.strength * penalty.mix, penalty.strength * (1 - penalty.mix)
+        with cached(training.select(vector_to_array(VECTOR), label)) as arrays:
+            return hinge.fit_hinge(arrays, width, absolute, squared, penalty.max_iterations)
     if loss == "logistic":
-        learner = Logistic(family="binomial", **penalty.params())
-    elif loss != "hinge":
-        raise ValueError(f"unknown loss {loss!r}; choose 'logistic' or 'hinge'")
-    elif not penalty.mix:
+        learner = Logistic(family="binomial", tol=BOUNDARY_TOLERANCE, **penalty.params())
+    elif loss == "hinge" and not penalty.mix:
         learner = SupportVectors(regParam=penalty.strength, maxIter=penalty.max_iterations)
     else:
-        # Spark's support vector classifier has no absolute penalty.
-        absolute, squared = penalty.strength * penalty.mix, penalty.strength * (1 - penalty.mix)
-        arrays = training.select(vector_to_array(VECTOR), label).toDF("features", "label")
-        return descend_hinge(arrays, absolute, squared, penalty.max_iterations).tolist(), []
-    learner.setParams(featuresCol=VECTOR, labelCol=label, tol=BOUNDARY_TOLERANCE)
-    model = learner.setFitIntercept(False).setStandardization(False).fit(training)
-    return model.coefficients.toArray().tolist(), model.objective_history
+        raise ValueError(f"cannot fit {width} features under {loss!r} loss with {penalty}")
+    learner.setParams(featuresCol=VECTOR, labelCol=label, fitIntercept=False, standardization=False)
+    model = learner.fit(training)
+    return model.coefficients.toArray(), model.objective_history
 
 
 def train_boundary(points: DataFrame, label: str, loss: Loss, penalty: Penalty) -> Trained:
@@ -154,12 +157,12 @@ def train_boundary(points: DataFrame, label: str, loss: Loss, penalty: Penalty)
     the held-out areas under the ROC and precision-recall curves.
     """
     weights, history = _fit_boundary(training_rows(points), label, loss, penalty)
-    model = BoundaryModel(weights=weights, featuresCol=VECTOR)
+    model = BoundaryModel(weights=weights.tolist(), featuresCol=VECTOR)
     margins = model.transform(points.withColumn(VECTOR, vector_to_array(VECTOR)))
     scored, sizes = pin_and_measure(margins.drop(VECTOR), **split_sizes())
     curves = threshold_curves(scored.where(is_test()), "margin", label)
     areas = {"area_roc": curves.area_roc, "area_pr": curves.area_pr}
-    report("linear boundary", weights=weights, loss=history, **sizes, **areas)
+    report("linear boundary", weights=weights.tolist(), loss=history, **sizes, **areas)
     return Trained(model, scored)
 
 
@@ -170,9 +173,10 @@ def train_one_vs_rest(
 
     Spark's own one-vs-rest model scores row by row in Python; these models score in the JVM.
     """
+    training = training_rows(points)
 
     def fit(number: int) -> LogisticRegressionModel:
-        rows = training_rows(points).withColumn(label, (F.col(label) == number).cast("int"))
+        rows = training.withColumn(label, (F.col(label) == number).cast("int"))
         learner = Logistic(family="binomial", tol=BOUNDARY_TOLERANCE, **penalty.params())
         return learner.setParams(featuresCol=VECTOR, labelCol=label).fit(rows)
 

@@ -17,7 +17,7 @@ from signalyard.models.factors import Census, Factorisation, Factors
 from signalyard.operators.blocks import as_lists, as_numpy, sum_over_blocks
 from signalyard.operators.joins import ResidentTable, fits_broadcast, resident
 from signalyard.reporting import report
-from signalyard.workspace import pin, pin_and_measure
+from signalyard.workspace import pin, pin_and_measure, release
 
 
 def _weighted(ratings: DataFrame, implicit: bool) -> DataFrame:
@@ -99,6 +99,7 @@ def alternating_ridge(
     ):
         for iteration in range(1, settings.iterations + 1):
             movies = pin(solved("movie_id", users, by_user.join))
+            release(users)
             users, fit = pin_and_measure(solved("user_id", movies, with_movies), rmse=error)
             report("ridge iteration", iteration=iteration, **({} if implicit else fit))
     return Factors(users.drop("squared_error"), movies.drop("squared_error"))

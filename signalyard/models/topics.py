@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from signalyard.features.text import fit_vocabulary, term_counts
 from signalyard.functions.distributions import digamma
 from signalyard.operators.blocks import Entries, sparse_blocks, sum_over_batches
-from signalyard.operators.projection import evaluate_once
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
+from signalyard.session import tasks_for_rows
 from signalyard.sources.local import local_table
 from signalyard.workspace import pin_and_measure
 
-STEPS_PER_DOCUMENT = 20
+STEPS_PER_DOCUMENT = 15
 
 
 def _typical(concentrations: np.ndarray) -> np.ndarray:
@@ -112,12 +112,13 @@ def find_topics(
     )
     if not sizes["vocabulary_size"]:
         raise ValueError("the documents hold no words but stop words")
-    counted = evaluate_once(
-        term_counts(content, key, vocabulary), "term_indices", term_counts=F.col("term_counts")
-    )
-    corpus, seen = pin_and_measure(
-        counted.where(F.size("term_counts") > 0), document_count=F.count("*")
+    tasks = tasks_for_rows(documents.sparkSession, sizes["token_count"])
+    has_terms = F.size("term_indices") > 0
+    counted, seen = pin_and_measure(
+        term_counts(content, key, vocabulary).repartition(tasks, key),
+        document_count=F.count_if(has_terms),
     )
+    corpus = counted.where(has_terms).drop(key)
     chances, total = fit_topics(corpus, topics, sizes["vocabulary_size"], iterations, seed)
     likelihood = total / seen["document_count"]
     report("topic model", **seen, **sizes, log_likelihood_per_document=likelihood)

@@ -37,9 +37,16 @@ def is_test() -> Column:
     return F.col(IS_TEST)
 
 
+def require_rows(points: DataFrame) -> DataFrame:
+    """The points, after making sure that there are some; Spark's learners fail obscurely if not."""
+    if points.isEmpty():
+        raise ValueError("there are no rows to learn from")
+    return points
+
+
 def training_rows(points: DataFrame) -> DataFrame:
-    """The rows that are not held out."""
-    return points.where(~is_test())
+    """The rows that are not held out, of which there must be some."""
+    return require_rows(points.where(~is_test()))
 
 
 def split_sizes() -> dict[str, Column]:
@@ -49,9 +56,7 @@ def split_sizes() -> dict[str, Column]:
 
 def in_fewer_tasks(rows: DataFrame, count: int) -> DataFrame:
     """Merge the partitions of a small table; a learner pays for every task in every iteration."""
-    if not count:
-        raise ValueError("there are no rows to learn from")
-    return rows.coalesce(math.ceil(count / ROWS_PER_TASK))
+    return require_rows(rows).coalesce(math.ceil(count / ROWS_PER_TASK))
 
 
 def class_values(points: DataFrame, label: str) -> list:

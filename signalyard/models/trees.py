@@ -13,7 +13,13 @@ from signalyard import storage
 from signalyard.evaluation.multiclass import accuracy
 from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR, fit_category_detector
-from signalyard.models.training import Trained, is_test, saved_and_reloaded, training_rows
+from signalyard.models.training import (
+    Trained,
+    is_test,
+    require_rows,
+    saved_and_reloaded,
+    training_rows,
+)
 from signalyard.operators.keyed import largest_shares
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
@@ -89,7 +95,7 @@ def train_trees(
     spark = points.sparkSession
     enable_checkpoints(spark)
     with cached(points):
-        detector = fit_category_detector(points, settings.max_categories)
+        detector = fit_category_detector(require_rows(points), settings.max_categories)
         training = detector.transform(training_rows(points))
         steps = [partial(saved_and_reloaded, detector, f"{path}/categories")]
         figures = {}

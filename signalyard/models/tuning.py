@@ -15,15 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.vectors import dot
+from signalyard.models.quadratic import minimise_quadratic
 from signalyard.operators.moments import Moments, moments_per_group
 from signalyard.operators.sampling import SEED, weighted_split
 from signalyard.reporting import report
 
 SPLITS = ["train", "validation", "test"]
 
-MAX_SWEEPS = 10_000
-SWEEP_TOLERANCE = 1e-10
-
 
 class Setting(NamedTuple):
     """An elastic net on standardised weights: ``mix`` 0 is a squared penalty, 1 an absolute one."""
@@ -53,20 +51,12 @@ class Plane:
 
 
 def fit_plane(rows: Moments, setting: Setting) -> Plane:
-    """Minimise the penalised squared error by coordinate descent (Friedman et al., 2010)."""
+    """The plane of least penalised squared error, from the moments of features and label."""
     mean, spreads = rows.mean, np.sqrt(rows.covariance(sample=True).diagonal().clip(min=0))
     products = rows.covariance() + (0 if setting.intercept else np.outer(mean, mean))
-    ridge = setting.penalty * (1 - setting.mix) / (spreads[-1] or 1.0)
-    dead_zones = setting.penalty * setting.mix * spreads
-    curvatures = products.diagonal() + ridge * spreads**2
-    weights = np.zeros(len(mean) - 1)
-    for _ in range(MAX_SWEEPS):
-        before = weights.copy()
-        for j in np.flatnonzero(curvatures[:-1] > 0):
-            pull = products[j, -1] - products[j, :-1] @ weights + products[j, j] * weights[j]
-            weights[j] = np.sign(pull) * max(abs(pull) - dead_zones[j], 0) / curvatures[j]
-        if np.allclose(weights, before, rtol=SWEEP_TOLERANCE, atol=0):
-            break
+    absolute = setting.penalty * setting.mix * spreads[:-1]
+    squared = setting.penalty * (1 - setting.mix) * spreads[:-1] ** 2 / (spreads[-1] or 1.0)
+    weights = minimise_quadratic(products[:-1, :-1] + np.diag(squared), products[-1, :-1], absolute)
     return Plane(weights, float(mean[-1] - mean[:-1] @ weights) if setting.intercept else 0.0)
 
 

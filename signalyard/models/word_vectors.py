@@ -1,5 +1,7 @@
 """Word vectors, learned from documents that are lists of ``words``."""
 
+import math
+
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,6 +17,10 @@ from signalyard.workspace import pin_and_measure
 # Every task holds all word vectors, so the rarest words beyond this number get none.
 MAX_VECTOR_WORDS = 1_000_000
 
+# A small corpus is read several times, until the learner has seen about this many words.
+MIN_TRAINING_WORDS = 200_000
+MAX_PASSES = 10
+
 
 def fit_word_vectors(
     documents: DataFrame, size: int = 32, min_count: int = 2, seed: int = SEED
@@ -36,6 +42,7 @@ def fit_word_vectors(
         vectorSize=size,
         minCount=min_count,
         numPartitions=tasks_for_rows(documents.sparkSession, seen["tokens"]),
+        maxIter=min(math.ceil(MIN_TRAINING_WORDS / seen["tokens"]), MAX_PASSES),
         seed=seed,
     ).fit(documents)
 

@@ -19,6 +19,10 @@ class Entries(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "Entries":
+        """The entries that a mask chooses."""
+        return Entries(*(part[chosen] for part in self))
+
 
 def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column as a vector or, if it holds lists of equal length, as a matrix of doubles."""

@@ -1,7 +1,6 @@
 """Queries over the link graph."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalyard.graph import (
     affinity,
@@ -140,8 +139,7 @@ def edge_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def power_iteration_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Three clusters of vertices after ten steps of averaging over neighbours."""
-    neighbours = structure.undirected(_edges(spark, folder).where("src != dst"))
-    affinities = neighbours.withColumn("weight", F.lit(1.0))
+    affinities = power_iteration.unit_affinities(_edges(spark, folder))
     return power_iteration.power_iteration_clusters(affinities, clusters=3, iterations=10)
 
 

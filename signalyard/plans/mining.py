@@ -11,7 +11,7 @@ from signalyard.plans.inputs import SPARSE_POINTS_CTE, WIDTH, sparse_points, usa
 from signalyard.reporting import report
 from signalyard.sources.tables import load, load_spread
 from signalyard.streaming.clickstream import parse_views
-from signalyard.workspace import pin, pin_and_measure, work_folder
+from signalyard.workspace import pin, work_folder
 
 
 def sparse_points_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +80,23 @@ def sequential_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.sequential_patterns(events, min_share=0.5, max_items=5)
 
 
+def label_description(spark: SparkSession, folder: str) -> DataFrame:
+    """A first look at each of the points' numeric labels."""
+    labels = ["binary_label", "class_label", "real_label", "lifetime"]
+    return columns.describe_numbers(load(spark, folder, "labeled_points"), labels)
+
+
+LABEL_DESCRIPTION_SQL = """
+SELECT column_name, count(x) AS row_count, avg(x) AS mean, stddev_samp(x) AS deviation,
+    min(x) AS minimum, max(x) AS maximum
+FROM (
+    SELECT unnest(['binary_label', 'class_label', 'real_label', 'lifetime']) AS column_name,
+        unnest(list_transform([binary_label, class_label, real_label, lifetime],
+            lambda x: if(isfinite(x), x, NULL))) AS x
+    FROM labeled_points)
+GROUP BY column_name"""
+
+
 def column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of the label and of every sparse column."""
     return columns.column_summary(sparse_points(spark, folder))
@@ -130,12 +147,7 @@ FROM cells GROUP BY column_index"""
 
 def column_similarities(spark: SparkSession, folder: str) -> DataFrame:
     """The cosine similarity of all pairs of sparse columns, exact and sampled."""
-    pairs, seen = pin_and_measure(
-        similarity.compare_similarities(sparse_points(spark, folder), threshold=0.1, seed=SEED),
-        mean_absolute_error=F.expr("avg(abs(estimate - cosine))"),
-    )
-    report("column similarities", **seen)
-    return pairs
+    return similarity.compare_similarities(sparse_points(spark, folder), threshold=0.1, seed=SEED)
 
 
 def principal_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from signalyard.sources.tables import load, load_spread, table_path
 from signalyard.sources.text import check_round_trip, require_input
 from signalyard.stores import cells, sales, users
 from signalyard.streaming.replay import replay_in_batches
-from signalyard.streaming.runtime import RunningJob, StreamRun
+from signalyard.streaming.runtime import StreamRun
 from signalyard.workspace import pin_and_measure, work_folder
 
 
@@ -121,7 +121,7 @@ def user_record_upsert(spark: SparkSession, folder: str) -> DataFrame:
     run = StreamRun.scratch(spark)
     store = users.user_store(spark, run.output)
     writes = replay_in_batches(spark, folder, "user_writes").select(*store.schema.names)
-    return RunningJob([run.start_upserts(writes, store)], store.read).finish().drop("write_id")
+    return run.start_upserts(writes, store).finish().drop("write_id")
 
 
 USER_RECORD_UPSERT_SQL = """

@@ -5,6 +5,7 @@ lines of arithmetic on those sums.
 """
 
 import json
+from contextlib import nullcontext
 from dataclasses import dataclass, fields, replace
 from typing import Protocol, Self
 
@@ -127,8 +128,8 @@ class OnlineLinearRegression:
         return sums[0], sums[1:]
 
     def learn(self, points: DataFrame) -> Self:
-        weights = self.weights
-        with cached(points.select("features", "label")) as batch:
+        weights, batch = self.weights, points.select("features", "label")
+        with cached(batch) if self.steps_per_batch > 1 else nullcontext():
             for _ in range(self.steps_per_batch):
                 gradient, hessian = self._derivatives(batch, weights)
                 pull_back = self.curvature @ (weights - self.weights)

@@ -100,13 +100,13 @@ class StreamRun:
 
     def start_upserts(
         self, stream: DataFrame, table: KeyedTable, part: str = "main"
-    ) -> StreamingQuery:
+    ) -> "RunningJob":
         """Upsert each batch's new or updated rows into a table."""
 
         def upsert(batch: DataFrame, _batch_id: int) -> None:
             table.upsert(batch)
 
-        return self.start(stream, upsert, part)
+        return RunningJob([self.start(stream, upsert, part)], table.read)
 
     def maintain(
         self, aggregate: DataFrame, keys: Sequence[str], part: str = "main"
@@ -119,7 +119,7 @@ class StreamRun:
             keys,
             time_key=keys[0],
         )
-        return RunningJob([self.start_upserts(aggregate, table, part)], table.read)
+        return self.start_upserts(aggregate, table, part)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,7 @@ from signalyard.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER_NAME = f"signalyard-{uuid.uuid4().hex}"
+_PINNED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,10 +51,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, location = storage.resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def discard_work(spark: SparkSession) -> None:
     """Remove the work folders that this process made, once no result depends on them."""
-    file_system, location = storage.resolve(spark, _own_folder(spark))
-    file_system.delete(location, True)
+    _remove_own(spark, _own_folder(spark))
 
 
 def measured(
@@ -72,7 +78,9 @@ def pin_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, d
     spark = rows.sparkSession
     path = work_folder(spark, "table")
     figures = measured(rows, lambda observed: observed.write.parquet(path), **metrics)
-    return spark.read.schema(rows.schema).parquet(path), figures
+    table = spark.read.schema(rows.schema).parquet(path)
+    _PINNED_FOLDERS[table] = path
+    return table, figures
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -80,6 +88,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return pin_and_measure(rows)[0]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove pinned tables that nothing will read again; any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _PINNED_FOLDERS.pop(table, None):
+            _remove_own(table.sparkSession, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in executor storage for the block; lost pieces are recomputed."""

@@ -123,11 +123,11 @@ def test_no_cluster_is_empty_beside_an_outlier(spark):
     assert [cluster for _, cluster in clusters] == [0, 0, 1, 1, 2, 2]
 
 
-def test_affinities_are_exact_across_strips_and_blocks(spark):
+def test_affinities_are_exact_across_strips_and_cells(spark):
     dice = random.Random(1)
     points = [[dice.uniform(-4, 4), dice.uniform(-1, 1)] for _ in range(120)] + [[0.5, 0.5]] * 60
     rows = local_table(spark, enumerate(points), "id bigint, vector array<double>")
-    pairs = affinity.gaussian_affinities(rows, "id", "vector", floor=0.2, block_size=15)
+    pairs = affinity.gaussian_affinities(rows, "id", "vector", floor=0.2, cell_size=15)
     everything = [
         (i, j, math.exp(-(math.dist(a, b) ** 2) / 2) / math.sqrt(2 * math.pi))
         for (i, a), (j, b) in combinations(enumerate(points), 2)

@@ -154,6 +154,14 @@ def test_boundary_is_near_its_optimum(spark, point_tables, reports, query, loss,
     assert figures["area_roc"] >= 0.9
 
 
+def test_wide_points_go_to_the_quasi_newton_solver(spark, tables, monkeypatch, reports):
+    monkeypatch.setattr(linear.hinge, "MAX_WIDTH", 5)
+    plans.linear_svm(spark, tables)
+    assert reports("linear boundary")[0]["area_roc"] >= 0.9
+    with pytest.raises(ValueError, match="cannot fit 10 features"):
+        plans.sparse_linear_svm(spark, tables)
+
+
 def test_one_vs_rest_fits_every_class(spark, point_tables, reports):
     design = with_ones(usable(point_tables, "class_label IN (0, 1, 2)")["features"])
     result = columns_of(plans.one_vs_rest(spark, point_tables))

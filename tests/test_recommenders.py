@@ -129,7 +129,7 @@ def test_a_dominant_movie_is_split_and_users_are_still_solved_exactly(
     model = Factors.load(spark, path)
     users, movies = by_id(model.users), by_id(model.movies)
     everything = np.array(list(movies.values()))
-    for user, own in rated.toPandas().groupby("user_id"):
+    for user, own in rated.drop("rated_at").toPandas().groupby("user_id"):
         seen, values = np.array([movies[movie] for movie in own.movie_id]), own.rating.to_numpy()
         products, pull = seen.T @ seen, values @ seen
         if implicit:
