@@ -13,6 +13,8 @@ from typing import Any, Literal, Union, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
+MAX_SHOWN_CHOICES = 10
+
 _REQUIRED = inspect.Parameter.empty
 
 
@@ -34,7 +36,7 @@ def _reading(annotation: Any) -> dict[str, Any]:
     if origin is list:
         return {"nargs": "+", **_reading(inner[0])}
     if origin is Literal:
-        return {"choices": inner}
+        return {"choices": inner, "metavar": "NAME" if len(inner) > MAX_SHOWN_CHOICES else None}
     return {"action": "store_true"} if annotation is bool else {"type": annotation}
 
 
@@ -54,7 +56,10 @@ def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     for command in (function for module in modules for function in public_functions(module)):
         about = inspect.getdoc(command).replace("``", "")
         own = commands.add_parser(
-            command.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
+            command.__name__.replace("_", "-"),
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         own.set_defaults(_command=command)
         for parameter in _parameters(command):

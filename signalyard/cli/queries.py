@@ -39,3 +39,8 @@ QUERIES = {
 def query(spark: SparkSession, name: Literal[*QUERIES], tables: str) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
     return QUERIES[name](spark, tables)
+
+
+query.__doc__ += "\n" + "".join(
+    f"\n{name}\n    {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items()
+)

@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import lowercase_words, runs_between
+from signalyard.operators.blocks import as_numpy
 from signalyard.operators.joins import lookup_side, measured_lookup
 from signalyard.operators.projection import evaluate_once
 
 # The commonest English function words.
 STOP_WORDS = tuple("a an and as at by for in is it of on that the to was with".split())
 
-# A vocabulary of up to this size is handed to every task; a larger one is joined.
-MAX_SHARED_VOCABULARY_BYTES = 2**20
+# A vocabulary whose words take up to this much is handed to every task; a larger one is joined.
+MAX_SHARED_VOCABULARY_BYTES = 8 * 2**20
 
 _NO_BUCKET = -1
 
@@ -77,29 +80,34 @@ def fit_vocabulary(documents: DataFrame, size: int, min_documents: int = 1) -> D
 def term_counts(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     """Each document's rising ``term_indices`` and their ``term_counts``.
 
-    The vocabulary, fitted or given, numbers each ``word`` from 0 by ``term_index``. Unless it is
-    very large, documents are counted where they lie, without a shuffle.
+    The vocabulary, fitted or given, has ``word`` and ``term_index``. Unless it is very large,
+    documents are counted where they lie, without a shuffle.
     """
-    size = vocabulary.select(F.sum(F.octet_length("word"))).first()[0]
-    if not size or size > MAX_SHARED_VOCABULARY_BYTES:
-        return _joined_term_counts(documents, key, vocabulary)
-    words = [word for _, word in sorted(vocabulary.select("term_index", "word").collect())]
-    counted = CountVectorizerModel.from_vocabulary(words, "words", "_counts").transform(documents)
-    sparse = F.unwrap_udt("_counts")
-    return counted.select(
-        key,
-        sparse["indices"].alias("term_indices"),
-        sparse["values"].cast("array<int>").alias("term_counts"),
-    )
-
-
-def _joined_term_counts(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    terms = lookup_side(vocabulary.select("word", "term_index"))
+    terms = vocabulary.select("word", "term_index")
+    if (terms.select(F.sum(F.octet_length("word"))).first()[0] or 0) > MAX_SHARED_VOCABULARY_BYTES:
+        return _joined_term_counts(documents, key, terms)
+    shared = documents.sparkSession.sparkContext.broadcast(terms.toArrow())
+
+    @F.arrow_udf("term_indices array<int>, term_counts array<int>")
+    def count_terms(words: pa.Array) -> pa.Array:
+        places = pc.index_in(words.flatten(), shared.value["word"])
+        owners = as_numpy(words.value_parent_indices().filter(places.is_valid()))
+        indices = as_numpy(shared.value["term_index"].take(places.drop_null()))
+        # With the document in the high half of a number, one sort orders and counts them all.
+        pairs, counts = np.unique(owners << 32 | indices, return_counts=True)
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(words) + 1))
+        lists = [pa.ListArray.from_arrays(offsets, x.astype(np.int32)) for x in (pairs, counts)]
+        return pa.StructArray.from_arrays(lists, ["term_indices", "term_counts"])
+
+    return documents.select(key, count_terms("words").alias("terms")).select(key, "terms.*")
+
+
+def _joined_term_counts(documents: DataFrame, key: str, terms: DataFrame) -> DataFrame:
     counted = F.struct("term_index", F.col("count").cast("int").alias("count"))
     known = F.when(F.col("term_index").isNotNull(), counted)
     return (
         documents.select(key, F.explode_outer("words").alias("word"))
-        .join(terms, "word", "left")
+        .join(lookup_side(terms), "word", "left")
         .groupBy(key, "term_index")
         .count()
         .groupBy(key)

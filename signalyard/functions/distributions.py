@@ -30,9 +30,7 @@ def two_sided_p_value(statistic: Column | str, freedom: Column | str) -> Column:
     return tail_share(statistic, freedom)
 
 
-def digamma(values: np.ndarray) -> np.ndarray:
-    """The derivative of the log-gamma function at positive values, to six decimals."""
-    shifted = values + 4
-    small = 1 / shifted**2
-    series = np.log(shifted) - 0.5 / shifted - small * (1 / 12 - small / 120)
-    return series - sum(1 / (values + step) for step in range(4))
+def exp_digamma(values: np.ndarray) -> np.ndarray:
+    """The exponential of the log-gamma function's slope at positive values, within 0.1%."""
+    shifted = values + 1.5
+    return (shifted + 1 / (24 * shifted)) * np.exp(-1 / values - 1 / (values + 1))

@@ -1,9 +1,10 @@
-"""Arithmetic on ``array<double>`` columns.
+"""Arithmetic on ``array<double>`` columns without nulls.
 
 Short vectors are written out term by term, which Spark compiles; higher-order functions, which it
 interprets, take over where the generated code would grow too long.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.linalg import VectorUDT
@@ -24,7 +25,10 @@ def _array(values: Sequence[float]) -> str:
 
 def _sum_of_terms(column: str, constants: Sequence[float], term: str) -> Column:
     if len(constants) <= MAX_WRITTEN_OUT:
-        terms = [term.format(x=f"{column}[{i}]", c=_double(c)) for i, c in enumerate(constants)]
+        # Elements that cannot be null halve the generated code, which keeps it within what the
+        # JVM compiles.
+        elements = (f"coalesce({column}[{i}], {_double(math.nan)})" for i in range(len(constants)))
+        terms = (term.format(x=x, c=_double(c)) for x, c in zip(elements, constants))
         return F.expr(" + ".join(terms))
     pairwise = f"zip_with({column}, {_array(constants)}, (x, c) -> {term.format(x='x', c='c')})"
     return F.expr(f"aggregate({pairwise}, 0d, (total, term) -> total + term)")

@@ -21,7 +21,7 @@ from signalyard.operators.joins import lookup_side
 from signalyard.session import task_count
 
 MIN_POINTS_PER_CELL, MAX_POINTS_PER_CELL = 500, 20_000
-NUMBERS_AT_ONCE = 2**19
+NUMBERS_AT_ONCE = 2**18
 
 _PEAK = 1 / math.sqrt(2 * math.pi)
 _TILE = ("length", "left_cell", "right_cell")

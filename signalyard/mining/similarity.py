@@ -6,6 +6,7 @@ rows, so what is shuffled grows with the pairs of columns that occur, not with t
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import stable_uniform
-from signalyard.operators.blocks import Entries, as_numpy
+from signalyard.operators.blocks import as_numpy
 from signalyard.reporting import report
 from signalyard.sources.libsvm import SparsePoints
 from signalyard.workspace import pin_and_measure
@@ -27,6 +28,18 @@ DENSE_COLUMNS = 512
 _PRODUCTS = "left_index int, right_index int, product double"
 
 
+class Entries(NamedTuple):
+    """The set entries of a block of sparse rows, in the order of their rows."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Entries":
+        """The entries that a mask chooses."""
+        return Entries(*(part[chosen] for part in self))
+
+
 def _column_lengths(points: SparsePoints) -> np.ndarray:
     """Euclidean lengths by column index. Indices have six digits, so this is at most 8 MB."""
     squares = F.sum(F.col("entry") * F.col("entry")).alias("squares")

@@ -33,7 +33,7 @@ def train_survival(
         censorCol=ended,
         quantileProbabilities=list(quantiles.values()),
         quantilesCol="_quantiles",
-        tol=1e-10,
+        tol=1e-7,
     ).fit(require_rows(points))
     weights = model.coefficients.toArray().tolist()
     report("survival model", weights=weights, intercept=model.intercept, sigma=model.scale)

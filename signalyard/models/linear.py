@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -126,19 +125,25 @@ def train_regression(points: DataFrame, label: str, penalty: Penalty) -> Trained
 
 
 def _with_margin(points: DataFrame, model: Model, name: str) -> DataFrame:
-    scored = model.transform(points).withColumn(name, vector_to_array("rawPrediction")[1])
-    return scored.select(*points.columns, name)
+    if isinstance(model, BoundaryModel):
+        scored = model.transform(points.withColumn("features", vector_to_array(VECTOR)))
+    else:
+        scored = model.transform(points).withColumn("margin", vector_to_array("rawPrediction")[1])
+    return scored.select(*points.columns, F.col("margin").alias(name))
 
 
 def _fit_boundary(
     training: DataFrame, label: str, loss: Loss, penalty: Penalty
-) -> tuple[np.ndarray, list[float]]:
-    """The weights of a plane through the origin, and the objective at each iteration."""
+) -> tuple[Model, list[float]]:
+    """A plane through the origin, and the objective at each iteration."""
     width = len(training.first()[VECTOR])
     if loss == "hinge" and width <= hinge.MAX_WIDTH:
         absolute, squared = penalty.strength * penalty.mix, penalty.strength * (1 - penalty.mix)
         with cached(training.select(vector_to_array(VECTOR), label)) as arrays:
-            return hinge.fit_hinge(arrays, width, absolute, squared, penalty.max_iterations)
+            weights, history = hinge.fit_hinge(
+                arrays, width, absolute, squared, penalty.max_iterations
+            )
+        return BoundaryModel(weights=weights), history
     if loss == "logistic":
         learner = Logistic(family="binomial", tol=BOUNDARY_TOLERANCE, **penalty.params())
     elif loss == "hinge" and not penalty.mix:
@@ -147,7 +152,7 @@ def _fit_boundary(
         raise ValueError(f"cannot fit {width} features under {loss!r} loss with {penalty}")
     learner.setParams(featuresCol=VECTOR, labelCol=label, fitIntercept=False, standardization=False)
     model = learner.fit(training)
-    return model.coefficients.toArray(), model.objective_history
+    return model, model.objective_history
 
 
 def train_boundary(points: DataFrame, label: str, loss: Loss, penalty: Penalty) -> Trained:
@@ -156,13 +161,14 @@ def train_boundary(points: DataFrame, label: str, loss: Loss, penalty: Penalty)
     The penalty applies to the weights as they are. Adds ``margin`` and ``prediction`` and reports
     the held-out areas under the ROC and precision-recall curves.
     """
-    weights, history = _fit_boundary(training_rows(points), label, loss, penalty)
-    model = BoundaryModel(weights=weights.tolist(), featuresCol=VECTOR)
-    margins = model.transform(points.withColumn(VECTOR, vector_to_array(VECTOR)))
-    scored, sizes = pin_and_measure(margins.drop(VECTOR), **split_sizes())
+    model, history = _fit_boundary(training_rows(points), label, loss, penalty)
+    margins = _with_margin(points, model, "margin").drop(VECTOR)
+    scored, sizes = pin_and_measure(
+        margins.withColumn("prediction", (F.col("margin") > 0).cast("int")), **split_sizes()
+    )
     curves = threshold_curves(scored.where(is_test()), "margin", label)
     areas = {"area_roc": curves.area_roc, "area_pr": curves.area_pr}
-    report("linear boundary", weights=weights.tolist(), loss=history, **sizes, **areas)
+    report("linear boundary", loss=history, **sizes, **areas)
     return Trained(model, scored)
 
 

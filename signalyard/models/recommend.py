@@ -25,10 +25,14 @@ NEUTRAL_RATING = 2.5
 DISLIKED, RECOMMENDED = 1.0, 4.0
 REPORTED_FALSE_POSITIVES = 100
 
-# Spark's solver holds all ratings of one user or movie in a single task, so it gets no more.
-MAX_RATINGS_OF_ONE = 2_000_000
-# It cuts the matrix into a square grid, whose cells should not be smaller than this.
+# Spark's solver cuts the matrix into a square grid, whose cells should be about this full.
 RATINGS_PER_CELL = 12_000
+# It keeps all ratings of a user or movie in one task, which does no harm up to this many.
+MAX_RATINGS_OF_ONE = 2_000_000
+
+
+def _grid_side(census: Census) -> int:
+    return math.ceil(math.sqrt(census.ratings / RATINGS_PER_CELL))
 
 
 def _block_least_squares(
@@ -44,8 +48,7 @@ def _block_least_squares(
         implicitPrefs=implicit,
         seed=settings.seed,
     )
-    blocks = math.ceil(math.sqrt(census.ratings / RATINGS_PER_CELL))
-    model = learner.setNumBlocks(blocks).fit(ratings)
+    model = learner.setNumBlocks(_grid_side(census)).fit(ratings)
     factors = "CAST(features AS array<double>) AS factors"
     return Factors(
         model.userFactors.selectExpr("id AS user_id", factors),
@@ -60,7 +63,8 @@ def fit_factors(
 
     Ratings that one user or movie dominates go to the slower solver that splits them up.
     """
-    solver = alternating_ridge if census.heaviest > MAX_RATINGS_OF_ONE else _block_least_squares
+    dominated = census.heaviest > max(MAX_RATINGS_OF_ONE, census.ratings / _grid_side(census))
+    solver = alternating_ridge if dominated else _block_least_squares
     solver(ratings, census, settings, implicit).save(path)
     return Factors.load(ratings.sparkSession, path)
 

@@ -18,7 +18,7 @@ from signalyard.models.factors import Factors
 from signalyard.operators.blocks import as_numpy
 from signalyard.operators.keyed import top_per_group
 from signalyard.operators.ordering import with_row_index
-from signalyard.workspace import pin
+from signalyard.workspace import pin, pin_and_measure
 
 ROWS_PER_BLOCK = 50_000
 SCORES_AT_ONCE = 2**20
@@ -55,25 +55,32 @@ def _later_blocks(
     movies = pin(numbered.withColumn("movie_block", F.expr(f"int(place DIV {block_size})")))
     longest = sorted(movies.groupBy("movie_block").max("length").collect())
     bounds = F.lit([length * (1 + 1e-12) for _, length in longest])
-    user_blocks = math.ceil(users.count() / block_size)
-
     to_beat = lists.where(F.col("movie_rank") == limit).select("user_id", "score")
     promising = F.filter(bounds, lambda bound: bound * F.col("length") > F.col("score"))
-    visitors = (
+    unsettled, seen = pin_and_measure(
         users.join(to_beat, "user_id")
-        .withColumns({"length": _length(), "user_block": F.pmod(F.hash("user_id"), user_blocks)})
-        .select("*", F.posexplode(promising).alias("movie_block", "bound"))
+        .withColumn("length", _length())
+        .withColumn("last_block", F.size(promising) - 1)
+        .where("last_block > 0"),
+        users=F.count("*"),
+        last_block=F.max("last_block"),
+    )
+    groups = max(1, math.ceil(seen["users"] / block_size))
+    visitors = unsettled.selectExpr(
+        f"pmod(hash(user_id), {groups}) AS user_block",
+        "explode(sequence(1, last_block)) AS movie_block",
+        "user_id",
+        "factors",
     )
-    hosts = movies.withColumn("user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
-    visitors, hosts = (
-        side.where("movie_block > 0").select(*_TILE, key, "factors").groupBy(*_TILE)
-        for side, key in ((visitors, "user_id"), (hosts, "movie_id"))
+    hosts = movies.where(F.col("movie_block").between(1, F.lit(seen["last_block"]))).selectExpr(
+        f"explode(sequence(0, {groups - 1})) AS user_block", "movie_block", "movie_id", "factors"
     )
 
     def score_tile(some_users: pa.Table, some_movies: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_of(some_users, some_movies, limit), _LISTS)
 
-    return visitors.cogroup(hosts).applyInArrow(score_tile, _COLUMNS)
+    tiles = visitors.groupBy(*_TILE).cogroup(hosts.groupBy(*_TILE))
+    return tiles.applyInArrow(score_tile, _COLUMNS)
 
 
 def top_movies(model: Factors, limit: int, block_size: int = ROWS_PER_BLOCK) -> DataFrame:

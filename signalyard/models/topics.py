@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.features.text import fit_vocabulary, term_counts
-from signalyard.functions.distributions import digamma
-from signalyard.operators.blocks import Entries, sparse_blocks, sum_over_batches
+from signalyard.functions.distributions import exp_digamma
+from signalyard.operators.blocks import equal_length_blocks, sum_over_batches
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
 from signalyard.session import tasks_for_rows
@@ -24,36 +24,32 @@ from signalyard.workspace import pin_and_measure
 STEPS_PER_DOCUMENT = 15
 
 
-def _typical(concentrations: np.ndarray) -> np.ndarray:
-    """The geometric mean of each row's Dirichlet distribution."""
-    return np.exp(digamma(concentrations) - digamma(concentrations.sum(axis=1, keepdims=True)))
-
-
 def _mean(concentrations: np.ndarray) -> np.ndarray:
     return concentrations / concentrations.sum(axis=1, keepdims=True)
 
 
-def _share_out(block: Entries, weights: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each entry's count divided among the topics, and the mixture of its document."""
-    starts = np.flatnonzero(np.diff(block.rows, prepend=-1))
-    mixtures = np.ones((len(starts), weights.shape[1]))
+def _share_out(counts: np.ndarray, weights: np.ndarray, prior: float) -> np.ndarray:
+    """Counts by document and term, divided among the topics that give the terms these weights."""
+    mixtures = np.ones_like(weights[:, 0])
     for _ in range(STEPS_PER_DOCUMENT):
-        shares = _typical(mixtures)[block.rows] * weights
-        shares *= (block.values / (shares.sum(axis=1) + 1e-100))[:, None]
-        mixtures = prior + np.add.reduceat(shares, starts)
-    return shares, _mean(mixtures)[block.rows]
+        leanings = exp_digamma(mixtures)
+        per_weight = counts / (np.einsum("dwt,dt->dw", weights, leanings) + 1e-100)
+        mixtures = prior + leanings * np.einsum("dw,dwt->dt", per_weight, weights)
+    return weights * leanings[:, None] * per_weight[:, :, None]
 
 
 def _read_corpus(corpus: DataFrame, topics: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
     """Every topic's expected uses of each term, and the corpus's log-likelihood."""
-    weights, chances = _typical(topics).T.copy(), _mean(topics).T.copy()
+    weights = (exp_digamma(topics) / exp_digamma(topics.sum(axis=1, keepdims=True))).T.copy()
+    chances = _mean(topics).T.copy()
 
-    def summarize(terms: pa.Array, counts: pa.Array) -> np.ndarray:
+    def summarize(*columns: pa.ListArray) -> np.ndarray:
         uses, likelihood = np.zeros(weights.shape), 0.0
-        for block in sparse_blocks(terms, counts):
-            shares, mixtures = _share_out(block, weights[block.columns], prior)
-            np.add.at(uses, block.columns, shares)
-            likelihood += block.values @ np.log((mixtures * chances[block.columns]).sum(axis=1))
+        for terms, counts in equal_length_blocks(*columns):
+            shares = _share_out(counts, weights[terms], prior)
+            np.add.at(uses, terms, shares)
+            mixtures = _mean(prior + shares.sum(axis=1))
+            likelihood += (counts * np.log(np.einsum("dwt,dt->dw", chances[terms], mixtures))).sum()
         return np.append(uses, likelihood)
 
     sums = sum_over_batches(corpus, summarize, (topics.size + 1,))
@@ -65,7 +61,7 @@ def fit_topics(
 ) -> tuple[np.ndarray, float]:
     """Each topic's chance of every term, and the log-likelihood of the corpus under them.
 
-    The corpus has the ``term_indices`` and ``term_counts`` of documents that are not empty.
+    The corpus has the ``term_indices`` and ``term_counts`` of every document.
     """
     prior = 1 / count
     topics = np.random.default_rng(seed).gamma(100, 0.01, (count, terms))
@@ -113,12 +109,10 @@ def find_topics(
     if not sizes["vocabulary_size"]:
         raise ValueError("the documents hold no words but stop words")
     tasks = tasks_for_rows(documents.sparkSession, sizes["token_count"])
-    has_terms = F.size("term_indices") > 0
-    counted, seen = pin_and_measure(
-        term_counts(content, key, vocabulary).repartition(tasks, key),
-        document_count=F.count_if(has_terms),
+    corpus, seen = pin_and_measure(
+        term_counts(content, key, vocabulary).repartition(tasks, key).drop(key),
+        document_count=F.count_if(F.size("term_indices") > 0),
     )
-    corpus = counted.where(has_terms).drop(key)
     chances, total = fit_topics(corpus, topics, sizes["vocabulary_size"], iterations, seed)
     likelihood = total / seen["document_count"]
     report("topic model", **seen, **sizes, log_likelihood_per_document=likelihood)

@@ -1,37 +1,25 @@
 """Linear algebra on blocks of rows, with NumPy inside the tasks."""
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ENTRIES_PER_BLOCK = 20_000
-
-
-class Entries(NamedTuple):
-    """The set entries of a block of sparse rows, in the order of their rows."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def where(self, chosen: np.ndarray) -> "Entries":
-        """The entries that a mask chooses."""
-        return Entries(*(part[chosen] for part in self))
+ENTRIES_PER_BLOCK = 4000
 
 
 def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column as a vector or, if it holds lists of equal length, as a matrix of doubles."""
+    """A column as a vector or, if it holds lists of one length, as a matrix of 64-bit numbers."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if not pa.types.is_list(column.type):
         return column.to_numpy(zero_copy_only=False)
-    values = column.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False)
-    return values.reshape(len(column), -1 if len(column) else 0)
+    values = as_numpy(column.flatten())
+    wide = values.astype(np.promote_types(values.dtype, np.int64), copy=False)
+    return wide.reshape(len(column), -1 if len(column) else 0)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -40,13 +28,13 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def sparse_blocks(indices: pa.ListArray, values: pa.ListArray) -> Iterator[Entries]:
-    """Sparse rows in blocks of whole rows, with a bounded number of entries beyond the first."""
-    offsets = as_numpy(indices.offsets)
-    starts = np.flatnonzero(np.diff(offsets[1:] // ENTRIES_PER_BLOCK, prepend=-1))
-    for start, stop in pairwise([*starts, len(indices)]):
-        rows = np.repeat(np.arange(stop - start), np.diff(offsets[start : stop + 1]))
-        yield Entries(rows, *(as_numpy(part[start:stop].flatten()) for part in (indices, values)))
+def equal_length_blocks(*columns: pa.ListArray) -> Iterator[list[np.ndarray]]:
+    """Ragged columns as matrices: in each block, rows of one length, as many as make a block."""
+    lengths = as_numpy(columns[0].value_lengths())
+    for length in np.unique(lengths[lengths > 0]):
+        rows, step = np.flatnonzero(lengths == length), math.ceil(ENTRIES_PER_BLOCK / length)
+        for start in range(0, len(rows), step):
+            yield [as_numpy(column.take(rows[start : start + step])) for column in columns]
 
 
 def sum_over_batches(

@@ -7,7 +7,8 @@ from signalyard.functions.numbers import is_finite
 from signalyard.sources.libsvm import SparsePoints, load_sparse_points
 from signalyard.sources.points import complete_points, feature_names
 from signalyard.sources.ratings import RATING_LINE, parse_ratings
-from signalyard.sources.tables import load, load_spread
+from signalyard.sources.tables import extra_tasks, load, load_spread
+from signalyard.workspace import pin
 
 WIDTH = 10
 FEATURE_NAMES = feature_names(WIDTH)
@@ -24,20 +25,24 @@ def _valid(column: str) -> Column:
     return F.col(column).isNotNull()
 
 
-def usable_points(
-    spark: SparkSession, folder: str, *columns: str, heavy: bool = False
-) -> DataFrame:
-    """``point_id``, ten finite ``features`` and the given columns, where those are valid too.
-
-    ``heavy`` says that the work per row is worth spreading a small table over the cores.
-    """
-    table = (load_spread if heavy else load)(spark, folder, "labeled_points")
+def _usable(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     points = complete_points(table, WIDTH)
     for column in columns:
         points = points.where(_valid(column))
     return points.select("point_id", *columns, "features")
 
 
+def usable_points(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``point_id``, ten finite ``features`` and the given columns, where those are valid too."""
+    return _usable(load(spark, folder, "labeled_points"), columns)
+
+
+def learning_points(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The same for a job that reads them many times: if they need spreading, that is done once."""
+    points = _usable(load_spread(spark, folder, "labeled_points"), columns)
+    return pin(points) if extra_tasks(spark, folder, "labeled_points") else points
+
+
 USABLE_POINTS_CTE = f"""usable AS (
     SELECT * FROM labeled_points
     WHERE len(features) = {WIDTH}

@@ -16,8 +16,8 @@ from signalyard.plans.inputs import (
     FEATURE_NAMES,
     USABLE_POINTS_CTE,
     WIDTH,
+    learning_points,
     sparse_points,
-    usable_points,
 )
 from signalyard.reporting import report
 from signalyard.session import concurrently
@@ -28,8 +28,8 @@ CLUSTERS = 6
 SPARSE_FIT = Penalty(strength=0.3, mix=0.8, max_iterations=10)
 
 
-def _vectors(spark: SparkSession, folder: str, *labels: str, heavy: bool = False) -> DataFrame:
-    return with_vector(usable_points(spark, folder, *labels, heavy=heavy)).drop("features")
+def _vectors(spark: SparkSession, folder: str, *labels: str) -> DataFrame:
+    return with_vector(learning_points(spark, folder, *labels)).drop("features")
 
 
 def _split(spark: SparkSession, folder: str, test_share: float, *labels: str) -> DataFrame:
@@ -86,7 +86,7 @@ def one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_gradient_descent(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic weights after five full gradient steps from zero."""
     learner = GradientLogistic(labelCol="binary_label", weights=[0.0] * WIDTH, maxIter=5)
-    weights = learner.fit(usable_points(spark, folder, "binary_label")).getOrDefault("weights")
+    weights = learner.fit(learning_points(spark, folder, "binary_label")).getOrDefault("weights")
     return local_table(spark, enumerate(weights, start=1), "feature int, weight double")
 
 
@@ -110,7 +110,7 @@ def formula_glm(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients of a Gaussian and of a binomial model, each given by a formula."""
 
     def fit(family: str, formula: str, label: str, *others: str) -> list[tuple]:
-        points = with_named_features(usable_points(spark, folder, label, *others), FEATURE_NAMES)
+        points = with_named_features(learning_points(spark, folder, label, *others), FEATURE_NAMES)
         model = fit_formula(points, formula, family)
         error = model.predict(points).select(rmse(label, "prediction", F.lit(True))).first()[0]
         report("formula model", formula=formula, family=family, training_rmse=error)
@@ -126,7 +126,7 @@ def formula_glm(spark: SparkSession, folder: str) -> DataFrame:
 
 def regression_grid_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every point's predictions under twelve regression settings and under the refitted best."""
-    points = usable_points(spark, folder, "real_label")
+    points = learning_points(spark, folder, "real_label")
     return tuning.validate_regression_grid(points, "real_label").drop("features")
 
 
@@ -140,7 +140,7 @@ def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
 
 def multilayer_perceptron(spark: SparkSession, folder: str) -> DataFrame:
     """Every point's class probabilities under a network with hidden layers of five and four."""
-    points = with_holdout(_vectors(spark, folder, "class_label", heavy=True), 0.4)
+    points = _split(spark, folder, 0.4, "class_label")
     return classifiers.train_perceptron(points, "class_label", layers=(WIDTH, 5, 4, 3)).scored
 
 
@@ -154,13 +154,13 @@ def survival_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def isotonic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Every point's real label on a never-falling curve against its first feature."""
-    points = usable_points(spark, folder, "real_label")
+    points = learning_points(spark, folder, "real_label")
     split = with_holdout(points.selectExpr("point_id", "features[0] AS f1", "real_label"), 0.4)
     return curves.train_isotonic(split, "f1", "real_label", work_folder(spark, "model")).scored
 
 
 def _trees(spark: SparkSession, folder: str, kind: str, class_label: str) -> DataFrame:
-    points = with_holdout(_vectors(spark, folder, class_label, "real_label", heavy=True), 0.2)
+    points = _split(spark, folder, 0.2, class_label, "real_label")
     path = work_folder(spark, "model")
     return train_trees(points, TreeSettings(kind), path, class_label, "real_label").scored
 
@@ -184,26 +184,26 @@ def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with the nearest of six k-means centres."""
-    points = usable_points(spark, folder, heavy=True)
+    points = learning_points(spark, folder)
     return clustering.kmeans(points, CLUSTERS).scored.drop("features")
 
 
 def bisecting_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with its cluster among six that were split from the top down."""
-    points = usable_points(spark, folder, heavy=True)
+    points = learning_points(spark, folder)
     return clustering.bisecting_kmeans(points, CLUSTERS).scored.drop("features")
 
 
 def kmeans_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """The centres that k-means settles on when it starts from the first six points."""
-    points = usable_points(spark, folder, heavy=True)
+    points = learning_points(spark, folder)
     start = np.array([row["features"] for row in points.orderBy("point_id").take(CLUSTERS)])
     return lloyd.settle_centres(points, start, tolerance=0.001).as_table(spark)
 
 
 def gaussian_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Six Gaussians over the eight continuous features; each point's component is saved."""
-    points = usable_points(spark, folder, heavy=True)
+    points = learning_points(spark, folder)
     points = points.withColumn("features", F.slice("features", 1, 8))
     mixture, path = clustering.gaussian_mixture(points, CLUSTERS), work_folder(spark, "components")
     sizes = measured(

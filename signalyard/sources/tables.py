@@ -50,20 +50,24 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Prepare a scan or stream of a table for work that is heavy per row.
-
-    A table with too few row groups to keep half of the cores busy is shuffled by row number. Any
-    larger table is left as it is.
-    """
-    spark = rows.sparkSession
+def extra_tasks(spark: SparkSession, folder: str, name: str) -> int | None:
+    """How many tasks a table is worth, or None if its row groups keep half of them busy anyway."""
     files, size = storage.extent(spark, table_path(folder, name))
     tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_BYTES_PER_TASK))
     readers = max(files, 1)
     if 2 * readers <= tasks and size > readers * MIN_SPLIT_BYTES:
         groups = storage.row_groups(spark, unquote(load(spark, folder, name).inputFiles()[0]))
         readers = min(readers * groups, math.ceil(size / MIN_SPLIT_BYTES))
-    return rows.repartition(tasks, "_metadata.row_index") if 2 * readers <= tasks else rows
+    return tasks if 2 * readers <= tasks else None
+
+
+def spread(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Prepare a scan or stream of a table for work that is heavy per row.
+
+    A table of a few row groups is shuffled by row number. Any larger one is left as it is.
+    """
+    tasks = extra_tasks(rows.sparkSession, folder, name)
+    return rows.repartition(tasks, "_metadata.row_index") if tasks else rows
 
 
 def load_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -156,3 +156,9 @@ def test_words_are_counted_in_the_cells_that_were_put(run):
 def test_a_bad_command_line_ends_before_spark_starts(line):
     with pytest.raises(SystemExit):
         cli.parse(line.split())
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(["query", "--help"])
+    assert "word_count\n    How often every word occurs" in capsys.readouterr().out

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from signalyard.functions.distributions import digamma
+from signalyard.functions.distributions import exp_digamma
 from signalyard.models import topics
 from signalyard.operators import blocks
 from signalyard.plans import language as plans
@@ -55,10 +55,10 @@ def test_cross_validation_chooses_the_best_out_of_fold_area(spark, tables, repor
     assert others.count() + len(chosen) == documents.count()
 
 
-def test_digamma_is_the_slope_of_the_log_gamma_function():
+def test_exp_digamma_follows_the_slope_of_the_log_gamma_function():
     values = np.array([0.05, 0.5, 1.0, 7.0, 300.0])
     slopes = [(math.lgamma(x * 1.00001) - math.lgamma(x * 0.99999)) / x / 2e-5 for x in values]
-    assert digamma(values) == pytest.approx(slopes, abs=1e-6)
+    assert exp_digamma(values) == pytest.approx(np.exp(slopes), rel=1e-3, abs=0)
 
 
 def test_topics_recover_planted_themes(spark, monkeypatch, reports):

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from signalyard import storage
 from signalyard.functions import vectors
 from signalyard.functions.clock import floor_time, window_ends
 from signalyard.functions.distributions import two_sided_p_value
@@ -19,7 +20,7 @@ from signalyard.operators import joins, ordering, sampling
 from signalyard.operators.ranges import RangeIndex
 from signalyard.session import scoped_settings
 from signalyard.sources.local import local_table
-from signalyard.workspace import pin, shared_folder
+from signalyard.workspace import pin, release, shared_folder
 from tests.support import MANY_PARTITIONS, assert_same_rows, at, executed_plan, rows_of
 
 
@@ -182,3 +183,10 @@ def test_exact_samples_have_exact_sizes(spark):
 def test_work_tables_lie_in_the_shared_folder(spark):
     files = pin(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
+
+
+def test_only_pinned_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    tables = spark.read.parquet(str(tmp_path / "given")), pin(spark.range(3))
+    release(*tables)
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in tables] == [True, False]

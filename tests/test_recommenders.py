@@ -119,6 +119,7 @@ def test_a_dominant_movie_is_split_and_users_are_still_solved_exactly(
     spark, odd_tables, tmp_path, monkeypatch, reports, implicit
 ):
     monkeypatch.setattr(recommend, "MAX_RATINGS_OF_ONE", 50)
+    monkeypatch.setattr(recommend, "RATINGS_PER_CELL", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     rated = ratings(spark, odd_tables).selectExpr("* EXCEPT (rating)", "rating - 2.5 AS rating")

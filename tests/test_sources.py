@@ -6,20 +6,25 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from signalyard.plans import sources as plans
 from signalyard.session import scoped_settings
 from signalyard.sources import csv_files, record_files, synthetic, text
+from signalyard.sources import tables as table_files
 from signalyard.sources.local import local_table
 from signalyard.sources.points import parse_points, point_text
-from signalyard.stores import catalog, cells
+from signalyard.stores import catalog, cells, sales
 from signalyard.stores.batch_log import BatchLog
 from signalyard.stores.keyed_table import KeyedTable
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    executed_plan,
     numbered,
     rows_of,
     stated_in_sql,
@@ -92,11 +97,31 @@ def test_upserts_replace_only_their_own_keys(spark, tmp_path):
     start = int(at(0).timestamp())
     recent = table.read((start + 3600, start + 7201))
     assert rows_of(recent) == current[2:] and len(recent.inputFiles()) == 1
+    assert "Exchange" not in executed_plan(recent)
     compacted = table.compact_into(str(tmp_path / "compacted"))
     assert rows_of(compacted.read()) == current
     assert spark.read.parquet(compacted.path).count() == len(current)
 
 
+def test_sales_totals_replace_stored_ones_and_leave_other_products(spark, tmp_path):
+    table = sales.sales_table(spark, str(tmp_path / "sales"))
+    for orders in ([(1, 2.0), (2, 5.0)], [(1, 3.0), (1, 4.0), (2, None)]):
+        rows = local_table(spark, orders, "product int, quantity double")
+        totals = sales.upsert_sales(table, rows, "product", "quantity")
+    assert rows_of(totals) == [(1, 7.0), (2, 5.0)]
+
+
+def test_only_a_table_of_too_few_row_groups_is_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_files, "MIN_BYTES_PER_TASK", 10)
+    monkeypatch.setattr(table_files, "MIN_SPLIT_BYTES", 10)
+    copies, cores = pa.table({"id": [7] * 4000}), spark.sparkContext.defaultParallelism
+    pq.write_table(copies, tmp_path / "one.parquet")
+    pq.write_table(copies, tmp_path / "many.parquet", row_group_size=4000 // cores)
+    one, many = (table_files.load_spread(spark, str(tmp_path), name) for name in ("one", "many"))
+    assert len(set(rows_of(one.select(F.spark_partition_id())))) == cores
+    assert "Exchange" not in executed_plan(many)
+
+
 def test_batch_log_ignores_replays_and_failed_attempts(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "x int")
     write_parquet(tmp_path / "batch-0-unfinished" / "part.parquet", "x int", [(9,)])

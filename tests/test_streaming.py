@@ -121,6 +121,21 @@ def test_click_job_survives_a_stop_and_late_rows(spark, tmp_path, metric, sql):
     assert_matches_sql(topic.deliver(LATE_VIEWS, start), topic.folder, sql)
 
 
+def test_a_very_late_row_rewrites_only_its_own_hours(spark, tmp_path):
+    def start(lines, run):
+        return clickstream.start_metric("active-users", lines, run)
+
+    def views(user, *hours):
+        return [(user, at(hour * 3600 + 3595), f"/\t200\t1\t{user}") for hour in hours]
+
+    topic = Topic(spark, tmp_path, "page_views")
+    topic.deliver(views(1, 0, 5, 10), start)
+    result = topic.deliver(views(2, 0, 10), start)
+    assert_matches_sql(result, topic.folder, plans.STREAM_ACTIVE_USERS_SQL)
+    hours = sorted(Path(topic.run.output).glob("epoch_hour=*"))
+    assert [len(list(hour.iterdir())) for hour in hours] == [2, 2, 1, 1, 2, 2]
+
+
 def test_a_watermark_drops_only_what_is_too_late(spark, tmp_path):
     topic = Topic(spark, tmp_path, "posts")
     topic.run = replace(topic.run, late_by="1 minute")
