@@ -12,6 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.vectors import plain_zeros
 from signalyard.reporting import report
 
 VECTOR = "vector"
@@ -74,7 +75,10 @@ def fit_scalers(points: DataFrame, centre: bool = False) -> PipelineModel:
 
 
 def fit_category_detector(vectors: DataFrame, max_categories: int) -> ml.VectorIndexerModel:
-    """Find the elements of ``VECTOR`` with few values; the model renumbers them in ``indexed``."""
+    """Find the elements of ``VECTOR`` with few values; the model renumbers them in ``indexed``.
+
+    The vectors must have been made with ``plain_zeros``.
+    """
     indexer = ml.VectorIndexer(maxCategories=max_categories, inputCol=VECTOR, outputCol="indexed")
     model = indexer.fit(vectors)
     report("categorical features", features=sorted(place + 1 for place in model.categoryMaps))
@@ -83,6 +87,7 @@ def fit_category_detector(vectors: DataFrame, max_categories: int) -> ml.VectorI
 
 def with_indexed_categories(points: DataFrame, max_categories: int) -> DataFrame:
     """Add ``indexed``: the features, with the values of categorical ones replaced by numbers."""
+    points = points.withColumn("features", plain_zeros("features"))
     detector = fit_category_detector(with_vector(points), max_categories)
     return apply_model(points, PipelineModel([detector]))
 

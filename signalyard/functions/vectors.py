@@ -77,6 +77,11 @@ def all_finite(vector: Column | str) -> Column:
     return F.coalesce(no_nan_or_null & bounded, F.lit(False))
 
 
+def plain_zeros(vector: Column | str) -> Column:
+    """The vector with 0 for negative zero, which Spark ML would take for another category."""
+    return F.transform(vector, lambda element: element + 0.0)
+
+
 def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
     """An ML sparse vector from rising 0-based indices and their values, built inside the JVM."""
     layout = F.struct(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR, with_named_features, with_vector
+from signalyard.functions.vectors import plain_zeros
 from signalyard.models import classifiers, clustering, curves, linear, lloyd, tuning
 from signalyard.models.formula import fit_formula
 from signalyard.models.gradient import GradientLogistic
@@ -160,8 +161,9 @@ def isotonic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trees(spark: SparkSession, folder: str, kind: str, class_label: str) -> DataFrame:
-    points = _split(spark, folder, 0.2, class_label, "real_label")
-    path = work_folder(spark, "model")
+    rows = learning_points(spark, folder, class_label, "real_label")
+    vectors = with_vector(rows.withColumn("features", plain_zeros("features"))).drop("features")
+    points, path = with_holdout(vectors, 0.2), work_folder(spark, "model")
     return train_trees(points, TreeSettings(kind), path, class_label, "real_label").scored
 
 

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.vectors import sparse_vector
-from signalyard.operators.projection import evaluate_once
+from signalyard.functions.vectors import plain_zeros, sparse_vector
 from signalyard.reporting import report
 from signalyard.workspace import measured, work_folder
 
@@ -36,7 +35,7 @@ class SparsePoints:
     def vector(self) -> Column:
         """A row's entries as an ML vector."""
         zero_based = F.transform("indices", lambda index: index - 1)
-        return sparse_vector(F.lit(max(self.width, 1)), zero_based, F.col("entries"))
+        return sparse_vector(F.lit(max(self.width, 1)), zero_based, plain_zeros("entries"))
 
 
 def parse_libsvm(lines: DataFrame, text: str) -> DataFrame:
@@ -44,15 +43,12 @@ def parse_libsvm(lines: DataFrame, text: str) -> DataFrame:
 
     Spark's own reader fails on the first bad line and cannot keep an id, hence this one.
     """
-    line = F.col(text)
-    numbers = F.when(line.rlike(_POINT_LINE), F.split(F.replace(line, F.lit(":"), F.lit(" ")), " "))
-    split = evaluate_once(lines, "point_id", numbers=F.array_remove(numbers, ""))
-    parsed = evaluate_once(
-        split,
+    well_formed = F.when(F.col(text).rlike(_POINT_LINE), F.ltrim(text))
+    parsed = lines.select("point_id", well_formed.alias("line")).select(
         "point_id",
-        label=F.expr("double(numbers[0])"),
-        indices=F.expr("CAST(filter(numbers, (x, i) -> i % 2 = 1) AS array<int>)"),
-        entries=F.expr("CAST(filter(numbers, (x, i) -> i % 2 = 0 AND i > 0) AS array<double>)"),
+        F.substring_index("line", " ", 1).cast("double").alias("label"),
+        F.regexp_extract_all("line", F.lit(r" (\d++):")).cast("array<int>").alias("indices"),
+        F.regexp_extract_all("line", F.lit(":([^ ]++)")).cast("array<double>").alias("entries"),
     )
     rising = F.expr("indices = sort_array(array_distinct(array_remove(indices, 0)))")
     return parsed.withColumn("label", F.when(rising, F.col("label")))

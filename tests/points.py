@@ -28,7 +28,7 @@ def write_odd_points(folder: Path) -> str:
         kind = n % 3
         x = dice.normal(size=10).round(2) if kind else np.array([0.5, -0.0, -0.5, *[0.0] * 7])
         x[kind] += 3 * kind
-        x[7:] = 2.0, kind and n % 2, kind and n % 4 - 1
+        x[7:] = (2.0, n % 2, n % 4 - 1) if kind else (2.0, 0.0, -0.0)
         binary = int(x[0] - x[1] + x[2] / 2 + dice.logistic() > 0)
         value = 2 * x[0] - x[1] + 1 + dice.normal()
         lifetime = math.exp(x[0] / 2) * dice.weibull(1.5)

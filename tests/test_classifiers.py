@@ -73,6 +73,15 @@ def test_trees_predict_held_out_rows(spark, tables, reports, query, label, least
     assert [("If (feature" in tree["text"]) for tree in reports("fitted trees")] == [True, True]
 
 
+@pytest.mark.parametrize("query", [plans.random_forests, plans.boosted_trees])
+def test_many_trees_cope_with_a_dominant_vector(spark, odd_points, query):
+    result = columns_of(query(spark, odd_points))
+    assert result["point_id"].tolist() == list(range(360))
+    assert len(set(zip(result["predicted_class"][::3], result["predicted_value"][::3]))) == 1
+    errors = (result["predicted_value"] - result["real_label"])[result["held_out"]]
+    assert np.sqrt(np.mean(errors**2)) < 0.7 * result["real_label"].std()
+
+
 def test_saved_trees_predict_a_separate_test_set(spark, tmp_path):
     def points(values):
         rows = [([float(x)], int(x > 10)) for x in values]

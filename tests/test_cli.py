@@ -8,8 +8,8 @@ import pytest
 from signalyard import cli
 from signalyard.cli.parser import public_functions
 from signalyard.sources.tables import SCHEMAS
+from tests.reports import RANGES, location_write, report_text
 from tests.support import at, rows_of, write_parquet, write_table
-from tests.test_connections import RANGES, location_write, report_text
 
 STREAM = "{out}/output {out}/checkpoint --once"
 

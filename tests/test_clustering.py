@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
+from signalyard.models import clustering
 from signalyard.plans import models as plans
+from signalyard.sources.local import local_table
 from tests.points import columns_of, usable
+from tests.support import rows_of
 
 
 def squared_distances(features, centres):
@@ -28,6 +31,15 @@ def test_six_clusters_are_tight_and_settled(spark, point_tables, query):
         assert costs == pytest.approx(squared_distances(features, centres).min(axis=1))
 
 
+@pytest.mark.parametrize("method", [clustering.kmeans, clustering.bisecting_kmeans])
+def test_fewer_different_points_than_clusters(spark, method):
+    points = local_table(spark, [([0.0, 1.0],), ([5.0, 5.0],)] * 4, "features array<double>")
+    scored = method(points, 6).scored.select("cluster", "squared_distance")
+    assert rows_of(scored) == [(0, 0.0)] * 4 + [(1, 0.0)] * 4
+    with pytest.raises(ValueError, match="no rows"):
+        method(points.limit(0), 6)
+
+
 def test_centres_settle_as_in_plain_lloyd_iterations(spark, point_tables, reports):
     features = usable(point_tables)["features"]
     centres, shifts = features[:6], []

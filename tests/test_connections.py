@@ -13,6 +13,7 @@ from signalyard.plans import connections as plans
 from signalyard.sources.tables import SCHEMAS, load
 from signalyard.streaming.replay import replay
 from signalyard.streaming.runtime import StreamRun
+from tests.reports import RANGES, location_write, report_text
 from tests.support import (
     assert_matches_sql,
     at,
@@ -24,12 +25,6 @@ from tests.support import (
     write_table,
 )
 
-
-def report_text(ext, action="msg_server_fail", ip="10.0.0.5", **other) -> str:
-    fields = {"ct_code": "web", "app_version": "1", "ip": ip, "action_code": action, "ext": ext}
-    return json.dumps([fields | other])
-
-
 GOOD = report_text({"is_appa": 0, "svrip": "192.0.2.1", "server_type": 100})
 
 VERDICTS = [
@@ -69,13 +64,6 @@ VERDICTS = [
     (None, "dropped"),
 ]
 
-BASE = 10 << 24
-RANGES = [
-    (BASE, BASE + 100_000, ["中国", "Wide", "", "", "A/B"]),
-    (BASE + 10, BASE + 20, ["中国", "Inner", None, "", "/C", "more"]),
-    (BASE + 30, BASE + 30, ["中国", "Short"]),
-    (BASE + 50, BASE + 40, ["中国", "Backwards", "", "", ""]),
-]
 RECORDS = [(n, at(n * 7), None, text) for n, (text, _) in enumerate(VERDICTS)]
 
 
@@ -84,11 +72,6 @@ def write_directory(folder) -> str:
     return write_table(folder, "ip_ranges", RANGES)
 
 
-def location_write(write_id, seconds, city, count, failed=True):
-    action, status = ("msg_server_fail", "svr_ip_invalid") if failed else ("msg_server_con", "x")
-    return write_id, at(seconds), action, status, "中国", "P", city, "I", count
-
-
 @pytest.fixture(scope="module")
 def odd_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("connections")

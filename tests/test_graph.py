@@ -39,6 +39,11 @@ def odd_tables(spark, tmp_path_factory):
     return write_table(folder, "edge_lines", numbered(ODD_LINES))
 
 
+@pytest.fixture(params=["tables", "odd_tables"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def edge_list(spark, folder):
     return rows_of(parse_edges(load(spark, folder, "edge_lines")))
 
@@ -74,9 +79,9 @@ def test_salting_a_hub_leaves_ranks_unchanged(spark, odd_tables, monkeypatch):
     assert_matches_sql(ranks, odd_tables, plans.PAGERANK_FIXED_ROUNDS_SQL)
 
 
-def test_converged_ranks_solve_the_linear_system(spark, tables, reports):
-    edges = edge_list(spark, tables)
-    ranks = dict(rows_of(plans.pagerank_converged(spark, tables)))
+def test_converged_ranks_solve_the_linear_system(spark, folder, reports):
+    edges = edge_list(spark, folder)
+    ranks = dict(rows_of(plans.pagerank_converged(spark, folder)))
     place = {vertex: n for n, vertex in enumerate(sorted(neighbours_of(edges)))}
     flow = np.zeros((len(place), len(place)))
     for src, dst in edges:
@@ -103,13 +108,13 @@ def test_a_long_chain_takes_few_levels(spark, reports):
     assert reports("connected components")[0]["levels"] < 20
 
 
-def test_power_iteration_clusters_are_ranges_of_smoothed_values(spark, tables, reports):
-    neighbours = neighbours_of((a, b) for a, b in edge_list(spark, tables) if a != b)
+def test_power_iteration_clusters_are_ranges_of_smoothed_values(spark, folder, reports):
+    neighbours = neighbours_of((a, b) for a, b in edge_list(spark, folder) if a != b)
     values = {vertex: len(others) for vertex, others in neighbours.items()}
     for _ in range(10):
         values = {v: np.mean([values[o] for o in others]) for v, others in neighbours.items()}
     clusters = defaultdict(list)
-    for vertex, cluster in rows_of(plans.power_iteration_clusters(spark, tables)):
+    for vertex, cluster in rows_of(plans.power_iteration_clusters(spark, folder)):
         clusters[cluster].append(values.pop(vertex))
     assert not values and sorted(clusters) == [0, 1, 2]
     assert all(max(clusters[a]) <= min(clusters[b]) + 1e-9 for a, b in pairwise(range(3)))
@@ -136,11 +141,11 @@ def test_affinities_are_exact_across_strips_and_cells(spark):
     assert "Cartesian" not in executed_plan(pairs) and "NestedLoop" not in executed_plan(pairs)
 
 
-def test_every_strategy_places_each_edge_once(spark, tables):
-    edges = edge_list(spark, tables)
-    totals = plans.edge_partition_sizes(spark, tables).groupBy("strategy").sum("edge_count")
+def test_every_strategy_places_each_edge_once(spark, folder):
+    edges = edge_list(spark, folder)
+    totals = plans.edge_partition_sizes(spark, folder).groupBy("strategy").sum("edge_count")
     assert dict(rows_of(totals)) == dict.fromkeys(partitioning.STRATEGIES, len(edges))
-    grid = partitioning.partition_edges(parse_edges(load(spark, tables, "edge_lines")), "grid", 9)
+    grid = partitioning.partition_edges(parse_edges(load(spark, folder, "edge_lines")), "grid", 9)
     placed = rows_of(grid.withColumn("part", F.spark_partition_id()))
     assert [row[:2] for row in placed] == edges
     parts = defaultdict(set)

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from signalyard.functions.distributions import exp_digamma
-from signalyard.models import topics
+from signalyard.models import text, topics
 from signalyard.operators import blocks
 from signalyard.plans import language as plans
 from signalyard.sources.local import local_table
 from tests.points import area_under_roc
-from tests.support import at, numbered, rows_of, write_table
+from tests.support import assert_same_rows, at, numbered, rows_of, write_table
 
 
 def themed_words(count: int) -> list[list[str]]:
@@ -55,6 +55,18 @@ def test_cross_validation_chooses_the_best_out_of_fold_area(spark, tables, repor
     assert others.count() + len(chosen) == documents.count()
 
 
+def test_a_fold_is_scored_by_a_model_of_the_other_fold_alone(spark):
+    rows = [(n, " ".join(words), int(n % 3 == 0)) for n, words in enumerate(themed_words(30))]
+    rows += [(30, None, 1), (31, "", 0), (32, rows[0][1], 0)]
+    labelled = local_table(spark, rows, "id bigint, text string, label int")
+    outcome = text.cross_validate_text_classifier(labelled, "id", "label", [50], [0.1])
+    by_fold = labelled.join(outcome.trials.select("id", "fold"), "id")
+    model = text.fit_text_classifier(by_fold.where("fold = 1"), "label", 50, 0.1)
+    again = text.score_texts(model, by_fold.where("fold = 0"))
+    first = outcome.trials.where("fold = 0")
+    assert_same_rows(*(rows_of(scored.select("id", "probability")) for scored in (first, again)))
+
+
 def test_exp_digamma_follows_the_slope_of_the_log_gamma_function():
     values = np.array([0.05, 0.5, 1.0, 7.0, 300.0])
     slopes = [(math.lgamma(x * 1.00001) - math.lgamma(x * 0.99999)) / x / 2e-5 for x in values]

@@ -124,8 +124,8 @@ def test_sparse_linear_model_is_near_its_optimum(spark, point_tables, reports):
     assert reports("linear training")[0]["rmse"] == pytest.approx(np.sqrt(np.mean(errors**2)))
 
 
-def test_ridge_regression_predicts_held_out_rows(spark, tables, reports):
-    result = columns_of(plans.linear_regression_holdout(spark, tables))
+def test_ridge_regression_predicts_held_out_rows(spark, point_tables, reports):
+    result = columns_of(plans.linear_regression_holdout(spark, point_tables))
     errors = (result["prediction"] - result["real_label"])[result["held_out"]]
     error = reports("linear regression")[0]["test_rmse"]
     assert error == pytest.approx(np.sqrt(np.mean(errors**2)))

@@ -70,6 +70,15 @@ def test_rating_predictor_fits_and_marks_false_positives(spark, tables, reports)
     assert (sizes["users"], sizes["test_rows"]) == (result.user_id.nunique(), len(test))
 
 
+@pytest.mark.parametrize("query", [plans.movie_recommender, plans.movie_recommender_implicit])
+def test_repeated_pairs_stay_and_unseen_ones_get_no_prediction(spark, odd_tables, query):
+    result = query(spark, odd_tables).toPandas()
+    assert sorted(result.line_no) == list(range(1, 326))
+    alone = result.held_out & (result.user_id >= 100)
+    assert alone.any() and (result.prediction.isna() == alone).all()
+    assert result.groupby(["user_id", "movie_id"]).prediction.nunique().max() == 1
+
+
 def test_preferences_are_higher_for_liked_movies(spark, tables):
     training = plans.movie_recommender_implicit(spark, tables).where("NOT held_out").toPandas()
     assert training.prediction.between(0, 1).all()
