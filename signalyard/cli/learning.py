@@ -134,7 +134,7 @@ def cluster_points(
     if method == "kmeans":
         return clustering.kmeans(rows, clusters, iterations, start).scored
     if method == "bisecting":
-        return clustering.bisecting_kmeans(rows, clusters).scored
+        return clustering.bisecting_kmeans(rows, clusters, iterations).scored
     mixture = clustering.gaussian_mixture(rows, clusters, iterations)
     return rows.withColumn("component", mixture.likeliest_component())
 

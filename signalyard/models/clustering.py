@@ -48,11 +48,13 @@ def kmeans(
     return _with_centres("k-means", model, points.withColumn("cluster", nearest))
 
 
-def bisecting_kmeans(points: DataFrame, clusters: int, seed: int = SEED) -> Trained:
+def bisecting_kmeans(
+    points: DataFrame, clusters: int, max_iterations: int = 10, seed: int = SEED
+) -> Trained:
     """Like ``kmeans``, but found by splitting clusters in two from the top down."""
     vectors = with_vector(require_rows(points))
     learner = BisectingKMeans(featuresCol=VECTOR, predictionCol="cluster", k=clusters, seed=seed)
-    model = learner.fit(vectors)
+    model = learner.setMaxIter(max_iterations).fit(vectors)
     return _with_centres("bisecting k-means", model, model.transform(vectors).drop(VECTOR))
 
 

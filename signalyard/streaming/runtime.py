@@ -19,7 +19,7 @@ from signalyard.workspace import work_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State lives on disk, so its size is not limited by executor memory. A session's own choice wins.
+# State lives on disk, so its size is not limited by executor memory.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,6 +27,16 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk Hadoop checksums files anyway, and its newer interface starts a process for
+# every rename.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -76,14 +86,16 @@ class StreamRun:
             .trigger(**trigger)
             .foreachBatch(handle)
         )
-        settings = {
-            name: spark.conf.get(name, default) for name, default in STATE_STORE_DEFAULTS.items()
-        }
-        # Adaptive execution cannot merge the partitions of state, so their number is set here.
-        settings["spark.sql.shuffle.partitions"] = task_count(spark)
-        with scoped_settings(spark, settings):
+        with scoped_settings(spark, self._settings(spark)):
             return writer.start()
 
+    def _settings(self, spark: SparkSession) -> dict[str, str | int]:
+        """The defaults that the session leaves open, and the number of partitions of state."""
+        on_local_disk = storage.qualified(spark, self.checkpoint).startswith("file:")
+        defaults = STATE_STORE_DEFAULTS | (LOCAL_DISK_DEFAULTS if on_local_disk else {})
+        chosen = {name: spark.conf.get(name, default) for name, default in defaults.items()}
+        return chosen | {"spark.sql.shuffle.partitions": task_count(spark)}
+
     def start_until(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], bool]
     ) -> StreamingQuery:

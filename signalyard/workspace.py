@@ -19,6 +19,13 @@ from signalyard.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A work table is read only after its job has succeeded. So tasks may put their files in place
+# themselves, which spares renaming them one by one at the end, and no marker is needed.
+_WORK_TABLE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 _OWN_FOLDER_NAME = f"signalyard-{uuid.uuid4().hex}"
 _PINNED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -77,7 +84,11 @@ def pin_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, d
     """Write the rows to a work table; return that table and the metrics seen on the way."""
     spark = rows.sparkSession
     path = work_folder(spark, "table")
-    figures = measured(rows, lambda observed: observed.write.parquet(path), **metrics)
+
+    def write(observed: DataFrame) -> None:
+        observed.write.options(**_WORK_TABLE_OPTIONS).parquet(path)
+
+    figures = measured(rows, write, **metrics)
     table = spark.read.schema(rows.schema).parquet(path)
     _PINNED_FOLDERS[table] = path
     return table, figures

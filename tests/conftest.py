@@ -18,9 +18,11 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests are too short for the optimising compiler and for large pages to pay off.
+            # The rest lowers the fixed cost of a job, which is most of what a test pays for.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
+            "spark.python.unix.domain.socket.enabled": "true",
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
