@@ -19,12 +19,8 @@ from signalyard.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A work table is read only after its job has succeeded. So tasks may put their files in place
-# themselves, which spares renaming them one by one at the end, and no marker is needed.
-_WORK_TABLE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.algorithm.version": 2,
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-}
+# A work table is read only after its job has succeeded, so it needs no marker of that.
+_WORK_TABLE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 _OWN_FOLDER_NAME = f"signalyard-{uuid.uuid4().hex}"
 _PINNED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()

@@ -112,8 +112,8 @@ def test_sales_totals_replace_stored_ones_and_leave_other_products(spark, tmp_pa
 
 
 def test_only_a_table_of_too_few_row_groups_is_spread(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_files, "MIN_BYTES_PER_TASK", 10)
-    monkeypatch.setattr(table_files, "MIN_SPLIT_BYTES", 10)
+    monkeypatch.setattr(table_files, "MIN_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(table_files, "MIN_SPLIT_BYTES", 1)
     copies, cores = pa.table({"id": [7] * 4000}), spark.sparkContext.defaultParallelism
     pq.write_table(copies, tmp_path / "one.parquet")
     pq.write_table(copies, tmp_path / "many.parquet", row_group_size=4000 // cores)
