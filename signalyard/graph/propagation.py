@@ -25,10 +25,11 @@ def normalized(weighted: DataFrame, end: str) -> DataFrame:
 
 @contextmanager
 def resident_edges(shares: DataFrame) -> Iterator[ResidentTable]:
-    """The edges, kept in place by source while values travel along them."""
+    """The edges, kept in place by source for the block; pin what is computed from them."""
     stored, seen = pin_and_measure(shares, edges=F.count("*"))
     with resident(stored, "src", seen["edges"]) as links:
         yield links
+    release(stored)
 
 
 def deliveries(links: ResidentTable, values: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def fit_word_vectors(
     if not seen["words"]:
         raise ValueError(f"no word occurs {min_count} times")
     if seen["words"] > MAX_VECTOR_WORDS:
-        min_count = counts.orderBy(F.desc("uses")).offset(MAX_VECTOR_WORDS).first()["uses"] + 1
+        share = MAX_VECTOR_WORDS / seen["words"]
+        min_count = int(counts.approxQuantile("uses", [1 - 0.99 * share], 0.01 * share)[0]) + 1
     report("word vectors", min_count=min_count, **seen)
     return Word2Vec(
         inputCol="words",

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from signalyard.functions.distributions import exp_digamma
-from signalyard.models import text, topics
+from signalyard.models import text, topics, word_vectors
 from signalyard.operators import blocks
 from signalyard.plans import language as plans
 from signalyard.sources.local import local_table
@@ -105,3 +105,11 @@ def test_neighbours_share_a_theme_and_texts_average_their_words(spark, tmp_path)
     texts = kinds["text"].set_index("post_id").vector
     assert len(texts) == len(bodies) and not texts[900].any()
     assert texts[901] == pytest.approx(vectors["x1"] / 2)
+
+
+def test_only_the_commonest_words_get_vectors_if_there_are_too_many(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "MAX_VECTOR_WORDS", 3)
+    texts = [([word] * uses,) for uses, word in enumerate("abcdefg", start=2)]
+    model = word_vectors.fit_word_vectors(local_table(spark, texts, "words array<string>"))
+    kept = {word for word, _ in rows_of(word_vectors.word_vectors(model))}
+    assert {"f", "g"} <= kept <= {"e", "f", "g"}
