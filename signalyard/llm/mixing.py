@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import stable_uniform
-from signalyard.llm.rows import unused_name
+from signalyard.llm.rows import unused_name, with_fields
 from signalyard.operators.joins import measured_lookup
+from signalyard.operators.ordering import expand_spans
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
 from signalyard.session import task_count
 
+MAX_RATE_IN_PLACE = 16
+
 # Counts further from the mean than this have less chance than a double can tell from none.
 _DEVIATIONS = 9
 _SMALL_MEAN_MARGIN = 20
@@ -62,7 +65,8 @@ def _with_rates(
     weights: Mapping[str | None, float] | None,
     temperature: float,
     epochs: float,
-) -> DataFrame:
+) -> tuple[DataFrame, float]:
+    """The documents with their source's ``rate``, and the highest rate."""
     key = F.struct(F.col("source").cast("string").alias("name"))
     sizes = docs.groupBy(key.alias("key")).agg(F.sum(size.cast("double")).alias("size"))
     weight = (
@@ -77,11 +81,26 @@ def _with_rates(
         sources=F.count("*"),
         size=F.sum(source["size"]),
         weight=F.sum(source["weight"]),
+        top_ratio=F.max(source["weight"] / source["size"]),
     )
     report("source mix", **totals)
     scale = epochs * totals["size"] / totals["weight"] if totals["weight"] else 0.0
     rate = scale * source["weight"] / source["size"]
-    return docs.join(sources, key == source["key"]).withColumn("rate", rate).drop(name)
+    rated = docs.join(sources, key == source["key"]).withColumn("rate", rate).drop(name)
+    return rated, scale * (totals["top_ratio"] or 0)
+
+
+def _replicated(rated: DataFrame, count: Column, top_rate: float) -> DataFrame:
+    """Each row ``count`` times, numbered by ``replica``.
+
+    A small source with a large weight lies in few tasks, so it is spread out before it grows.
+    """
+    name = unused_name(rated, "_last")
+    first, last = F.lit(0), F.col(name)
+    drawn = with_fields(rated, F.struct((count - 1).alias(name))).where(last >= first)
+    steep = F.col("rate") > MAX_RATE_IN_PLACE if top_rate > MAX_RATE_IN_PLACE else F.lit(False)
+    in_place = drawn.where(~steep).withColumn("replica", F.explode(F.sequence(first, last)))
+    return in_place.union(expand_spans(drawn.where(steep), first, last, "replica")).drop(name)
 
 
 def mix_sources(
@@ -110,15 +129,11 @@ def mix_sources(
         raise ValueError("the temperature must be positive and the epochs not negative")
     amount = F.lit(1) if size is None else F.greatest(size, F.lit(1))
     identity = unused_name(docs, "_identity")
-    rated = _with_rates(docs, amount, weights, temperature, epochs)
-    count = poisson_quantile(stable_uniform(seed, identity), F.col("rate"))
-    replicas = (
-        rated.withColumn(identity, F.xxhash64("doc_id", "text"))
-        .withColumn("replica", F.explode(F.sequence(F.lit(-1), count - 1)))
-        .where("replica >= 0")
-        .withColumn("position", stable_uniform(seed, identity, "replica"))
-        .drop(identity)
-    )
+    rated, top_rate = _with_rates(docs, amount, weights, temperature, epochs)
+    count = poisson_quantile(stable_uniform(seed, identity), F.col("rate")).alias("replica")
+    counted = with_fields(rated.withColumn(identity, F.xxhash64("doc_id", "text")), F.struct(count))
+    position = stable_uniform(seed, identity, "replica")
+    replicas = _replicated(counted, top_rate).withColumn("position", position).drop(identity)
     # Positions are uniform, so their ranges are known without the sampling pass of a sort.
     shards = task_count(docs.sparkSession)
     shard = F.floor(F.col("position") * shards).cast("int")
