@@ -18,16 +18,23 @@ from signalyard.reporting import report
 from signalyard.sources.tables import load, load_spread
 from signalyard.workspace import pin_and_measure, release
 
+_READ_COLUMNS = ("doc_id", "text", "n_chars")
+
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """Id and text beside the whole ``row``, where an operator's results cannot overwrite it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """The documents with their other columns numbered, so that no result can replace one."""
+    return docs.toDF(*(c if c in _READ_COLUMNS else f"_{n}" for n, c in enumerate(docs.columns)))
+
+
+def _with_columns_of(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """Shielded rows without the results, under their own names again."""
+    return judged.select(judged.columns[: len(docs.columns)]).toDF(*docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model of the folder's labelled documents rejects."""
     scored = score_quality(_shielded(docs), quality_model(spark, sf_dir))
-    return scored.where("accepted").select("row.*")
+    return _with_columns_of(docs, scored.where("accepted"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,18 +45,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item, exact or edited."""
     judged = find_leaks(_shielded(docs), load(spark, sf_dir, "benchmark"))
-    return judged.where("NOT contaminated").select("row.*")
+    return _with_columns_of(docs, judged.where("NOT contaminated"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and count the changed texts' characters anew."""
     masked = replace_personal_data(_shielded(docs), surrogate_secret(spark))
-    changed = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", length)
-    row = F.when(F.size("replaced_kinds") > 0, changed).otherwise(F.col("row"))
-    return masked.select(row.alias("row")).select("row.*")
+    length = F.when(F.size("replaced_kinds") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return _with_columns_of(docs, masked.withColumn("n_chars", length))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
