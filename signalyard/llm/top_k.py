@@ -64,7 +64,8 @@ class ImpactIndex:
 
         Rows with a null id, a null vector or a null component take no part, and repeated rows
         count once. A shorter vector, even an empty one, goes on with zeros. Other columns are
-        ignored. The same holds for queries.
+        ignored. The same holds for queries. Different vectors under one id are separate candidates,
+        and as queries they share one list.
         """
         table, part, _ = _dealt(vectors, components)
         grouped = table.withColumn("shard", part).groupBy("shard")
