@@ -130,10 +130,12 @@ def mix_sources(
     amount = F.lit(1) if size is None else F.greatest(size, F.lit(1))
     identity = unused_name(docs, "_identity")
     rated, top_rate = _with_rates(docs, amount, weights, temperature, epochs)
-    count = poisson_quantile(stable_uniform(seed, identity), F.col("rate")).alias("replica")
-    counted = with_fields(rated.withColumn(identity, F.xxhash64("doc_id", "text")), F.struct(count))
-    position = stable_uniform(seed, identity, "replica")
-    replicas = _replicated(counted, top_rate).withColumn("position", position).drop(identity)
+    count = poisson_quantile(stable_uniform(seed, identity), F.col("rate"))
+    replicas = (
+        _replicated(rated.withColumn(identity, F.xxhash64("doc_id", "text")), count, top_rate)
+        .withColumn("position", stable_uniform(seed, identity, "replica"))
+        .drop(identity)
+    )
     # Positions are uniform, so their ranges are known without the sampling pass of a sort.
     shards = task_count(docs.sparkSession)
     shard = F.floor(F.col("position") * shards).cast("int")
