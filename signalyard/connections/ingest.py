@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.connections import measurements
+from signalyard.connections.geolocation import PLACE_COLUMNS
 from signalyard.connections.measurements import LOCATION_TAGS, SERVER_TAGS, Directory
 from signalyard.connections.messages import (
     ACCEPTED,
@@ -19,6 +20,10 @@ from signalyard.streaming.rollup import Rollup
 from signalyard.streaming.runtime import RunningJob, StreamRun
 from signalyard.workspace import cached, pin
 
+# A location point depends on its own place alone. Failure points have no place, so those of one
+# minute, whose totals they share, stay together.
+_INDEPENDENT_TAGS = ("point_time", "ext_svrip_status", *PLACE_COLUMNS)
+
 
 def _narrowed(graded: DataFrame, *fields: str) -> DataFrame:
     """Graded reports in a form that is cheap to keep: only quarantined ones stay raw."""
@@ -41,12 +46,14 @@ def start_quality_stream(records: DataFrame, directory: Directory, run: StreamRu
     """Grade a stream of reports and keep the minute measurements in the store at ``run.output``.
 
     A report counts in the minute in which it was logged, however late it arrives: each batch adds
-    its tallies to the job's ledger and rewrites the points of the minutes that it touched.
+    its tallies to the job's ledger and writes the points that they change.
     """
     spark = records.sparkSession
     store = PointStore(spark, run.output)
     quarantine = store.quarantine(run.generation(spark))
-    rollup = Rollup(run, "point_time", measurements.minute_points, store.minutes)
+    rollup = Rollup(
+        run, "point_time", measurements.minute_points, store.minutes, scope=_INDEPENDENT_TAGS
+    )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with cached(_intact_messages(batch)) as intact:

@@ -32,10 +32,15 @@ def fits_broadcast(row_count: int, numbers_per_row: int) -> bool:
     return row_count * (numbers_per_row + 1) * _FIELD_BYTES <= MAX_BROADCAST_BYTES
 
 
+def sized_lookup(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, bool, dict]:
+    """The rows as a written table, whether that fits a broadcast, and metrics over it."""
+    table, figures = pin_and_measure(rows, _bytes=F.sum(_row_bytes(rows)), **metrics)
+    return table, (figures.pop("_bytes") or 0) <= MAX_BROADCAST_BYTES, figures
+
+
 def measured_lookup(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like ``lookup_side``, and also return metrics gathered in the same pass."""
-    table, figures = pin_and_measure(rows, _bytes=F.sum(_row_bytes(rows)), **metrics)
-    fits = (figures.pop("_bytes") or 0) <= MAX_BROADCAST_BYTES
+    table, fits, figures = sized_lookup(rows, **metrics)
     return (F.broadcast(table) if fits else table), figures
 
 
@@ -73,7 +78,7 @@ class ResidentTable:
     """A table that is shuffled once and then joined on one key in every iteration of a loop.
 
     A key with more than half a partition's fair share of rows is salted into slices. There are at
-    most two such keys per partition, so their list is small whatever the table holds.
+    most two such keys per partition, so the list of their hashes is small whatever the table holds.
     """
 
     rows: DataFrame
@@ -92,20 +97,20 @@ class ResidentTable:
 def _slice_count(key: str, slices: dict[int, int]) -> Column:
     entries = ", ".join(f"{hot_key}L, {count}" for hot_key, count in slices.items())
     hot_keys = ", ".join(f"{hot_key}L" for hot_key in slices)
-    return F.expr(f"if({key} IN ({hot_keys}), map({entries})[{key}], 1)")
+    return F.expr(f"if(xxhash64({key}) IN ({hot_keys}), map({entries})[xxhash64({key})], 1)")
 
 
 def _hot_key_slices(rows: DataFrame, key: str, row_count: int, partitions: int) -> dict[int, int]:
     if partitions == 1:
         return {}
     fair_share = row_count / partitions
-    hot = rows.groupBy(key).count().where(F.col("count") > fair_share / 2).collect()
+    hot = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > fair_share / 2).collect()
     return {hot_key: math.ceil(_SLICES_PER_SHARE * count / fair_share) for hot_key, count in hot}
 
 
 @contextmanager
 def resident(rows: DataFrame, key: str, row_count: int) -> Iterator[ResidentTable]:
-    """Lay out distinct rows for repeated joins on a whole-number key, for the block's duration.
+    """Lay out distinct rows for repeated joins on a key of one type, for the block's duration.
 
     Inside the block every shuffle uses the layout's partition count and adaptive execution is
     off: re-planning would give up the layout, and the salt already deals with skew.

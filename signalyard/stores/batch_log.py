@@ -1,46 +1,51 @@
 """An append-only output for streams that holds every micro-batch exactly once."""
 
-import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from signalyard import storage
-from signalyard.sources.local import local_table
+from signalyard.stores.journal import Journal
 from signalyard.stores.schemas import conform
+from signalyard.workspace import measured
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """One Parquet folder per attempt at a batch, and one marker naming the attempt that finished.
+    """The rows of batches that arrive in rising order, kept by the hour of ``time_key`` if given.
 
-    A replayed batch finds its marker and is skipped. A failed attempt has none and is never read.
+    A replayed batch is not entered again, and a failed attempt is never read.
     """
 
     spark: SparkSession
     path: str
     columns: str
-
-    def _marker(self, batch: int | str) -> str:
-        return f"{self.path}/commits/batch-{batch}.done"
+    time_key: str | None = None
 
     def holds(self, batch_id: int) -> bool:
         """Whether a batch has been appended."""
-        return storage.exists(self.spark, self._marker(batch_id))
+        entries = map(self._journal.latest, self._journal.hours())
+        return any(entry.batch_id >= batch_id for entry in entries)
+
+    def append(self, rows: DataFrame, batch_id: int, /, **metrics: Column) -> dict[str, Any]:
+        """Add the rows of a batch unless they are there already; return metrics over them."""
+
+        def add(observed: DataFrame) -> None:
+            self._journal.add(observed, merge=self._journal.scan, batch_id=batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch unless they are there already."""
-        if self.holds(batch_id):
-            return
-        attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
-        conform(rows, StructType.fromDDL(self.columns)).write.parquet(f"{self.path}/{attempt}")
-        storage.write_note(self.spark, self._marker(batch_id), attempt)
+        return measured(conform(rows, StructType.fromDDL(self.columns)), add, **metrics)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        markers = storage.matching(self.spark, self._marker("*"))
-        if not markers:
-            return local_table(self.spark, [], self.columns)
-        folders = [f"{self.path}/{storage.read_note(self.spark, marker)}" for marker in markers]
-        return self.spark.read.schema(self.columns).parquet(*folders)
+        return self.read_hours(self._journal.hours())
+
+    def read_hours(self, hours: Iterable[int]) -> DataFrame:
+        """The rows of the hours that start at the given epoch seconds."""
+        entries = map(self._journal.latest, hours)
+        return self._journal.scan(folder for entry in entries for folder in entry.folders)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.path, self.columns, self.time_key)

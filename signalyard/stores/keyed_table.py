@@ -1,11 +1,9 @@
 """A Parquet table with upserts: a later write to a key replaces the earlier one."""
 
-import time
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from posixpath import dirname
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,26 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard import storage
-from signalyard.functions.clock import HOUR, Span, floor_epoch, within
+from signalyard.functions.clock import HOUR, Span, within
 from signalyard.operators.keyed import latest_per_key
-from signalyard.sources.local import local_table
+from signalyard.stores.journal import Journal
 from signalyard.stores.schemas import conform
 from signalyard.workspace import measured
 
-_HOUR = "epoch_hour"
-_WRITTEN = "written_nanos"
+_AGE_RANK = "_age_rank"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows identified by ``keys``, for one writer at a time and any number of readers.
 
-    An upsert only adds folders, so it costs the size of the change and never rewrites or removes
-    a file. Reading keeps each key's winner: the row greatest in ``precedence`` and, among equals,
-    written last. Repeating an upsert, also after a failure halfway, changes nothing.
+    An upsert only adds a folder, so it costs the size of the change. Reading keeps each key's
+    winner: the row greatest in ``precedence`` and, among equals, written last. Repeating an upsert,
+    also after a failure halfway, changes nothing.
 
-    The table is partitioned by the hour of ``time_key`` and by ``partition_keys``, all of which
-    must be among the keys. A partition that was written once is read without a shuffle.
+    The table is partitioned by the hour of ``time_key``, which must be a key. An hour that was
+    written once is read without a shuffle.
     """
 
     spark: SparkSession
@@ -41,7 +38,6 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     time_key: str | None = None
-    partition_keys: Sequence[str] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,10 +53,9 @@ class KeyedTable:
 
     def read(self, span: Span | None = None) -> DataFrame:
         """The current rows, or those whose ``time_key`` lies in a span."""
+        hours = self._journal.hours()
         if span is None:
-            return self._current(self._writes(hour="*"))
-        stored = storage.matching(self.spark, f"{self.path}/{_HOUR}=*[0-9]")
-        hours = (int(folder.rpartition("=")[2]) for folder in stored)
+            return self._current(*(self._journal.latest(hour).folders for hour in hours))
         overlapping = self.read_hours(hour for hour in hours if span[0] - HOUR < hour < span[1])
         return overlapping.where(within(self.time_key, *span))
 
@@ -68,7 +63,7 @@ class KeyedTable:
         """The current rows of the hours that start at the given epoch seconds."""
         if not self.time_key:
             raise ValueError("only a table with a time key can be read by time")
-        return self._current([folder for hour in hours for folder in self._writes(hour)])
+        return self._current(*(self._journal.latest(hour).folders for hour in hours))
 
     def compact_into(self, path: str) -> "KeyedTable":
         """Copy the current rows, without the replaced ones, to a new table."""
@@ -80,38 +75,25 @@ class KeyedTable:
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Rows of many hours, regrouped so that writing them makes few files of a good size."""
-        if not self.time_key:
-            return rows.hint("rebalance")
-        return self._with_hour(rows).hint("rebalance", _HOUR).drop(_HOUR)
-
-    def _with_hour(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_HOUR, floor_epoch(self.time_key, HOUR)) if self.time_key else rows
+        return self._journal.gathered(rows)
 
     @property
-    def _levels(self) -> list[str]:
-        return [*([_HOUR] if self.time_key else []), *self.partition_keys, _WRITTEN]
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.path, self.columns, self.time_key)
 
     def _append(self, rows: DataFrame) -> None:
-        stamped = self._with_hour(rows).withColumn(_WRITTEN, F.lit(time.time_ns()))
-        stamped.write.partitionBy(*self._levels).parquet(self.path, mode="append")
-
-    def _writes(self, hour: int | str) -> list[str]:
-        pattern = (f"{level}={hour if level == _HOUR else '*'}" for level in self._levels)
-        return storage.matching(self.spark, "/".join([self.path, *pattern]))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.columns}, {_WRITTEN} bigint")
-        stored = reader.option("basePath", self.path).parquet(*folders)
-        return stored.select(*self.schema.names, _WRITTEN)
-
-    def _current(self, folders: list[str]) -> DataFrame:
-        writes_to = Counter(map(dirname, folders))
-        parts = []
-        if only := [folder for folder in folders if writes_to[dirname(folder)] == 1]:
-            parts.append(self._scan(only))
-        if rivals := [folder for folder in folders if writes_to[dirname(folder)] > 1]:
-            order = [*self.precedence, _WRITTEN]
-            parts.append(latest_per_key(self._scan(rivals), self.keys, order))
-        if not parts:
-            return local_table(self.spark, [], self.schema)
-        return reduce(DataFrame.unionByName, parts).drop(_WRITTEN)
+        self._journal.add(rows, merge=self._current)
+
+    def _current(self, *hours: Sequence[str]) -> DataFrame:
+        """The winning rows, given the folders of each hour from the oldest to the newest."""
+        only = self._journal.scan(folders[0] for folders in hours if len(folders) == 1)
+        by_rank = zip_longest(*(folders for folders in hours if len(folders) > 1))
+        rivals = [
+            self._journal.scan(filter(None, folders)).withColumn(_AGE_RANK, F.lit(rank))
+            for rank, folders in enumerate(by_rank)
+        ]
+        if not rivals:
+            return only
+        order = [*self.precedence, _AGE_RANK]
+        winners = latest_per_key(reduce(DataFrame.union, rivals), self.keys, order)
+        return only.union(winners.drop(_AGE_RANK))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import floor_time, window_ends
-from signalyard.operators.joins import lookup_side
+from signalyard.operators.joins import fits_broadcast, sized_lookup
 from signalyard.stores.batch_log import BatchLog
 from signalyard.stores.keyed_table import KeyedTable
 from signalyard.stores.schemas import column_definitions
@@ -105,14 +105,32 @@ def start_active_users(
     return Rollup(run, "second", finish, output, reach=length).start(views, sightings)
 
 
+def _own_entries(users: DataFrame, visits: DataFrame) -> DataFrame:
+    """The listed users who appear in a batch, found without moving the list if the batch allows."""
+    visitors = visits.select("user_id").distinct()
+    if fits_broadcast(visitors.count(), numbers_per_row=1):
+        return users.join(F.broadcast(visitors), "user_id", "left_semi")
+    return users
+
+
 def start_known_users(views: DataFrame, run: StreamRun, users: DataFrame) -> RunningJob:
-    """Append every view by a listed user, with that user's columns; ids must not repeat."""
+    """Append every view by a listed user, with that user's columns; ids must not repeat.
+
+    A list that fits is broadcast. A larger one is first cut down to each batch's visitors, and
+    adaptive execution splits a crawler's views in the join with that.
+    """
     spark = views.sparkSession
     visits = views.select("view_id", floor_time("viewed_at", 1).alias("batch_start"), "user_id")
+    listed, small, _ = sized_lookup(users)
     details = [name for name in users.columns if name != "user_id"]
-    sightings = visits.join(lookup_side(users), "user_id").select(*visits.columns, *details)
-    output = BatchLog(spark, run.own_output(spark), column_definitions(sightings))
-    return RunningJob([run.start(sightings, output.append)], output.read)
+    columns = column_definitions(visits.join(listed, "user_id").select(*visits.columns, *details))
+    output = BatchLog(spark, run.own_output(spark), columns)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        known = F.broadcast(listed) if small else _own_entries(listed, batch)
+        output.append(batch.join(known, "user_id"), batch_id)
+
+    return RunningJob([run.start(visits, append)], output.read)
 
 
 def start_metric(

@@ -1,11 +1,11 @@
 """Results that need more than one aggregation, kept current under any lateness.
 
 Spark can chain streaming aggregations only behind a watermark, which drops late rows. A rollup
-writes each batch's partial aggregates to a ledger laid out by hour, and recomputes the result for
-just the stretch of time that the batch can have changed. Nothing is held in memory in between.
+writes each batch's partial aggregates to a ledger laid out by hour, recomputes just the results
+that the batch can have changed, and writes those that did. Nothing is held in memory in between.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,17 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import HOUR, Span, floor_epoch, within
+from signalyard.stores.batch_log import BatchLog
 from signalyard.stores.keyed_table import KeyedTable
-from signalyard.stores.schemas import column_definitions
+from signalyard.stores.schemas import column_definitions, conform
 from signalyard.streaming.runtime import RunningJob, StreamRun
 
 
+def _matched(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join on all columns of ``others``, with null equal to null."""
+    same = [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in others.columns]
+    return rows.join(others.toDF(*(f"other_{name}" for name in others.columns)), same, how)
+
+
 @dataclass(frozen=True)
 class Rollup:
     """Maintains ``output`` as ``finish`` applied to the partial aggregates of all batches.
 
     ``time`` is the partials' time column. A result row for time t may depend on partials from
-    t - ``reach`` seconds up to t.
+    t - ``reach`` seconds up to t, and only on those that agree with it in the ``scope`` columns.
     """
 
     run: StreamRun
@@ -31,41 +38,38 @@ class Rollup:
     finish: Callable[[DataFrame], DataFrame]
     output: KeyedTable
     reach: int = 0
+    scope: Sequence[str] = ()
 
     def add(self, partials: DataFrame, batch_id: int, /, **metrics: Column) -> dict[str, Any]:
-        """Take in one batch's distinct partial rows and return metrics over them.
-
-        A replayed batch writes the same ledger rows again, which changes nothing.
-        """
+        """Take in one batch's partial rows and return metrics over them; replays change nothing."""
         entries = partials.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        ledger = KeyedTable(
-            self.output.spark,
-            f"{self.run.checkpoint}/ledger",
-            column_definitions(entries),
-            keys=entries.columns,
-            time_key=self.time,
-            partition_keys=["batch_id"],
-        )
+        path = f"{self.run.checkpoint}/ledger"
+        ledger = BatchLog(self.output.spark, path, column_definitions(entries), self.time)
         epoch = F.unix_seconds(self.time)
         touched = F.struct(F.min(epoch), F.max(epoch), F.collect_set(floor_epoch(self.time, HOUR)))
-        seen = ledger.upsert(entries, _touched=touched, **metrics)
+        seen = ledger.append(entries, batch_id, _touched=touched, **metrics)
         first, last, hours = seen.pop("_touched")
         if hours:
-            self._refresh(ledger, (first, last + self.reach + 1), hours)
+            self._refresh(ledger, batch_id, (first, last + self.reach + 1), hours)
         return seen
 
-    def _refresh(self, ledger: KeyedTable, span: Span, hours: list[int]) -> None:
-        """Rewrite the results within a span that depend on partials of the given hours.
+    def _refresh(self, ledger: BatchLog, batch_id: int, span: Span, hours: list[int]) -> None:
+        """Bring up to date the results within a span that depend on a batch's hours and scopes.
 
-        Going by hours keeps one very late row from rewriting all that lies after it.
+        Going by hours keeps one very late row from recomputing all that lies after it.
         """
         offsets = range(0, self.reach + HOUR, HOUR)
         changed = {hour + offset for hour in hours for offset in offsets}
         needed = {hour - offset for hour in changed for offset in offsets}
         partials = ledger.read_hours(needed).where(within(self.time, span[0] - self.reach, span[1]))
         time = self.output.time_key
+        stored = self.output.read_hours(changed).where(within(time, *span))
+        if self.scope and batch_id:
+            scopes = partials.where(F.col("batch_id") == batch_id).select(*self.scope).distinct()
+            partials, stored = (_matched(rows, scopes, "left_semi") for rows in (partials, stored))
         stale = within(time, *span) & floor_epoch(time, HOUR).isin(changed)
-        self.output.upsert(self.finish(partials).where(stale))
+        fresh = conform(self.finish(partials).where(stale), self.output.schema)
+        self.output.upsert(_matched(fresh, stored, "left_anti"))
 
     def start(self, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> RunningJob:
         """Run the rollup over a stream, with ``summarize`` giving each batch's partials."""

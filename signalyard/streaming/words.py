@@ -110,6 +110,7 @@ def start_sliding_word_counts(
         lambda counts: window_changes(counts, length, slide),
         output,
         reach=length + slide,
+        scope=["word"],
     )
     job = rollup.start(posts, lambda batch: _word_counts(batch, slide))
     return RunningJob.combining(lambda log: log.where("change != 0").drop("change"), job)

@@ -120,3 +120,11 @@ def stated_in_sql(module: ModuleType):
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_written_between(before: DataFrame, after: DataFrame) -> list[tuple]:
+    """The rows added to a store between two reads, after checking that none was there already."""
+    read, earlier = after.sparkSession.read.parquet, set(before.inputFiles())
+    written = rows_of(read(*set(after.inputFiles()) - earlier))
+    assert set(written).isdisjoint(rows_of(read(*earlier)))
+    return written
