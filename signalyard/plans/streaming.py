@@ -1,6 +1,7 @@
 """Streaming jobs played over stored tables; each returns the job's final result."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from signalyard.streaming.log_source import count_logged_events
 from signalyard.streaming.replay import batch_bytes, replay, replay_spread
 from signalyard.streaming.runtime import StreamRun
 
-MAX_TOPIC_STREAMS = 8
-
 
 def _period_sql(time: str, seconds: int) -> str:
     return f"make_timestamp(epoch_us({time}) // {seconds}000000 * {seconds}000000)"
@@ -100,15 +99,13 @@ SELECT {_period_sql("logged_at", 2)} AS batch_start, count(*) AS event_count
 FROM conn_messages GROUP BY 1"""
 
 
-def stream_union_grep(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts per second that contain 'the', over one stream per topic.
-
-    The last stream also takes any topics beyond ``MAX_TOPIC_STREAMS``.
-    """
-    topic = F.col("topic")
-    names = load(spark, folder, "posts").select(topic).distinct().take(MAX_TOPIC_STREAMS)
-    own = [name for (name,) in names[:-1]]
-    shares = [*(topic == name for name in own), ~topic.isin(own)]
+def stream_union_grep(
+    spark: SparkSession, folder: str, topics: Sequence[str] | None = None
+) -> DataFrame:
+    """Posts per second that contain 'the', over one stream per topic; by default, all topics."""
+    if topics is None:
+        topics = [name for (name,) in load(spark, folder, "posts")[["topic"]].distinct().collect()]
+    shares = [F.col("topic") == name for name in sorted(set(topics))] or [F.isnull("topic")]
     posts = merge_streams([replay(spark, folder, "posts").where(share) for share in shares])
     return words.start_match_counts(posts, StreamRun.scratch(spark), "the").finish()
 

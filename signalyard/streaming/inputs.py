@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.sources.tables import SCHEMAS
-from signalyard.streaming.replay import batch_bytes
+from signalyard.streaming.replay import batch_bytes, file_stream
+
+BATCH_RECORDS_PER_CORE = 2_000_000
 
 _AS_TABLE = {
     "conn_messages": (
@@ -31,6 +33,18 @@ _AS_TABLE = {
 }
 
 
+def broker_options(source: str, cores: int) -> dict[str, str | int]:
+    """How a ``kafka://`` source is read: all that it holds, in batches that the cores can hold."""
+    address = urlsplit(source)
+    return {
+        "kafka.bootstrap.servers": address.netloc,
+        "subscribe": address.path.strip("/"),
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * cores,
+        "minPartitions": cores,
+    }
+
+
 def broker_records(messages: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as records."""
     return messages.select(
@@ -55,15 +69,13 @@ def _line_records(lines: DataFrame, topic: str) -> DataFrame:
 def _open_one(spark: SparkSession, source: str, table: str, file_format: str) -> DataFrame:
     address = urlsplit(source)
     if address.scheme == "kafka":
-        options = {"kafka.bootstrap.servers": address.netloc, "subscribe": address.path.strip("/")}
-        reader = spark.readStream.format("kafka").options(**options)
-        tasks = spark.sparkContext.defaultParallelism
-        records = broker_records(reader.option("minPartitions", tasks).load())
+        options = broker_options(source, spark.sparkContext.defaultParallelism)
+        records = broker_records(spark.readStream.format("kafka").options(**options).load())
     elif address.scheme == "socket":
         reader = spark.readStream.format("socket").options(host=address.hostname, port=address.port)
         records = _line_records(reader.load(), source)
     else:
-        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+        reader = file_stream(spark).option("maxBytesPerTrigger", batch_bytes(spark))
         if file_format != "text":
             return reader.schema(SCHEMAS[table]).format(file_format).load(source)
         records = _line_records(reader.text(source), source)
@@ -89,7 +101,7 @@ def open_stream(
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The ``raw_line``s of the text files that appear in a folder."""
-    reader = spark.readStream
+    reader = file_stream(spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(folder).withColumnRenamed("value", "raw_line")

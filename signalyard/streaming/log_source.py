@@ -2,11 +2,12 @@
 
 Unlike Spark's file source it can stop anywhere inside a segment, so a batch has a bounded size
 however large the files are, and its position is one (segment, byte) pair instead of a list of
-every file ever read. Segments never change once they appear, and later ones have later names.
-Only positions are planned centrally; the records are read by the tasks.
+every file ever read. Segments may lie in subfolders. They never change once they appear, and
+later ones have later paths. Only positions are planned centrally; tasks read the records.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -51,9 +52,10 @@ class SegmentLogReader(DataSourceStreamReader):
         files, root = FileSystem.from_uri(self.log)
         found = [files.get_file_info(root)]
         if found[0].type != FileType.File:
-            found = files.get_file_info(FileSelector(root))
+            found = files.get_file_info(FileSelector(root, recursive=True))
         for info in sorted(found, key=lambda info: info.path):
-            if info.is_file and info.base_name[0] not in "._" and info.path >= position["segment"]:
+            hidden = re.search(r"/[._]", info.path.removeprefix(root.rstrip("/")))
+            if info.is_file and not hidden and info.path >= position["segment"]:
                 start = position["byte"] if info.path == position["segment"] else 0
                 if start < info.size:
                     yield SegmentSlice(info.path, info.size, start, info.size)

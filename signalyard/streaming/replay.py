@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from signalyard import storage
 from signalyard.sources.tables import SCHEMAS, load, spread, table_path
@@ -11,18 +12,26 @@ from signalyard.workspace import work_folder
 BATCH_BYTES_PER_CORE = 2**30
 MIN_FILE_BYTES = 2**21
 
+# Spark skips a new file that is dated this long before the newest one; by default, a week.
+_MAX_FILE_AGE = "100000d"
+
 
 def batch_bytes(spark: SparkSession) -> int:
     """The most input that one batch should hold on this cluster."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file once, whatever its date."""
+    return spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+
+
 def replay(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Stream a table in place, in batches of a size that the cluster can hold."""
     path = table_path(folder, name)
     # The file source wants a folder or a pattern, so a single file is named by a pattern.
     source = f"{path[:-1]}[{path[-1]}]" if storage.is_file(spark, path) else path
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = file_stream(spark).schema(SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(source)
 
 
@@ -44,5 +53,5 @@ def replay_in_batches(spark: SparkSession, folder: str, name: str, batches: int
         path, files = work_folder(spark, "replay"), batches * per_batch
         table.repartition(files).write.parquet(path)
     batches = max(batches, math.ceil(size / batch_bytes(spark)))
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = file_stream(spark).schema(SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(path)

@@ -4,6 +4,7 @@ All posts and page views built here are made up.
 """
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -13,17 +14,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from signalyard.operators import joins
 from signalyard.plans import streaming as plans
 from signalyard.sources.local import local_table
 from signalyard.sources.tables import SCHEMAS
 from signalyard.streaming import audience, clickstream, experiment, log_source, online, tags, words
-from signalyard.streaming.inputs import broker_records, watch_lines
+from signalyard.streaming.inputs import broker_options, broker_records, open_stream, watch_lines
 from signalyard.streaming.replay import replay
 from signalyard.streaming.runtime import StreamRun
 from tests.support import (
     assert_matches_sql,
     at,
     rows_of,
+    rows_written_between,
     run_sql,
     stated_in_sql,
     write_parquet,
@@ -132,8 +135,47 @@ def test_a_very_late_row_rewrites_only_its_own_hours(spark, tmp_path):
     topic.deliver(views(1, 0, 5, 10), start)
     result = topic.deliver(views(2, 0, 10), start)
     assert_matches_sql(result, topic.folder, plans.STREAM_ACTIVE_USERS_SQL)
-    hours = sorted(Path(topic.run.output).glob("epoch_hour=*"))
-    assert [len(list(hour.iterdir())) for hour in hours] == [2, 2, 1, 1, 2, 2]
+    writes = Counter(folder.name for folder in Path(topic.run.output).glob("rows/*/epoch_hour=*"))
+    assert [writes[hour] for hour in sorted(writes)] == [2, 2, 1, 1, 2, 2]
+
+
+@pytest.mark.parametrize(
+    ("start", "changes"),
+    [(words.start_sliding_word_counts, 20 + 11), (tags.start_popular_tags, 30 + 5)],
+    ids=["entering and leaving", "long and short windows"],
+)
+def test_a_late_post_writes_only_the_rows_that_it_changes(spark, tmp_path, start, changes):
+    topic = Topic(spark, tmp_path, "posts")
+    before = topic.deliver([(n, at(n), "t", 1, f"#a #a #b w{n}") for n in range(0, 90, 3)], start)
+    after = topic.deliver([(99, at(30), "t", 1, "#a")], start)
+    written = rows_written_between(before, after)
+    assert len(written) == changes and all("#a" in row for row in written)
+
+
+def test_a_new_file_with_an_old_date_is_read(spark, tmp_path):
+    folder, run = tmp_path / "texts", StreamRun(str(tmp_path / "state"), str(tmp_path / "out"))
+    folder.mkdir()
+    for name, seconds in (("new", 2e9), ("old", 1e6)):
+        (folder / name).write_text(name)
+        os.utime(folder / name, (seconds, seconds))
+        posts = open_stream(spark, [str(folder)], "posts", "text")
+        counts = words.start_batch_word_counts(posts, run).finish()
+    assert rows_of(counts.drop("batch_start")) == [("new", 1), ("old", 1)]
+
+
+def test_every_topic_has_its_stream(spark, tmp_path):
+    folder = write_table(tmp_path, "posts", [(n, at(0), f"t{n}", 1, "the") for n in range(11)])
+    assert rows_of(plans.stream_union_grep(spark, folder)) == [(at(0), 11)]
+    assert rows_of(plans.stream_union_grep(spark, folder, ["t1", "t2"])) == [(at(0), 2)]
+
+
+def test_a_list_too_large_to_broadcast_finds_the_same_users(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    users = spark.range(8, 100).selectExpr("id AS user_id", "string(id) AS name")
+    seen = Topic(spark, tmp_path, "page_views").deliver(
+        EARLY_VIEWS, lambda lines, run: clickstream.start_metric("known-users", lines, run, users)
+    )
+    assert rows_of(seen) == [(3, at(3599), 8, "8")]
 
 
 def test_a_watermark_drops_only_what_is_too_late(spark, tmp_path):
@@ -165,6 +207,16 @@ def test_unknown_metric_is_rejected(spark, tables):
         clickstream.start_metric("bounce", replay(spark, tables, "page_views"), None)
 
 
+def test_a_topic_is_read_from_its_start_in_bounded_batches():
+    assert broker_options("kafka://broker:9092/reports,more", cores=4) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "reports,more",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 8_000_000,
+        "minPartitions": 4,
+    }
+
+
 def test_broker_rows_become_records(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -200,6 +252,14 @@ def test_heavy_users_stay_within_their_error(spark, tmp_path, crowd):
         assert estimate >= exact_count
 
 
+def test_heavy_users_query_ranks_like_an_exact_count(spark, tables):
+    exact = "SELECT user_id, count(*) n FROM posts GROUP BY 1 HAVING user_id IS NOT NULL"
+    leaders = run_sql(tables, f"{exact} ORDER BY n DESC, user_id LIMIT 10").to_pylist()
+    overall = [row for row in rows_of(plans.stream_heavy_users(spark, tables)) if row[0] is None]
+    assert [row[2:4] for row in overall] == [(row["user_id"], row["n"]) for row in leaders]
+    assert all(estimate >= count for *_, count, _, estimate in overall)
+
+
 def test_distinct_users_ignore_repeats_and_batch_cuts(spark, tmp_path, crowd):
     topic = Topic(spark, tmp_path, "posts")
     topic.deliver(crowd[:40_000:-1], audience.start_distinct_users)
@@ -256,6 +316,14 @@ def test_experiment_can_end_itself(spark, tmp_path, reports, options, cause):
     assert reports("experiment") == [{"batch": 0, "stopped_by": cause}]
 
 
+def test_log_source_reads_subfolders_but_not_hidden_ones(spark, tmp_path):
+    tables = tmp_path / "_tables"
+    for folder in ("day=1", "day=2/hour=0", "_temporary/0", "day=2/.staging"):
+        segment = tables / "conn_messages.parquet" / folder / "0.parquet"
+        write_parquet(segment, SCHEMAS["conn_messages"], [(1, at(0), None, None)] * 5)
+    assert rows_of(plans.stream_source_event_count(spark, str(tables))) == [(at(0), 10)]
+
+
 def test_log_source_resumes_after_a_failure(spark, tmp_path, reports):
     log, flag = tmp_path / "conn_messages.parquet", tmp_path / "failed once"
     for segment in range(2):
