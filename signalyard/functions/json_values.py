@@ -3,12 +3,14 @@
 A variant tells an absent key (SQL null) from a JSON null, and the number 7 from the text "7".
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of text"
+# Drawn anew by every process, so that no text can bring the mark along.
+_END_MARK = secrets.token_hex(8)
 
 
 def with_parsed(

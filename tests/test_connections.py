@@ -20,6 +20,7 @@ from tests.support import (
     executed_plan,
     numbered,
     rows_of,
+    rows_written_between,
     stated_in_sql,
     write_parquet,
     write_table,
@@ -62,6 +63,8 @@ VERDICTS = [
     ("[]", "dropped"),
     ("", "dropped"),
     (None, "dropped"),
+    (GOOD + ',"end of text"] junk', "dropped"),
+    (report_text('{"is_appa": 1},"end of text"]'), "quarantined"),
 ]
 
 RECORDS = [(n, at(n * 7), None, text) for n, (text, _) in enumerate(VERDICTS)]
@@ -99,6 +102,39 @@ def test_verdicts(spark, odd_tables):
     assert [(text, verdicts[n]) for n, (text, _) in enumerate(VERDICTS)] == VERDICTS
 
 
+def test_flat_rows_and_counts_by_hand(spark, tmp_path):
+    texts = [
+        report_text({"is_appa": 0, "svrip": "192.0.2.1", "server_type": 100}),
+        report_text({"is_appa": 1, "svrip": "192.0.2.1 ", "server_type": "101"}),
+        report_text(json.dumps({"is_appa": 1, "svrip": " ", "server_type": 100}), ct_code=5),
+        report_text({"is_appa": "0", "res_errorcode": 7}, "msg_server_con"),
+        report_text({"is_appa": 1}, "room_enter"),
+    ]
+    records = [(n, at(n), None, text) for n, text in enumerate(texts)]
+    write_table(tmp_path, "conn_messages", [records[0], *records, (9, at(60), None, texts[3])])
+    folder, failed, connected = write_directory(tmp_path), "msg_server_fail", "msg_server_con"
+    assert rows_of(plans.message_flatten(spark, folder)) == [
+        (0, at(0), "web", "1", failed, 0, "192.0.2.1", "svr_ip_valid", -1, 100),
+        (0, at(0), "web", "1", failed, 0, "192.0.2.1", "svr_ip_valid", -1, 100),
+        (1, at(1), "web", "1", failed, 1, "192.0.2.1 ", "svr_ip_invalid", -1, 101),
+        (2, at(2), None, "1", failed, 1, "svr_ip_null", "svr_ip_null", -1, 100),
+        (3, at(3), "web", "1", connected, 0, "svr_ip_missing", "svr_ip_missing", 7, -1),
+        (9, at(60), "web", "1", connected, 0, "svr_ip_missing", "svr_ip_missing", 7, -1),
+    ]
+    assert rows_of(plans.connection_slice_counts(spark, folder)) == [
+        (at(0), 5, 4, 1, 2, 1, 0, 1),
+        (at(60), 1, 0, 1, 0, 0, 0, 0),
+    ]
+    assert rows_of(plans.server_failure_counts(spark, folder)) == [
+        (at(0), "appa_gateway_fail", "svr_ip_null", 1, 1),
+        (at(0), "direct_gateway_fail", "192.0.2.1", 2, 4),
+        (at(0), "direct_msgrepeater_fail", "192.0.2.1 ", 1, 4),
+        (at(0), "total_fail", "192.0.2.1", 2, 5),
+        (at(0), "total_fail", "192.0.2.1 ", 1, 5),
+        (at(0), "total_fail", "svr_ip_null", 1, 5),
+    ]
+
+
 def test_last_of_repeated_keys_counts(spark):
     text = GOOD.replace('"is_appa": 0', '"is_appa": "x", "is_appa": 1').replace("[{", '[{"ip": 1,')
     records = spark.createDataFrame([(text,)], "msg_value string")
@@ -146,6 +182,10 @@ def test_stream_survives_stops_replays_and_late_rows(spark, tmp_path, reports):
     batches = reports("connection batch")
     assert [(b["batch"], b["intact_count"]) for b in batches] == [(0, 6), (0, 6), (1, 6)]
 
+    later = deliver("one more", [(101, at(1), None, GOOD), (102, at(200), None, GOOD)])
+    assert_matches_sql(later, folder, plans.CONNECTION_QUALITY_STREAM_SQL)
+    assert set(rows_written_between(points, later)) == set(rows_of(later)) - set(rows_of(points))
+
 
 def test_rerun_withdraws_displaced_places_and_leaves_other_hours(spark, tmp_path):
     store = PointStore(spark, str(tmp_path))
