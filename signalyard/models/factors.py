@@ -25,18 +25,17 @@ class Factorisation:
 
 
 class Census(NamedTuple):
-    """The size of a rating matrix, and the most ratings that one user or movie has."""
+    """The size of a rating matrix."""
 
     ratings: int
     users: int
     movies: int
-    heaviest: int
 
     @classmethod
     def take(cls, ratings: DataFrame) -> Self:
         """Count ratings, of which there must be some, in one pass."""
         sizes = ratings.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id").count()
-        counts = ("sum(count) DIV 2", "count(user_id)", "count(movie_id)", "max(count)")
+        counts = ("sum(count) DIV 2", "count(user_id)", "count(movie_id)")
         census = cls(*sizes.selectExpr(*counts).first())
         if not census.ratings:
             raise ValueError("there are no ratings to learn from")

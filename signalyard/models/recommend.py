@@ -1,8 +1,5 @@
 """Movie recommenders by matrix factorisation, over ``user_id``, ``movie_id`` and ``rating``."""
 
-import math
-
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ from signalyard.operators.sampling import held_out
 from signalyard.reporting import report
 from signalyard.session import concurrently
 from signalyard.sources.ratings import with_titles
-from signalyard.workspace import enable_checkpoints, pin, pin_and_measure
+from signalyard.workspace import pin, pin_and_measure
 
 # Ratings above this mean that the user liked the movie.
 NEUTRAL_RATING = 2.5
@@ -25,47 +22,12 @@ NEUTRAL_RATING = 2.5
 DISLIKED, RECOMMENDED = 1.0, 4.0
 REPORTED_FALSE_POSITIVES = 100
 
-# Spark's solver cuts the matrix into a square grid, whose cells should be about this full.
-RATINGS_PER_CELL = 12_000
-# It keeps all ratings of a user or movie in one task, which does no harm up to this many.
-MAX_RATINGS_OF_ONE = 2_000_000
-
-
-def _grid_side(census: Census) -> int:
-    return math.ceil(math.sqrt(census.ratings / RATINGS_PER_CELL))
-
-
-def _block_least_squares(
-    ratings: DataFrame, census: Census, settings: Factorisation, implicit: bool
-) -> Factors:
-    enable_checkpoints(ratings.sparkSession)
-    learner = ALS(
-        userCol="user_id",
-        itemCol="movie_id",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.penalty,
-        implicitPrefs=implicit,
-        seed=settings.seed,
-    )
-    model = learner.setNumBlocks(_grid_side(census)).fit(ratings)
-    factors = "CAST(features AS array<double>) AS factors"
-    return Factors(
-        model.userFactors.selectExpr("id AS user_id", factors),
-        model.itemFactors.selectExpr("id AS movie_id", factors),
-    )
-
 
 def fit_factors(
     ratings: DataFrame, census: Census, settings: Factorisation, path: str, implicit: bool = False
 ) -> Factors:
-    """Fit a model, save it at ``path`` and return it as read from there.
-
-    Ratings that one user or movie dominates go to the slower solver that splits them up.
-    """
-    dominated = census.heaviest > max(MAX_RATINGS_OF_ONE, census.ratings / _grid_side(census))
-    solver = alternating_ridge if dominated else _block_least_squares
-    solver(ratings, census, settings, implicit).save(path)
+    """Fit a model, save it at ``path`` and return it as read from there."""
+    alternating_ridge(ratings, census, settings, implicit).save(path)
     return Factors.load(ratings.sparkSession, path)
 
 

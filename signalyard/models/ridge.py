@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import stable_uniform
 from signalyard.models.factors import Census, Factorisation, Factors
-from signalyard.operators.blocks import as_lists, as_numpy, sum_over_blocks
+from signalyard.operators.blocks import as_lists, as_numpy
 from signalyard.operators.joins import ResidentTable, fits_broadcast, resident
 from signalyard.reporting import report
 from signalyard.workspace import pin, pin_and_measure, release
@@ -78,30 +78,46 @@ def _movie_join(
             yield by_movie.join
 
 
+def _written(
+    factors: DataFrame, rank: int, implicit: bool
+) -> tuple[DataFrame, np.ndarray, float | None]:
+    """Factors as a table, the pull of unrated pairs on the other side, and the ratings' error."""
+    if not implicit:
+        error = F.expr("sqrt(sum(squared_error) / sum(rating_count))")
+        table, seen = pin_and_measure(factors, rmse=error)
+        return table, np.zeros((rank, rank)), seen["rmse"]
+    upper, left = np.triu_indices(rank)
+    sums = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i, j in zip(upper, left))
+    table, seen = pin_and_measure(factors, products=F.expr(f"array({sums})"))
+    background = np.empty((rank, rank))
+    background[upper, left] = background[left, upper] = seen["products"]
+    return table, background, None
+
+
 def alternating_ridge(
     ratings: DataFrame, census: Census, settings: Factorisation, implicit: bool = False
 ) -> Factors:
     """Solve all movies and then all users, repeatedly; both tables also have ``rating_count``."""
     rank, weighted = settings.rank, _weighted(ratings, implicit)
 
-    def solved(side: str, fixed: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        background = np.zeros((rank, rank))
-        if implicit:
-            background = sum_over_blocks(fixed.select("factors"), lambda f: f.T @ f, (rank, rank))
-        return _solve(join(fixed), side, background, settings.penalty)
+    def solved(rated: DataFrame, side: str, background: np.ndarray) -> tuple:
+        return _written(_solve(rated, side, background, settings.penalty), rank, implicit)
 
     start = F.array(*(stable_uniform(settings.seed + place, "user_id") for place in range(rank)))
-    users = ratings.select("user_id").distinct().withColumn("factors", start)
-    error = F.expr("sqrt(sum(squared_error) / sum(rating_count))")
+    users = movies = ratings.select("user_id").distinct().withColumn("factors", start)
+    background = np.zeros((rank, rank))
+    if implicit:
+        users, background, _ = _written(users, rank, implicit)
     with (
         resident(weighted, "user_id", census.ratings) as by_user,
         _movie_join(by_user, weighted, census, rank) as with_movies,
     ):
         for iteration in range(1, settings.iterations + 1):
-            movies = pin(solved("movie_id", users, by_user.join))
-            release(users)
-            users, fit = pin_and_measure(solved("user_id", movies, with_movies), rmse=error)
-            report("ridge iteration", iteration=iteration, **({} if implicit else fit))
+            replaced = users, movies
+            movies, background, _ = solved(by_user.join(users), "movie_id", background)
+            users, background, error = solved(with_movies(movies), "user_id", background)
+            release(*replaced)
+            report("ridge iteration", iteration=iteration, rmse=error)
     return Factors(users.drop("squared_error"), movies.drop("squared_error"))
 
 

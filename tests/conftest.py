@@ -35,6 +35,12 @@ def tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    """The folder of tables that are large enough for models to generalise."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_points(spark, tmp_path_factory) -> str:
     """A folder with a small table of labelled points, odd ones among them."""

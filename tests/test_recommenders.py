@@ -15,6 +15,7 @@ from tests.points import columns_of
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    at,
     executed_plan,
     numbered,
     rows_of,
@@ -56,6 +57,17 @@ def test_query_matches_sql(spark, tables, odd_tables, reports, query, sql):
     assert reports("movie catalogue")[-1] == {"movies": 2, "rejected_lines": 4}
 
 
+def test_ratings_and_titles_by_hand(spark, tmp_path):
+    lines = ["7::01::4.5::1704067200", "7::2::3::1704067201", "8::4::0.5::1704067202"]
+    write_table(tmp_path, "rating_lines", numbered([*lines, *ODD_RATINGS, "7::1::4.::0"]))
+    folder = write_table(tmp_path, "movie_lines", numbered(MOVIES))
+    assert rows_of(plans.ratings_load(spark, folder)) == [
+        (1, 7, 1, 4.5, at(0), "First", ("A", "B", "")),
+        (2, 7, 2, 3.0, at(1), None, None),
+        (3, 8, 4, 0.5, at(2), "", ("D",)),
+    ]
+
+
 def test_rating_predictor_fits_and_marks_false_positives(spark, tables, reports):
     result = plans.movie_recommender(spark, tables).toPandas()
     training, test = result[~result.held_out], result[result.held_out]
@@ -70,6 +82,12 @@ def test_rating_predictor_fits_and_marks_false_positives(spark, tables, reports)
     assert (sizes["users"], sizes["test_rows"]) == (result.user_id.nunique(), len(test))
 
 
+def test_held_out_ratings_are_predicted_once_there_are_enough(spark, large_tables):
+    result = plans.movie_recommender(spark, large_tables).toPandas()
+    test = result[result.held_out]
+    assert root_mean_square(test.prediction - test.rating) < 0.8 * result.rating.std()
+
+
 @pytest.mark.parametrize("query", [plans.movie_recommender, plans.movie_recommender_implicit])
 def test_repeated_pairs_stay_and_unseen_ones_get_no_prediction(spark, odd_tables, query):
     result = query(spark, odd_tables).toPandas()
@@ -127,8 +145,6 @@ def test_ridge_factors_lower_the_error_with_every_iteration(spark, tables, repor
 def test_a_dominant_movie_is_split_and_users_are_still_solved_exactly(
     spark, odd_tables, tmp_path, monkeypatch, reports, implicit
 ):
-    monkeypatch.setattr(recommend, "MAX_RATINGS_OF_ONE", 50)
-    monkeypatch.setattr(recommend, "RATINGS_PER_CELL", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     rated = ratings(spark, odd_tables).selectExpr("* EXCEPT (rating)", "rating - 2.5 AS rating")
