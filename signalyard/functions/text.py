@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = r"\s+"
+
 
 def space_pieces(text: Column | str) -> Column:
     """The pieces between single spaces, empty ones included; null for a null text."""
@@ -24,6 +26,6 @@ def runs_between(text: Column | str, separator: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
 
 
-def lowercase_words(text: Column | str) -> Column:
-    """The runs between ASCII white space in the lower-cased text."""
-    return runs_between(F.lower(text), r"\s+")
+def lowercase_words(text: Column | str, separator: str = WHITE_SPACE) -> Column:
+    """The runs between ASCII white space, or another pattern, in the lower-cased text."""
+    return runs_between(F.lower(text), separator)

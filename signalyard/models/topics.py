@@ -4,17 +4,21 @@ Every iteration is one pass over all documents. Tasks share each document's word
 topics and send back only the totals per term and topic, whose size the vocabulary bounds.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.features.text import fit_vocabulary, term_counts
 from signalyard.functions.distributions import exp_digamma
-from signalyard.operators.blocks import equal_length_blocks, sum_over_batches
+from signalyard.operators.blocks import as_lists, equal_length_blocks, sum_over_batches
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
 from signalyard.session import tasks_for_rows
@@ -22,12 +26,38 @@ from signalyard.sources.local import local_table
 from signalyard.workspace import pin_and_measure
 
 STEPS_PER_DOCUMENT = 15
+TOP_TERMS = 10
+
+
+@dataclass(frozen=True)
+class TopicSettings:
+    """The model's size and its Dirichlet priors, on a text's topics and on a topic's terms."""
+
+    topics: int = 20
+    vocabulary_size: int = 10_000
+    iterations: int = 10
+    text_prior: float | None = None
+    term_prior: float | None = None
+    seed: int = SEED
+
+    def __post_init__(self):
+        if min(self.topics, self.vocabulary_size, self.iterations) < 1 or min(self.priors()) <= 0:
+            raise ValueError("the sizes and the priors must be positive")
+
+    def priors(self) -> list[float]:
+        """Both priors; one that is not given is one over the number of topics."""
+        given = (self.text_prior, self.term_prior)
+        return [1 / self.topics if prior is None else prior for prior in given]
 
 
 def _mean(concentrations: np.ndarray) -> np.ndarray:
     return concentrations / concentrations.sum(axis=1, keepdims=True)
 
 
+def _term_weights(topics: np.ndarray) -> np.ndarray:
+    return (exp_digamma(topics) / exp_digamma(topics.sum(axis=1, keepdims=True))).T.copy()
+
+
 def _share_out(counts: np.ndarray, weights: np.ndarray, prior: float) -> np.ndarray:
     """Counts by document and term, divided among the topics that give the terms these weights."""
     mixtures = np.ones_like(weights[:, 0])
@@ -40,8 +70,7 @@ def _share_out(counts: np.ndarray, weights: np.ndarray, prior: float) -> np.ndar
 
 def _read_corpus(corpus: DataFrame, topics: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
     """Every topic's expected uses of each term, and the corpus's log-likelihood."""
-    weights = (exp_digamma(topics) / exp_digamma(topics.sum(axis=1, keepdims=True))).T.copy()
-    chances = _mean(topics).T.copy()
+    weights, chances = _term_weights(topics), _mean(topics).T.copy()
 
     def summarize(*columns: pa.ListArray) -> np.ndarray:
         uses, likelihood = np.zeros(weights.shape), 0.0
@@ -56,68 +85,103 @@ def _read_corpus(corpus: DataFrame, topics: np.ndarray, prior: float) -> tuple[n
     return sums[:-1].reshape(weights.shape).T, float(sums[-1])
 
 
-def fit_topics(
-    corpus: DataFrame, count: int, terms: int, iterations: int, seed: int
-) -> tuple[np.ndarray, float]:
-    """Each topic's chance of every term, and the log-likelihood of the corpus under them.
+def fit_topics(corpus: DataFrame, terms: int, settings: TopicSettings) -> tuple[np.ndarray, float]:
+    """Each topic's Dirichlet weight on every term, and the log-likelihood of the corpus.
 
     The corpus has the ``term_indices`` and ``term_counts`` of every document.
     """
-    prior = 1 / count
-    topics = np.random.default_rng(seed).gamma(100, 0.01, (count, terms))
-    uses, likelihood = _read_corpus(corpus, topics, prior)
-    for iteration in range(1, iterations + 1):
-        topics = prior + uses
-        uses, likelihood = _read_corpus(corpus, topics, prior)
+    text_prior, term_prior = settings.priors()
+    topics = np.random.default_rng(settings.seed).gamma(100, 0.01, (settings.topics, terms))
+    uses, likelihood = _read_corpus(corpus, topics, text_prior)
+    for iteration in range(1, settings.iterations + 1):
+        topics = term_prior + uses
+        uses, likelihood = _read_corpus(corpus, topics, text_prior)
         report("topic iteration", iteration=iteration, log_likelihood=likelihood)
-    return _mean(topics), likelihood
-
-
-def _leading_terms(chances: np.ndarray, vocabulary: DataFrame, count: int) -> DataFrame:
-    words = dict(vocabulary.select("term_index", "word").collect())
-    rows = [
-        (topic, rank, words[term], chances[topic, term])
-        for topic, order in enumerate(np.argsort(-chances, kind="stable"))
-        for rank, term in enumerate(order[:count], start=1)
-    ]
-    columns = "topic int, term_rank int, term string, weight double"
-    return local_table(vocabulary.sparkSession, rows, columns)
-
-
-def find_topics(
-    documents: DataFrame,
-    key: str,
-    topics: int = 20,
-    vocabulary_size: int = 10_000,
-    terms_per_topic: int = 10,
-    iterations: int = 10,
-    more_stop_words: Sequence[str] = (),
-    seed: int = SEED,
-) -> DataFrame:
-    """Each ``topic``'s leading terms among the documents' ``words``, English stop words aside.
-
-    Every row also carries the corpus's size and its log-likelihood per document.
-    """
-    remover = StopWordsRemover(inputCol="words", outputCol="kept", caseSensitive=True)
-    remover.setStopWords([*remover.getStopWords(), *more_stop_words])
-    content = remover.transform(documents).selectExpr(key, "kept AS words")
-    vocabulary, sizes = pin_and_measure(
-        fit_vocabulary(content, vocabulary_size),
-        vocabulary_size=F.count("*"),
-        token_count=F.sum("occurrences"),
-    )
-    if not sizes["vocabulary_size"]:
-        raise ValueError("the documents hold no words but stop words")
-    tasks = tasks_for_rows(documents.sparkSession, sizes["token_count"])
-    corpus, seen = pin_and_measure(
-        term_counts(content, key, vocabulary).repartition(tasks, key).drop(key),
-        document_count=F.count_if(F.size("term_indices") > 0),
-    )
-    chances, total = fit_topics(corpus, topics, sizes["vocabulary_size"], iterations, seed)
-    likelihood = total / seen["document_count"]
-    report("topic model", **seen, **sizes, log_likelihood_per_document=likelihood)
-    return (
-        _leading_terms(chances, vocabulary, terms_per_topic)
-        .withColumns({name: F.lit(size).cast("bigint") for name, size in (seen | sizes).items()})
-        .withColumn("log_likelihood_per_document", F.lit(likelihood))
-    )
+    return topics, likelihood
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """Fitted topics, with the ``corpus`` of keyed term counts that they were fitted to."""
+
+    corpus: DataFrame
+    words: dict[int, str]
+    topics: np.ndarray
+    text_prior: float
+    sizes: dict[str, int]
+    log_likelihood: float
+
+    @classmethod
+    def fit(
+        cls,
+        documents: DataFrame,
+        key: str,
+        stop_words: Sequence[str],
+        settings: TopicSettings = TopicSettings(),
+    ) -> Self:
+        """Find topics among the commonest of the documents' ``words`` that are no stop words."""
+        kept = F.filter("words", lambda word: ~word.isin(list(stop_words)))
+        content = documents.select(key, kept.alias("words"))
+        vocabulary, sizes = pin_and_measure(
+            fit_vocabulary(content, settings.vocabulary_size),
+            vocabulary_size=F.count("*"),
+            token_count=F.coalesce(F.sum("occurrences"), F.lit(0)),
+        )
+        tasks = tasks_for_rows(documents.sparkSession, sizes["token_count"])
+        corpus, seen = pin_and_measure(
+            term_counts(content, key, vocabulary).repartition(tasks, key),
+            document_count=F.count_if(F.size("term_indices") > 0),
+        )
+        topics, total = fit_topics(corpus.drop(key), max(sizes["vocabulary_size"], 1), settings)
+        words = dict(vocabulary.select("term_index", "word").collect())
+        model = cls(corpus, words, topics, settings.priors()[0], seen | sizes, total)
+        report(
+            "topic model",
+            **model.sizes,
+            log_likelihood=total,
+            perplexity=math.exp(-total / max(sizes["token_count"], 1)),
+            top_terms=[[words[term] for term in terms] for terms in model._ranked(TOP_TERMS)],
+        )
+        return model
+
+    def _ranked(self, count: int) -> np.ndarray:
+        return np.argsort(-self.topics, kind="stable")[:, : min(count, len(self.words))]
+
+    def leading_terms(self, count: int = TOP_TERMS) -> DataFrame:
+        """Each ``topic``'s likeliest terms, with the corpus's size and mean log-likelihood."""
+        chances = _mean(self.topics)
+        rows = [
+            (topic, rank, self.words[term], chances[topic, term])
+            for topic, terms in enumerate(self._ranked(count))
+            for rank, term in enumerate(terms, start=1)
+        ]
+        columns = "topic int, term_rank int, term string, weight double"
+        likelihood = self.log_likelihood / max(self.sizes["document_count"], 1)
+        return (
+            local_table(self.corpus.sparkSession, rows, columns)
+            .withColumns({name: F.lit(size).cast("bigint") for name, size in self.sizes.items()})
+            .withColumn("log_likelihood_per_document", F.lit(likelihood))
+        )
+
+    def mixtures(self) -> DataFrame:
+        """Each document's key, ``term_count`` and expected ``topic_shares``, null without terms."""
+        weights, prior = _term_weights(self.topics), self.text_prior
+
+        @F.arrow_udf("term_count int, topic_shares array<double>")
+        def infer(indices: pa.Array, counts: pa.Array) -> pa.Array:
+            owners = pa.ListArray.from_arrays(indices.offsets, indices.value_parent_indices())
+            totals = np.zeros(len(indices), np.int32)
+            uses = np.zeros((len(indices), weights.shape[1]))
+            for terms, amounts, rows in equal_length_blocks(indices, counts, owners):
+                totals[rows[:, 0]] = amounts.sum(axis=1)
+                uses[rows[:, 0]] = _share_out(amounts, weights[terms], prior).sum(axis=1)
+            shares = pc.if_else(totals > 0, as_lists(_mean(prior + uses)), None)
+            return pa.StructArray.from_arrays([totals, shares], ["term_count", "topic_shares"])
+
+        inferred = self.corpus.withColumn("inferred", infer("term_indices", "term_counts"))
+        return inferred.select(self.corpus.columns[0], "inferred.*")
+
+
+def english_stop_words() -> list[str]:
+    """Spark's list of English stop words."""
+    return StopWordsRemover.loadDefaultStopWords("english")

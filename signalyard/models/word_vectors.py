@@ -1,66 +1,128 @@
-"""Word vectors, learned from documents that are lists of ``words``."""
+"""Word vectors, learned from documents that are lists of ``words``.
 
-import math
+Skip-gram training implicitly factorises the pointwise mutual information of words and their
+neighbours (Levy and Goldberg, 2014). Here that matrix is counted outright and factorised by
+subspace iteration, which takes only joins and sums: the vectors stay in a table, and no task ever
+holds the vocabulary.
+"""
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.numbers import ratio, stable_uniform
+from signalyard.functions.vectors import dot, squared_distance
+from signalyard.operators.blocks import as_lists, as_numpy, sum_over_blocks
+from signalyard.operators.joins import lookup_side, measured_lookup, resident
 from signalyard.operators.keyed import count_elements
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
-from signalyard.session import tasks_for_rows
 from signalyard.sources.local import local_table
-from signalyard.workspace import pin_and_measure
+from signalyard.workspace import pin, pin_and_measure, release
 
-# Every task holds all word vectors, so the rarest words beyond this number get none.
-MAX_VECTOR_WORDS = 1_000_000
 
-# A small corpus is read several times, until the learner has seen about this many words.
-MIN_TRAINING_WORDS = 200_000
-MAX_PASSES = 10
+def _summed(size: int, weight: str) -> Column:
+    """An aggregate: the weighted sum of the ``vector``s, with null ones as zeros."""
+    sums = (f"coalesce(sum({weight} * vector[{place}]), 0D)" for place in range(size))
+    return F.expr(f"array({', '.join(sums)}) AS vector")
 
 
-def fit_word_vectors(
-    documents: DataFrame, size: int = 32, min_count: int = 2, seed: int = SEED
-) -> Word2VecModel:
-    """Learn a vector for every word that occurs at least ``min_count`` times, by skip-grams."""
-    counts, seen = pin_and_measure(
-        count_elements(documents, F.col("words"), "word", "uses").where(F.col("uses") >= min_count),
-        words=F.count("*"),
-        tokens=F.sum("uses"),
+def _neighbours(documents: DataFrame, window: int) -> DataFrame:
+    """How often each ``word`` has each ``neighbour`` within the window, on either side."""
+    following = f"(word, place) -> struct(word, slice(words, place + 2, {window}) AS later)"
+    pairs = documents.selectExpr(f"inline(transform(words, {following}))")
+    pairs = pairs.selectExpr("word", "explode(later) AS other")
+    both_ways = pairs.selectExpr("stack(2, word, other, other, word) AS (word, neighbour)")
+    return both_ways.groupBy("word", "neighbour").count()
+
+
+def _associations(neighbours: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The positive mutual information of known words, trusted more the more often it was seen."""
+    totals = neighbours.groupBy("word").agg(F.sum("count").alias("total"))
+    known, seen = measured_lookup(totals.join(vocabulary, "word"), pairs=F.sum("total"))
+    information = f"ln(count / total * {seen['pairs'] or 0} / other_total)"
+    return (
+        neighbours.join(known, "word")
+        .join(known.toDF("neighbour", "other_total"), "neighbour")
+        .selectExpr("word", "neighbour", f"{information} * log1p(count) AS weight")
+        .where("weight > 0")
     )
-    if not seen["words"]:
-        raise ValueError(f"no word occurs {min_count} times")
-    if seen["words"] > MAX_VECTOR_WORDS:
-        share = MAX_VECTOR_WORDS / seen["words"]
-        min_count = int(counts.approxQuantile("uses", [1 - 0.99 * share], 0.01 * share)[0]) + 1
-    report("word vectors", min_count=min_count, **seen)
-    return Word2Vec(
-        inputCol="words",
-        outputCol="vector",
-        vectorSize=size,
-        minCount=min_count,
-        numPartitions=tasks_for_rows(documents.sparkSession, seen["tokens"]),
-        maxIter=min(math.ceil(MIN_TRAINING_WORDS / seen["tokens"]), MAX_PASSES),
-        seed=seed,
-    ).fit(documents)
 
 
-def word_vectors(model: Word2VecModel) -> DataFrame:
-    """Every ``word`` with its ``vector``."""
-    return model.getVectors().withColumn("vector", vector_to_array("vector"))
+def _balanced(vectors: DataFrame, size: int, power: float) -> DataFrame:
+    """The vectors on their principal axes, each axis scaled to its spread to the given power."""
+    products = sum_over_blocks(vectors.select("vector"), lambda v: v.T @ v, (size, size))
+    squares, axes = np.linalg.eigh(products)
+    real = squares > 1e-12 * squares[-1]
+    turn = (axes * real * np.where(real, squares, 1) ** ((power - 1) / 2))[:, ::-1]
+
+    @F.arrow_udf("array<double>")
+    def turned(rows: pa.Array) -> pa.Array:
+        return as_lists(as_numpy(rows) @ turn)
+
+    return vectors.withColumn("vector", turned("vector"))
+
+
+def fit_word_vectors(
+    documents: DataFrame,
+    size: int = 32,
+    min_count: int = 2,
+    window: int = 5,
+    passes: int = 5,
+    seed: int = SEED,
+) -> DataFrame:
+    """A ``vector`` for every ``word`` that occurs at least ``min_count`` times.
+
+    A word that never has such a neighbour gets zeros.
+    """
+    if min(size, window, passes) < 1:
+        raise ValueError("the size, the window and the passes must be positive")
+    uses = count_elements(documents, F.col("words"), "word", "uses")
+    frequent = uses.where(F.col("uses") >= min_count).select("word")
+    vocabulary, seen = pin_and_measure(frequent, words=F.count("*"))
+    if not seen["words"]:
+        raise ValueError(f"no word occurs {min_count} times")
+    neighbours = pin(_neighbours(documents, window))
+    # A link of weight 0 from each word to itself keeps it in every pass.
+    stay = vocabulary.selectExpr("word", "word AS neighbour", "0D AS weight")
+    links, counted = pin_and_measure(
+        _associations(neighbours, vocabulary).union(stay), links=F.count("*")
+    )
+    report("word vectors", min_count=min_count, **seen, **counted)
+    places = F.sequence(F.lit(1), F.lit(size))
+    start = F.transform(places, lambda place: stable_uniform(seed, "word", place) - 0.5)
+    vectors, summed = vocabulary.withColumn("vector", start), vocabulary
+    with resident(links, "neighbour", counted["links"]) as matrix:
+        for done in range(1, passes + 1):
+            received = matrix.join(vectors.withColumnRenamed("word", "neighbour"))
+            earlier, summed = summed, pin(received.groupBy("word").agg(_summed(size, "weight")))
+            release(earlier)
+            vectors = _balanced(summed, size, power=0.5 if done == passes else 0)
+    vectors = pin(vectors)
+    release(neighbours, links, summed)
+    return vectors
 
 
-def text_vectors(model: Word2VecModel, documents: DataFrame) -> DataFrame:
-    """Replace ``words`` by the mean of their vectors; an unknown word counts as zeros."""
-    return model.transform(documents).withColumn("vector", vector_to_array("vector")).drop("words")
+def text_vectors(vectors: DataFrame, documents: DataFrame, key: str) -> DataFrame:
+    """The mean ``vector`` of each document's words; an unknown word counts as zeros."""
+    size = len(vectors.first()["vector"])
+    share = ratio(F.lit(1), F.size("words")).alias("share")
+    words = documents.select(key, share, "words").select(key, "share", F.explode_outer("words"))
+    found = words.toDF(key, "share", "word").join(lookup_side(vectors), "word", "left")
+    return found.groupBy(key).agg(_summed(size, "share"))
 
 
-def nearest_words(model: Word2VecModel, word: str, count: int) -> DataFrame:
+def nearest_words(vectors: DataFrame, word: str, count: int) -> DataFrame:
     """The words nearest to the given one, by cosine ``similarity``, with their ``synonym_rank``."""
-    found = model.findSynonyms(word, count)
-    rows = [(word, rank, *neighbour) for rank, neighbour in enumerate(found.collect(), start=1)]
+    own = vectors.where(F.col("word") == word).first()
+    if own is None:
+        raise ValueError(f"{word!r} has no vector")
+    target = np.array(own["vector"])
+    lengths = F.sqrt(squared_distance("vector", 0 * target)) * float(np.linalg.norm(target))
+    similarity = ratio(dot("vector", target), lengths).alias("similarity")
+    others = vectors.where(F.col("word") != word).select("word", similarity)
+    found = others.orderBy(F.desc("similarity"), "word").take(count)
+    rows = [(word, rank, *neighbour) for rank, neighbour in enumerate(found, start=1)]
     columns = "synonym_of string, synonym_rank int, word string, similarity double"
-    return local_table(found.sparkSession, rows, columns)
+    return local_table(vectors.sparkSession, rows, columns)

@@ -47,7 +47,15 @@ def text_classifier_cross_validation(spark: SparkSession, folder: str) -> DataFr
 
 def topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """The ten leading terms of twenty topics in the posts."""
-    return topics.find_topics(_post_words(spark, folder), "post_id")
+    posts, stop_words = _post_words(spark, folder), topics.english_stop_words()
+    return topics.TopicModel.fit(posts, "post_id", stop_words).leading_terms()
+
+
+def text_topic_mixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post's shares of twenty topics, under priors of 0.1."""
+    posts = _post_words(spark, folder)
+    settings = topics.TopicSettings(text_prior=0.1, term_prior=0.1)
+    return topics.TopicModel.fit(posts, "post_id", STOP_WORDS, settings).mixtures()
 
 
 def word_vectors_and_synonyms(
@@ -63,7 +71,7 @@ def word_vectors_and_synonyms(
         counts = count_elements(posts, F.col("words"), "word", "uses")
         word = counts.orderBy(F.col("word").isin(*STOP_WORDS), F.desc("uses"), "word").first()[0]
     synonyms = word_vectors.nearest_words(model, word, 40).withColumn("kind", F.lit("synonym"))
-    texts = word_vectors.text_vectors(model, posts).select(F.lit("text").alias("kind"), "*")
-    words = word_vectors.word_vectors(model).withColumn("kind", F.lit("word"))
+    texts = word_vectors.text_vectors(model, posts, "post_id").selectExpr("'text' AS kind", "*")
+    words = model.withColumn("kind", F.lit("word"))
     vectors = texts.unionByName(words, allowMissingColumns=True)
     return vectors.unionByName(synonyms, allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from signalyard.functions.distributions import exp_digamma
 from signalyard.models import text, topics, word_vectors
 from signalyard.operators import blocks
 from signalyard.plans import language as plans
+from signalyard.plans.features import tokens_and_bigrams
 from signalyard.sources.local import local_table
 from tests.points import area_under_roc
 from tests.support import assert_same_rows, at, numbered, rows_of, write_table
@@ -77,7 +79,8 @@ def test_topics_recover_planted_themes(spark, monkeypatch, reports):
     monkeypatch.setattr(blocks, "ENTRIES_PER_BLOCK", 7)
     texts = [*themed_words(300), [], ["the"], ["x0", "skip"] * 5000]
     documents = local_table(spark, numbered(texts), "id bigint, words array<string>")
-    found = topics.find_topics(documents, "id", topics=6, more_stop_words=["skip"]).toPandas()
+    model = topics.TopicModel.fit(documents, "id", ["the", "skip"], topics.TopicSettings(topics=6))
+    found = model.leading_terms().toPandas()
     themes = [set(terms.str[0]) for _, terms in found[found.term_rank <= 5].groupby("topic").term]
     assert all({theme} in themes for theme in "xyz")
     sizes = found[["document_count", "vocabulary_size", "token_count"]].drop_duplicates()
@@ -93,6 +96,32 @@ def test_twenty_topics_have_ten_falling_weights_each(spark, tables):
     assert "the" not in set(found.term)
 
 
+def test_mixtures_explain_texts_better_than_word_frequencies(spark, large_tables, reports):
+    result = rows_of(plans.text_topic_mixtures(spark, large_tables))
+    kept = rows_of(tokens_and_bigrams(spark, large_tables).select("post_id", "kept_words"))
+    uses = Counter(word for _, words in kept for word in words)
+    terms = {word: n for n, word in enumerate(sorted(uses, key=lambda w: (-uses[w], w))[:10_000])}
+    occurrences = []
+    for (post_id, count, shares), (same_id, words) in zip(result, kept, strict=True):
+        own = [terms[word] for word in words if word in terms]
+        assert (post_id, count, shares is None) == (same_id, len(own), not own)
+        assert not own or (min(shares) >= 0.0999 / (count + 2) and abs(sum(shares) - 1) < 1e-9)
+        occurrences += [(term, shares) for term in own]
+    used, mixtures = map(np.array, zip(*occurrences))
+    spread = np.zeros((len(terms), 20))
+    np.add.at(spread, used, mixtures)
+    chances = ((spread / spread.sum(axis=0))[used] * mixtures).sum(axis=1)
+    assert np.log(chances * len(used) / np.bincount(used)[used]).mean() >= 0.9
+    (figures,) = reports("topic model")
+    assert figures["perplexity"] == pytest.approx(np.exp(-figures["log_likelihood"] / len(used)))
+    assert figures["log_likelihood"] > np.log(chances).sum() and len(figures["top_terms"]) == 20
+
+
+def test_texts_of_stop_words_alone_have_no_mixture(spark, tmp_path):
+    folder = write_table(tmp_path, "posts", [(1, at(0), "t", 1, "The"), (2, at(0), "t", 1, None)])
+    assert rows_of(plans.text_topic_mixtures(spark, folder)) == [(1, 0, None), (2, 0, None)]
+
+
 def test_neighbours_share_a_theme_and_texts_average_their_words(spark, tmp_path):
     bodies = [*map(" ".join, themed_words(900)), None, "X1 once"]
     posts = [(n, at(n), "chat", 1, body) for n, body in enumerate(bodies)]
@@ -107,9 +136,12 @@ def test_neighbours_share_a_theme_and_texts_average_their_words(spark, tmp_path)
     assert texts[901] == pytest.approx(vectors["x1"] / 2)
 
 
-def test_only_the_commonest_words_get_vectors_if_there_are_too_many(spark, monkeypatch):
-    monkeypatch.setattr(word_vectors, "MAX_VECTOR_WORDS", 3)
-    texts = [([word] * uses,) for uses, word in enumerate("abcdefg", start=2)]
-    model = word_vectors.fit_word_vectors(local_table(spark, texts, "words array<string>"))
-    kept = {word for word, _ in rows_of(word_vectors.word_vectors(model))}
-    assert {"f", "g"} <= kept <= {"e", "f", "g"}
+def test_every_word_that_is_frequent_enough_has_a_vector(spark):
+    texts = [([f"w{n}", f"w{(n + 1) % 3000}"],) for n in range(3000)] + [(["alone"],)] * 2
+    documents = local_table(spark, [*texts, (["once"],)], "words array<string>")
+    vectors = word_vectors.fit_word_vectors(documents, size=4, passes=2)
+    found = dict(rows_of(vectors))
+    assert found.pop("alone") == (0, 0, 0, 0)
+    assert len(found) == 3000 and all(map(any, found.values()))
+    with pytest.raises(ValueError, match="no vector"):
+        word_vectors.nearest_words(vectors, "once", 1)
