@@ -1,15 +1,17 @@
 """Running aggregates and numbering over a whole table, without a single-task window."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalyard.session import task_count
 from signalyard.workspace import pin_and_measure
 
 Merge = Callable[[str], Column]
+Aggregates = dict[str, tuple[Merge, str]]
 
 NUMBERS_PER_CHUNK = 50_000
 
@@ -34,10 +36,39 @@ def running_sums(
     return _running(rows, order, sums, totals)
 
 
+def _accumulated(
+    rows: DataFrame, leads: DataFrame, window: WindowSpec, aggregates: Aggregates
+) -> DataFrame:
+    """The rows with their aggregates over a window in which the ``leads`` come before them."""
+    return (
+        rows.withColumn("_own", F.lit(True))
+        .unionByName(leads.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+        .withColumns({name: merge(name).over(window) for name, (merge, _) in aggregates.items()})
+        .where("_own")
+        .drop("_own")
+    )
+
+
+def _carried(own: DataFrame, last_block: int, aggregates: Aggregates) -> DataFrame:
+    """For every block but the first, one row that sums up all earlier blocks.
+
+    Of n blocks, groups of √n hand their total to every later group, which takes under n rows.
+    """
+    width = math.isqrt(last_block) + 1
+    group, last_group = F.col("_group"), F.lit(last_block // width)
+    merged = [merge(name).alias(name) for name, (merge, _) in aggregates.items()]
+    blocks = own.groupBy("_block").agg(*merged).withColumn("_group", F.expr(f"_block DIV {width}"))
+    later = F.explode(F.when(group < last_group, F.sequence(group + 1, last_group)))
+    leads = blocks.groupBy("_group").agg(*merged).withColumn("_group", later)
+    in_group = Window.partitionBy("_group").orderBy("_own", "_block")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    return _accumulated(blocks, leads, earlier, aggregates).where("_block > 0").drop("_group")
+
+
 def _running(
     rows: DataFrame,
     order: Sequence[Column | str],
-    aggregates: dict[str, tuple[Merge, str]],
+    aggregates: Aggregates,
     metrics: dict[str, Column],
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Cut the rows into consecutive blocks and write them down, which fixes the sampled bounds.
@@ -50,30 +81,12 @@ def _running(
         _last=F.max("_block"),
         **metrics,
     )
-    last_block = F.lit(seen.pop("_last") or 0)
+    last_block = seen.pop("_last")
     own = blocks.withColumns({name: F.col(source) for name, (_, source) in aggregates.items()})
-    merged = [merge(name).alias(name) for name, (merge, _) in aggregates.items()]
-    carried = (
-        own.where(F.col("_block") < last_block)
-        .groupBy("_block")
-        .agg(*merged)
-        .withColumn("_block", F.explode(F.sequence(F.col("_block") + 1, last_block)))
-        .groupBy("_block")
-        .agg(*merged)
-    )
-    so_far = (
-        Window.partitionBy("_block")
-        .orderBy("_own", *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    accumulated = (
-        own.withColumn("_own", F.lit(True))
-        .unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
-        .withColumns({name: merge(name).over(so_far) for name, (merge, _) in aggregates.items()})
-        .where("_own")
-        .drop("_block", "_own")
-    )
-    return accumulated, seen
+    leads = _carried(own, last_block, aggregates) if last_block else own.limit(0)
+    in_block = Window.partitionBy("_block").orderBy("_own", *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _accumulated(own, leads, so_far, aggregates).drop("_block"), seen
 
 
 def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -17,7 +17,6 @@ from signalyard.operators.joins import lookup_side
 from signalyard.workspace import pin
 
 SEED = 42
-MAX_POISSON_MEAN = 20
 
 # A Poisson count strays further than this from its mean less than once in 10^15 tries.
 _POISSON_MARGIN = "(8 * sqrt(_size) + 40)"
@@ -42,13 +41,23 @@ def _poisson_edges(mean: float) -> list[float]:
     """The Poisson distribution function at 0, 1, 2, ... up to where a double cannot see more."""
     chances = [math.exp(-mean)]
     while len(chances) <= mean or chances[-1] > 2**-53:
-        chances.append(chances[-1] * mean / len(chances))
+        count = len(chances)
+        chances.append(math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)))
     return list(accumulate(chances))
 
 
+def _edges_passed(edges: list[float], low: int, high: int) -> str:
+    """SQL that bisects for the number of edges, from ``low`` to ``high``, at or below ``draws``."""
+    if low == high:
+        return str(low)
+    middle = (low + high) // 2
+    fewer, more = _edges_passed(edges, low, middle), _edges_passed(edges, middle + 1, high)
+    return f"if(draws < {edges[middle]!r}D, {fewer}, {more})"
+
+
 def _with_draws(rows: DataFrame, uniform: Column, edges: list[float]) -> DataFrame:
     """The rows whose uniform number passes the first edge, with the edges passed as ``draws``."""
-    passed = F.expr(" + ".join(f"int(draws >= {edge!r}D)" for edge in edges))
+    passed = F.expr(_edges_passed(edges, 1, len(edges)))
     drawn = rows.withColumn("draws", uniform).where(F.col("draws") >= edges[0])
     return drawn.withColumn("draws", passed)
 
@@ -56,10 +65,13 @@ def _with_draws(rows: DataFrame, uniform: Column, edges: list[float]) -> DataFra
 def sample_fraction(
     rows: DataFrame, key: str, fraction: float, seed: int, replacement: bool = True
 ) -> DataFrame:
-    """About ``fraction`` of the rows, without a shuffle; ``draws`` says how often each came up."""
-    if not 0 <= fraction <= (MAX_POISSON_MEAN if replacement else 1):
+    """About ``fraction`` of the rows, without a shuffle; ``draws`` says how often each came up.
+
+    With replacement the fraction may be of any size.
+    """
+    if not 0 <= fraction < math.inf or (fraction > 1 and not replacement):
         raise ValueError(f"cannot sample a fraction of {fraction}")
-    edges = _poisson_edges(fraction) if replacement else [1 - fraction]
+    edges = _poisson_edges(fraction) if replacement and fraction else [1 - fraction]
     return _with_draws(rows, stable_uniform(seed, key), edges)
 
 

@@ -167,6 +167,11 @@ def test_sample_by_fraction(spark, fraction, replacement):
     assert min(draws) == 1 and (max(draws) > 1) == replacement
 
 
+def test_a_large_fraction_gives_poisson_counts(spark):
+    draws = sampling.sample_fraction(spark.range(10_000), "id", 900, 1).toPandas().draws
+    assert draws.mean() == pytest.approx(900, abs=1) and draws.var() == pytest.approx(900, rel=0.05)
+
+
 def test_exact_samples_have_exact_sizes(spark):
     sizes = {"big": 3000, "thirty": 30, "odd": 31, None: 1}
     strata = [name for name, size in sizes.items() for _ in range(size)]
