@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.features.numeric import VECTOR
-from signalyard.functions.text import lowercase_words, runs_between
+from signalyard import storage
+from signalyard.features.numeric import VECTOR, with_vector
+from signalyard.functions.text import WHITE_SPACE, lowercase_words, runs_between
 from signalyard.mining import columns, matrices, patterns, similarity
 from signalyard.models import (
     classifiers,
@@ -23,10 +24,16 @@ from signalyard.models import (
     word_vectors,
 )
 from signalyard.models.factors import Factorisation
-from signalyard.models.formula import fit_formula
+from signalyard.models.formula import SUMMARY_COLUMNS, complete_rows, fit_formula
 from signalyard.models.gradient import descend
-from signalyard.models.topics import find_topics
-from signalyard.models.training import class_number, class_values, saved_and_reloaded, with_holdout
+from signalyard.models.topics import TopicModel, TopicSettings, english_stop_words
+from signalyard.models.training import (
+    MAX_CLASSES,
+    class_number,
+    class_values,
+    saved_and_reloaded,
+    with_holdout,
+)
 from signalyard.models.trees import TreeSettings, train_trees
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
@@ -52,29 +59,62 @@ def _split(spark: SparkSession, path: str, test_share: float, test_points: str |
     return with_holdout(vectors(training), test)
 
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
-    words = lowercase_words("raw_line").alias("words")
+def _dense(spark: SparkSession, path: str, width: int) -> DataFrame:
+    lines = read_numbered_lines(spark, path).withColumnRenamed("line_no", "point_id")
+    return with_vector(parse_points(lines, width)).drop("features")
+
+
+def _documents(spark: SparkSession, path: str, separator: str = WHITE_SPACE) -> DataFrame:
+    words = lowercase_words("raw_line", separator).alias("words")
     return read_numbered_lines(spark, path).select("line_no", words)
 
 
 def train_linear(
     spark: SparkSession,
-    loss: Literal["logistic", "hinge", "squared", "one-vs-rest"],
+    loss: Literal["logistic", "hinge", "squared", "one-vs-rest", "multinomial"],
     points: str,
     test_share: float = 0.2,
     test_points: str | None = None,
+    intercept: bool = False,
+    tolerance: float = 1e-4,
     penalty: linear.Penalty = linear.Penalty(0.01),
 ) -> DataFrame:
-    """Train a linear model on sparse points and score all of them."""
+    """Train a linear model on sparse points and score all of them.
+
+    The intercept and the tolerance are options of the classifiers.
+    """
     split = _split(spark, points, test_share, test_points)
     if loss == "squared":
         return linear.train_regression(split, "label", penalty).scored
     classes = class_values(split, "label")
     report("classes", labels=classes)
     numbered = split.withColumn("class", class_number("label", classes))
+    fitting = penalty, intercept, tolerance
+    if loss == "multinomial":
+        return classifiers.train_multinomial(numbered, "class", len(classes), *fitting).scored
     if loss == "one-vs-rest":
-        return linear.train_one_vs_rest(numbered, "class", len(classes), penalty).scored
-    return linear.train_boundary(numbered, "class", loss, penalty).scored
+        return linear.train_one_vs_rest(numbered, "class", len(classes), *fitting).scored
+    return linear.train_boundary(numbered, "class", loss, *fitting).scored
+
+
+def train_logistic(
+    spark: SparkSession,
+    points: str,
+    dense_width: int | None = None,
+    test_share: float = 0.2,
+    test_points: str | None = None,
+    no_intercept: bool = False,
+    tolerance: float = 1e-6,
+    penalty: linear.Penalty = linear.Penalty(),
+) -> DataFrame:
+    """Train and test a classifier of any two labels, on sparse points or dense ones of a width."""
+    if dense_width is None:
+        split = _split(spark, points, test_share, test_points)
+    else:
+        test = _dense(spark, test_points, dense_width) if test_points else test_share
+        split = with_holdout(_dense(spark, points, dense_width), test)
+    fitting = penalty, not no_intercept, tolerance
+    return classifiers.train_logistic_classifier(split, "label", *fitting).scored
 
 
 def train_tree_model(
@@ -97,11 +137,16 @@ def train_tree_model(
 
 
 def train_bayes(
-    spark: SparkSession, points: str, model: str, smoothing: float = 1.0, test_share: float = 0.2
+    spark: SparkSession,
+    points: str,
+    model: str,
+    smoothing: float = 1.0,
+    test_share: float = 0.2,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Train naive Bayes on sparse counts and save the model."""
     split = _split(spark, points, test_share, None)
-    return classifiers.train_naive_bayes(split, "label", model, smoothing).scored
+    return classifiers.train_naive_bayes(split, "label", model, smoothing, max_classes).scored
 
 
 def gradient_descent(
@@ -112,12 +157,17 @@ def gradient_descent(
     return local_table(spark, enumerate(weights.tolist(), start=1), "feature int, weight double")
 
 
-def fit_glm(spark: SparkSession, table: str, formula: str, family: str = "gaussian") -> DataFrame:
-    """Fit a formula such as 'y ~ x + colour' to the complete rows of a Parquet table."""
-    rows = spark.read.parquet(table).dropna()
+def fit_glm(
+    spark: SparkSession, table: str, formula: str, family: str = "gaussian", summary: bool = False
+) -> DataFrame:
+    """Fit a formula such as 'y ~ x + colour' to a Parquet table; predict, or test each term.
+
+    Rows without a value in one of the formula's columns are left out.
+    """
+    rows = complete_rows(spark.read.parquet(table), formula)
     model = fit_formula(rows, formula, family)
     report("formula model", coefficients=model.coefficients)
-    return model.predict(rows)
+    return local_table(spark, model.summary(), SUMMARY_COLUMNS) if summary else model.predict(rows)
 
 
 def cluster_points(
@@ -128,14 +178,15 @@ def cluster_points(
     clusters: int,
     iterations: int = 10,
     start: Literal["k-means||", "random"] = "k-means||",
+    tolerance: float = clustering.LIKELIHOOD_TOLERANCE,
 ) -> DataFrame:
-    """Cluster dense points."""
+    """Cluster dense points; the start is that of k-means, the tolerance that of a mixture."""
     rows = parse_points(read_lines(spark, points), width, labelled=False)
     if method == "kmeans":
         return clustering.kmeans(rows, clusters, iterations, start).scored
     if method == "bisecting":
         return clustering.bisecting_kmeans(rows, clusters, iterations).scored
-    mixture = clustering.gaussian_mixture(rows, clusters, iterations)
+    mixture = clustering.gaussian_mixture(rows, clusters, iterations, tolerance)
     return rows.withColumn("component", mixture.likeliest_component())
 
 
@@ -208,14 +259,21 @@ def classify_texts(
 def model_topics(
     spark: SparkSession,
     texts: str,
-    topics: int = 20,
-    vocabulary_size: int = 10_000,
-    iterations: int = 10,
-    stop_words: list[str] = (),
+    result: Literal["terms", "mixtures"] = "terms",
+    stop_word_file: str | None = None,
+    separator: str = WHITE_SPACE,
+    settings: TopicSettings = TopicSettings(),
 ) -> DataFrame:
-    """Find topics in a file with one text per line."""
-    options = {"iterations": iterations, "more_stop_words": stop_words}
-    return find_topics(_documents(spark, texts), "line_no", topics, vocabulary_size, **options)
+    """Find topics in a file with one text per line; get their terms or each text's mixture.
+
+    Words lie between matches of the separator. The stop words in their file are separated by white
+    space; without a file they are the English ones.
+    """
+    stop_words = english_stop_words()
+    if stop_word_file:
+        stop_words = storage.read_note(spark, stop_word_file).lower().split()
+    model = TopicModel.fit(_documents(spark, texts, separator), "line_no", stop_words, settings)
+    return model.mixtures() if result == "mixtures" else model.leading_terms()
 
 
 def find_synonyms(spark: SparkSession, texts: str, word: str, count: int = 40) -> DataFrame:

@@ -1,27 +1,39 @@
-"""Naive Bayes and small neural networks."""
+"""Logistic classifiers, naive Bayes and small neural networks."""
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier, NaiveBayes
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from signalyard.evaluation.multiclass import accuracy
+from signalyard.evaluation.multiclass import accuracy, class_metrics, confusion_matrix
 from signalyard.features.numeric import VECTOR
 from signalyard.functions.vectors import position_of_max
+from signalyard.models.linear import Logistic, Penalty, fit_boundary, with_margin
 from signalyard.models.training import (
+    MAX_CLASSES,
     Trained,
     class_number,
     class_values,
     is_test,
     saved_and_reloaded,
+    split_sizes,
     training_rows,
 )
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
-from signalyard.workspace import cached, pin_and_measure
+from signalyard.workspace import cached, pin, pin_and_measure
+
+
+def _with_probabilities(points: DataFrame, model: Model) -> DataFrame:
+    return (
+        model.transform(points)
+        .select(*points.columns, vector_to_array("probability").alias("probabilities"))
+        .withColumn("prediction", position_of_max("probabilities"))
+    )
 
 
 def _tested(subject: str, scored: DataFrame, label: str) -> DataFrame:
@@ -32,13 +44,74 @@ def _tested(subject: str, scored: DataFrame, label: str) -> DataFrame:
     return scored
 
 
-def train_naive_bayes(points: DataFrame, label: str, path: str, smoothing: float = 1.0) -> Trained:
+def train_logistic_classifier(
+    points: DataFrame,
+    label: str,
+    penalty: Penalty = Penalty(),
+    intercept: bool = True,
+    tolerance: float = 1e-6,
+    classes: Sequence | None = None,
+) -> Trained:
+    """Tell two classes apart; unless given, they are the label's two values in ascending order.
+
+    Adds ``intercept``, ``margin``, the log-odds of the second class, and ``prediction``, the number
+    of the likelier one.
+    """
+    classes = list(classes or class_values(points, label, max_classes=2))
+    with cached(points.withColumn("_class", class_number(label, classes))) as numbered:
+        training = training_rows(numbered)
+        model, _ = fit_boundary(training, "_class", "logistic", penalty, intercept, tolerance)
+        margins = with_margin(numbered.withColumn("intercept", F.lit(model.intercept)), model)
+        scored, figures = pin_and_measure(
+            margins.withColumn("prediction", (F.col("margin") > 0).cast("int")).drop(VECTOR),
+            training_accuracy=accuracy("_class", "prediction", ~is_test()),
+            test_accuracy=accuracy("_class", "prediction", is_test()),
+            **split_sizes(),
+        )
+    fitted = {"weights": model.coefficients.toArray().tolist(), "intercept": model.intercept}
+    report("logistic classifier", classes=classes, columns=model.numFeatures, **figures, **fitted)
+    return Trained(model, scored.drop("_class"))
+
+
+def train_multinomial(
+    points: DataFrame,
+    label: str,
+    classes: int,
+    penalty: Penalty = Penalty(),
+    intercept: bool = False,
+    tolerance: float = 1e-5,
+) -> Trained:
+    """Fit one logistic model of all classes, numbered from 0, and judge it on the held-out rows.
+
+    Adds ``probabilities`` and ``prediction``.
+    """
+    # Without this Spark would leave out a last class that has no training row.
+    counted = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    learner = Logistic(family="multinomial", fitIntercept=intercept, **penalty.params())
+    learner.setParams(featuresCol=VECTOR, labelCol=label, tol=tolerance)
+    model = learner.fit(training_rows(points).withMetadata(label, counted))
+    scored = _tested("multinomial model", _with_probabilities(points, model), label)
+    confusion = pin(confusion_matrix(scored.where(is_test()), label, "prediction"))
+    measures = class_metrics(confusion).orderBy(F.asc_nulls_last("label")).collect()
+    report(
+        "multinomial classes",
+        confusion=sorted(map(tuple, confusion.collect())),
+        per_class=[row.asDict() for row in measures[:-1]],
+        weighted=measures[-1].asDict(),
+    )
+    return Trained(model, scored)
+
+
+def train_naive_bayes(
+    points: DataFrame, label: str, path: str, smoothing: float = 1.0, max_classes: int = MAX_CLASSES
+) -> Trained:
     """Fit a multinomial model to non-negative counts and save it at ``path``.
 
-    Labels may be any numbers; the saved model predicts them, not their places.
+    Labels may be any numbers; the saved model predicts them, not their places. More than
+    ``max_classes`` different ones are refused.
     """
     training = training_rows(points)
-    classes = class_values(training, label)
+    classes = class_values(training, label, max_classes)
     learner = NaiveBayes(
         featuresCol=VECTOR, labelCol="_class", predictionCol="_place", smoothing=smoothing
     )
@@ -64,9 +137,4 @@ def train_perceptron(
     model = MultilayerPerceptronClassifier(
         featuresCol=VECTOR, labelCol=label, layers=list(layers), maxIter=max_iterations, seed=seed
     ).fit(training_rows(points))
-    scored = (
-        model.transform(points)
-        .select(*points.columns, vector_to_array("probability").alias("probabilities"))
-        .withColumn("prediction", position_of_max("probabilities"))
-    )
-    return Trained(model, _tested("perceptron", scored, label))
+    return Trained(model, _tested("perceptron", _with_probabilities(points, model), label))

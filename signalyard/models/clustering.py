@@ -88,12 +88,16 @@ class Mixture:
 
 
 def gaussian_mixture(
-    points: DataFrame, components: int, max_iterations: int = 100, seed: int = SEED
+    points: DataFrame,
+    components: int,
+    max_iterations: int = 100,
+    tolerance: float = LIKELIHOOD_TOLERANCE,
+    seed: int = SEED,
 ) -> Mixture:
-    """Fit a mixture by expectation maximisation."""
+    """Fit a mixture by expectation maximisation, until the gain per point is under a tolerance."""
     with cached(with_vector(require_rows(points)).select(VECTOR)) as vectors:
         learner = GaussianMixture(featuresCol=VECTOR, k=components, maxIter=max_iterations)
-        model = learner.setSeed(seed).setTol(LIKELIHOOD_TOLERANCE * vectors.count()).fit(vectors)
+        model = learner.setSeed(seed).setTol(tolerance * vectors.count()).fit(vectors)
     gaussians = model.gaussiansDF.collect()
     return Mixture(
         np.array(model.weights),

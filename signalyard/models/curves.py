@@ -3,19 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import AFTSurvivalRegression, IsotonicRegression
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR
-from signalyard.models.training import (
-    Trained,
-    is_test,
-    require_rows,
-    saved_and_reloaded,
-    training_rows,
-)
+from signalyard.models.isotonic import IsotonicCurve
+from signalyard.models.training import Trained, is_test, require_rows, training_rows
 from signalyard.reporting import report
 from signalyard.workspace import pin_and_measure
 
@@ -42,17 +36,11 @@ def train_survival(
 
 
 def train_isotonic(points: DataFrame, feature: str, label: str, path: str) -> Trained:
-    """Fit the never-falling curve of least squared error and save it at ``path``.
-
-    Rows with the same feature value are merged into one weighted point first, so a value that
-    most rows share does not end up in a single task.
-    """
-    by_value = training_rows(points).groupBy(feature)
-    merged = by_value.agg(F.avg(label).alias(label), F.count("*").alias("_rows"))
-    learner = IsotonicRegression(featuresCol=feature, labelCol=label, weightCol="_rows")
-    model = saved_and_reloaded(learner.fit(merged), path)
+    """Fit the never-falling curve of least squared error and save it at ``path``."""
+    IsotonicCurve.fit(training_rows(points), feature, label).save(path)
+    model = IsotonicCurve.load(points.sparkSession, path)
     scored, figures = pin_and_measure(
-        model.transform(points), test_mse=rmse(label, "prediction", is_test()) ** 2
+        model.predict(points, feature), test_mse=rmse(label, "prediction", is_test()) ** 2
     )
     report("isotonic regression", **figures)
     return Trained(model, scored)

@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import IllegalArgumentException, UnsupportedOperationException
 from pyspark.ml.feature import RFormula, RFormulaModel
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
@@ -11,8 +12,16 @@ from pyspark.sql import functions as F
 from signalyard.models.training import require_rows
 from signalyard.workspace import cached
 
+SUMMARY_COLUMNS = (
+    "term string, coefficient double, std_error double, statistic double, p_value double, "
+    "residual_df bigint, deviance double"
+)
+
+# Smaller p-values are mostly rounding error, and are given as 0.
+MIN_P_VALUE = 1e-9
+
 _COLUMNS = {"featuresCol": "_terms", "labelCol": "_response"}
-_SPELLED = re.compile(r"<([0-9A-F]*)>")
+_SPELLED = re.compile(r"<([0-9A-F]*)!")
 
 
 def _texts(rows: DataFrame) -> list[str]:
@@ -23,9 +32,10 @@ def _spelled_out(rows: DataFrame) -> DataFrame:
     """Replace texts by their bytes in hexadecimal.
 
     Spark refuses an empty text as a category and breaks frequency ties in UTF-16 order; spelled
-    out, every text is allowed and ties go by code point.
+    out, every text is allowed and ties go by code point. The closing mark sorts before all digits,
+    as the end of a text does before any character.
     """
-    spelled = {name: F.concat(F.lit("<"), F.hex(name), F.lit(">")) for name in _texts(rows)}
+    spelled = {name: F.concat(F.lit("<"), F.hex(name), F.lit("!")) for name in _texts(rows)}
     return rows.withColumns(spelled)
 
 
@@ -49,6 +59,27 @@ class FormulaModel:
         spelled = _spelled_out(rows.withColumn("_row", F.struct(*rows.columns)))
         return self.glm.transform(self.design.transform(spelled)).select("_row.*", "prediction")
 
+    def summary(self) -> list[tuple]:
+        """A row of ``SUMMARY_COLUMNS`` per term; tests are null if the estimates are not unique."""
+        fit = self.glm.summary
+        try:
+            chances = [0.0 if chance < MIN_P_VALUE else chance for chance in fit.pValues]
+            *slopes, intercept = zip(fit.coefficientStandardErrors, fit.tValues, chances)
+        except (IllegalArgumentException, UnsupportedOperationException):
+            *slopes, intercept = [(None, None, None)] * len(self.coefficients)
+        whole = fit.residualDegreeOfFreedom, fit.deviance
+        tested = zip(self.coefficients.items(), [intercept, *slopes])
+        return [(*term, *test, *whole) for term, test in tested]
+
+
+def complete_rows(rows: DataFrame, formula: str) -> DataFrame:
+    """The rows without a null or NaN in the columns that the formula uses."""
+    used = set()
+    for sign, term in re.findall(r"([-+~]?)([^-+~]+)", formula):
+        names = rows.columns if term.strip() == "." else re.findall(r"\w+", term)
+        used = used - set(names) if sign == "-" and len(names) == 1 else used | set(names)
+    return rows.dropna(subset=[name for name in rows.columns if name in used])
+
 
 def fit_formula(rows: DataFrame, formula: str, family: str) -> FormulaModel:
     """Fit by unpenalised maximum likelihood with the family's usual link; no value may be null."""
@@ -63,5 +94,5 @@ def fit_formula(rows: DataFrame, formula: str, family: str) -> FormulaModel:
         for group in groups
         for term in group
     }
-    coefficients = {name: float(weights[place]) for name, place in terms.items()}
+    coefficients = {name: float(weights[terms[name]]) for name in sorted(terms, key=terms.get)}
     return FormulaModel(design, glm, {"intercept": glm.intercept, **coefficients})

@@ -1,54 +1,124 @@
-"""Support vector weights by reweighted least squares (Groenen, Nalbantov and Bioch, 2008).
+"""Support vector weights for dense or sparse points of any width.
 
-Every pass replaces each row's hinge by the parabola that touches it from above and minimises their
-sum, which can only lower the objective. That takes about a tenth of the passes of a quasi-Newton
-method and, unlike one, does not stall where many equal rows sit on the hinge's corner.
+The hinge's corner is rounded, which quasi-Newton steps need, and sharpened stage by stage. That way
+they do not stall where many equal rows sit on the corner. A pass reads only the entries that are
+set, and each task sends one gradient.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from itertools import islice
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from signalyard.models.quasi_newton import descent
+from signalyard.operators.blocks import as_numpy, sum_over_batches
+from signalyard.workspace import cached
+
+# How far to either side of the corner each stage rounds it.
+CORNERS = (0.3, 0.03)
+
+# A stage ends once this many iterations have gained less than the tolerance each.
+_PATIENCE = 3
+
+
+def _entries(vector: str) -> tuple[Column, Column]:
+    """The indices and values of an ML vector, dense or sparse."""
+    stored = F.unwrap_udt(F.col(vector))
+    every = F.sequence(F.lit(0), F.size(stored["values"]) - 1)
+    return F.coalesce(stored["indices"], every).alias("indices"), stored["values"].alias("values")
+
+
+def _flat(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of every entry."""
+    rows = np.repeat(np.arange(len(values)), as_numpy(values.value_lengths()))
+    return rows, as_numpy(indices.flatten()), as_numpy(values.flatten())
 
-from signalyard.models.quadratic import minimise_quadratic
-from signalyard.operators.blocks import sum_over_blocks
 
-# Every task sends a square matrix of this width.
-MAX_WIDTH = 500
+@dataclass(frozen=True)
+class Plane:
+    """A fitted boundary."""
 
-# Rows nearer to the corner than this get the parabola of this distance.
-CORNER = 0.01
-TOLERANCE = 1e-3
+    weights: np.ndarray
+    intercept: float
 
+    def margin(self, vector: str) -> Column:
+        """The intercept plus the dot product of the weights with an ML vector column."""
 
-def _parabola(points: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean hinge loss at the weights, and the pull and curvature of the bound on it."""
+        @F.arrow_udf("double")
+        def margins(indices: pa.Array, values: pa.Array) -> pa.Array:
+            rows, columns, entries = _flat(indices, values)
+            sums = np.bincount(rows, entries * self.weights[columns], len(values))
+            return pa.array(sums + self.intercept)
 
-    def of_block(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        signed = features * (2 * labels - 1)[:, None]
-        shortfalls = 1 - signed @ weights
-        bends = 0.5 / abs(shortfalls).clip(min=CORNER)
-        pull, curvature = (0.5 + bends) @ signed, signed.T * bends @ signed
-        return np.concatenate([[len(labels), shortfalls.clip(min=0).sum()], pull, *curvature])
+        return margins(*_entries(vector))
 
-    width = len(weights)
-    sums = sum_over_blocks(points, of_block, (2 + width + width**2,))
-    (loss,), pull, curvature = np.split(sums[1:] / sums[0], [1, 1 + width])
-    return loss, pull, curvature.reshape(width, width)
+
+def _column_means(points: DataFrame, summarize: Callable[..., np.ndarray], size: int) -> np.ndarray:
+    def counted(*columns: pa.Array) -> np.ndarray:
+        return np.append(summarize(*columns), len(columns[0]))
+
+    sums = sum_over_batches(points, counted, (size + 1,))
+    return sums[:-1] / sums[-1]
+
+
+def _rounded_hinge(
+    weights: np.ndarray, corner: float, indices: pa.Array, values: pa.Array, labels: pa.Array
+) -> np.ndarray:
+    """A batch's gradient and then its loss; the last weight is the intercept."""
+    rows, columns, entries = _flat(indices, values)
+    signs = 2.0 * as_numpy(labels) - 1
+    margins = np.bincount(rows, entries * weights[columns], len(signs)) + weights[-1]
+    shortfalls = 1 - signs * margins
+    slopes = (0.5 + shortfalls / (2 * corner)).clip(0, 1)
+    losses = corner * slopes**2 + (shortfalls - corner).clip(min=0)
+    pulls = -signs * slopes
+    gradient = np.bincount(columns, entries * pulls[rows], len(weights) - 1)
+    return np.append(gradient, [pulls.sum(), losses.sum()])
 
 
 def fit_hinge(
-    points: DataFrame, width: int, absolute: float, squared: float, max_iterations: int
-) -> tuple[np.ndarray, list[float]]:
-    """Weights of least penalised hinge loss, and the objective before each iteration.
-
-    ``points`` has two columns: an array of features, and a label of 0 or 1.
-    """
-    weights, history = np.zeros(width), []
-    for _ in range(max_iterations):
-        loss, pull, curvature = _parabola(points, weights)
-        penalty = absolute * abs(weights).sum() + squared / 2 * weights @ weights
-        history.append(float(loss + penalty))
-        curvature += squared * np.eye(width)
-        weights = minimise_quadratic(curvature, pull, np.full(width, absolute))
-        if len(history) > 1 and history[-2] - history[-1] <= TOLERANCE * history[-1]:
-            break
-    return weights, history
+    points: DataFrame,
+    vector: str,
+    label: str,
+    absolute: float,
+    squared: float,
+    max_iterations: int,
+    intercept: bool,
+    tolerance: float,
+) -> tuple[Plane, list[float]]:
+    """The plane of least penalised hinge loss for labels 0 and 1, and each step's objective."""
+    width = len(points.first()[vector])
+    penalised = np.append(np.ones(width), 0)
+
+    def squares(indices: pa.Array, values: pa.Array, _labels: pa.Array) -> np.ndarray:
+        _, columns, entries = _flat(indices, values)
+        return np.bincount(columns, entries**2, width)
+
+    with cached(points.select(*_entries(vector), label)) as rows:
+        # The steps are taken in units that give all columns about the same curvature.
+        curvatures = _column_means(rows, squares, width) + squared
+        units = np.append(np.where(curvatures > 0, curvatures, 1) ** -0.5, intercept)
+
+        def smooth(corner: float, scaled: np.ndarray) -> tuple[float, np.ndarray]:
+            weights = scaled * units
+            means = _column_means(rows, partial(_rounded_hinge, weights, corner), width + 2)
+            ridge = squared * penalised * weights
+            return means[-1] + ridge @ weights / 2, (means[:-1] + ridge) * units
+
+        scaled, history = np.zeros(width + 1), []
+        for stage, corner in enumerate(CORNERS):
+            steps = descent(partial(smooth, corner), scaled, absolute * penalised * units, corner)
+            allowance, values = (max_iterations - len(history)) // (len(CORNERS) - stage), []
+            for scaled, value in islice(steps, allowance):
+                values.append(value)
+                earlier = values[-1 - _PATIENCE] if len(values) > _PATIENCE else np.inf
+                if earlier - value <= _PATIENCE * tolerance * value:
+                    break
+            history += values
+    weights = scaled * units
+    return Plane(weights[:-1], float(weights[-1])), history

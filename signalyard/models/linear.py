@@ -6,7 +6,7 @@ from functools import partial
 from typing import Literal
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +17,16 @@ from signalyard.evaluation.multiclass import class_metrics, confusion_matrix
 from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR
 from signalyard.functions.vectors import position_of_max
-from signalyard.models import hinge
-from signalyard.models.gradient import BoundaryModel
+from signalyard.models.hinge import Plane, fit_hinge
 from signalyard.models.training import Trained, is_test, require_rows, split_sizes, training_rows
 from signalyard.reporting import report
 from signalyard.session import concurrently
 from signalyard.sources.local import local_table
-from signalyard.workspace import cached, pin, pin_and_measure
+from signalyard.workspace import pin, pin_and_measure
 
 # Classifiers stop once the objective improves by less than this share; each further iteration
 # is a pass over all points.
-BOUNDARY_TOLERANCE = 1e-4
+TOLERANCES = {"logistic": 1e-4, "hinge": 1e-3}
 
 Loss = Literal["logistic", "hinge"]
 
@@ -49,8 +48,8 @@ class Penalty:
         }
 
 
-class _HistoryOnly:
-    """Makes a learner's models keep just the ``objective_history`` of their training summary.
+class Logistic(LogisticRegression):
+    """Spark's logistic regression, whose models keep just the ``objective_history`` of training.
 
     A binary summary holds the session and travels with its model to every scoring task. Spark 4.1
     cannot send a session that has observed metrics, so scoring would fail.
@@ -64,14 +63,6 @@ class _HistoryOnly:
         return model
 
 
-class Logistic(_HistoryOnly, LogisticRegression):
-    """Spark's logistic regression, with models that can score in any session."""
-
-
-class SupportVectors(_HistoryOnly, LinearSVC):
-    """Spark's linear support vector classifier, with models that can score in any session."""
-
-
 def coefficient_table(spark: SparkSession, model: Model, names: Sequence[str]) -> DataFrame:
     """A fitted model's ``coefficient`` per ``term``, the intercept first."""
     rows = [("intercept", model.intercept), *zip(names, model.coefficients.toArray().tolist())]
@@ -124,45 +115,47 @@ def train_regression(points: DataFrame, label: str, penalty: Penalty) -> Trained
     return Trained(model, scored)
 
 
-def _with_margin(points: DataFrame, model: Model, name: str) -> DataFrame:
-    if isinstance(model, BoundaryModel):
-        scored = model.transform(points.withColumn("features", vector_to_array(VECTOR)))
-    else:
-        scored = model.transform(points).withColumn("margin", vector_to_array("rawPrediction")[1])
-    return scored.select(*points.columns, F.col("margin").alias(name))
+def with_margin(points: DataFrame, model: Model | Plane, name: str = "margin") -> DataFrame:
+    """Add each point's score under a binary linear model; for a logistic one, the log-odds."""
+    if isinstance(model, Plane):
+        return points.withColumn(name, model.margin(VECTOR))
+    margin = vector_to_array("rawPrediction")[1].alias(name)
+    return model.transform(points).select(*points.columns, margin)
 
 
-def _fit_boundary(
-    training: DataFrame, label: str, loss: Loss, penalty: Penalty
-) -> tuple[Model, list[float]]:
-    """A plane through the origin, and the objective at each iteration."""
-    width = len(training.first()[VECTOR])
-    if loss == "hinge" and width <= hinge.MAX_WIDTH:
+def fit_boundary(
+    training: DataFrame, label: str, loss: Loss, penalty: Penalty, intercept: bool, tolerance: float
+) -> tuple[Model | Plane, list[float]]:
+    """A plane between labels 0 and 1, and the objective at each iteration.
+
+    The penalty applies to the weights as they are, and not to the intercept.
+    """
+    if loss == "hinge":
         absolute, squared = penalty.strength * penalty.mix, penalty.strength * (1 - penalty.mix)
-        with cached(training.select(vector_to_array(VECTOR), label)) as arrays:
-            weights, history = hinge.fit_hinge(
-                arrays, width, absolute, squared, penalty.max_iterations
-            )
-        return BoundaryModel(weights=weights), history
-    if loss == "logistic":
-        learner = Logistic(family="binomial", tol=BOUNDARY_TOLERANCE, **penalty.params())
-    elif loss == "hinge" and not penalty.mix:
-        learner = SupportVectors(regParam=penalty.strength, maxIter=penalty.max_iterations)
-    else:
-        raise ValueError(f"cannot fit {width} features under {loss!r} loss with {penalty}")
-    learner.setParams(featuresCol=VECTOR, labelCol=label, fitIntercept=False, standardization=False)
+        limits = penalty.max_iterations, intercept, tolerance
+        return fit_hinge(training, VECTOR, label, absolute, squared, *limits)
+    learner = Logistic(family="binomial", tol=tolerance, standardization=False, **penalty.params())
+    learner.setParams(featuresCol=VECTOR, labelCol=label, fitIntercept=intercept)
     model = learner.fit(training)
     return model, model.objective_history
 
 
-def train_boundary(points: DataFrame, label: str, loss: Loss, penalty: Penalty) -> Trained:
-    """Separate labels 0 and 1 by a plane through the origin.
+def train_boundary(
+    points: DataFrame,
+    label: str,
+    loss: Loss,
+    penalty: Penalty,
+    intercept: bool = False,
+    tolerance: float | None = None,
+) -> Trained:
+    """Separate labels 0 and 1 by a plane, which without an intercept passes through the origin.
 
-    The penalty applies to the weights as they are. Adds ``margin`` and ``prediction`` and reports
-    the held-out areas under the ROC and precision-recall curves.
+    Adds ``margin`` and ``prediction`` and reports the held-out areas under the ROC and
+    precision-recall curves.
     """
-    model, history = _fit_boundary(training_rows(points), label, loss, penalty)
-    margins = _with_margin(points, model, "margin").drop(VECTOR)
+    tolerance = TOLERANCES[loss] if tolerance is None else tolerance
+    model, history = fit_boundary(training_rows(points), label, loss, penalty, intercept, tolerance)
+    margins = with_margin(points, model).drop(VECTOR)
     scored, sizes = pin_and_measure(
         margins.withColumn("prediction", (F.col("margin") > 0).cast("int")), **split_sizes()
     )
@@ -173,7 +166,12 @@ def train_boundary(points: DataFrame, label: str, loss: Loss, penalty: Penalty)
 
 
 def train_one_vs_rest(
-    points: DataFrame, label: str, classes: int, penalty: Penalty = Penalty()
+    points: DataFrame,
+    label: str,
+    classes: int,
+    penalty: Penalty = Penalty(),
+    intercept: bool = True,
+    tolerance: float = TOLERANCES["logistic"],
 ) -> Trained:
     """Fit one logistic model per class, side by side; adds their ``margins`` and ``prediction``.
 
@@ -183,14 +181,14 @@ def train_one_vs_rest(
 
     def fit(number: int) -> LogisticRegressionModel:
         rows = training.withColumn(label, (F.col(label) == number).cast("int"))
-        learner = Logistic(family="binomial", tol=BOUNDARY_TOLERANCE, **penalty.params())
-        return learner.setParams(featuresCol=VECTOR, labelCol=label).fit(rows)
+        learner = Logistic(family="binomial", fitIntercept=intercept, **penalty.params())
+        return learner.setParams(featuresCol=VECTOR, labelCol=label, tol=tolerance).fit(rows)
 
     models = concurrently(points.sparkSession, *(partial(fit, n) for n in range(classes)))
     names = [f"_margin_{number}" for number in range(classes)]
     scored = points
     for name, model in zip(names, models):
-        scored = _with_margin(scored, model, name)
+        scored = with_margin(scored, model, name)
     scored = scored.withColumn("margins", F.array(*names)).drop(VECTOR, *names)
     scored = pin(scored.withColumn("prediction", position_of_max("margins")))
     confusion = pin(confusion_matrix(scored.where(is_test()), label, "prediction"))

@@ -1,14 +1,12 @@
 """Steps that most training jobs share: holding rows out, numbering classes, saving models."""
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.models.factors import Factors
 from signalyard.operators.sampling import SEED, held_out
 from signalyard.session import ROWS_PER_TASK
 
@@ -20,7 +18,7 @@ IS_TEST = "held_out"
 class Trained(NamedTuple):
     """A fitted model and the rows that it scored, training and held-out ones alike."""
 
-    model: Model | Sequence[Model] | Factors
+    model: Any
     scored: DataFrame
 
 
@@ -29,6 +27,8 @@ def with_holdout(points: DataFrame, test: float | DataFrame, seed: int = SEED) -
     if isinstance(test, DataFrame):
         training = points.withColumn(IS_TEST, F.lit(False))
         return training.unionByName(test.withColumn(IS_TEST, F.lit(True)))
+    if not 0 <= test < 1:
+        raise ValueError(f"the test share must be at least 0 and under 1, not {test}")
     return points.withColumn(IS_TEST, held_out("point_id", test, seed))
 
 
@@ -59,11 +59,14 @@ def in_fewer_tasks(rows: DataFrame, count: int) -> DataFrame:
     return require_rows(rows).coalesce(math.ceil(count / ROWS_PER_TASK))
 
 
-def class_values(points: DataFrame, label: str) -> list:
-    """The different labels in ascending order; a class's number is its place in this list."""
-    found = points.select(label).distinct().orderBy(label).take(MAX_CLASSES + 1)
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"{label} has over {MAX_CLASSES} values; is it really a class?")
+def class_values(points: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> list:
+    """The different labels in ascending order; a class's number is its place in this list.
+
+    More than ``max_classes`` are refused, since every task holds a model of all classes.
+    """
+    found = points.select(label).distinct().orderBy(label).take(max_classes + 1)
+    if len(found) > max_classes:
+        raise ValueError(f"{label} has over {max_classes} values")
     return [value for (value,) in found]
 
 

@@ -1,5 +1,7 @@
 """Queries that train a model on the labelled points."""
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from signalyard.evaluation.regression import rmse
 from signalyard.features.numeric import VECTOR, with_named_features, with_vector
 from signalyard.functions.vectors import plain_zeros
 from signalyard.models import classifiers, clustering, curves, linear, lloyd, tuning
-from signalyard.models.formula import fit_formula
+from signalyard.models.formula import SUMMARY_COLUMNS, FormulaModel, fit_formula
 from signalyard.models.gradient import GradientLogistic
 from signalyard.models.linear import Penalty
 from signalyard.models.training import with_holdout
@@ -84,6 +86,20 @@ def one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
     return linear.train_one_vs_rest(points, "class_label", classes=3).scored
 
 
+def multinomial_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point's three class probabilities under one joint model of three fifths of them."""
+    points = _split(spark, folder, 0.4, "class_label")
+    return classifiers.train_multinomial(points, "class_label", classes=3).scored
+
+
+def libsvm_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sparse point's log-odds under a logistic classifier trained on four fifths of them."""
+    points = sparse_points(spark, folder)
+    binary = points.rows.where("label IN (0, 1)")
+    split = with_holdout(binary.select("point_id", "label", points.vector().alias(VECTOR)), 0.2)
+    return classifiers.train_logistic_classifier(split, "label", classes=(0.0, 1.0)).scored
+
+
 def logistic_gradient_descent(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic weights after five full gradient steps from zero."""
     learner = GradientLogistic(labelCol="binary_label", weights=[0.0] * WIDTH, maxIter=5)
@@ -107,22 +123,42 @@ steps(step, w) AS (
 SELECT generate_subscripts(w, 1)::INT AS feature, unnest(w) AS weight FROM steps WHERE step = 5"""
 
 
-def formula_glm(spark: SparkSession, folder: str) -> DataFrame:
-    """The coefficients of a Gaussian and of a binomial model, each given by a formula."""
+def _formula_rows(
+    spark: SparkSession, folder: str, describe: Callable[[FormulaModel, DataFrame, str], Iterable]
+) -> list[tuple]:
+    """The rows that describe each family's model, led by the family; none if it has no points."""
 
     def fit(family: str, formula: str, label: str, *others: str) -> list[tuple]:
         points = with_named_features(learning_points(spark, folder, label, *others), FEATURE_NAMES)
+        if points.isEmpty():
+            return []
         model = fit_formula(points, formula, family)
-        error = model.predict(points).select(rmse(label, "prediction", F.lit(True))).first()[0]
-        report("formula model", formula=formula, family=family, training_rmse=error)
-        return [(family, *term) for term in model.coefficients.items()]
+        return [(family, *row) for row in describe(model, points, label)]
 
     gaussian, binomial = concurrently(
         spark,
         lambda: fit("gaussian", "real_label ~ f1 + category", "real_label", "category"),
         lambda: fit("binomial", "binary_label ~ f1 + f2", "binary_label"),
     )
-    return local_table(spark, gaussian + binomial, "family string, term string, coefficient double")
+    return gaussian + binomial
+
+
+def formula_glm(spark: SparkSession, folder: str) -> DataFrame:
+    """The coefficients of a Gaussian and of a binomial model, each given by a formula."""
+
+    def coefficients(model: FormulaModel, points: DataFrame, label: str) -> Iterable:
+        error = model.predict(points).select(rmse(label, "prediction", F.lit(True))).first()[0]
+        report("formula model", label=label, training_rmse=error)
+        return model.coefficients.items()
+
+    rows = _formula_rows(spark, folder, coefficients)
+    return local_table(spark, rows, "family string, term string, coefficient double")
+
+
+def formula_glm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which terms of those two models matter: errors, test statistics, p-values and deviance."""
+    rows = _formula_rows(spark, folder, lambda model, *_: model.summary())
+    return local_table(spark, rows, f"family string, {SUMMARY_COLUMNS}")
 
 
 def regression_grid_validation(spark: SparkSession, folder: str) -> DataFrame:

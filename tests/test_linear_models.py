@@ -1,22 +1,25 @@
 """Linear and curve models against the optimum that NumPy finds for the same objective."""
 
+import math
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import IsotonicRegressionModel
 
 from signalyard.features.numeric import with_vector
-from signalyard.models import curves, linear
-from signalyard.models.formula import fit_formula
+from signalyard.models import classifiers, curves, linear
+from signalyard.models.formula import complete_rows, fit_formula
 from signalyard.models.gradient import GradientLogistic
+from signalyard.models.isotonic import IsotonicCurve
 from signalyard.models.training import with_holdout
 from signalyard.plans import models as plans
-from signalyard.plans.inputs import usable_points
+from signalyard.plans.inputs import sparse_points, usable_points
+from signalyard.session import scoped_settings
+from signalyard.sources.libsvm import load_sparse_points
 from signalyard.sources.local import local_table
 from tests.points import area_under_roc, columns_of, usable
-from tests.support import assert_matches_sql, rows_of, stated_in_sql
+from tests.support import MANY_PARTITIONS, assert_matches_sql, rows_of, stated_in_sql, write_table
 
 BINARY, REAL = "binary_label IN (0, 1)", "isfinite(real_label)"
 
@@ -154,12 +157,72 @@ def test_boundary_is_near_its_optimum(spark, point_tables, reports, query, loss,
     assert figures["area_roc"] >= 0.9
 
 
-def test_wide_points_go_to_the_quasi_newton_solver(spark, tables, monkeypatch, reports):
-    monkeypatch.setattr(linear.hinge, "MAX_WIDTH", 5)
-    plans.linear_svm(spark, tables)
-    assert reports("linear boundary")[0]["area_roc"] >= 0.9
-    with pytest.raises(ValueError, match="cannot fit 10 features"):
-        plans.sparse_linear_svm(spark, tables)
+@pytest.mark.parametrize(("mix", "intercept"), [(0.0, False), (1.0, True)], ids=["l2", "l1"])
+def test_support_vectors_are_near_their_optimum_on_wide_sparse_points(spark, mix, intercept):
+    dice = np.random.default_rng(6)
+    features = dice.poisson(4 / np.arange(3, 2003), (1500, 2000)).astype(float)
+    features[::3] = features[0]
+    labels = (features @ dice.normal(size=2000) + dice.normal(size=1500) > 0).astype(int)
+    lines = [
+        " ".join([str(label), *(f"{n + 1}:{row[n]}" for n in np.flatnonzero(row))])
+        for label, row in zip(labels, features)
+    ]
+    table = local_table(spark, enumerate(lines), "point_id bigint, line string")
+    points = load_sparse_points(table, "line", width=2000)
+    training = points.rows.select("label", points.vector().alias("vector")).coalesce(2)
+    penalty = linear.Penalty(0.01, mix)
+    plane, _ = linear.fit_boundary(training, "label", "hinge", penalty, intercept, 1e-3)
+    penalised = 0.01 * np.append(np.ones(2000), 0)
+    design = np.column_stack([features, np.full(1500, intercept)])
+    objective = Objective(hinge, design, labels, mix * penalised, (1 - mix) * penalised)
+    assert objective.at(np.append(plane.weights, plane.intercept)) <= 1.05 * objective.minimum()
+    assert (np.mean(plane.weights == 0) > 0.9) == bool(mix)
+
+
+def test_sparse_logistic_classifier_is_near_its_optimum(spark, tables, reports):
+    stored = rows_of(sparse_points(spark, tables).rows.where("label IN (0, 1)"))
+    design = with_ones(np.zeros((len(stored), 120)))
+    for row, (*_, indices, entries) in zip(design, stored):
+        row[list(indices)] = entries
+    result = columns_of(plans.libsvm_logistic_classifier(spark, tables))
+    test, labels, margins = result["held_out"], result["label"], result["margin"]
+    weights = weights_behind(design, margins)
+    objective = Objective(logistic, design[~test], labels[~test])
+    assert objective.at(weights) <= objective.minimum() + 0.01
+    assert result["intercept"] == pytest.approx(weights[0])
+    assert logistic(margins, labels)[1][~test].mean() == pytest.approx(0, abs=1e-3)
+    (figures,) = reports("logistic classifier")
+    assert figures["test_accuracy"] == (result["prediction"] == labels)[test].mean() >= 0.9
+    assert (figures["columns"], figures["test_rows"]) == (120, test.sum())
+
+
+def test_any_two_labels_can_be_told_apart(spark):
+    rows = [(n, 7.0 if n > 5 else -1.0, [float(n)]) for n in range(9)]
+    points = with_vector(local_table(spark, rows, "point_id int, y double, features array<double>"))
+    scored = classifiers.train_logistic_classifier(with_holdout(points, 0), "y").scored
+    assert rows_of(scored.select("y", "prediction").distinct()) == [(-1.0, 0), (7.0, 1)]
+    with pytest.raises(ValueError, match="over 2 values"):
+        classifiers.train_logistic_classifier(with_holdout(points, 0), "point_id")
+    with pytest.raises(ValueError, match="test share"):
+        with_holdout(points, 1)
+
+
+def test_multinomial_model_is_near_its_optimum(spark, point_tables, reports):
+    features = usable(point_tables, "class_label IN (0, 1, 2)")["features"]
+    result = columns_of(plans.multinomial_logistic(spark, point_tables))
+    test, labels, chances = result["held_out"], result["class_label"], result["probabilities"]
+    axes, spreads, _ = np.linalg.svd(features[~test], full_matrices=False)
+    axes, own = axes[:, spreads > 1e-6], np.eye(3, dtype=bool)[labels[~test]]
+    scores = np.zeros(own.shape)
+    for _ in range(3000):
+        best = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+        scores += 2 * axes @ (axes.T @ (own - best))
+    assert -np.log(chances[~test][own]).mean() <= -np.log(best[own]).mean() + 0.01
+    assert (result["prediction"] == chances.argmax(axis=1)).all()
+    right = (result["prediction"] == labels)[test].mean()
+    (classes,) = reports("multinomial classes")
+    assert classes["weighted"]["recall"] == pytest.approx(right) and right >= 0.9
+    assert [measures["label"] for measures in classes["per_class"]] == [0, 1, 2]
 
 
 def test_one_vs_rest_fits_every_class(spark, point_tables, reports):
@@ -213,6 +276,51 @@ def test_formula_models_reach_the_maximum_likelihood(spark, point_tables):
     assert fitted == {"gaussian": pytest.approx(gaussian), "binomial": pytest.approx(binomial)}
 
 
+def test_formula_summary_against_the_fisher_information(spark, point_tables):
+    summary = plans.formula_glm_summary(spark, point_tables).toPandas()
+    families = {"gaussian": f"{REAL} AND category IS NOT NULL", "binomial": BINARY}
+    for family, condition in families.items():
+        points, terms = usable(point_tables, condition), summary[summary.family == family]
+        columns = dict(zip(("intercept", "f1", "f2"), with_ones(points["features"]).T))
+        columns |= {f"category_{c}": points["category"] == c for c in set(points["category"])}
+        design = np.column_stack([columns[term] for term in terms.term])
+        margins, freedom = design @ terms.coefficient, len(design) - len(terms)
+        if family == "gaussian":
+            deviance = ((margins - points["real_label"]) ** 2).sum()
+            curvature = freedom / deviance
+        else:
+            deviance = 2 * logistic(margins, points["binary_label"])[0].sum()
+            curvature = 0.25 / np.cosh(margins / 2) ** 2
+        errors = np.sqrt(np.linalg.inv(design.T * curvature @ design).diagonal())
+        assert set(terms.residual_df) == {freedom}
+        assert terms.deviance.unique() == pytest.approx([deviance])
+        assert list(terms.std_error) == pytest.approx(errors, rel=1e-5)
+        assert list(terms.statistic) == pytest.approx(list(terms.coefficient / errors), rel=1e-5)
+        normal_tails = [math.erfc(abs(statistic) / math.sqrt(2)) for statistic in terms.statistic]
+        assert list(terms.p_value) == pytest.approx(normal_tails, abs=1 / freedom)
+        assert not terms.p_value.between(0, 1e-9, inclusive="neither").any()
+
+
+def test_summary_without_rows_or_without_unique_estimates(spark, tmp_path):
+    assert not plans.formula_glm_summary(spark, write_table(tmp_path, "labeled_points", [])).count()
+    rows = local_table(spark, [(n % 3, n, 0) for n in range(9)], "y int, x int, zero int")
+    *_, (term, _, *tests, freedom, _) = fit_formula(rows, "y ~ x + zero", "gaussian").summary()
+    assert (term, tests, freedom) == ("zero", [None] * 3, 6)
+
+
+@pytest.mark.parametrize(("kept", "last"), [("a", "ab"), ("", "b"), ("\uffff", "😀")])
+def test_of_equally_rare_categories_the_last_by_code_point_has_no_term(spark, kept, last):
+    rows = local_table(spark, enumerate(["z", "z", "z", kept, last]), "y int, kind string")
+    terms = fit_formula(rows, "y ~ kind", "gaussian").coefficients
+    assert list(terms) == ["intercept", "kind_z", f"kind_{kept}"]
+
+
+def test_only_nulls_in_the_formula_drop_a_row(spark):
+    rows = local_table(spark, [(1, 1, None), (2, None, 1), (None, 1, 1)], "y int, a int, b int")
+    for formula, kept in {"y ~ a": [1], "y ~ . - a": [2], "y~a:b": [], "y ~ b - 1": [2]}.items():
+        assert [row.y for row in complete_rows(rows, formula).collect()] == kept
+
+
 def test_a_text_column_with_one_value_has_no_term(spark):
     line = [(1.0 + 2 * n + n % 2, float(n), "only") for n in range(5)]
     rows = local_table(spark, line, "y double, x double, kind string")
@@ -233,15 +341,30 @@ def test_survival_model_sits_at_the_top_of_the_likelihood(spark, point_tables, r
         assert result[name] == pytest.approx(result["prediction"] * (-np.log1p(-share)) ** sigma)
 
 
+def max_min_curve(features, labels):
+    knots, places = np.unique(features, return_inverse=True)
+    sums = np.append(0, np.bincount(places, labels).cumsum())
+    sizes = np.append(0, np.bincount(places).cumsum())
+    means = (sums[1:] - sums[:-1, None]) / (sizes[1:] - sizes[:-1, None]).clip(min=1)
+    return knots, [means[: k + 1, k:].min(axis=1).max() for k in range(len(knots))]
+
+
 def test_isotonic_curve_against_the_max_min_formula(spark, point_tables):
     result = columns_of(plans.isotonic_regression(spark, point_tables))
     training = ~result["held_out"]
-    knots, places = np.unique(result["f1"][training], return_inverse=True)
-    sums = np.append(0, np.bincount(places, result["real_label"][training]).cumsum())
-    sizes = np.append(0, np.bincount(places).cumsum())
-    means = (sums[1:] - sums[:-1, None]) / (sizes[1:] - sizes[:-1, None]).clip(min=1)
-    fitted = [means[: k + 1, k:].min(axis=1).max() for k in range(len(knots))]
-    assert result["prediction"] == pytest.approx(np.interp(result["f1"], knots, fitted))
+    curve = max_min_curve(result["f1"][training], result["real_label"][training])
+    assert result["prediction"] == pytest.approx(np.interp(result["f1"], *curve))
+
+
+@pytest.mark.parametrize(
+    "label", ["id * id", "if(id = 520, -30000, id)", "id DIV 50 * 0.1 + id % 3 * 0.1"]
+)
+def test_nearly_monotone_labels_are_pooled_across_partitions_and_bands(spark, label):
+    points = spark.range(600).selectExpr("double(id) AS x", f"double({label}) AS y")
+    with scoped_settings(spark, MANY_PARTITIONS):
+        curve = IsotonicCurve.fit(points, "x", "y", corners_per_band=25)
+        features, labels, fitted = np.array(rows_of(curve.predict(points, "x"))).T
+    assert fitted == pytest.approx(max_min_curve(features, labels)[1])
 
 
 def test_a_saved_curve_predicts_a_separate_test_set(spark, tmp_path):
@@ -251,7 +374,7 @@ def test_a_saved_curve_predicts_a_separate_test_set(spark, tmp_path):
     scored = curves.train_isotonic(with_holdout(training, test), "x", "y", path).scored
     expected = [(-1.0, 0.0, 2.0), (0.5, 0.0, 3.0), (9.0, 0.0, 4.0)]
     assert rows_of(scored.where("held_out").drop("held_out")) == expected
-    assert rows_of(IsotonicRegressionModel.load(path).transform(test)) == expected
+    assert rows_of(IsotonicCurve.load(spark, path).predict(test, "x")) == expected
 
 
 def test_gradient_estimator_works_in_a_pipeline_with_overrides(spark, tmp_path):
