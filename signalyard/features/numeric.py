@@ -74,6 +74,18 @@ def fit_scalers(points: DataFrame, centre: bool = False) -> PipelineModel:
     )
 
 
+def _without_rows(points: DataFrame, *outputs: str) -> DataFrame:
+    """The result for no points, to which Spark's transformers cannot be fitted."""
+    return points.withColumns(dict.fromkeys(outputs, F.col("features")))
+
+
+def with_scaled_features(points: DataFrame, centre: bool = False) -> DataFrame:
+    """Add the points' ``min_max`` and ``standardized`` under scalers fitted to them."""
+    if points.isEmpty():
+        return _without_rows(points, "min_max", "standardized")
+    return apply_model(points, fit_scalers(points, centre))
+
+
 def fit_category_detector(vectors: DataFrame, max_categories: int) -> ml.VectorIndexerModel:
     """Find the elements of ``VECTOR`` with few values; the model renumbers them in ``indexed``.
 
@@ -87,6 +99,8 @@ def fit_category_detector(vectors: DataFrame, max_categories: int) -> ml.VectorI
 
 def with_indexed_categories(points: DataFrame, max_categories: int) -> DataFrame:
     """Add ``indexed``: the features, with the values of categorical ones replaced by numbers."""
+    if points.isEmpty():
+        return _without_rows(points, "indexed")
     points = points.withColumn("features", plain_zeros("features"))
     detector = fit_category_detector(with_vector(points), max_categories)
     return apply_model(points, PipelineModel([detector]))

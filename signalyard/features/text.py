@@ -31,19 +31,23 @@ def ngrams(words: str, size: int) -> Column:
 
 
 def tokenize(
-    texts: DataFrame, key: str, text: str, stop_words: Sequence[str] = STOP_WORDS
+    texts: DataFrame,
+    key: str,
+    text: str,
+    stop_words: Sequence[str] = STOP_WORDS,
+    token_separator: str = r"\W+",
 ) -> DataFrame:
     """Four views of each lower-cased text, all in order and with repeats.
 
-    ``words`` lie between white space and ``plain_tokens`` between anything but ASCII letters,
-    digits and underscores; ``kept_words`` are no stop words; ``bigrams`` are adjacent words.
+    ``words`` lie between white space and ``plain_tokens`` between matches of the pattern
+    ``token_separator``; ``kept_words`` are no stop words; ``bigrams`` are adjacent words.
     """
     lowered = texts.select(key, F.lower(text).alias("lowered"))
     split = evaluate_once(
         lowered,
         key,
         words=runs_between("lowered", r"\s+"),
-        plain_tokens=runs_between("lowered", r"\W+"),
+        plain_tokens=runs_between("lowered", token_separator),
     )
     kept = F.filter("words", lambda word: ~word.isin(list(stop_words)))
     return split.withColumns({"kept_words": kept, "bigrams": ngrams("words", 2)})

@@ -173,8 +173,7 @@ FROM usable WHERE isfinite(lifetime) AND treated IS NOT NULL"""
 
 def feature_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature rescaled to [0, 1] and, separately, to unit spread."""
-    points = usable_points(spark, folder)
-    return numeric.apply_model(points, numeric.fit_scalers(points)).drop("features")
+    return numeric.with_scaled_features(usable_points(spark, folder)).drop("features")
 
 
 FEATURE_SCALING_SQL = f"""WITH {_ELEMENTS},

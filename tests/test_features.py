@@ -107,3 +107,21 @@ def test_inverse_cosine_transform_restores_the_features(spark):
     spectrum = numeric.with_cosine_transform(points).selectExpr("coefficients AS features")
     restored = numeric.with_cosine_transform(spectrum, inverse=True).select("coefficients")
     assert_same_rows(rows_of(restored), rows_of(points))
+
+
+@pytest.mark.parametrize("query", [plans.feature_scaling, plans.categorical_feature_index])
+def test_no_usable_point_gives_no_rows(spark, tables, tmp_path, query):
+    folder = write_table(tmp_path, "labeled_points", [(1, at(0), [1.0])])
+    result = query(spark, folder)
+    assert result.collect() == [] and result.dtypes == query(spark, tables).dtypes
+
+
+def test_tokens_and_bigrams_by_hand(spark, tmp_path):
+    folder = write_table(tmp_path, "posts", [(1, at(0), "t", 1, " The cat's\tTHE É-a_b")] * 2)
+    words, bigrams = ("the", "cat's", "the", "é-a_b"), ("the cat's", "cat's the", "the é-a_b")
+    assert rows_of(plans.tokens_and_bigrams(spark, folder)) == [
+        (1, words, ("the", "cat", "s", "the", "a_b"), ("cat's", "é-a_b"), bigrams)
+    ]
+    texts = local_table(spark, [(1, "a b;;C")], "id int, text string")
+    tokens = text.tokenize(texts, "id", "text", token_separator=";").first()
+    assert tokens.plain_tokens == ["a b", "c"]

@@ -135,3 +135,15 @@ def test_a_single_row_has_one_singular_value_and_no_components(spark):
 def test_a_large_offset_costs_no_precision(spark):
     points = local_table(spark, [([1e9 + n, 1e9],) for n in (0, 1, 2)], "features array<double>")
     assert columns_of(matrices.principal_components(points, 2))["variance"].tolist() == [1, 0]
+
+
+def test_association_rules_by_hand(spark, tmp_path):
+    bodies = ["a b c", "c  b a a", "a b", "b a", "a", "b", "b", "x y", "", "", None]
+    folder = write_table(tmp_path, "posts", [(n, at(0), "t", 1, b) for n, b in enumerate(bodies)])
+    assert rows_of(plans.association_rules(spark, folder)) == [
+        ("a", "b", 4, 0.8),
+        ("a c", "b", 2, 1.0),
+        ("b c", "a", 2, 1.0),
+        ("c", "a", 2, 1.0),
+        ("c", "b", 2, 1.0),
+    ]
