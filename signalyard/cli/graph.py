@@ -13,9 +13,7 @@ from signalyard.graph import (
     structure,
     triangles,
 )
-from signalyard.operators.sampling import SEED
-from signalyard.sources.edges import parse_edges
-from signalyard.sources.synthetic import log_normal_graph
+from signalyard.sources.edges import parse_edges, parse_links
 from signalyard.sources.text import read_lines, write_delimited
 
 
@@ -30,8 +28,8 @@ def _also_as_text(result: DataFrame, path: str | None) -> DataFrame:
 
 
 def rank_pages(spark: SparkSession, links: str, iterations: int = 10) -> DataFrame:
-    """Pass rank along the distinct links of a file a fixed number of times."""
-    return pagerank.rank_linked_pages(_edges(spark, links), iterations)
+    """Pass rank a fixed number of times along the distinct links in a file of URL pairs."""
+    return pagerank.rank_named_pages(parse_links(read_lines(spark, links)), iterations)
 
 
 def rank_vertices(
@@ -77,15 +75,3 @@ def partition_graph(
 ) -> DataFrame:
     """Cut the edges into parts; saving the result gives one file per part."""
     return partitioning.partition_edges(_edges(spark, edges), strategy, parts)
-
-
-def random_graph(
-    spark: SparkSession,
-    vertices: int = 100_000,
-    mu: float = 4.0,
-    sigma: float = 1.3,
-    seed: int = SEED,
-    text_output: str | None = None,
-) -> DataFrame:
-    """Make a graph with log-normal degrees, for load tests."""
-    return _also_as_text(log_normal_graph(spark, vertices, seed, mu, sigma), text_output)

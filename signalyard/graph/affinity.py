@@ -1,14 +1,16 @@
 """An exact affinity graph: all pairs of points whose Gaussian similarity reaches a floor.
 
-The floor is a largest distance. Points are sorted into strips of that width along their first
-coordinate, and only the same or a neighbouring strip can hold a partner. Strips are cut into cells
-of bounded size and two cells are compared by matrix products, so no task grows with the data and
-only the pairs that reach the floor ever become rows. Where all points fall into a few strips, as
-unit vectors under a low floor do, exactness still costs a quadratic number of multiplications.
+The floor is a largest distance. Every point belongs to the region of its nearest centre, and can
+have a partner in another region only if it lies within that distance of the border between the two.
+Just those points are compared across a border. They are cut into cells of bounded size and two
+cells are compared by matrix products, so no task grows with the data and only the pairs that reach
+the floor ever become rows. Where nearly all points are near all borders, as unit vectors under a
+low floor are, exactness still costs a quadratic number of multiplications.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +25,58 @@ from signalyard.session import task_count
 MIN_POINTS_PER_CELL, MAX_POINTS_PER_CELL = 500, 20_000
 NUMBERS_AT_ONCE = 2**18
 
+# Every task holds the centres. Beyond this number regions grow, and are cut into more cells.
+MAX_REGIONS = 1024
+
 _PEAK = 1 / math.sqrt(2 * math.pi)
 _TILE = ("length", "left_cell", "right_cell")
 
+# Regions see points cut to the centres' length and to this range, which only brings them closer.
+_MAX_COORDINATE = 1e12
+
+
+def _centres(points: DataFrame, max_points: int) -> np.ndarray:
+    """Randomly chosen points: enough for regions of a cell's size, or to keep the cores busy."""
+    count, tasks = points.count(), task_count(points.sparkSession)
+    wanted = max(count / max_points, min(count / MIN_POINTS_PER_CELL, 2 * math.sqrt(tasks)))
+    chosen = points.orderBy(F.xxhash64("id")).take(min(math.ceil(wanted), MAX_REGIONS))
+    columns = list(zip_longest(*(row["vector"] for row in chosen), fillvalue=0.0)) or [[0.0]]
+    return np.unique(np.transpose(columns).clip(-_MAX_COORDINATE, _MAX_COORDINATE), axis=0)
+
+
+def _with_borders(points: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
+    """Each point with its ``region``, once per region ``beyond`` a near border, its own too."""
 
-def _tiles(points: DataFrame, max_points: int) -> DataFrame:
+    @F.arrow_udf("region bigint, near array<bigint>")
+    def locate(vectors: pa.Array) -> pa.Array:
+        places = as_numpy(vectors).clip(-_MAX_COORDINATE, _MAX_COORDINATE)
+        sizes = (centres**2).sum(axis=1)
+        distances = sizes - 2 * places @ centres.T
+        regions = distances.argmin(axis=1)
+        apart = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
+        rounding = 1e-11 * ((places**2).sum(axis=1)[:, None] + sizes + sizes[regions, None])
+        further = distances - distances.min(axis=1, keepdims=True)
+        near = map(np.flatnonzero, further <= 2.001 * reach * apart[regions] + rounding)
+        return pa.StructArray.from_arrays([regions, pa.array(near)], ["region", "near"])
+
+    width = centres.shape[1]
+    padded = F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), width)), 1, width)
+    located = points.withColumn("place", locate(padded))
+    return located.select(*points.columns, "place.region", F.explode("place.near").alias("beyond"))
+
+
+def _tiles(bordering: DataFrame, max_points: int) -> DataFrame:
     """Each point once for every cell that its own cell has to be compared with."""
-    tasks, size = task_count(points.sparkSession), F.count("*")
-    for_busy_cores = F.least(size / MIN_POINTS_PER_CELL, F.lit(2 * math.sqrt(tasks)))
-    cells = F.ceil(F.greatest(size / max_points, for_busy_cores)).alias("cells")
-    strips = lookup_side(points.groupBy("length", "strip").agg(cells))
-    partners = strips.selectExpr("*", "explode(sequence(0, cells - 1)) AS part").selectExpr(
-        "length", "array(strip, part) AS other", "explode(sequence(strip - 1, strip + 1)) AS strip"
-    )
+    side = ["length", "region", "beyond"]
+    cells = F.ceil(F.count("*") / max_points).alias("cells")
+    sides = lookup_side(bordering.groupBy(side).agg(cells))
+    opposite = sides.toDF("length", "beyond", "region", "other_cells")
     return (
-        points.join(strips, ["length", "strip"])
-        .withColumn("own", F.array("strip", F.pmod(F.xxhash64("id"), F.col("cells"))))
-        .join(lookup_side(partners), ["length", "strip"])
+        bordering.join(sides, side)
+        .join(opposite, side)
+        .selectExpr("*", "explode(sequence(0, other_cells - 1)) AS part")
+        .withColumn("own", F.array("region", F.pmod(F.hash("id"), F.col("cells"))))
+        .withColumn("other", F.array("beyond", "part"))
         .selectExpr(
             "length",
             "least(own, other) AS left_cell",
@@ -49,7 +86,7 @@ def _tiles(points: DataFrame, max_points: int) -> DataFrame:
             "id",
             "vector",
         )
-        .repartition(tasks, *_TILE)
+        .repartition(task_count(bordering.sparkSession), *_TILE)
     )
 
 
@@ -85,6 +122,8 @@ def gaussian_affinities(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
+        if not (len(left) and len(right)):
+            return
         left_ids, right_ids = as_numpy(left["id"]), as_numpy(right["id"])
         two_cells = len(left) < len(tile)
         vectors = as_numpy(left["vector"]), as_numpy(right["vector"])
@@ -94,12 +133,11 @@ def gaussian_affinities(
             columns = np.minimum(first, second), np.maximum(first, second), affinities
             yield pa.record_batch([c[keep] for c in columns], ["left_id", "right_id", "affinity"])
 
-    position = F.get(vector, 0) / (math.sqrt(limit) * 1.001)
     points = rows.where(all_finite(vector)).select(
         F.col(key).cast("bigint").alias("id"),
         F.col(vector).alias("vector"),
         F.size(vector).alias("length"),
-        F.floor(F.greatest(F.least(position, F.lit(1e12)), F.lit(-1e12))).alias("strip"),
     )
-    tiles = _tiles(points, cell_size).groupBy(*_TILE)
+    bordering = _with_borders(points, _centres(points, cell_size), math.sqrt(limit))
+    tiles = _tiles(bordering, cell_size).groupBy(*_TILE)
     return tiles.applyInArrow(compare, "left_id bigint, right_id bigint, affinity double")

@@ -1,35 +1,37 @@
 """Transitive closure by path doubling (the "smart" algorithm of Ioannidis, 1986).
 
 Once all pairs up to distance d are known, joining those at exactly d with the known ones gives
-all pairs up to 2d. That takes a logarithmic number of joins and derives few pairs twice.
+all pairs up to 2d. That takes a logarithmic number of joins and derives few pairs twice. Each pair
+is written once, by the step that finds it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.reporting import report
-from signalyard.workspace import pin_and_measure, release
+from signalyard.workspace import pin_and_measure
 
 
-def _shortest(found: DataFrame) -> tuple[DataFrame, dict]:
-    paths = found.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
+def _written(paths: DataFrame) -> tuple[DataFrame, dict]:
     return pin_and_measure(paths, pairs=F.count("*"), longest=F.max("distance"))
 
 
-def _doubled(paths: DataFrame, reach: int) -> DataFrame:
-    frontier = paths.where(F.col("distance") == reach).selectExpr("src", "dst AS via")
-    extended = frontier.join(paths.toDF("via", "dst", "distance"), "via").drop("via")
-    return paths.unionByName(extended.withColumn("distance", F.col("distance") + reach))
+def _beyond(known: DataFrame, newest: DataFrame, reach: int) -> DataFrame:
+    """The pairs further apart than ``reach``, up to twice as far."""
+    frontier = newest.where(F.col("distance") == reach).selectExpr("src", "dst AS via")
+    extended = frontier.join(known.toDF("via", "dst", "distance"), "via")
+    shortest = extended.groupBy("src", "dst").agg((F.min("distance") + reach).alias("distance"))
+    return shortest.join(known, ["src", "dst"], "left_anti")
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every ``src`` and ``dst`` that are joined by a directed path of one or more edges."""
     reach = 1
-    paths, seen = _shortest(edges.withColumn("distance", F.lit(reach).cast("bigint")))
+    newest, seen = _written(edges.selectExpr("src", "dst", "1L AS distance").distinct())
+    known, pairs = newest, seen["pairs"]
     while seen["longest"] == reach:
-        shorter = paths
-        paths, seen = _shortest(_doubled(shorter, reach))
-        release(shorter)
+        newest, seen = _written(_beyond(known, newest, reach))
+        known, pairs = known.union(newest), pairs + seen["pairs"]
         reach *= 2
-    report("transitive closure", pairs=seen["pairs"])
-    return paths.select("src", "dst")
+    report("transitive closure", pairs=pairs)
+    return known.select("src", "dst")

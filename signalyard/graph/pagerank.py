@@ -38,6 +38,22 @@ def rank_linked_pages(edges: DataFrame, iterations: int) -> DataFrame:
     return ranks.withColumnRenamed("value", "page_rank")
 
 
+def _digest(name: str) -> Column:
+    return F.unhex(F.substring(F.sha2(name, 256), 1, 32))
+
+
+def rank_named_pages(links: DataFrame, iterations: int) -> DataFrame:
+    """``url`` and ``page_rank`` as in ``rank_linked_pages``, for links between texts.
+
+    The iterations carry 128-bit digests, so long URLs make them no slower.
+    """
+    links = pin(links.distinct())
+    edges = links.select(_digest("src").alias("src"), _digest("dst").alias("dst"))
+    urls = links.select(F.col("dst").alias("url")).distinct()
+    ranks = rank_linked_pages(edges, iterations)
+    return urls.join(ranks, _digest("url") == F.col("vertex")).select("url", "page_rank")
+
+
 def rank_vertices(
     edges: DataFrame, tolerance: float = 0.001, iterations: int | None = None
 ) -> DataFrame:

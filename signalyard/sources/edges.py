@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.text import WHITE_SPACE, runs_between
 from signalyard.operators.projection import evaluate_once
 
 EDGE_LINE = r"\A[ \t]*(\d{1,18})[ \t]+(\d{1,18})(?:[ \t]|\z)"
@@ -16,3 +17,9 @@ def parse_edges(lines: DataFrame) -> DataFrame:
     }
     edges = evaluate_once(lines, **ends).where(F.col("src") != "")
     return edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
+
+
+def parse_links(lines: DataFrame) -> DataFrame:
+    """``src`` and ``dst`` as the first two texts between white space; shorter lines are ignored."""
+    split = evaluate_once(lines, names=runs_between("raw_line", WHITE_SPACE))
+    return split.where("size(names) > 1").selectExpr("names[0] AS src", "names[1] AS dst")

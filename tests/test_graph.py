@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalyard import session
-from signalyard.graph import affinity, components, partitioning, power_iteration
+from signalyard.graph import affinity, closure, components, pagerank, partitioning, power_iteration
 from signalyard.plans import graph as plans
-from signalyard.sources.edges import parse_edges
+from signalyard.sources.edges import parse_edges, parse_links
 from signalyard.sources.local import local_table
 from signalyard.sources.tables import load
 from tests.support import (
@@ -45,7 +45,12 @@ def folder(request):
 
 
 def edge_list(spark, folder):
-    return rows_of(parse_edges(load(spark, folder, "edge_lines")))
+    edges = []
+    for _, line in rows_of(load(spark, folder, "edge_lines")):
+        ends = [field for field in line.replace("\t", " ").split(" ") if field][:2]
+        if len(ends) == 2 and all(set(end) <= set("0123456789") and len(end) <= 18 for end in ends):
+            edges.append(tuple(map(int, ends)))
+    return sorted(edges)
 
 
 def neighbours_of(edges):
@@ -73,6 +78,31 @@ def test_query_matches_sql(spark, tables, odd_tables, query, sql):
         assert_matches_sql(query(spark, folder), folder, sql)
 
 
+def test_edge_lines_by_hand(spark, folder):
+    lines = local_table(spark, numbered(ODD_LINES[:19]), "line_no bigint, raw_line string")
+    assert rows_of(parse_edges(lines)) == [
+        *[(1, 2), (1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (4, 1), (5, 5)],
+        *[(10, 11), (11, 12), (12, 13), (13, 14), (14, 15)],
+    ]
+    assert rows_of(parse_edges(load(spark, folder, "edge_lines"))) == edge_list(spark, folder)
+
+
+def test_named_pages_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    texts = ["/a /A", " /a\t/A ", "/a é/ more", "/A /A", "é/ /a", "lonely", "", "/start /a"]
+    links = parse_links(local_table(spark, numbered(texts), "line_no bigint, raw_line string"))
+    first = {"/a": 0.15 + 0.85 * 2, "/A": 0.15 + 0.85 * 1.5, "é/": 0.15 + 0.85 * 0.5}
+    received = {"/a": first["é/"], "/A": first["/a"] / 2 + first["/A"], "é/": first["/a"] / 2}
+    ranks = dict(rows_of(pagerank.rank_named_pages(links, iterations=2)))
+    assert ranks == pytest.approx({url: 0.15 + 0.85 * total for url, total in received.items()})
+
+
+def test_the_closure_writes_each_pair_once(spark, reports):
+    closed = closure.transitive_closure(spark.range(9).selectExpr("id AS src", "id + 1 AS dst"))
+    assert rows_of(closed) == list(combinations(range(10), 2))
+    assert reports("transitive closure") == [{"pairs": 45}]
+
+
 def test_salting_a_hub_leaves_ranks_unchanged(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 8)
     ranks = plans.pagerank_fixed_rounds(spark, odd_tables)
@@ -128,7 +158,7 @@ def test_no_cluster_is_empty_beside_an_outlier(spark):
     assert [cluster for _, cluster in clusters] == [0, 0, 1, 1, 2, 2]
 
 
-def test_affinities_are_exact_across_strips_and_cells(spark):
+def test_affinities_are_exact_across_regions_and_cells(spark):
     dice = random.Random(1)
     points = [[dice.uniform(-4, 4), dice.uniform(-1, 1)] for _ in range(120)] + [[0.5, 0.5]] * 60
     rows = local_table(spark, enumerate(points), "id bigint, vector array<double>")
@@ -141,6 +171,15 @@ def test_affinities_are_exact_across_strips_and_cells(spark):
     assert "Cartesian" not in executed_plan(pairs) and "NestedLoop" not in executed_plan(pairs)
 
 
+def test_distant_clusters_are_never_paired(spark):
+    centres = 9 * np.eye(6)[1:]
+    vectors = centres.repeat(20, axis=0) + np.random.default_rng(1).normal(0, 0.2, (100, 6))
+    rows = [(n, vector, 6) for n, vector in enumerate(vectors.tolist())]
+    points = local_table(spark, rows, "id bigint, vector array<double>, length int")
+    tiles = affinity._tiles(affinity._with_borders(points, centres, reach=1.2), max_points=20)
+    assert rows_of(tiles.select("id")) == [(n,) for n in range(100)]
+
+
 def test_every_strategy_places_each_edge_once(spark, folder):
     edges = edge_list(spark, folder)
     totals = plans.edge_partition_sizes(spark, folder).groupBy("strategy").sum("edge_count")
