@@ -1,6 +1,7 @@
 """The command line. Every public function of the command modules is one command."""
 
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,11 @@ from signalyard.workspace import discard_work
 COMMAND_MODULES = (connections, streams, files, stores, graph, learning, judging, queries)
 
 
-def parse(arguments: Sequence[str] | None) -> Invocation:
+def parse(
+    arguments: Sequence[str] | None, modules: Sequence[ModuleType] = COMMAND_MODULES
+) -> Invocation:
     """Read a command line; a bad one ends the program before Spark starts."""
-    return Invocation(vars(build_parser(COMMAND_MODULES).parse_args(arguments)))
+    return Invocation(vars(build_parser(modules).parse_args(arguments)))
 
 
 def execute(spark: SparkSession, invocation: Invocation) -> DataFrame:
@@ -25,9 +28,11 @@ def execute(spark: SparkSession, invocation: Invocation) -> DataFrame:
     return outcome.finish() if isinstance(outcome, RunningJob) else outcome
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a command, then save its result or show its first rows."""
-    invocation = parse(arguments)
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = COMMAND_MODULES
+) -> None:
+    """Run one of the modules' commands, then save its result or show its first rows."""
+    invocation = parse(arguments, modules)
     show_reports()
     spark = build_session(f"signalyard {invocation.name}")
     try:

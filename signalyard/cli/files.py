@@ -5,15 +5,14 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import lines
-from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
-from signalyard.sources import access_log, csv_files, json_records, record_files, synthetic
+from signalyard.sources import access_log, csv_files, json_records, record_files
 from signalyard.sources.text import check_round_trip, read_lines
 
 
 def word_count(spark: SparkSession, path: str) -> DataFrame:
     """Count the words of a text file or folder."""
-    return lines.count_words(read_lines(spark, path), "raw_line")
+    return lines.count_words(read_lines(spark, path, line_end="\n"), "raw_line")
 
 
 def sort_integers(spark: SparkSession, path: str) -> DataFrame:
@@ -54,19 +53,13 @@ def csv_sql(
     path: str,
     statement: str = "SELECT * FROM records",
     columns: str | None = None,
+    line_feeds_in_values: bool = False,
 ) -> DataFrame:
-    """Query CSV files with a header as the table ``records``; types are inferred if not given."""
-    records = csv_files.read_csv(spark, path, columns)
+    """Query CSV files with a header as the table ``records``; types are inferred if not given.
+
+    Say so if quoted values may hold line feeds; each file is then read by a single task.
+    """
+    records = csv_files.read_csv(spark, path, columns, line_feeds_in_values)
     report("csv table", columns=dict(records.dtypes), rows=records.count())
     records.createOrReplaceTempView("records")
     return spark.sql(statement)
-
-
-def random_points(spark: SparkSession, count: int, width: int = 2, seed: int = SEED) -> DataFrame:
-    """Make standard normal vectors."""
-    return synthetic.normal_points(spark, count, width, seed)
-
-
-def estimate_pi(spark: SparkSession, samples: int = 200_000, seed: int = SEED) -> DataFrame:
-    """Estimate pi from random points, as a check that the cluster computes."""
-    return synthetic.estimate_pi(spark, samples, seed)

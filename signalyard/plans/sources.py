@@ -91,8 +91,8 @@ FROM shipments GROUP BY 1"""
 def csv_daily_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Daily means of quantity and price, by SQL over the line items as read back from CSV."""
     items, path = load_spread(spark, folder, "lineitem"), work_folder(spark, "csv")
-    csv_files.write_csv(items, path)
-    shipments = csv_files.read_csv(spark, path, items.schema)
+    line_feeds_in_values = csv_files.write_csv(items, path)
+    shipments = csv_files.read_csv(spark, path, items.schema, line_feeds_in_values)
     shipments.createOrReplaceTempView("shipments")
     days, seen = pin_and_measure(spark.sql(DAILY_AVERAGES), rows=F.sum("row_count"))
     report("csv table", columns=dict(shipments.dtypes), rows=seen["rows"] or 0)

@@ -1,9 +1,11 @@
 """CSV files with a header, in a dialect that gives every value back as it was written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard.sources.text import require_input
+from signalyard.workspace import measured
 
 DIALECT = {
     "header": True,
@@ -19,9 +21,18 @@ _MICROSECOND_FORMATS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows into a new folder; every file starts with the header."""
-    rows.write.options(**DIALECT, **_MICROSECOND_FORMATS).csv(path)
+def write_csv(rows: DataFrame, path: str) -> bool:
+    """Write the rows into a new folder, each file with the header.
+
+    Returns whether any value holds a line break, which ``read_csv`` wants to know.
+    """
+
+    def write(observed: DataFrame) -> None:
+        observed.write.options(**DIALECT, **_MICROSECOND_FORMATS).csv(path)
+
+    texts = F.concat_ws("", *(f"`{name}`" for name, kind in rows.dtypes if kind == "string"))
+    broken = F.count_if(texts.contains("\n") | texts.contains("\r"))
+    return measured(rows, write, broken=broken)["broken"] > 0
 
 
 def read_csv(

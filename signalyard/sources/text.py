@@ -17,9 +17,12 @@ def require_input(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob pattern as ``raw_line``."""
-    return spark.read.text(require_input(spark, path)).select(F.col("value").alias("raw_line"))
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The lines of a file, folder or glob pattern as ``raw_line``.
+
+    Unless ``line_end`` is given, a line feed, a carriage return or both end a line.
+    """
+    return spark.read.text(require_input(spark, path), lineSep=line_end).toDF("raw_line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

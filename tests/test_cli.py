@@ -9,7 +9,7 @@ from signalyard import cli
 from signalyard.cli.parser import public_functions
 from signalyard.sources.tables import SCHEMAS
 from tests.reports import RANGES, location_write, report_text
-from tests.support import at, rows_of, write_parquet, write_table
+from tests.support import assert_same_rows, at, rows_of, write_parquet, write_table
 
 STREAM = "{out}/output {out}/checkpoint --once"
 
@@ -22,8 +22,6 @@ COMMANDS = [
     ("read-records {files}/table --reader-schema 'label int'", 40),
     ("json-sql {files}/json --statement 'SELECT record:a FROM records'", 1),
     ("csv-sql {files}/csv --statement 'SELECT sum(n) FROM records'", 1),
-    ("random-points 5", 5),
-    ("estimate-pi --samples 100", 1),
     ("load-table loaded {files}/words --location {out}/table", 3),
     ("upsert-sales {files}/table {out}/sales --product label --quantity guess", 2),
     ("import-users {files}/users {out}/users {out}/checkpoint --once", 1),
@@ -33,8 +31,8 @@ COMMANDS = [
     ("analyse-graph triangles {files}/edges", 4),
     ("cluster-graph {files}/edges --iterations 1", 4),
     ("partition-graph {files}/edges grid 4", 4),
-    ("random-graph --vertices 3 --sigma 0", 6),
     ("train-linear squared {files}/sparse --test-points {files}/sparse", 80),
+    ("train-logistic {files}/dense --dense-width 2 --test-points {files}/dense", 80),
     ("train-tree-model classify {files}/sparse {out}/model --max-depth 2", 40),
     ("train-bayes {files}/sparse {out}/model", 40),
     ("gradient-descent {files}/dense --width 2 --iterations 1", 2),
@@ -45,7 +43,7 @@ COMMANDS = [
     ("describe-columns similarity {files}/sparse --threshold 0.5", 1),
     ("mine-baskets {files}/words --min-share 0.6 --min-confidence 1", 1),
     ("classify-texts {files}/table {out}/model", 40),
-    ("model-topics {files}/words --topics 2 --iterations 1 --stop-words z", 6),
+    ("model-topics {files}/words --topics 2 --stop-word-file {files}/stop/lines.txt", 6),
     ("find-synonyms {files}/words x --count 1", 1),
     ("train-recommender {files}/ratings {files}/movies {out}/model --iterations 1", 40),
     ("factorise-ratings factors {files}/ratings --iterations 1 --rank 2", 9),
@@ -64,6 +62,29 @@ COMMANDS = [
     (f"stream-learn linear 2 {{files}}/dense {{files}}/dense {STREAM}", 40),
     ("query degree_histogram {files}", 1),
 ]
+
+# For some of them: columns of the result, and their rows as worked out by hand.
+RESULTS = {
+    "word-count": ("*", [("#tag", 1), ("x", 3), ("y", 2), ("z", 1)]),
+    "sort-integers": ("*", list(enumerate([1, 1, 2, 2, 3, 3, 3, 4]))),
+    "check-storage": ("*", [(7, 7, True)]),
+    "json-sql": ("int(a)", [(1,)]),
+    "csv-sql": ("*", [(3,)]),
+    "upsert-sales": ("*", [(0, 20.0), (1, 19.0)]),
+    "import-users": ("user_id, fname", [(7, "Ann Lee")]),
+    "rank-pages": ("*", [("1", 0.575), ("2", 0.63875), ("3", 1.0), ("4", 0.575)]),
+    "analyse-graph": ("*", [(1, 1), (2, 1), (3, 1), (4, 0)]),
+    "train-logistic": ("count_if(label = prediction)", [(80,)]),
+    "classify-texts": ("count_if(label = prediction)", [(40,)]),
+    "model-topics": ("sort_array(collect_set(term))", [(("#tag", "x", "y"),)]),
+    "find-synonyms": ("synonym_of, word", [("x", "y")]),
+    "stream-words": ("word, word_count", [("#tag", 1), ("x", 3), ("y", 2), ("z", 1)]),
+    "stream-sql": ("*", [(7,)]),
+    "stream-grep": ("match_count", [(3,)]),
+    "stream-events": ("event_count", [(3,)]),
+    "stream-clicks": ("user_id, fname", [(7, "Ann Lee")]),
+    "query": ("*", [(1, 2)]),
+}
 IN_SEQUENCES = {"connection_quality", "hourly_top", "backfill_top", "load_reports"}
 IN_SEQUENCES |= {"compact_store", "import_points", "put_cells", "count_cell_words"}
 
@@ -83,6 +104,7 @@ def files(spark, tmp_path_factory):
         "ratings": [f"{n % 5}::{n % 4}::{n % 3 + 1}::0" for n in range(40)],
         "movies": ["1::Title::Genre"],
         "views": ["/\t200\t1\t7", "/\t200\t1\t8"],
+        "stop": ["Z  q"],
         "servers": ["192.0.2.1"],
     }
     for name, lines in texts.items():
@@ -116,7 +138,24 @@ def run(spark, files, tmp_path):
 
 @pytest.mark.parametrize(("line", "rows"), COMMANDS, ids=[c.split()[0] for c, _ in COMMANDS])
 def test_command(run, line, rows):
-    assert len(run(line).collect()) == rows
+    result = run(line)
+    assert len(result.collect()) == rows
+    if by_hand := RESULTS.get(line.split()[0]):
+        columns, expected = by_hand
+        assert_same_rows(rows_of(result.selectExpr(*columns.split(", "))), expected)
+
+
+def test_only_line_feeds_end_a_line_whose_words_are_counted(run, tmp_path):
+    (tmp_path / "text").write_bytes(b"a\rb c\r\nc")
+    assert rows_of(run("word-count {out}/text")) == [("a\rb", 1), ("c", 1), ("c\r", 1)]
+
+
+def test_options_choose_mixtures_and_summaries(run):
+    mixtures = run("model-topics {files}/words --result mixtures --separator [#y] --iterations 1")
+    assert rows_of(mixtures.drop("topic_shares")) == [(1, 1), (2, 2), (3, 2)]
+    summary = run("fit-glm {files}/table 'guess ~ label' --summary")
+    expected = [("intercept", 1.0, 38), ("label", -0.05, 38)]
+    assert_same_rows(rows_of(summary.select("term", "coefficient", "residual_df")), expected)
 
 
 def test_every_command_is_tested():

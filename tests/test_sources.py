@@ -2,22 +2,25 @@
 
 import json
 import math
+import time
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from signalyard import storage
 from signalyard.plans import sources as plans
 from signalyard.session import scoped_settings
-from signalyard.sources import csv_files, record_files, synthetic, text
+from signalyard.sources import csv_files, record_files, text
 from signalyard.sources import tables as table_files
 from signalyard.sources.local import local_table
 from signalyard.sources.points import parse_points, point_text
-from signalyard.stores import catalog, cells, sales
+from signalyard.stores import catalog, cells, journal, sales
 from signalyard.stores.batch_log import BatchLog
 from signalyard.stores.keyed_table import KeyedTable
 from tests.support import (
@@ -44,6 +47,7 @@ PROFILES = [
     '{"name": "cut", "age": 1',
     "",
     None,
+    '{"name": "f", "age": 15},"end of text"] junk',
 ]
 NAMES = [("x", None), (None, ""), (' "q"\n', "é"), (None, None)]
 
@@ -100,7 +104,44 @@ def test_upserts_replace_only_their_own_keys(spark, tmp_path):
     assert "Exchange" not in executed_plan(recent)
     compacted = table.compact_into(str(tmp_path / "compacted"))
     assert rows_of(compacted.read()) == current
-    assert spark.read.parquet(compacted.path).count() == len(current)
+    assert spark.read.parquet(*compacted.read().inputFiles()).count() == len(current)
+
+
+def test_a_later_upsert_wins_with_the_clock_set_back(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "key int, total double", ["key"])
+    table.upsert(local_table(spark, [(1, 2.0)], table.columns))
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    monkeypatch.setattr(time, "time", lambda: 0.0)
+    replace(table).upsert(local_table(spark, [(1, 9.0)], table.columns))
+    assert rows_of(table.read()) == [(1, 9.0)]
+
+
+def test_an_interrupted_upsert_is_invisible(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("connection lost")
+
+    table = KeyedTable(spark, str(tmp_path), "key int, total double", ["key"])
+    table.upsert(local_table(spark, [(1, 2.0)], table.columns))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "write_note", fail)
+        table.upsert(local_table(spark, [(1, 5.0), (2, 5.0)], table.columns))
+    table.upsert(local_table(spark, [(3, 9.0)], table.columns))
+    assert rows_of(table.read()) == [(1, 2.0), (3, 9.0)]
+
+
+def test_the_folders_read_stay_few_as_batches_accumulate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "MAX_FOLDERS", 3)
+    columns = "time timestamp, key int, value int"
+    table = KeyedTable(spark, str(tmp_path / "table"), columns, ["time", "key"], time_key="time")
+    log, rows = BatchLog(spark, str(tmp_path / "log"), columns), []
+    for batch_id in range(9):
+        rows.append((at(0), batch_id % 4, batch_id))
+        table.upsert(local_table(spark, rows[-1:], columns))
+        log.append(local_table(spark, rows[-1:], columns), batch_id)
+        for store in (table, log):
+            assert len({Path(file).parent for file in store.read().inputFiles()}) <= 3
+    assert (rows_of(table.read()), rows_of(log.read())) == (sorted(rows[-4:]), sorted(rows))
+    assert log.holds(8) and not log.holds(9)
 
 
 def test_sales_totals_replace_stored_ones_and_leave_other_products(spark, tmp_path):
@@ -124,7 +165,7 @@ def test_only_a_table_of_too_few_row_groups_is_spread(spark, tmp_path, monkeypat
 
 def test_batch_log_ignores_replays_and_failed_attempts(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "x int")
-    write_parquet(tmp_path / "batch-0-unfinished" / "part.parquet", "x int", [(9,)])
+    write_parquet(tmp_path / "rows" / "unfinished" / "part.parquet", "x int", [(9,)])
     for batch_id in (0, 0, 1):
         log.append(local_table(spark, [(batch_id,), (batch_id,)], "x int"), batch_id)
     assert rows_of(log.read()) == [(0,), (0,), (1,), (1,)]
@@ -134,10 +175,18 @@ def test_csv_gives_every_value_back(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash", "é"]
     rows = [(n, value, at(n + 0.000001), 0.1 * n) for n, value in enumerate(texts)]
     table = local_table(spark, rows, "n int, value string, time timestamp, x double")
-    csv_files.write_csv(table, str(tmp_path / "csv"))
+    assert csv_files.write_csv(table, str(tmp_path / "csv"))
     assert rows_of(csv_files.read_csv(spark, str(tmp_path / "csv"), table.schema)) == rows
 
 
+def test_a_csv_file_without_line_feeds_in_values_is_split(spark, tmp_path):
+    table, path = spark.range(0, 900, 1, 1).selectExpr("id", "'a,b' AS text"), str(tmp_path / "csv")
+    line_feeds = csv_files.write_csv(table, path)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        read = csv_files.read_csv(spark, path, table.schema, line_feeds)
+        assert read.rdd.getNumPartitions() > 3 and rows_of(read) == rows_of(table)
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     lines = [f"line {n}" for n in range(300)]
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]))
@@ -201,13 +250,3 @@ def test_points_round_trip_through_text(spark):
     assert rows_of(points) == expected
     again = parse_points(points.select(point_text("label").alias("raw_line")), 2)
     assert rows_of(again) == expected
-
-
-def test_random_data_has_its_distribution(spark):
-    points = np.array([row[1] for row in rows_of(synthetic.normal_points(spark, 10_000, 2, 1))])
-    assert points.mean(axis=0) == pytest.approx([0, 0], abs=0.05)
-    assert np.cov(points.T) == pytest.approx(np.eye(2), abs=0.06)
-    assert synthetic.estimate_pi(spark, 200_000, 1).first()[0] == pytest.approx(math.pi, abs=0.02)
-    graph = synthetic.log_normal_graph(spark, 2000, seed=1)
-    degrees = [count for _, count in rows_of(graph.groupBy("src").count())]
-    assert np.median(degrees) == pytest.approx(math.exp(4), rel=0.15)
