@@ -2,7 +2,7 @@
 
 Every run of consecutive sentences is hashed. Only hashes and places are shuffled, and each hash is
 reduced to its first place before the shuffle, so a passage in a third of all documents is no hot
-group. The texts are split again where they lie, and only if they lose something.
+group. A text is split a second time only if it loses something.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.rows import document_key, with_findings
-from signalyard.operators.joins import lookup_side
 from signalyard.operators.projection import evaluate_once
 from signalyard.workspace import pin, release
 
@@ -61,7 +60,7 @@ def _span_length(chars: Column, first: Column, rule: SpanRule) -> Column:
 
 
 def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Every span's ``document``, ``first`` sentence and ``length``, and 128 bits of hash."""
+    """Every span's ``document``, ``first`` sentence and ``length``, and 96 bits of hash."""
     trimmed = F.transform(sentences_of("text"), lambda s: F.btrim(s, F.lit(_WHITE_SPACE)))
     summarised = evaluate_once(docs, document=document_key(), parts=F.transform(trimmed, _summary))
     columns = evaluate_once(
@@ -69,7 +68,8 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     )
 
     def span(length: Column, first: Column) -> Column:
-        opening, run = F.col("hashes")[first], F.xxhash64(F.slice("hashes", first + 1, length))
+        opening = F.hash(F.col("hashes")[first])
+        run = F.xxhash64(F.slice("hashes", first + 1, length))
         fields = {"first": first, "length": length, "opening": opening, "run": run}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
@@ -78,6 +78,17 @@ def _spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     return spans.where("length IS NOT NULL")
 
 
+def _covered() -> Column:
+    """An aggregate: the sentences in any of the spans, each of which travels as one number."""
+
+    def unpacked(span: Column) -> Column:
+        first = F.shiftright(span, 32).cast("int")
+        return F.sequence(first, first + (span % 2**32).cast("int") - 1)
+
+    packed = F.collect_list(F.shiftleft(F.col("first").cast("bigint"), 32) + F.col("length"))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(packed, unpacked))))
+
+
 def _without(removed: Column) -> Column:
     def rest(sentences: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(sentences) - 1), removed)
@@ -107,12 +118,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     origins = spans.groupBy("opening", "run").agg(
         F.min(place).alias("origin"), F.count("*").alias("places")
     )
-    repeated = lookup_side(origins.where("places > 1").drop("places"))
+    # Repeats are a share of any corpus, so neither they nor the removals are offered for broadcast.
+    repeated = pin(origins.where("places > 1").drop("places"))
     later = spans.join(repeated, ["opening", "run"]).where(place != F.col("origin"))
-    covered = F.collect_set(F.sequence("first", F.col("first") + F.col("length") - 1))
-    removals = later.groupBy("document").agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("found")
-    )
-    cleaned = with_findings(docs, removals, _without)
-    release(spans)
+    removals = later.groupBy("document").agg(_covered().alias("found"))
+    cleaned = with_findings(docs, removals, _without, write_down=pin)
+    release(spans, repeated)
     return cleaned

@@ -33,14 +33,17 @@ def document_key() -> Column:
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, conclude: Callable[[Column], Column]
+    docs: DataFrame,
+    findings: DataFrame,
+    conclude: Callable[[Column], Column],
+    write_down: Callable[[DataFrame], DataFrame] = lookup_side,
 ) -> DataFrame:
     """Bring what was ``found`` about each ``document`` key back to the documents.
 
-    ``conclude`` gets the finding, or null, and returns a struct of new columns. The findings are
-    written down first; while they are small enough to be broadcast, the texts do not move.
+    ``conclude`` gets the finding, or null, and returns a struct of new columns. By default the
+    findings are measured, and while they are small enough to be broadcast the texts do not move.
     """
     key, found = unused_name(docs, "_document"), unused_name(docs, "_found")
-    side = lookup_side(findings.select(F.col("document").alias(key), F.col("found").alias(found)))
+    side = write_down(findings.select(F.col("document").alias(key), F.col("found").alias(found)))
     joined = docs.join(side, document_key() == F.col(key), "left")
     return with_fields(joined, conclude(F.col(found))).drop(key, found)
