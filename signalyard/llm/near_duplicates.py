@@ -9,7 +9,8 @@ Documents meet in tiles of bounded size, and a tile returns at most one link per
    copies in linear work, whether they stem from one text or from one another.
 3. A bucket is settled once its members are in one group. From the others, members with too many
    shingles of their own to link with anything are dropped, as pages of one template are. Each of
-   the rest outside the main group is then compared with all its bucket mates.
+   the rest outside the main group is then compared with all its bucket mates. Buckets with few such
+   outsiders go first, because the links found there settle most of the costly ones.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,8 @@ _CLOSEST_ANCHORS = 2
 # A document of more shingles than this takes the room of several in a slice.
 _SHINGLES_PER_SEAT = 1024
 _ROWS_PER_BATCH = 256
+# Each pass over the unsettled buckets allows this many times more outsiders than the one before.
+_OUTSIDER_GROWTH = 8
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -95,42 +98,47 @@ def _tiles_around_anchors(members: DataFrame, slice_documents: int) -> DataFrame
         "doc_id", "anchor", _slice_among("slices").alias("slice")
     )
     hosting = hosts.selectExpr("anchor AS doc_id", "anchor", "explode(sequence(0, slices - 1))")
-    return seated.union(hosting).select("doc_id", F.xxhash64("anchor", "slice").alias("tile"))
+    tile = F.xxhash64("anchor", "slice").alias("tile")
+    return seated.union(hosting).select("doc_id", F.col("doc_id").alias("component"), tile)
 
 
-def _tiles_across_groups(members: DataFrame, slice_documents: int) -> DataFrame:
-    """Tiles in which all of an anchor's documents meet that are not both in its main group.
-
-    Slices of outsiders are numbered from 0 up, and those of the main group from -1 down. A tile
-    is two slices, at least one of them of outsiders.
-    """
-    guests = pin(members.select("anchor", "doc_id", "n_shingles", "component").distinct())
+def _hosts(guests: DataFrame, slice_documents: int) -> DataFrame:
+    """Each anchor's ``main`` group, and the slices of it (``inner``) and of others (``outer``)."""
     groups = guests.groupBy("anchor", "component").agg(F.sum(_seats()).alias("seats"))
-    hosts = groups.groupBy("anchor").agg(
+    return groups.groupBy("anchor").agg(
         F.max(F.struct("seats", "component"))["component"].alias("main"),
         _slices(F.max("seats"), slice_documents).alias("inner"),
         _slices(F.sum("seats") - F.max("seats"), slice_documents).alias("outer"),
     )
+
+
+def _tiles_across_groups(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Tiles in which all of an anchor's documents meet that are not both in its main group.
+
+    Slices of outsiders are numbered from 0 up, and those of the main group from -1 down. A tile
+    is two slices, at least one of them of outsiders.
+    """
     inside = F.col("component") == F.col("main")
     own = F.when(inside, -1 - _slice_among("inner")).otherwise(_slice_among("outer"))
     partners = F.sequence(F.when(inside, 0).otherwise(-F.col("inner")), F.col("outer") - 1)
     tile = F.xxhash64("anchor", F.least("own", "partner"), F.greatest("own", "partner"))
     return (
-        guests.join(reshuffled(hosts.where(F.col("outer") > 0)), "anchor")
-        .select("doc_id", "anchor", own.alias("own"), F.explode(partners).alias("partner"))
+        guests.join(hosts, "anchor")
+        .withColumn("own", own)
+        .withColumn("partner", F.explode(partners))
         .where("own != partner")
-        .select("doc_id", tile.alias("tile"))
+        .select("doc_id", "component", tile.alias("tile"))
     )
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full sets in each tile; return edges that span the groups found there."""
+    """Compare the full sets in each tile; return edges between the components that they join."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        ids = as_numpy(tile["doc_id"])
-        by_id = np.argsort(ids)
-        sets = [similarity.shingles(text) for text in texts_of(tile["text"].take(by_id))]
-        sources, targets = ids[by_id], ids[by_id][linked_groups(sets, similarity)]
+        tile = tile.sort_by([("component", "ascending"), ("doc_id", "ascending")])
+        sets = [similarity.shingles(text) for text in texts_of(tile["text"])]
+        sources = as_numpy(tile["component"])
+        targets = sources[linked_groups(sets, similarity)]
         return pa.table({"src": sources, "dst": targets}).filter(sources != targets)
 
     filled = texts.join(lookup_side(tiles), "doc_id")
@@ -166,33 +174,40 @@ def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return counted.where("uses = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
 
 
-def _remaining_links(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, slice_documents: int
-) -> DataFrame | None:
-    """Edges for all links between bucket mates of different groups; None if there are none."""
-    unsettled, seen = pin_and_measure(_unsettled(members), members=F.count("*"))
-    if not seen["members"]:
-        return None
+def _hopeful(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles to link with a set of their bucket's smallest size."""
     texts = texts.join(lookup_side(unsettled.select("doc_id").distinct()), "doc_id")
     # The shingles of several texts under one id cannot be told apart, so none is ruled out.
     single = texts.groupBy("doc_id").count().where("count = 1").select("doc_id")
     private = lookup_side(_private_counts(texts, similarity).join(single, "doc_id"))
     shareable = F.col("n_shingles") - F.nvl("private", F.lit(0))
     least_sizes = F.col("n_shingles") + F.greatest("smallest", shareable)
-    hopeful = unsettled.join(private, "doc_id", "left").where(
-        similarity.reached(shareable, least_sizes)
-    )
-    tiles = _tiles_across_groups(_unsettled(hopeful.drop("smallest")), slice_documents)
-    links = _links(tiles, texts, similarity)
-    release(unsettled)
-    return links
+    bounded = unsettled.join(private, "doc_id", "left")
+    return bounded.where(similarity.reached(shareable, least_sizes)).drop("smallest", "private")
 
 
-def _joining(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """The links between different groups, as edges between the groups' names."""
-    half = _regrouped(links.selectExpr("src AS component", "dst"), groups)
-    both = _regrouped(half.selectExpr("component AS src", "dst AS component"), groups)
-    return both.where("src != component").selectExpr("src", "component AS dst")
+def _late_mergers(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, slice_documents: int
+) -> Iterator[DataFrame]:
+    """Renamings of components which, one after the other, honour every link within a bucket."""
+    unsettled, seen = pin_and_measure(_unsettled(members), waiting=F.count("*"))
+    if not seen["waiting"]:
+        return
+    members, max_outer = _hopeful(unsettled, texts, similarity), 1
+    while seen["waiting"]:
+        guests = pin(_unsettled(members).drop("bucket", "smallest").distinct())
+        due = F.col("outer") <= max_outer
+        hosts, seen = pin_and_measure(_hosts(guests, slice_documents), waiting=F.count_if(~due))
+        tiles = _tiles_across_groups(guests, hosts.where(due))
+        links, found = pin_and_measure(_links(tiles, texts, similarity), links=F.count("*"))
+        report("unsettled buckets", max_outer=max_outer, **found, **seen)
+        members = members.join(hosts.where(~due), "anchor", "left_semi")
+        if found["links"]:
+            merged = connected_components(links)
+            members = _regrouped(members, merged)
+            yield merged
+        release(guests, links)
+        max_outer *= _OUTSIDER_GROWTH
 
 
 def near_duplicate_groups(
@@ -228,12 +243,8 @@ def near_duplicate_groups(
         return _regrouped(rows.withColumn("component", F.col("doc_id")), groups)
 
     result = grouped(sketches.select("doc_id", "n_shingles"))
-    remaining = _remaining_links(grouped(members), texts, similarity, slice_documents)
-    if remaining is not None:
-        joining, found = pin_and_measure(_joining(remaining, groups), late_links=F.count("*"))
-        seen |= found
-        if found["late_links"]:
-            result = _regrouped(result, connected_components(joining))
+    for merged in _late_mergers(grouped(members), texts, similarity, slice_documents):
+        result = _regrouped(result, merged)
     release(members, texts)
     report("near duplicates", **seen)
     return result.selectExpr(
@@ -254,6 +265,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return unique
     wanted = (docs["doc_id"] == unusual["doc_id"]) & unusual["kept"]
     rank = unused_name(docs, "_rank")
-    order = Window.partitionBy("doc_id").orderBy(F.desc("text"))
+    order = Window.partitionBy("doc_id").orderBy(F.desc("text"), F.to_json(F.struct("*")))
     repeated = docs.join(unusual, wanted, "left_semi").withColumn(rank, F.row_number().over(order))
     return unique.union(repeated.where(F.col(rank) == 1).drop(rank))
