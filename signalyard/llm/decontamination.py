@@ -26,6 +26,7 @@ from signalyard.llm.rows import document_key, with_fields, with_findings
 from signalyard.llm.words import (
     LETTERS_AND_DIGITS,
     distinct,
+    limit_batches,
     ngram_hashes,
     per_text,
     texts_of,
@@ -197,6 +198,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     and empty ones included, cannot be told from chance and is never found. Null and empty texts
     are clean. Every row is returned; null ids are allowed, and repeated rows get equal results.
     """
+    limit_batches(docs.sparkSession)
     items = pin(_items(benchmark, rule))
     seeds, seen = pin_and_measure(_seeds(items, rule), seeds=F.count("*"))
     hits = pin(_hits(docs, _bit_filter(seeds, seen["seeds"]), rule))

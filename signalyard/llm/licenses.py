@@ -22,7 +22,7 @@ from signalyard.llm.license_expressions import (
     to_postfix,
 )
 from signalyard.llm.rows import with_fields
-from signalyard.llm.words import LETTERS_AND_DIGITS, per_text
+from signalyard.llm.words import LETTERS_AND_DIGITS, limit_batches, per_text
 
 # The wording of licence notices, and the family that each names.
 NOTICES = {
@@ -160,5 +160,6 @@ def scan_licenses(
     unknown identifier or a malformed tag has the label ``unknown`` and risk 1. Each row is scanned
     by itself, so repeated rows stay repeated and no other column matters.
     """
+    limit_batches(docs.sparkSession)
     scan = per_text(partial(_scan, _automaton(notices)), _RESULT)
     return with_fields(docs, scan("text")).withColumn("allowed", F.col("risk") <= max_risk)

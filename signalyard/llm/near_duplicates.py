@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from signalyard.graph.components import connected_components
 from signalyard.llm.minhash import CirculantMinHash, Similarity, linked_groups
 from signalyard.llm.rows import unused_name
-from signalyard.llm.words import texts_of
+from signalyard.llm.words import limit_batches, texts_of
 from signalyard.operators.blocks import as_numpy
 from signalyard.operators.joins import lookup_side, measured_lookup, reshuffled
 from signalyard.reporting import report
@@ -35,7 +35,6 @@ SLICE_DOCUMENTS = 512
 _CLOSEST_ANCHORS = 2
 # A document of more shingles than this takes the room of several in a slice.
 _SHINGLES_PER_SEAT = 1024
-_ROWS_PER_BATCH = 256
 # Each pass over the unsettled buckets allows this many times more outsiders than the one before.
 _OUTSIDER_GROWTH = 8
 
@@ -162,11 +161,9 @@ def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """How many of a document's shingles are ``private``: no other of these texts has them."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in pa.table(whole).to_batches(_ROWS_PER_BATCH):
-                sets = map(similarity.shingles, texts_of(batch["text"]))
-                signed = [shingles.view(np.int64) for shingles in sets]
-                yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": signed})
+        for batch in filter(len, batches):
+            sets = [similarity.shingles(text).view(np.int64) for text in texts_of(batch["text"])]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
 
     listed = texts.mapInArrow(list_shingles, "doc_id bigint, shingles array<bigint>")
     uses = listed.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
@@ -223,6 +220,7 @@ def near_duplicate_groups(
     with a null id, whose component is null. Both are kept. Rows that share an id are one document
     with the links of all its texts. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = pin(_sketches(docs, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

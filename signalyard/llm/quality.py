@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from signalyard.functions.numbers import stable_uniform
 from signalyard.llm.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from signalyard.llm.rows import with_fields
-from signalyard.llm.words import distinct, ngram_hashes, per_text, texts_of, word_hashes
+from signalyard.llm.words import (
+    distinct,
+    limit_batches,
+    ngram_hashes,
+    per_text,
+    texts_of,
+    word_hashes,
+)
 from signalyard.operators.blocks import as_numpy
 from signalyard.operators.joins import lookup_side
 from signalyard.reporting import report
@@ -101,6 +108,7 @@ def fit_quality_model(
     ignored. A repeated id counts once, with its lowest label. Without any label every text scores
     one half. Other columns of either table are never read.
     """
+    limit_batches(docs.sparkSession)
     sample = lookup_side(_sampled_labels(labels, max_rows, settings.seed))
     described = docs.select("doc_id", "text").join(sample, "doc_id")
     described = described.withColumn("figures", per_text(text_statistics, "array<double>")("text"))
@@ -125,4 +133,5 @@ def score_quality(docs: DataFrame, model: BoostedTrees, threshold: float = THRES
         scores = model.probabilities(np.reshape(rows, (-1, len(STATISTICS))))
         return pa.StructArray.from_arrays([scores, scores >= threshold], ["score", "accepted"])
 
+    limit_batches(docs.sparkSession)
     return with_fields(docs, judge("text"))

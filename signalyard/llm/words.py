@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,10 +16,21 @@ LETTERS_AND_DIGITS = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
 ).lower()
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 # Odd, with well-mixed bits: 2^64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Each batch is held several times over outside the heap, by the executor and by its worker. The
+    setting is read only when a result is computed, so it has to stay on in the session.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+
+
 def texts_of(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The texts of a column in UTF-8, one at a time; null is empty."""
     for text in column.cast(pa.large_binary()):
