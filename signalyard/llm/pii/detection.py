@@ -13,7 +13,9 @@ from signalyard.llm.pii.lexicon import GIVEN_NAMES, TITLES
 # Kinds whose spaces, dashes and brackets are layout, not content.
 NUMBERED_KINDS = ("iban", "card", "ssn", "phone")
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Only cased letters continue a word: scripts without case often run on without spaces.
+_START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
+_MAILBOX = r"(?:[\p{LC}\p{N}][\p{LC}\p{M}\p{N}._%+-]{0,63}+|[\p{Lo}\p{M}]{1,16}+)"
 _NOT_A_DECIMAL = r"(?<!\d\.)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
@@ -29,11 +31,7 @@ class _Form(NamedTuple):
 
 
 _FORMS = (
-    _Form(
-        "email",
-        "",
-        r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
-    ),
+    _Form("email", "", _MAILBOX + r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{LC}{2,24}+"),
     _Form(
         "secret",
         r"""(?i:password|passwd|secret|token|(?:api|access)[_-]?key)["']? {0,4}[:=] {0,4}["']?""",
