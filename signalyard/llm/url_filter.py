@@ -5,6 +5,7 @@ together. Its size depends on the rules alone, and nothing is shuffled.
 """
 
 import glob
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from signalyard.llm.words import texts_of
 Verdict = Literal["allow", "block"]
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+_RULE_LINE = re.compile(r"(allow|block)\s+([^\s/]+)(\S*)")
 
 # No part can hold this character, so a wildcard never runs from one part into the next.
 _BETWEEN_PARTS = "#"
@@ -77,6 +79,16 @@ JUNK_RULES = (
 )
 
 
+def parse_site_rules(text: str) -> list[SiteRule]:
+    """Rules from lines such as ``block example.com/de/``; ``#`` starts a remark."""
+    rules = []
+    for line in filter(None, (line.partition("#")[0].strip() for line in text.splitlines())):
+        if not (match := _RULE_LINE.fullmatch(line)):
+            raise ValueError(f"not a site rule: {line!r}")
+        rules.append(SiteRule(match[1], match[2].encode().lower().decode(), match[3]))
+    return rules
+
+
 def judge_urls(
     pages: DataFrame,
     sites: Sequence[SiteRule] = (),
