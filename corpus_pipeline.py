@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables
 that holds the labels and the benchmark. The operators in ``signalyard.llm`` say what becomes of
-null ids, repeated rows and other odd input; a stage keeps every column that it is given.
+null ids, repeated rows and other odd input; a stage keeps every column that it is given, reads
+long texts whole, and makes no documents out of none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,31 +33,46 @@ def _with_columns_of(docs: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model of the folder's labelled documents rejects."""
+    """Drop the documents that the quality model of the folder's labelled documents rejects.
+
+    A null text is judged as an empty one, and without labels every document stays.
+    """
     scored = score_quality(_shielded(docs), quality_model(spark, sf_dir))
     return _with_columns_of(docs, scored.where("accepted"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies (five-word shingles, similarity 0.8) keep the smallest id."""
+    """Of each group of near copies (five-word shingles, similarity 0.8) keep the smallest id.
+
+    One of repeated rows stays. Rows without words or without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item, exact or edited."""
+    """Drop the documents that hold a copy of a benchmark item, exact or edited.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     judged = find_leaks(_shielded(docs), load(spark, sf_dir, "benchmark"))
     return _with_columns_of(docs, judged.where("NOT contaminated"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and count the changed texts' characters anew."""
+    """Put surrogates in place of personal data, and count the changed texts' characters anew.
+
+    Every row stays; one without personal data, or without a text, is not changed at all.
+    """
     masked = replace_personal_data(_shielded(docs), surrogate_secret(spark))
     length = F.when(F.size("replaced_kinds") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return _with_columns_of(docs, masked.withColumn("n_chars", length))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One shuffled epoch in which each source's share follows the square root of its characters."""
+    """One shuffled epoch in which each source's share follows the square root of its characters.
+
+    Null is a source of its own, and a null ``n_chars`` counts as 1.
+    """
     return mix_sources(docs, size=F.col("n_chars"))
 
 
