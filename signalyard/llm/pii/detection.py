@@ -8,7 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalyard.llm.pii.lexicon import GIVEN_NAMES, TITLES
+from signalyard.llm.pii.lexicon import (
+    GIVEN_NAMES,
+    INTRODUCTIONS,
+    STREET_PARTICLES,
+    STREET_WORDS,
+    TITLES,
+)
 
 # Kinds whose spaces, dashes and brackets are layout, not content.
 NUMBERED_KINDS = ("iban", "card", "ssn", "phone")
@@ -20,6 +26,10 @@ _NOT_A_DECIMAL = r"(?<!\d\.)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _IN_SECRET = r"""[^\s"',;]"""
+_NAME_WORD = r"(?:O'|Mc)?\p{Lu}\p{Ll}{1,30}+"
+# A year beside a street, as in "the 1929 Wall Street crash", is no house number.
+_HOUSE = r"(?=[1-9])(?!(?:1[89]|20)\d\d(?!\d))\d{1,5}+"
+_STREET_NAME = rf"(?:(?:{STREET_PARTICLES}) )?{_NAME_WORD}(?:[ -]{_NAME_WORD})?"
 
 
 class _Form(NamedTuple):
@@ -39,6 +49,9 @@ _FORMS = (
     ),
     _Form("secret", "AKIA|ASIA", "[A-Z0-9]{16}"),
     _Form("secret", "gh[pousr]_|xox[abprs]-|[sr]k_live_|sk-|AIza", r"[\w-]{20,4096}+"),
+    _Form("secret", "(?:Bearer )?eyJ", r"[\w-]{8,4096}+(?:\.[\w-]{8,4096}+){2}"),
+    _Form("secret", "Bearer ", r"[\w.~+/-]{19,4096}\w"),
+    _Form("secret", r"PRIVATE KEY-----\r?\n", r"\p{Alnum}[\p{Alnum}+/\r\n]{40,8192}\p{Alnum}"),
     _Form("iban", "", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?"),
     _Form("card", "", _NOT_A_DECIMAL + r"\d{4}(?:[ -]?\d{4}){3}"),
     _Form("card", "", _NOT_A_DECIMAL + r"3\d{3}[ -]?\d{6}[ -]?\d{5}"),
@@ -46,17 +59,21 @@ _FORMS = (
     _Form("ipv4", "", rf"{_NOT_A_DECIMAL}{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     _Form("ipv6", "", rf"{_HEXTET}(?::{_HEXTET}){{7}}"),
     _Form("ipv6", "", rf"[2-9fF]\p{{XDigit}}{{3}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"),
+    _Form("mac", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     _Form("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     _Form("phone", r"\+\d{1,3}[ -]", r"(?=(?:[ -]?\d){7})\d{1,12}(?:[ -]\d{2,8}){0,4}(?!\.\d)"),
     _Form("phone", r"\+(?:[17]|\d\d)", r"\d{8,12}"),
+    _Form("street", "", rf"{_HOUSE}(?: {_NAME_WORD}){{1,3}}? (?:{STREET_WORDS['english']})"),
+    _Form("street", "", rf"{_NAME_WORD}(?= \d)(?<={STREET_WORDS['german']}) {_HOUSE}"),
+    _Form("street", "", rf"{_HOUSE},? (?:{STREET_WORDS['french']}) {_STREET_NAME}"),
+    _Form("street", "", rf"(?:{STREET_WORDS['spanish']}) {_STREET_NAME},? {_HOUSE}"),
 )
 
-_NAME_WORD = r"(?:O'|Mc)?\p{Lu}\p{Ll}{1,30}+"
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names.split()]
-_TITLE = rf"(?:{TITLES.replace(' ', '|')})\.? "
+_NAME_CUE = rf"(?:{TITLES.replace(' ', '|')})\.? |(?:{'|'.join(INTRODUCTIONS)}) "
 _KNOWN_NAME_AHEAD = rf"(?={_NAME_WORD} \p{{Lu}})(?=(?:{'|'.join(map(str.title, _GIVEN))}) )"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}+|{_KNOWN_NAME_AHEAD})"
+    rf"(?=\p{{Lu}}){_START}(?:(?:{_NAME_CUE}){{1,3}}+|{_KNOWN_NAME_AHEAD})"
     rf"({_NAME_WORD}(?:(?: \p{{Lu}}\.)?[ -]{_NAME_WORD}){{0,2}}){_END}"
 )
 
@@ -64,8 +81,8 @@ _FULL_NAME = (
 def mention_pattern(text: Column) -> Column:
     """The pattern whose matches in this text are its mentions.
 
-    A name is what follows a title, or a known given name with the capitalised words behind it.
-    Each of its words is a mention wherever the text has it, also on its own.
+    A name is what follows a title or an introduction, or a known given name with the capitalised
+    words behind it. Each of its words is a mention wherever the text has it, also on its own.
     """
     names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 1), " ")
     words = F.array_distinct(F.regexp_extract_all(names, F.lit(_NAME_WORD), 0))

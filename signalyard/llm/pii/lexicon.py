@@ -1,4 +1,4 @@
-"""What is known about names and scripts."""
+"""What is known about names, streets and scripts."""
 
 # Common given names by script and gender. A name is replaced by another of the same list.
 GIVEN_NAMES = {
@@ -19,6 +19,18 @@ GIVEN_NAMES = {
 # Forms of address, after which capitalised words are a name. They stay, and with them the gender.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Г-н Г-жа"
 
+# Phrases with which people give their own name.
+INTRODUCTIONS = ("My name is", "Ich heiße", "Je m['’]appelle", "Me llamo", "Меня зовут")
+
+# Words for a street, by language, and those that lead from them to its name. They stay as well.
+STREET_WORDS = {
+    "english": "Street|Avenue|Road|Lane|Boulevard|Ave|Rd|Blvd",
+    "german": "straße|strasse|gasse|allee|weg",
+    "french": "rue|avenue|boulevard|chemin|impasse",
+    "spanish": "Calle|Avenida|Paseo",
+}
+STREET_PARTICLES = "de la|del|des|de|du"
+
 # Endings of Slavic and Greek family names that show the bearer's gender. They stay too.
 GENDERED_ENDINGS = "ova ov eva ev ska ski ова ов ева ев ина ин ская ский вна вич ου ος ης"
 
@@ -32,9 +44,14 @@ ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстф",
     "[αεηιουωάέήίόύώ]": "αεηιοω",
     r"\p{IsGreek}": "βγδζκλμνπρτφχ",
+    r"\p{IsArmenian}": "աբգդեզիլկմնոսր",
+    r"\p{IsGeorgian}": "აბგდევზიკლმნორ",
     r"\p{IsArabic}": "بتجحدرسعفقكلمن",
     r"\p{IsHebrew}": "בגדהזחטלמנסרשת",
     r"[\p{IsDevanagari}&&\p{L}]": "कगचजतदनपबमरलवस",
+    r"[\p{IsBengali}&&\p{L}]": "কগচজতদনপবমরলস",
+    r"[\p{IsTamil}&&\p{L}]": "கசடதநபமயரலவ",
+    r"[\p{IsThai}&&\p{L}]": "กขคงจชดตนบปมรลส",
     r"\p{IsHiragana}": "あかきさしたちなはまみやらわ",
     r"\p{IsKatakana}": "アカキサシタチナハマミヤラワ",
     r"\p{IsHangul}": "가나다라마바사아자차카타파하",

@@ -95,11 +95,11 @@ def _rewritten(found: Column) -> Column:
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """Replace every entity in each whole ``text``; ``replaced_kinds`` lists them in order.
 
-    The kinds are ``email``, ``phone``, ``ipv4``, ``ipv6``, ``card``, ``iban``, ``ssn``, ``secret``,
-    ``given_name`` and ``name``. All mentions of an entity, in any document and spelling, get one
-    surrogate, each in its own layout and case; different entities get different ones. The same
-    corpus and ``secret`` always give the same result. The shared work folder holds the original
-    values until ``discard_work``.
+    The kinds are ``email``, ``phone``, ``street``, ``ipv4``, ``ipv6``, ``mac``, ``card``, ``iban``,
+    ``ssn``, ``secret``, ``given_name`` and ``name``. All mentions of an entity, in any document and
+    spelling, get one surrogate, each in its own layout and case; different entities get different
+    ones. The same corpus and ``secret`` always give the same result. The shared work folder holds
+    the original values until ``discard_work``.
 
     A text without entities, null and empty ones included, stays exactly as it is. Every row is
     returned; null ids are allowed, and repeated rows get equal results.

@@ -6,7 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from signalyard.llm.pii.detection import NUMBERED_KINDS
-from signalyard.llm.pii.lexicon import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
+from signalyard.llm.pii.lexicon import (
+    ALPHABETS,
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    STREET_PARTICLES,
+    STREET_WORDS,
+)
 
 # How an entity divides into a head and a tail that are not drawn, and a body between that is.
 _LAYOUTS = {
@@ -19,6 +25,11 @@ _LAYOUTS = {
 }
 _WHOLE = r"(?s)()(.*)()"
 _HEXADECIMAL = r"\A[\p{XDigit}:-]+\z"
+_STREET_WORD = (
+    r"(?i)\b(?:{english})\z|(?:{german})(?= \d+\z)|\b(?:{french}|{spanish}) (?:(?:{particles}) )?"
+).format(particles=STREET_PARTICLES, **STREET_WORDS)
+# In a number of ten digits, the exchange behind the area code never starts with 0 or 1.
+_IMPOSSIBLE_EXCHANGE = r"(?<=\A\d{3})[01](?=\d{6}\z)"
 
 
 def keyed_seed(secret: str, *parts: Column) -> Column:
@@ -98,22 +109,32 @@ def _domain(at_domain: Column, secret: str) -> Column:
     return F.concat(_scrambled(name, keyed_seed(secret, at_domain), F.lit(False)), top)
 
 
+def _street(entity: Column, drawn: Column) -> Column:
+    """The drawn address with the entity's word for a street, and a house number not led by 0."""
+    word = F.lit(_STREET_WORD)
+    worded = F.overlay(drawn, F.regexp_substr(entity, word), F.regexp_instr(entity, word))
+    return F.regexp_replace(worded, r"(?<!\d)0", "1")
+
+
 def drawn_surrogate(kind: Column, entity: Column, seed: Column, secret: str, growth: int) -> Column:
     """A surrogate that the seed decides, ``growth`` characters longer than the entity.
 
-    Card numbers and IBANs get right check digits.
+    Card numbers and IBANs get right check digits, and phone numbers a possible exchange.
     """
     layout = F.coalesce(*(F.when(kind == k, parts) for k, parts in _LAYOUTS.items()), F.lit(_WHOLE))
     head, body, tail = (F.regexp_extract_all(entity, layout, group)[0] for group in (1, 2, 3))
     filler = F.repeat(F.regexp_extract(body, r"[\p{L}\p{N}]", 0), growth)
-    hexadecimal = kind.isin("secret", "ipv6") & entity.rlike(_HEXADECIMAL)
+    hexadecimal = kind.isin("secret", "ipv6", "mac") & entity.rlike(_HEXADECIMAL)
 
     def finished(drawn: Column) -> Column:
+        whole = F.concat(head, drawn, tail)
         return (
             F.when(kind == "email", F.concat(drawn, _domain(tail, secret)))
-            .when(kind == "card", _with_luhn_digit(F.concat(head, drawn)))
+            .when(kind == "card", _with_luhn_digit(whole))
             .when(kind == "iban", _iban(head, drawn))
-            .otherwise(F.concat(head, drawn, tail))
+            .when(kind == "phone", F.regexp_replace(whole, _IMPOSSIBLE_EXCHANGE, "7"))
+            .when(kind == "street", _street(entity, drawn))
+            .otherwise(whole)
         )
 
     # As the only element of an array the body is drawn once, however often it is used.
