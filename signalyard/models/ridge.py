@@ -1,15 +1,17 @@
-"""Matrix factorisation by alternating ridge solves, written as joins and aggregations.
+"""Matrix factorisation by alternating ridge solves, written as joins and partial sums.
 
 An entity's normal equations are sums over its ratings, so they are added up map-side: a movie that
-holds a third of all ratings reaches its solver as a few short rows.
+holds a third of all ratings reaches its solver as a few short rows from each task. The sums are
+arrays, so the plan is equally small for any number of factors.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.numbers import stable_uniform
@@ -17,8 +19,26 @@ from signalyard.models.factors import Census, Factorisation, Factors
 from signalyard.operators.blocks import as_lists, as_numpy
 from signalyard.operators.joins import ResidentTable, fits_broadcast, resident
 from signalyard.reporting import report
+from signalyard.session import scoped_settings
 from signalyard.workspace import pin, pin_and_measure, release
 
+_SUMS_AT_ONCE = 2**21
+
+
+class _Totals(NamedTuple):
+    """Ascending ids, each with a row of sums."""
+
+    keys: np.ndarray
+    sums: np.ndarray
+
+
+def _added(held: _Totals | None, keys: np.ndarray, sums: np.ndarray) -> _Totals:
+    if held:
+        keys, sums = np.concatenate([held.keys, keys]), np.concatenate([held.sums, sums])
+    order = np.argsort(keys, kind="stable")
+    keys, starts = np.unique(keys[order], return_index=True)
+    return _Totals(keys, np.add.reduceat(sums[order], starts))
+
 
 def _weighted(ratings: DataFrame, implicit: bool) -> DataFrame:
     """Replace ``rating`` by a ``target`` and the ``weight`` of missing it.
@@ -33,33 +53,63 @@ def _weighted(ratings: DataFrame, implicit: bool) -> DataFrame:
     return ratings.selectExpr(*keys, f"{weight} AS weight", f"{target} AS target")
 
 
-def _products(rank: int) -> Column:
-    """The upper triangle of the weighted sum of the outer products of (factors, target)."""
-    terms = [*(f"factors[{i}]" for i in range(rank)), "target"]
-    sums = (f"sum(weight * {terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(rank + 1)))
-    return F.expr(f"array({', '.join(sums)})")
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per id, the upper triangle of the weighted outer products of (factors, target), and a count.
+
+    Ratings are added up across batches, and given out whenever the totals outgrow their room.
+    """
+    held = None
+    for batch in filter(len, batches):
+        keys, weights, targets, factors = map(as_numpy, batch.columns)
+        terms = np.column_stack([factors, targets])
+        upper, left = np.triu_indices(terms.shape[1])
+        room = max(_SUMS_AT_ONCE // len(upper), 1)
+        for start in range(0, len(keys), room):
+            part = slice(start, start + room)
+            products = (terms[part] * weights[part, None])[:, upper] * terms[part][:, left]
+            held = _added(held, keys[part], np.column_stack([products, np.ones(len(products))]))
+            if len(held.keys) >= room:
+                yield pa.record_batch({"key": held.keys, "sums": as_lists(held.sums)})
+                held = None
+    if held:
+        yield pa.record_batch({"key": held.keys, "sums": as_lists(held.sums)})
+
+
+def _whole_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[_Totals]:
+    """Add up partial sums that come in order of id; a batch's last id waits for the next batch."""
+    last = None
+    for batch in filter(len, batches):
+        keys, sums = _added(last, *map(as_numpy, batch.columns))
+        yield _Totals(keys[:-1], sums[:-1])
+        last = _Totals(keys[-1:], sums[-1:])
+    if last:
+        yield last
 
 
 def _solve(rated: DataFrame, side: str, background: np.ndarray, penalty: float) -> DataFrame:
     """The best ``factors`` of every id in ``side``, from ratings with the other side's factors."""
     rank = len(background)
-
-    @F.arrow_udf("factors array<double>, squared_error double")
-    def solve(products: pa.Array, counts: pa.Array) -> pa.Array:
-        upper, left = np.triu_indices(rank + 1)
-        sums = np.empty((len(products), rank + 1, rank + 1))
-        sums[:, upper, left] = sums[:, left, upper] = as_numpy(products)
-        ridge = background + penalty * as_numpy(counts)[:, None, None] * np.eye(rank)
-        factors = np.linalg.solve(sums[:, :rank, :rank] + ridge, sums[:, :rank, rank:])[:, :, 0]
-        residual = np.column_stack([factors, -np.ones(len(factors))])
-        errors = np.einsum("ni,nij,nj->n", residual, sums, residual).clip(min=0)
-        return pa.StructArray.from_arrays([as_lists(factors), errors], ["factors", "squared_error"])
-
+    upper, left = np.triu_indices(rank + 1)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, totals in _whole_sums(batches):
+            sums, counts = np.empty((len(keys), rank + 1, rank + 1)), totals[:, -1]
+            sums[:, upper, left] = sums[:, left, upper] = totals[:, :-1]
+            ridge = background + penalty * counts[:, None, None] * np.eye(rank)
+            factors = np.linalg.solve(sums[:, :rank, :rank] + ridge, sums[:, :rank, rank:])[:, :, 0]
+            residual = np.column_stack([factors, -np.ones(len(factors))])
+            errors = np.einsum("ni,nij,nj->n", residual, sums, residual).clip(min=0)
+            columns = [keys, counts.astype(np.int64), as_lists(factors), errors]
+            yield pa.record_batch(columns, [side, "rating_count", "factors", "squared_error"])
+
+    key_type = rated.schema[side].dataType.simpleString()
+    solved = f"{side} {key_type}, rating_count bigint, factors array<double>, squared_error double"
     return (
-        rated.groupBy(side)
-        .agg(_products(rank).alias("products"), F.count("*").alias("rating_count"))
-        .withColumn("solved", solve("products", "rating_count"))
-        .select(side, "rating_count", "solved.*")
+        rated.select(side, "weight", "target", "factors")
+        .mapInArrow(_partial_sums, f"key {key_type}, sums array<double>")
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(solve, solved)
     )
 
 
@@ -70,9 +120,11 @@ def _movie_join(
     """A function that brings movie factors to their ratings.
 
     A catalogue that fits is broadcast, which lets every user be solved where their ratings lie.
+    The broadcast waits for a pass over all ratings, so it gets no time limit.
     """
     if fits_broadcast(census.movies, numbers_per_row=rank + 1):
-        yield lambda movies: by_user.rows.join(F.broadcast(movies), "movie_id")
+        with scoped_settings(ratings.sparkSession, {"spark.sql.broadcastTimeout": -1}):
+            yield lambda movies: by_user.rows.join(F.broadcast(movies), "movie_id")
     else:
         with resident(ratings, "movie_id", census.ratings) as by_movie:
             yield by_movie.join
@@ -97,12 +149,12 @@ def _written(
 def alternating_ridge(
     ratings: DataFrame, census: Census, settings: Factorisation, implicit: bool = False
 ) -> Factors:
-    """Solve all movies and then all users, repeatedly; both tables also have ``rating_count``."""
-    rank, weighted = settings.rank, _weighted(ratings, implicit)
-
-    def solved(rated: DataFrame, side: str, background: np.ndarray) -> tuple:
-        return _written(_solve(rated, side, background, settings.penalty), rank, implicit)
+    """Solve all movies and then all users, repeatedly; both tables also have ``rating_count``.
 
+    Writing the users cuts an iteration's lineage. The movies are written only where they are read
+    twice: as the result, and for the pull of unrated pairs.
+    """
+    rank, weighted = settings.rank, _weighted(ratings, implicit)
     start = F.array(*(stable_uniform(settings.seed + place, "user_id") for place in range(rank)))
     users = movies = ratings.select("user_id").distinct().withColumn("factors", start)
     background = np.zeros((rank, rank))
@@ -114,8 +166,11 @@ def alternating_ridge(
     ):
         for iteration in range(1, settings.iterations + 1):
             replaced = users, movies
-            movies, background, _ = solved(by_user.join(users), "movie_id", background)
-            users, background, error = solved(with_movies(movies), "user_id", background)
+            movies = _solve(by_user.join(users), "movie_id", background, settings.penalty)
+            if implicit or iteration == settings.iterations:
+                movies, background, _ = _written(movies, rank, implicit)
+            users = _solve(with_movies(movies), "user_id", background, settings.penalty)
+            users, background, error = _written(users, rank, implicit)
             release(*replaced)
             report("ridge iteration", iteration=iteration, rmse=error)
     return Factors(users.drop("squared_error"), movies.drop("squared_error"))

@@ -165,6 +165,21 @@ def test_a_dominant_movie_is_split_and_users_are_still_solved_exactly(
         assert users[user] == pytest.approx(best)
 
 
+def test_sums_that_are_cut_across_batches_give_the_same_factors(spark, odd_tables, monkeypatch):
+    rated, settings = ratings(spark, odd_tables), Factorisation(rank=40, iterations=1)
+    census = Census.take(rated)
+    whole = ridge.alternating_ridge(rated, census, settings)
+    monkeypatch.setattr(ridge, "_SUMS_AT_ONCE", 3000)
+    with session.scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        cut = ridge.alternating_ridge(rated, census, settings)
+    assert cut.users.count() == census.users
+    expected = by_id(whole.users)
+    for user, factors in by_id(cut.users).items():
+        assert factors == pytest.approx(expected[user])
+    counts = rated.groupBy("movie_id").count()
+    assert rows_of(cut.movies.select("movie_id", "rating_count")) == rows_of(counts)
+
+
 def test_a_reloaded_model_predicts_the_same(spark, odd_tables, tmp_path):
     rated = ratings(spark, odd_tables)
     model = ridge.alternating_ridge(rated, Census.take(rated), Factorisation(rank=2, iterations=1))
