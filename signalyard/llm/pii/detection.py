@@ -21,6 +21,9 @@ NUMBERED_KINDS = ("iban", "card", "ssn", "phone")
 
 # Only cased letters continue a word: scripts without case often run on without spaces.
 _START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
+# No mention starts at white space or with a whole lower-case word, unless that names a secret.
+# Most places in prose are such, and ruling them out first spares trying every form there.
+_NOT_PLAIN = r"(?!\s|\p{Ll}++(?: [^ :=]|[,\n]|\.\s))"
 _MAILBOX = r"(?:[\p{LC}\p{N}][\p{LC}\p{M}\p{N}._%+-]{0,63}+|[\p{Lo}\p{M}]{1,16}+)"
 _NOT_A_DECIMAL = r"(?<!\d\.)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -88,7 +91,8 @@ def mention_pattern(text: Column) -> Column:
     words = F.array_distinct(F.regexp_extract_all(names, F.lit(_NAME_WORD), 0))
     forms = "|".join(f"(?:{form.lead})(?:{form.value})" for form in _FORMS)
     choices = F.concat_ws("|", F.lit("(?!)"), words)
-    return F.concat(F.lit(rf"{_START}(?:{forms}|(?=\p{{Lu}})(?:"), choices, F.lit(f")){_END}"))
+    opening = rf"{_START}{_NOT_PLAIN}(?:{forms}|(?=\p{{Lu}})(?:"
+    return F.concat(F.lit(opening), choices, F.lit(f")){_END}"))
 
 
 def described(mention: Column) -> Column:
