@@ -140,9 +140,11 @@ def _written(
         return table, np.zeros((rank, rank)), seen["rmse"]
     upper, left = np.triu_indices(rank)
     sums = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i, j in zip(upper, left))
-    table, seen = pin_and_measure(factors, products=F.expr(f"array({sums})"))
-    background = np.empty((rank, rank))
-    background[upper, left] = background[left, upper] = seen["products"]
+    # The sums take a pass of their own. Observed during the write, each would come back from every
+    # task with its whole expression, about 2 KB for one number.
+    table, background = pin(factors), np.empty((rank, rank))
+    (products,) = table.selectExpr(f"array({sums})").first()
+    background[upper, left] = background[left, upper] = products
     return table, background, None
 
 

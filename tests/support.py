@@ -1,6 +1,9 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import ModuleType
@@ -10,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -122,6 +125,23 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def finished_tasks(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, after the block, the metrics of every task that ran inside it."""
+    context, tag, metrics = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield metrics
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = engine.statusStore().taskList(stage, 0, 2**31 - 1)
+        metrics += [tasks.apply(place).taskMetrics().get() for place in range(tasks.size())]
+
+
 def rows_written_between(before: DataFrame, after: DataFrame) -> list[tuple]:
     """The rows added to a store between two reads, after checking that none was there already."""
     read, earlier = after.sparkSession.read.parquet, set(before.inputFiles())

@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     at,
     executed_plan,
+    finished_tasks,
     numbered,
     rows_of,
     stated_in_sql,
@@ -180,6 +181,15 @@ def test_sums_that_are_cut_across_batches_give_the_same_factors(spark, odd_table
     assert rows_of(cut.movies.select("movie_id", "rating_count")) == rows_of(counts)
 
 
+def test_tasks_of_an_implicit_fit_report_little(spark):
+    rated = spark.range(60).selectExpr(
+        "id AS line_no", "id % 7 AS user_id", "id % 11 AS movie_id", "id % 5 - 1.5D AS rating"
+    )
+    with finished_tasks(spark) as tasks:
+        ridge.alternating_ridge(rated, Census(60, 7, 11), Factorisation(iterations=1), True)
+    assert max(task.resultSize() for task in tasks) < 30_000
+
+
 def test_a_reloaded_model_predicts_the_same(spark, odd_tables, tmp_path):
     rated = ratings(spark, odd_tables)
     model = ridge.alternating_ridge(rated, Census.take(rated), Factorisation(rank=2, iterations=1))
