@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from signalyard.session import scoped_settings, tasks_for_rows
+from signalyard.session import fewest_tasks, scoped_settings
 from signalyard.workspace import cached, pin_and_measure
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -115,7 +115,7 @@ def resident(rows: DataFrame, key: str, row_count: int) -> Iterator[ResidentTabl
     Inside the block every shuffle uses the layout's partition count and adaptive execution is
     off: re-planning would give up the layout, and the salt already deals with skew.
     """
-    partitions = tasks_for_rows(rows.sparkSession, row_count)
+    partitions = fewest_tasks(rows.sparkSession, row_count)
     slices = _hot_key_slices(rows, key, row_count, partitions)
     layout = [key]
     if slices:

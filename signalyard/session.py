@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 6
 ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 500_000
 
 
 def build_session(
@@ -51,6 +52,17 @@ def tasks_for_rows(spark: SparkSession, row_count: int) -> int:
     return max(1, min(task_count(spark), math.ceil(row_count / ROWS_PER_TASK)))
 
 
+def fewest_tasks(spark: SparkSession, row_count: int) -> int:
+    """The fewest tasks that keep the cores busy with at most ``MAX_ROWS_PER_TASK`` rows each.
+
+    A task's share is thus bounded at any size, and a loop does not pay in every iteration for
+    many small tasks, each of which reports the metrics of the whole plan before it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (cores * MAX_ROWS_PER_TASK))
+    return max(1, min(waves * cores, math.ceil(row_count / ROWS_PER_TASK)))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply SQL settings to the actions run inside the block, then restore the old ones."""

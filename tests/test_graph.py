@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from signalyard import session
 from signalyard.graph import affinity, closure, components, pagerank, partitioning, power_iteration
+from signalyard.graph.propagation import resident_edges
 from signalyard.plans import graph as plans
 from signalyard.sources.edges import parse_edges, parse_links
 from signalyard.sources.local import local_table
@@ -109,6 +110,20 @@ def test_salting_a_hub_leaves_ranks_unchanged(spark, odd_tables, monkeypatch):
     assert_matches_sql(ranks, odd_tables, plans.PAGERANK_FIXED_ROUNDS_SQL)
 
 
+@pytest.mark.parametrize(("edges_per_core", "waves"), [(50, 1), (100, 1), (250, 3)])
+def test_a_cluster_iterates_with_no_more_tasks_than_the_edges_need(
+    spark, monkeypatch, edges_per_core, waves
+):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    path = spark.range(cores * edges_per_core).selectExpr("id AS src", "id + 1 AS dst", "1D share")
+    with session.scoped_settings(spark, {"spark.sql.shuffle.partitions": 25 * cores}):
+        with resident_edges(path) as matrix:
+            assert matrix.rows.rdd.getNumPartitions() == waves * cores
+
+
 def test_converged_ranks_solve_the_linear_system(spark, folder, reports):
     edges = edge_list(spark, folder)
     ranks = dict(rows_of(plans.pagerank_converged(spark, folder)))
