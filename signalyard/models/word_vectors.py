@@ -8,16 +8,19 @@ holds the vocabulary.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from signalyard.functions.numbers import ratio, stable_uniform
 from signalyard.functions.vectors import dot, squared_distance
 from signalyard.operators.blocks import as_lists, as_numpy, sum_over_blocks
-from signalyard.operators.joins import lookup_side, measured_lookup, resident
+from signalyard.operators.joins import measured_lookup, resident
 from signalyard.operators.keyed import count_elements
 from signalyard.operators.sampling import SEED
 from signalyard.reporting import report
+from signalyard.session import fewest_tasks, scoped_settings
 from signalyard.sources.local import local_table
 from signalyard.workspace import pin, pin_and_measure, release
 
@@ -28,13 +31,40 @@ def _summed(size: int, weight: str) -> Column:
     return F.expr(f"array({', '.join(sums)}) AS vector")
 
 
-def _neighbours(documents: DataFrame, window: int) -> DataFrame:
-    """How often each ``word`` has each ``neighbour`` within the window, on either side."""
+def _tasks_for_words(documents: DataFrame) -> int:
+    """Enough tasks for each to get a bounded number of words; an empty text counts as one."""
+    (words,) = documents.selectExpr("sum(greatest(size(words), 1))").first()
+    return fewest_tasks(documents.sparkSession, words or 0)
+
+
+def _pair_counts(documents: DataFrame, window: int) -> DataFrame:
+    """A pinned table of how often two words, ``low`` and ``high``, stand within the window.
+
+    A task holds all different pairs that it meets, which take many times the room of their texts,
+    so the number of words decides the tasks on both sides of the shuffle.
+    """
+    tasks = _tasks_for_words(documents)
+    # Ids, where there are any, keep the copies of one text from meeting in one task.
+    ids = [f.name for f in documents.schema if isinstance(f.dataType, NumericType | StringType)]
+    dealt = documents.repartition(tasks, "words", *ids)
     following = f"(word, place) -> struct(word, slice(words, place + 2, {window}) AS later)"
-    pairs = documents.selectExpr(f"inline(transform(words, {following}))")
+    pairs = dealt.selectExpr(f"inline(transform(words, {following}))")
     pairs = pairs.selectExpr("word", "explode(later) AS other")
-    both_ways = pairs.selectExpr("stack(2, word, other, other, word) AS (word, neighbour)")
-    return both_ways.groupBy("word", "neighbour").count()
+    pairs = pairs.withColumn("rising", F.expr("word IS NULL OR word < other"))
+    pairs = pairs.selectExpr("if(rising, word, other) AS low", "if(rising, other, word) AS high")
+    settings = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with scoped_settings(documents.sparkSession, settings):
+        return pin(pairs.groupBy("low", "high").count())
+
+
+def _neighbours(pairs: DataFrame) -> DataFrame:
+    """How often each ``word`` has each ``neighbour`` within the window, on either side."""
+    count = "if(low <=> high, 2 * count, count) AS count"
+    mirrored = pairs.where("NOT (low <=> high)").select("high", "low", "count")
+    return pairs.selectExpr("low AS word", "high AS neighbour", count).union(mirrored)
 
 
 def _associations(neighbours: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -83,11 +113,11 @@ def fit_word_vectors(
     vocabulary, seen = pin_and_measure(frequent, words=F.count("*"))
     if not seen["words"]:
         raise ValueError(f"no word occurs {min_count} times")
-    neighbours = pin(_neighbours(documents, window))
+    pairs = _pair_counts(documents, window)
     # A link of weight 0 from each word to itself keeps it in every pass.
     stay = vocabulary.selectExpr("word", "word AS neighbour", "0D AS weight")
     links, counted = pin_and_measure(
-        _associations(neighbours, vocabulary).union(stay), links=F.count("*")
+        _associations(_neighbours(pairs), vocabulary).union(stay), links=F.count("*")
     )
     report("word vectors", min_count=min_count, **seen, **counted)
     places = F.sequence(F.lit(1), F.lit(size))
@@ -100,17 +130,40 @@ def fit_word_vectors(
             release(earlier)
             vectors = _balanced(summed, size, power=0.5 if done == passes else 0)
     vectors = pin(vectors)
-    release(neighbours, links, summed)
+    release(pairs, links, summed)
     return vectors
 
 
 def text_vectors(vectors: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    """The mean ``vector`` of each document's words; an unknown word counts as zeros."""
-    size = len(vectors.first()["vector"])
+    """The mean ``vector`` of each document's words; an unknown word counts as zeros.
+
+    The documents are dealt into blocks of a bounded number of words. A block gets the vectors of
+    its own words, once each, so a common word is no hot key and no vector moves once per use.
+    """
+    size, blocks = len(vectors.first()["vector"]), _tasks_for_words(documents)
+    block = F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
     share = ratio(F.lit(1), F.size("words")).alias("share")
-    words = documents.select(key, share, "words").select(key, "share", F.explode_outer("words"))
-    found = words.toDF(key, "share", "word").join(lookup_side(vectors), "word", "left")
-    return found.groupBy(key).agg(_summed(size, "share"))
+    texts = documents.select(block, F.col(key).alias("key"), share, "words")
+    texts = texts.repartition(blocks, "block")
+    used = texts.selectExpr("block AS wanted_by", "explode(words) AS word").distinct()
+    wanted = used.join(vectors.select("word", "vector"), "word").repartition(blocks, "wanted_by")
+
+    def average(own: pa.Table, known: pa.Table) -> pa.Table:
+        words = own["words"].combine_chunks()
+        found = pc.index_in(words.flatten(), known["word"].combine_chunks())
+        rows = as_numpy(words.value_parent_indices().filter(found.is_valid()))
+        numbers, shares = as_numpy(own["number"])[rows], as_numpy(own["share"])[rows]
+        _, firsts = np.unique(as_numpy(own["number"]), return_index=True)
+        entries, means = as_numpy(found.drop_null()), np.zeros((len(firsts), size))
+        for place, values in enumerate(as_numpy(known["vector"]).T):
+            means[:, place] = np.bincount(numbers, shares * values[entries], len(firsts))
+        return pa.table({"key": own["key"].take(firsts), "vector": as_lists(means)})
+
+    number = F.dense_rank().over(Window.partitionBy("block").orderBy("key")) - 1
+    numbered = texts.withColumn("number", number)
+    paired = numbered.groupBy("block").cogroup(wanted.groupBy("wanted_by"))
+    schema = texts.selectExpr("key", "CAST(NULL AS array<double>) AS vector").schema
+    return paired.applyInArrow(average, schema).toDF(key, "vector")
 
 
 def nearest_words(vectors: DataFrame, word: str, count: int) -> DataFrame:

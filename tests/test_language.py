@@ -7,14 +7,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from signalyard import session
 from signalyard.functions.distributions import exp_digamma
 from signalyard.models import text, topics, word_vectors
-from signalyard.operators import blocks
+from signalyard.operators import blocks, joins
 from signalyard.plans import language as plans
 from signalyard.plans.features import tokens_and_bigrams
 from signalyard.sources.local import local_table
 from tests.points import area_under_roc
-from tests.support import assert_same_rows, at, numbered, rows_of, write_table
+from tests.support import assert_same_rows, at, finished_tasks, numbered, rows_of, write_table
 
 
 def themed_words(count: int) -> list[list[str]]:
@@ -145,3 +146,53 @@ def test_every_word_that_is_frequent_enough_has_a_vector(spark):
     assert len(found) == 3000 and all(map(any, found.values()))
     with pytest.raises(ValueError, match="no vector"):
         word_vectors.nearest_words(vectors, "once", 1)
+
+
+def test_no_task_counts_the_word_pairs_of_a_whole_file(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 200)
+    dice = random.Random(5)
+    texts = [[f"w{dice.randrange(400)}" for _ in range(10)] for _ in range(300)]
+    texts += [["a", "a", None, "b", None, "a"], ["alone"], [], None]
+    documents = local_table(spark, enumerate(texts), "id int, words array<string>").coalesce(1)
+    with finished_tasks(spark) as tasks:
+        pairs = word_vectors._pair_counts(documents, window=3)
+    expected = Counter(
+        (word, other)
+        for words in filter(None, texts)
+        for place, word in enumerate(words)
+        for other_place, other in enumerate(words)
+        if 0 < abs(place - other_place) <= 3
+    )
+    found = rows_of(word_vectors._neighbours(pairs))
+    assert_same_rows(found, [(*pair, count) for pair, count in expected.items()])
+    assert max(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < len(found) / 10
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < len(found) / 10
+
+
+def test_the_uses_of_a_common_word_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    vectors = local_table(spark, [("the", [1.0, 2.0])], "word string, vector array<double>")
+    documents = spark.range(200).selectExpr("id", "array_repeat('the', int(50 + id % 2)) AS words")
+    with session.scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with finished_tasks(spark) as tasks:
+            means = rows_of(word_vectors.text_vectors(vectors, documents, "id"))
+    assert_same_rows(means, [(n, (1.0, 2.0)) for n in range(200)])
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 1000
+
+
+@pytest.mark.parametrize("words_per_block", [1, 1000])
+def test_text_vectors_by_hand(spark, monkeypatch, words_per_block):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", words_per_block)
+    known = [("a", [1.0, 2.0]), ("b", [3.0, -4.0]), ("unused", [9.0, 9.0])]
+    texts = [("x", ["a", "b"]), ("y", ["a", "?", None, "a"]), ("empty", []), ("null", None)]
+    texts += [("unknown", ["?"]), ("twice", ["a"]), ("twice", ["b"]), (None, ["b"])]
+    vectors = local_table(spark, known, "word string, vector array<double>")
+    documents = local_table(spark, texts, "name string, words array<string>")
+    expected = [("x", (2.0, -1.0)), ("y", (0.5, 1.0)), ("twice", (4.0, -2.0)), (None, (3.0, -4.0))]
+    expected += [(name, (0.0, 0.0)) for name in ("empty", "null", "unknown")]
+    assert_same_rows(rows_of(word_vectors.text_vectors(vectors, documents, "name")), expected)
+    strange = documents.where("name = 'unknown'")
+    assert rows_of(word_vectors.text_vectors(vectors, strange, "name")) == [("unknown", (0, 0))]
+    assert not rows_of(word_vectors.text_vectors(vectors, documents.limit(0), "name"))
