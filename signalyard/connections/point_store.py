@@ -55,6 +55,7 @@ class PointStore:
             "point_count bigint, write_id bigint",
             LOCATION_TAGS,
             precedence=("write_id",),
+            by_series=True,
         )
 
     def quarantine(self, generation: str) -> BatchLog:

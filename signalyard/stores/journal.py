@@ -74,6 +74,10 @@ class Journal:
             return local_table(self.spark, [], self.columns)
         return self.spark.read.schema(self.columns).parquet(*paths)
 
+    def size(self, folder: str) -> int:
+        """The bytes in one of the folders."""
+        return storage.extent(self.spark, f"{self.path}/{folder}").size
+
     def add(
         self, rows: DataFrame, merge: Callable[[list[str]], DataFrame], batch_id: int | None = None
     ) -> None:
@@ -114,7 +118,7 @@ class Journal:
     def _bounded(self, folders: list[str], merge: Callable[[list[str]], DataFrame]) -> list[str]:
         if len(folders) <= MAX_FOLDERS:
             return folders
-        sizes = [storage.extent(self.spark, f"{self.path}/{folder}").size for folder in folders]
+        sizes = [self.size(folder) for folder in folders]
         start = 0
         while start < len(sizes) - 2 and sizes[start] > _MERGE_RATIO * sum(sizes[start + 1 :]):
             start += 1

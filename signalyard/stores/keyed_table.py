@@ -1,5 +1,6 @@
 """A Parquet table with upserts: a later write to a key replaces the earlier one."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard import storage
-from signalyard.functions.clock import HOUR, Span, within
+from signalyard.functions.clock import HOUR, Span, floor_epoch, within
 from signalyard.operators.keyed import latest_per_key
 from signalyard.stores.journal import Journal
 from signalyard.stores.schemas import conform
 from signalyard.workspace import measured
 
+# Merging this much stored data is worth a task.
+MERGE_BYTES_PER_TASK = 2**17
+
 _AGE_RANK = "_age_rank"
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,8 @@ class KeyedTable:
     also after a failure halfway, changes nothing.
 
     The table is partitioned by the hour of ``time_key``, which must be a key. An hour that was
-    written once is read without a shuffle.
+    written once is read without a shuffle. ``by_series`` says that the other keys are tags which
+    recur over time; the remaining hours are then merged with a smaller shuffle.
     """
 
     spark: SparkSession
@@ -38,6 +44,7 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     time_key: str | None = None
+    by_series: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -87,13 +94,35 @@ class KeyedTable:
     def _current(self, *hours: Sequence[str]) -> DataFrame:
         """The winning rows, given the folders of each hour from the oldest to the newest."""
         only = self._journal.scan(folders[0] for folders in hours if len(folders) == 1)
-        by_rank = zip_longest(*(folders for folders in hours if len(folders) > 1))
+        rewritten = [folders for folders in hours if len(folders) > 1]
         rivals = [
             self._journal.scan(filter(None, folders)).withColumn(_AGE_RANK, F.lit(rank))
-            for rank, folders in enumerate(by_rank)
+            for rank, folders in enumerate(zip_longest(*rewritten))
         ]
         if not rivals:
             return only
-        order = [*self.precedence, _AGE_RANK]
-        winners = latest_per_key(reduce(DataFrame.union, rivals), self.keys, order)
-        return only.union(winners.drop(_AGE_RANK))
+        rows, keys = reduce(DataFrame.union, rivals), self.keys
+        if self.by_series:
+            size = sum(self._journal.size(folder) for folders in rewritten for folder in folders)
+            rows, keys = self._shuffled_by_series(rows, size)
+        winners = latest_per_key(rows, keys, [*self.precedence, _AGE_RANK])
+        return only.union(winners.drop(_AGE_RANK, _SLICE))
+
+    def _shuffled_by_series(self, rows: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
+        """Stored rows, shuffled, and the keys by which they can be grouped where they now lie.
+
+        The rows of a series travel side by side, so compression removes their repeated tags. They
+        go in slices that differ only in minute and second. That is 3,600 keys at most, and a folder
+        holds a key once, so neither a hot key nor a hot series makes a large task.
+
+        Tasks are counted from the stored ``size``: adaptive execution goes by shuffled bytes, and
+        would answer the better compression with more rows per task.
+        """
+        time, tags = self.time_key, [key for key in self.keys if key != self.time_key]
+        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        shuffled = (
+            rows.sortWithinPartitions(*tags, time)
+            .withColumn(_SLICE, F.hash(floor_epoch(time, HOUR), F.unix_micros(time) % 10**6))
+            .repartition(min(most, math.ceil(size / MERGE_BYTES_PER_TASK)), *tags, _SLICE)
+        )
+        return shuffled, [*tags, time, _SLICE]

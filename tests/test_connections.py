@@ -1,23 +1,29 @@
 """Connection reports, their measurements and the hourly lists. All reports here are made up."""
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalyard.connections import hourly, ingest, messages
 from signalyard.connections.measurements import Directory
 from signalyard.connections.point_store import PointStore, current_locations
 from signalyard.plans import connections as plans
+from signalyard.sources.local import local_table
 from signalyard.sources.tables import SCHEMAS, load
+from signalyard.stores import journal
 from signalyard.streaming.replay import replay
 from signalyard.streaming.runtime import StreamRun
 from tests.reports import RANGES, location_write, report_text
 from tests.support import (
     assert_matches_sql,
+    assert_same_rows,
     at,
     executed_plan,
+    finished_tasks,
     numbered,
     rows_of,
     rows_written_between,
@@ -187,6 +193,49 @@ def test_stream_survives_stops_replays_and_late_rows(spark, tmp_path, reports):
     assert set(rows_written_between(points, later)) == set(rows_of(later)) - set(rows_of(points))
 
 
+def test_imported_points_keep_their_winner_through_replays_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "MAX_FOLDERS", 2)
+    columns = "point_time timestamp, city string, point_count bigint, write_id bigint"
+    first = [(at(0), None, 1, 9), (at(0), "", 2, 2), (at(0.5), "", 3, 3), (None, "a", 4, 4)]
+    first += [(at(60), "a", 5, None), (at(120), "a", 6, None), (at(3600), "a", 7, 5)]
+    second = [(at(0), None, 11, 1), (at(0), "", None, 8), (None, "a", 14, 7)]
+    second += [(at(60), "a", 15, 6), (at(3600), "a", 17, 5)]
+    table = PointStore(spark, str(tmp_path)).imported
+    for batch in (first * 2, [], second, first[:-1]):
+        table.upsert(local_table(spark, batch, columns))
+    stored = rows_of(table.read().select("point_time", "city", "point_count", "write_id"))
+    assert_same_rows(stored, [first[0], first[2], (at(120), "a", None, None), *second[1:]])
+
+
+def import_twice(spark, path, point_time: str, city: str):
+    """A table after two writes to each of 30,000 points, whose time and city follow from ``id``."""
+    table = PointStore(spark, str(path)).imported
+    points = spark.range(30_000).withColumns(
+        {"point_time": F.expr(point_time), "city": F.expr(city), "point_count": F.hash("id") % 50}
+    )
+    for first_id in (0, 30_000):
+        table.upsert(points.withColumn("write_id", F.col("id") + first_id))
+    return table
+
+
+def test_merging_imported_points_does_not_shuffle_the_tags_of_every_point(spark, tmp_path):
+    minute, city = "timestamp_seconds(id DIV 2000 * 60)", "md5(string(id % 2000))"
+    table, shuffled, results = import_twice(spark, tmp_path, minute, city), [], []
+    for reader in (table, replace(table, by_series=False)):
+        with finished_tasks(spark) as tasks:
+            results.append(rows_of(reader.read()))
+        shuffled.append(sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks))
+    assert results[0] == results[1] and len(results[0]) == 30_000
+    assert shuffled[0] < shuffled[1] / 2
+
+
+def test_a_hot_series_is_merged_by_several_tasks(spark, tmp_path):
+    table = import_twice(spark, tmp_path, "timestamp_micros(id)", "'a'")
+    with finished_tasks(spark) as tasks:
+        assert rows_of(table.read().select("write_id")) == [(n,) for n in range(30_000, 60_000)]
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 20_000
+
+
 def test_rerun_withdraws_displaced_places_and_leaves_other_hours(spark, tmp_path):
     store = PointStore(spark, str(tmp_path))
 
