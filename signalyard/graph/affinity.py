Send each vector to fewer tiles in pair_affinities

Symptom: pair_affinities shuffled 76.9 MB for 20.8 MB of embeddings, and more as shuffle partitions were added.
Evidence: 51,282 points became 358,974 shuffled rows: the region borders separated nothing, and a tile held only two cells, so every vector was copied once per cell.
Fix: Centres too close to separate their points share one region. Its cells form a square whose lines are the tiles, so every pair still meets exactly once with about half the copies, under the same bound on a tile. Tiles are dealt to tasks in turn.
Effect: at 1 GB of input CPU 441 -> 377 s, shuffle 0.93 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7080 -> 5712 s, shuffle 10.34 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 93 -> 35 s, peak JVM execution memory of a task 252 -> 67 MB; with hot keys, at 1 GB of input CPU 289 -> 288 s, shuffle 0.46 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -2,10 +2,10 @@
 
 The floor is a largest distance. Every point belongs to the region of its nearest centre, and can
 have a partner in another region only if it lies within that distance of the border between the two.
-Just those points are compared across a border. They are cut into cells of bounded size and two
-cells are compared by matrix products, so no task grows with the data and only the pairs that reach
-the floor ever become rows. Where nearly all points are near all borders, as unit vectors under a
-low floor are, exactness still costs a quadratic number of multiplications.
+Just those points are compared across a border. Points are cut into cells, which meet in tiles of
+bounded size and are compared there by matrix products, so no tile grows with the data and only the
+pairs that reach the floor ever become rows. Where no border can keep the points apart, as with unit
+vectors under a low floor, exactness still costs a quadratic number of multiplications.
 """
 
 import math
@@ -14,7 +14,7 @@ from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.vectors import all_finite
@@ -29,19 +29,27 @@ NUMBERS_AT_ONCE = 2**18
 MAX_REGIONS = 1024
 
 _PEAK = 1 / math.sqrt(2 * math.pi)
-_TILE = ("length", "left_cell", "right_cell")
+_REGIONS = ("length", "low_region", "high_region")
 
 # Regions see points cut to the centres' length and to this range, which only brings them closer.
 _MAX_COORDINATE = 1e12
 
 
-def _centres(points: DataFrame, max_points: int) -> np.ndarray:
-    """Randomly chosen points: enough for regions of a cell's size, or to keep the cores busy."""
-    count, tasks = points.count(), task_count(points.sparkSession)
+def _centres(points: DataFrame, count: int, max_points: int, reach: float) -> np.ndarray:
+    """Randomly chosen points: enough for regions of a cell's size, or to keep the cores busy.
+
+    A point within twice the reach of an earlier centre is passed over. Their border would be near
+    the centres themselves, so it would copy most of their points and spare few comparisons.
+    """
+    tasks = task_count(points.sparkSession)
     wanted = max(count / max_points, min(count / MIN_POINTS_PER_CELL, 2 * math.sqrt(tasks)))
     chosen = points.orderBy(F.xxhash64("id")).take(min(math.ceil(wanted), MAX_REGIONS))
     columns = list(zip_longest(*(row["vector"] for row in chosen), fillvalue=0.0)) or [[0.0]]
-    return np.unique(np.transpose(columns).clip(-_MAX_COORDINATE, _MAX_COORDINATE), axis=0)
+    candidates, centres = np.transpose(columns).clip(-_MAX_COORDINATE, _MAX_COORDINATE), []
+    while len(candidates):
+        centres.append(candidates[0].copy())
+        candidates = candidates[np.linalg.norm(candidates - centres[-1], axis=1) > 2 * reach]
+    return np.array(centres)
 
 
 def _with_borders(points: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
@@ -65,28 +73,57 @@ def _with_borders(points: DataFrame, centres: np.ndarray, reach: float) -> DataF
     return located.select(*points.columns, "place.region", F.explode("place.near").alias("beyond"))
 
 
-def _tiles(bordering: DataFrame, max_points: int) -> DataFrame:
-    """Each point once for every cell that its own cell has to be compared with."""
-    side = ["length", "region", "beyond"]
-    cells = F.ceil(F.count("*") / max_points).alias("cells")
-    sides = lookup_side(bordering.groupBy(side).agg(cells))
-    opposite = sides.toDF("length", "beyond", "region", "other_cells")
+def _next_prime(least: Column) -> Column:
+    """The first number from ``least`` on that has no divisor but 1 and itself."""
+
+    def indivisible(number: Column) -> Column:
+        divisors = F.sequence(F.lit(1), F.floor(F.sqrt(number)))
+        return F.forall(divisors, lambda divisor: (divisor == 1) | (number % divisor > 0))
+
+    return F.array_min(F.filter(F.sequence(least, 2 * least), indivisible))
+
+
+def _tiles(bordering: DataFrame, max_points: int, max_per_line: float = math.inf) -> DataFrame:
+    """Each point once for every tile that its cell lies in; tiles hold up to twice ``max_points``.
+
+    Across a border, each side is a row of cells, and a tile is one cell of either side.
+
+    Inside a region the cells form a square of prime width, and a tile is a line through it that
+    wraps around: a column, or a line of any slope. Two cells lie on exactly one line, so a point
+    meets all others in width + 1 tiles, about half as many as with two larger cells to a tile.
+    A cell is compared with itself on just one of its lines, where it is ``at_home``.
+    """
+    side, inside = ["length", "region", "beyond"], F.col("region") == F.col("beyond")
+    square = _next_prime(F.ceil(F.col("count") / min(2 * max_points, max_per_line)))
+    width = F.when(inside, square).otherwise(F.ceil(F.col("count") / max_points))
+    sides = lookup_side(bordering.groupBy(side).count().select(*side, width.alias("width")))
+    opposite = sides.toDF("length", "beyond", "region", "other_width")
+    tasks = task_count(bordering.sparkSession)
     return (
         bordering.join(sides, side)
         .join(opposite, side)
-        .selectExpr("*", "explode(sequence(0, other_cells - 1)) AS part")
-        .withColumn("own", F.array("region", F.pmod(F.hash("id"), F.col("cells"))))
-        .withColumn("other", F.array("beyond", "part"))
+        .withColumn("inside", inside)
+        .selectExpr(
+            "*",
+            "pmod(hash(id), width) AS x",
+            "pmod(xxhash64(id), width) AS y",
+            "explode(sequence(0, if(inside AND width > 1, width, other_width - 1))) AS turn",
+        )
         .selectExpr(
             "length",
-            "least(own, other) AS left_cell",
-            "greatest(own, other) AS right_cell",
-            "own <= other AS on_left",
-            "own >= other AS on_right",
+            "least(region, beyond) AS low_region",
+            "greatest(region, beyond) AS high_region",
+            """CASE WHEN region < beyond THEN x * other_width + turn
+                WHEN region > beyond OR turn = width THEN turn * width + x
+                ELSE turn * width + pmod(y - turn * x, width) END AS tile""",
+            "if(inside, x * width + y, region) AS cell",
+            "inside AND turn = x AS at_home",
             "id",
             "vector",
         )
-        .repartition(task_count(bordering.sparkSession), *_TILE)
+        # Tiles are dealt out in turn; hashing would give some tasks several and others none.
+        .withColumn("task", F.pmod(F.hash(*_REGIONS) + F.col("tile"), F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
     )
 
 
@@ -108,6 +145,22 @@ def _close_pairs(left: np.ndarray, right: np.ndarray, limit: float) -> Iterator[
             yield i, j, ((left[i] - right[j]) ** 2).sum(axis=1)
 
 
+def _pairs_in_tile(tile: pa.Table, limit: float) -> Iterator[tuple]:
+    """Ids and squared distances of the close pairs in a tile that is sorted by cell.
+
+    A point's partners are the points of all later cells and, at home, the later ones of its own.
+    """
+    ids, cells, at_home = (as_numpy(tile[name]) for name in ("id", "cell", "at_home"))
+    partners_from = np.where(at_home, np.arange(len(ids)) + 1, cells.searchsorted(cells, "right"))
+    step = math.isqrt(NUMBERS_AT_ONCE)
+    for left in range(0, len(ids), step):
+        for right in range(partners_from[left], len(ids), step):
+            blocks = (as_numpy(tile["vector"].slice(start, step)) for start in (left, right))
+            for i, j, distances in _close_pairs(*blocks, limit):
+                due = right + j >= partners_from[left + i]
+                yield ids[left + i[due]], ids[right + j[due]], distances[due]
+
+
 def gaussian_affinities(
     rows: DataFrame, key: str, vector: str, floor: float, cell_size: int = MAX_POINTS_PER_CELL
 ) -> DataFrame:
@@ -120,16 +173,10 @@ def gaussian_affinities(
     limit = -2 * math.log(floor / _PEAK)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        left, right = tile.filter(tile["on_left"]), tile.filter(tile["on_right"])
-        if not (len(left) and len(right)):
-            return
-        left_ids, right_ids = as_numpy(left["id"]), as_numpy(right["id"])
-        two_cells = len(left) < len(tile)
-        vectors = as_numpy(left["vector"]), as_numpy(right["vector"])
-        for i, j, distances in _close_pairs(*vectors, limit):
-            first, second, affinities = left_ids[i], right_ids[j], np.exp(-distances / 2) * _PEAK
-            keep = (affinities >= floor) & ((first < second) | two_cells)
+        tile = pa.Table.from_batches(batches).combine_chunks().sort_by("cell")
+        for first, second, distances in _pairs_in_tile(tile, limit):
+            affinities = np.exp(-distances / 2) * _PEAK
+            keep = (affinities >= floor) & (first != second)
             columns = np.minimum(first, second), np.maximum(first, second), affinities
             yield pa.record_batch([c[keep] for c in columns], ["left_id", "right_id", "affinity"])
 
@@ -138,6 +185,10 @@ def gaussian_affinities(
         F.col(vector).alias("vector"),
         F.size(vector).alias("length"),
     )
-    bordering = _with_borders(points, _centres(points, cell_size), math.sqrt(limit))
-    tiles = _tiles(bordering, cell_size).groupBy(*_TILE)
+    count, reach = points.count(), math.sqrt(limit)
+    bordering = _with_borders(points, _centres(points, count, cell_size, reach), reach)
+    # The narrowest square with a line for every core; a wider one only makes more copies.
+    width = round(math.sqrt(rows.sparkSession.sparkContext.defaultParallelism))
+    max_per_line = max(2 * MIN_POINTS_PER_CELL, math.ceil(count / width))
+    tiles = _tiles(bordering, cell_size, max_per_line).groupBy("task", *_REGIONS, "tile")
     return tiles.applyInArrow(compare, "left_id bigint, right_id bigint, affinity double")

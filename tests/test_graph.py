@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     executed_plan,
+    finished_tasks,
     numbered,
     rows_of,
     stated_in_sql,
@@ -186,6 +187,50 @@ def test_affinities_are_exact_across_regions_and_cells(spark):
     assert "Cartesian" not in executed_plan(pairs) and "NestedLoop" not in executed_plan(pairs)
 
 
+def brute_force_affinities(points, floor):
+    ids, vectors = (np.array(column) for column in zip(*points))
+    distances = ((vectors[:, None] - vectors) ** 2).sum(axis=2)
+    values = np.exp(-distances / 2) / math.sqrt(2 * math.pi)
+    i, j = np.nonzero((ids[:, None] < ids) & (values >= floor))
+    return list(zip(ids[i].tolist(), ids[j].tolist(), values[i, j].tolist()))
+
+
+def unit_points(count):
+    vectors = np.random.default_rng(1).normal(size=(count, 16))
+    return list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+
+
+@pytest.mark.parametrize(("cell_size", "copies"), [(450, 1), (225, 3), (113, 6), (45, 12)])
+def test_inseparable_points_are_shuffled_once_per_line(spark, cell_size, copies):
+    points = unit_points(900)
+    rows = local_table(spark, points, "id bigint, vector array<double>")
+    pairs = affinity.gaussian_affinities(rows, "id", "vector", floor=0.2, cell_size=cell_size)
+    with finished_tasks(spark) as tasks:
+        assert_same_rows(rows_of(pairs), brute_force_affinities(points, 0.2))
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) == copies * 900
+
+
+def test_copies_of_one_vector_make_bounded_tiles_and_even_tasks(spark):
+    points = spark.range(9000).selectExpr("id", "array(1D) AS vector", "1 AS length")
+    tiles = affinity._tiles(affinity._with_borders(points, np.ones((1, 1)), 1.2), max_points=500)
+    sizes = tiles.groupBy("tile", F.spark_partition_id().alias("part")).count().toPandas()
+    assert sizes["count"].max() <= 1000
+    assert sizes["part"].value_counts().max() == math.ceil(len(sizes) / session.task_count(spark))
+
+
+def test_affinities_of_odd_rows_and_repeated_ids(spark):
+    columns, points = "id bigint, vector array<double>", unit_points(60)
+    points += [*points[:10], (60, points[0][1])]
+    short = [(61, [0.0]), (62, [0.5]), (63, [9.0])]
+    skipped = enumerate([None, [], [None], [math.nan], [math.inf]], start=64)
+    rows = local_table(spark, [*points, *short, *skipped], columns)
+    pairs = affinity.gaussian_affinities(rows, "id", "vector", floor=0.2, cell_size=8)
+    expected = brute_force_affinities(points, 0.2) + brute_force_affinities(short, 0.2)
+    assert_same_rows(rows_of(pairs), expected)
+    nothing = local_table(spark, [], columns)
+    assert rows_of(affinity.gaussian_affinities(nothing, "id", "vector", floor=0.2)) == []
+
+
 def test_distant_clusters_are_never_paired(spark):
     centres = 9 * np.eye(6)[1:]
     vectors = centres.repeat(20, axis=0) + np.random.default_rng(1).normal(0, 0.2, (100, 6))
